@@ -196,3 +196,29 @@ REVIEW_SCORE_BY_LATENESS_SQL = f"""
 SELECT was_late, count(*) AS orders, avg(review_score) AS avg_review_score, avg(is_negative_review) AS negative_share
 FROM ({REVIEW_FEATURES_SQL}) GROUP BY ALL
 """
+
+_MODELS = {
+    "stg_category_translation": STG_CATEGORY_TRANSLATION_SQL,
+    "stg_products": STG_PRODUCTS_SQL,
+    "stg_sellers": DIM_SELLER_SQL,
+    "stg_customers": DIM_CUSTOMER_SQL,
+    "stg_geolocation": STG_GEOLOCATION_SQL,
+    "stg_orders": "FROM raw_orders",
+    "stg_order_items": "FROM raw_order_items",
+    "stg_order_payments": "FROM raw_order_payments",
+    "stg_order_reviews": STG_ORDER_REVIEWS_SQL,
+    "int_order_items_enriched": ITEMS_ENRICHED_SQL,
+    "int_order_payments_summary": PAYMENTS_SUMMARY_SQL,
+    "int_geolocation_aggregated": DIM_GEOGRAPHY_SQL,
+    "dim_customer": DIM_CUSTOMER_SQL,
+    "dim_seller": DIM_SELLER_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
+    "dim_geography": DIM_GEOGRAPHY_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "fact_orders": FACT_ORDERS_SQL,
+    "ml_delivery_delay_features": DELAY_FEATURES_SQL,
+    "ml_review_features": REVIEW_FEATURES_SQL,
+    "ml_weekly_demand_features": WEEKLY_DEMAND_SQL,
+}
+# The body of a WITH clause that gives a statement all 21 models by name.
+MODELS_AS_CTES = ",\n".join(f"{name} AS ({statement})" for name, statement in _MODELS.items())

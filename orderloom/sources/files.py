@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from orderloom.session import scratch_folder
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -41,6 +37,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f"{folder}/{status.getPath().getName()}" for status in system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
     folder, _, name = path.rpartition("/")
@@ -65,13 +67,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-@contextmanager
-def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new folder in the shared scratch space, removed again when the block ends."""
-    folder = scratch_folder(spark, label)
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        system.delete(location, True)
+class OwnFolder:
+    """A folder that this run creates under a new name. It is the only kind of path the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        system, location = _locate(spark, self.path)
+        system.mkdirs(location)
+
+    def remove(self, marker: str | None = None) -> None:
+        """Remove the folder. A ``marker`` file in it goes first, so that leftovers never look complete."""
+        for path in [f"{self.path}/{marker}", self.path] if marker else [self.path]:
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)

@@ -171,6 +171,8 @@ _SOURCE_TABLES = (
     ),
 )
 SOURCE_TABLES = {spec.name: spec for spec in _SOURCE_TABLES}
+# Child table, column and parent table of each of the seven foreign keys.
+FOREIGN_KEYS = tuple((spec.name, field.name, field.parent) for spec in _SOURCE_TABLES for field in spec.foreign_keys)
 
 # Inputs that carry no load rules: the two service logs, warehouse metadata and stored vectors.
 OTHER_SCHEMAS = {

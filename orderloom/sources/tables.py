@@ -64,11 +64,6 @@ class SourceFolder:
     folder: str
     loaded: bool = False
 
-    @classmethod
-    def detect(cls, spark: SparkSession, folder: str) -> SourceFolder:
-        """Open a folder of either kind, preferring loaded tables."""
-        return cls(spark, folder, loaded=files.exists(spark, table_path(folder, "orders")))
-
     def __getitem__(self, name: str) -> DataFrame:
         if not self.loaded:
             return read_input(self.spark, self.folder, f"raw_{name}")
