@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.session import local_table
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -60,3 +62,9 @@ def row_counts(tables: Mapping[str, DataFrame], name_column: str = "table_name")
     return union_all(
         table.agg(F.lit(name).alias(name_column), F.count("*").alias("row_count")) for name, table in tables.items()
     )
+
+
+def with_every_group(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Add one otherwise null row per name, so that a grouping by ``column`` also reports the empty groups."""
+    blanks = local_table(df.sparkSession, [(name,) for name in names], f"{column} string")
+    return df.unionByName(blanks, allowMissingColumns=True)

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -68,16 +69,21 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run one Spark action per item at the same time, so that small jobs do not leave the cluster idle.
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent Spark actions at the same time, so that small jobs do not leave the cluster idle.
 
-    Results keep the order of ``items``. The first failure is raised once all actions have ended.
+    Results keep the order of ``steps``. The first failure is raised once all steps have ended.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``in_parallel`` for one action over several items."""
+    return in_parallel(spark, *(partial(action, item) for item in items))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few summary rows as a DataFrame. Going through Arrow avoids starting Python workers."""
     struct = StructType.fromDDL(schema)
