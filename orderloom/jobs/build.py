@@ -75,6 +75,9 @@ def model_inventory(warehouse: Warehouse) -> DataFrame:
 def merge_facts(facts: DataFrame, warehouse_folder: str) -> DataFrame:
     """Merge fact rows into the stored fact table, rewriting only the months that change.
 
-    Returns the key and ``action`` of every inserted or updated item.
+    Returns the table as now stored, each row with its ``action``: inserted, updated or unchanged.
     """
-    return merge_into(facts, table_path(warehouse_folder, "fact_orders"), ITEM_KEY, dated_by="order_date")
+    path = table_path(warehouse_folder, "fact_orders")
+    changes = merge_into(facts, path, ITEM_KEY, dated_by="order_date")
+    stored = facts.sparkSession.read.schema(facts.schema).parquet(path).select(*facts.columns)
+    return stored.join(changes, list(ITEM_KEY), "left").fillna("unchanged", "action")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_number
 from orderloom.session import checkpointed
 from orderloom.sources import files
+from orderloom.sources.tables import appender
 
 MONTH = "stored_month"
 
@@ -48,7 +49,7 @@ def merge_into(
     spark = updates.sparkSession
     incoming = updates.withColumn(MONTH, month_number(F.col(dated_by)))
     if not files.exists(spark, path):
-        _by_month(incoming).write.parquet(path, "append", partitionBy=MONTH)
+        appender(_by_month(incoming)).parquet(path, partitionBy=MONTH)
         return updates.select(*keys, F.lit("inserted").alias("action"))
     if any(child.endswith(".parquet") for child in files.children(spark, path)):
         raise ValueError(f"{path} is not partitioned by month")
@@ -69,7 +70,7 @@ def merge_into(
         only_left = sorted(set(touched) - {after for _, after in moves})
         _rewrite_months(new_rows.unionByName(kept), path, only_left)
     elif moves:
-        _by_month(new_rows).write.parquet(path, "append", partitionBy=MONTH)
+        appender(_by_month(new_rows)).parquet(path, partitionBy=MONTH)
     return changes.select(*keys, F.when(F.isnull(_OLD_MONTH), "inserted").otherwise("updated").alias("action"))
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import secrets
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.sources import files
@@ -34,6 +35,14 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def appender(df: DataFrame) -> DataFrameWriter:
+    """A writer in append mode that cannot pick up the unfinished files of a run that was killed.
+
+    Hadoop's committer publishes whatever lies under its attempt number, which is otherwise always 0.
+    """
+    return df.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 def append_table(df: DataFrame, path: str) -> int:
     """Append rows by column name, creating the table if needed, and return how many were written.
 
@@ -48,7 +57,7 @@ def append_table(df: DataFrame, path: str) -> int:
             raise ValueError(f"{path} has no columns {unknown}")
         df = df.to(stored)
     written = Observation()
-    df.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(path)
+    appender(df.observe(written, F.count("*").alias("rows"))).parquet(path)
     return written.get["rows"]
 
 
