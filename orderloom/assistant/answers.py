@@ -11,7 +11,7 @@ from orderloom.assistant import prompts, sandbox
 from orderloom.assistant.encoding import Encoder
 from orderloom.assistant.prompts import LanguageModel
 from orderloom.assistant.retrieval import build_vector_table, retrieve
-from orderloom.assistant.screening import first_text, screen, sql_text
+from orderloom.assistant.screening import extract, first_text, screen
 from orderloom.sources.tables import replace_table, table_path
 
 PREVIEW_ROWS = 20
@@ -49,7 +49,7 @@ class Assistant:
             .when(F.isnull("sql_text"), "no_text")
             .otherwise(F.col("reject_reason"))
         )
-        screened = screen(replies.withColumn("sql_text", sql_text(F.col("reply"))), "sql_text").select(
+        screened = screen(extract(replies), "sql_text").select(
             "question_id", "question", "context_tables", "sql_text", "safe_sql", reason.alias("reason"), "model_error"
         )
         return replace_table(screened, table_path(output_folder, "screened_sql"))

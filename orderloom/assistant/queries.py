@@ -76,7 +76,7 @@ def assemble_prompts(spark: SparkSession, folder: str) -> DataFrame:
 def extract_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL text in the reply to each distinct question."""
     replies = read_input(spark, folder, "chat_questions")
-    extracted = replies.select("question_id", screening.sql_text(F.col("reply")).alias("sql_text")).distinct()
+    extracted = screening.extract(replies).select("question_id", "sql_text").distinct()
     return extracted.select("question_id", F.isnotnull("sql_text").alias("has_text"), "sql_text")
 
 

@@ -20,10 +20,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.plans.warehouse import STAR_TABLES
+from orderloom.plans.warehouse import STAR_TABLES, read_mart
 from orderloom.session import concurrently, local_table
-from orderloom.sources.merge import MONTH
-from orderloom.sources.tables import append_table, read_table, replace_table, table_path
+from orderloom.sources.tables import append_table, replace_table, table_path
 
 SCHEMA_NAME = "analytics"
 OUTCOME_SCHEMA = "safe_sql string, questions bigint, status string, row_count bigint, error string, statement_id string"
@@ -55,10 +54,10 @@ class StarSchema:
             if spark.conf.isModifiable(key):
                 self.session.conf.set(key, value)
         self.session.conf.set("spark.sql.runSQLOnFiles", "false")
-        tables = concurrently(spark, lambda name: read_table(self.session, warehouse_folder, name), STAR_TABLES)
+        tables = concurrently(spark, lambda name: read_mart(self.session, warehouse_folder, name), STAR_TABLES)
         for name, table in zip(STAR_TABLES, tables):
             for view in (name, f"{SCHEMA_NAME}__{name}"):
-                table.drop(MONTH).createOrReplaceTempView(view)
+                table.createOrReplaceTempView(view)
 
     def query(self, statement: str) -> DataFrame:
         """The statement as a lazy DataFrame. Raises ``Refused``, or Spark's error, before anything runs."""

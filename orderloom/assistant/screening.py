@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import WHITE_SPACE, strip_white_space
+from orderloom.operators.relational import with_costly_columns
 
 DEFAULT_ROW_LIMIT = 200
 # Words that reject a statement wherever they stand, in the order in which they are reported.
@@ -27,9 +28,10 @@ def first_text(reply: Column) -> Column:
     return strip_white_space(F.get(F.filter(reply, lambda block: block["type"] == "text"), 0)["text"])
 
 
-def sql_text(reply: Column) -> Column:
-    """``first_text`` without its code fences. Any prose around them stays."""
-    return strip_white_space(F.regexp_replace(first_text(reply), _FENCES, ""))
+def extract(replies: DataFrame) -> DataFrame:
+    """Add ``sql_text``: the ``first_text`` of ``reply`` without its code fences. Any prose around them stays."""
+    unfenced = F.regexp_replace(first_text(F.col("reply")), _FENCES, "")
+    return with_costly_columns(replies, {"sql_text": strip_white_space(unfenced)})
 
 
 def screen(df: DataFrame, column: str, row_limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
@@ -38,23 +40,22 @@ def screen(df: DataFrame, column: str, row_limit: int = DEFAULT_ROW_LIMIT) -> Da
     A statement must start with SELECT or WITH, hold no semicolon but trailing ones, and use no
     forbidden word, not even in a literal. If "limit" occurs nowhere in it, a row limit is appended.
     """
-    statement, lowered, keyword, reason = map(F.col, ("_statement", "_lowered", "keyword", "reject_reason"))
+    statement, lowered, word = map(F.col, ("_statement", "_lowered", "_word"))
     forbidden = F.array_intersect(F.lit(list(FORBIDDEN_WORDS)), F.split(lowered, _BETWEEN_WORDS))
-    rejection = (
+    examined = (
+        df.withColumn("_statement", F.rtrim(F.col(column), F.lit(";")))
+        .withColumn("_lowered", F.lower(statement))
+        .withColumn("_word", F.get(forbidden, 0))
+    )
+    reason = (
         F.when(~lowered.startswith("select") & ~lowered.startswith("with"), "not_select")
         .when(lowered.contains(";"), "multiple_statements")
-        .when(keyword.isNotNull(), "forbidden_keyword")
+        .when(word.isNotNull(), "forbidden_keyword")
     )
     limited = F.concat(statement, F.when(lowered.contains("limit"), "").otherwise(f" LIMIT {row_limit}"))
-    return (
-        df.withColumn("_statement", F.rtrim(F.col(column), F.lit(";")))
-        .withColumn("_lowered", F.lower(statement))
-        .withColumn("keyword", F.get(forbidden, 0))
-        .withColumn("reject_reason", rejection)
-        .select(
-            *df.columns,
-            F.when(reason.isNull(), limited).alias("safe_sql"),
-            reason,
-            F.when(reason == "forbidden_keyword", keyword).alias("keyword"),
-        )
-    )
+    verdict = {
+        "safe_sql": F.when(reason.isNull(), limited),
+        "reject_reason": reason,
+        "keyword": F.when(reason == "forbidden_keyword", word),
+    }
+    return with_costly_columns(examined, verdict).select(*df.columns, *verdict)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.relational import union_all
 from orderloom.plans.star import ITEM_KEY
-from orderloom.plans.warehouse import FEATURE_TABLES, LAYERS, STAR_TABLES, Warehouse
+from orderloom.plans.warehouse import LAYERS, STAR_TABLES, Warehouse
 from orderloom.session import concurrently
 from orderloom.sources.merge import merge_into, write_by_month
 from orderloom.sources.tables import SourceFolder, replace_table, table_path
 
+_WAVES = (STAR_TABLES, ("ml_delivery_delay_features",), ("ml_review_features", "ml_weekly_demand_features"))
+
 # The column whose sum is a model's control total. Equal totals show that no item was lost or doubled.
 REVENUE_COLUMNS = {
     "stg_order_items": "price",
@@ -37,7 +39,7 @@ def store_marts(
             return spark.read.schema(model.schema).parquet(path).select(*model.columns)
         return replace_table(model, path)
 
-    return Warehouse(warehouse.sources, warehouse.stored | dict(zip(marts, concurrently(spark, store, marts))))
+    return warehouse.using(**dict(zip(marts, concurrently(spark, store, marts))))
 
 
 def build_warehouse(
@@ -45,11 +47,12 @@ def build_warehouse(
 ) -> Warehouse:
     """Replace all nine marts in full and register every model as a temporary view under its name.
 
-    The feature tables are built from the stored star schema, so its joins run only once.
+    Each feature table is built from the marts stored before it, so no join runs twice.
     ``facts_by_month`` costs one more shuffle, and lets ``merge_facts`` maintain the fact table.
     """
-    star = store_marts(spark, Warehouse(sources), warehouse_folder, STAR_TABLES, facts_by_month)
-    warehouse = store_marts(spark, star, warehouse_folder, FEATURE_TABLES)
+    warehouse = Warehouse(sources)
+    for marts in _WAVES:
+        warehouse = store_marts(spark, warehouse, warehouse_folder, marts, facts_by_month)
     for models in LAYERS.values():
         for name in models:
             warehouse[name].createOrReplaceTempView(name)
@@ -73,7 +76,7 @@ def model_inventory(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_facts(facts: DataFrame, warehouse_folder: str) -> DataFrame:
-    """Merge fact rows into the stored fact table, rewriting only the months that change.
+    """Merge stored or checkpointed fact rows into the fact table, rewriting only the months that change.
 
     Returns the table as now stored, each row with its ``action``: inserted, updated or unchanged.
     """

@@ -94,7 +94,7 @@ def _train_classifier(spec: ModelSpec, features: DataFrame, registry: Registry)
     )
     _log.info("%s: dropped %d of %d rows as incomplete", spec.name, kept.dropped_rows, kept.total_rows)
     if not split.train_sizes:
-        raise NothingToTrainOn(spec.name)
+        raise NothingToTrainOn(f"{spec.name} has no rows to train on")
     model = fit_forest(_side(split.rows, "train"), spec, layout, split.train_sizes)
 
     def evaluate() -> dict[str, float | None]:
@@ -125,7 +125,7 @@ def _train_forecaster(spec: ModelSpec, weekly: DataFrame, registry: Registry) ->
         F.count_distinct(*spec.categorical).alias("categories"),
     ).first()
     if not counts.train_rows:
-        raise NothingToTrainOn(spec.name)
+        raise NothingToTrainOn(f"{spec.name} has no rows to train on")
     model = fit_boosting(_side(rows, "train"), spec, FeatureLayout.fit(rows, spec), counts.train_rows)
 
     def evaluate() -> dict[str, float | None]:

@@ -23,10 +23,12 @@ def long_form(rows: DataFrame, columns: Sequence[str], carried: Sequence[Column
     """One row per row and column, holding ``CELL_KEY`` and the ``carried`` columns. Null and NaN are left out."""
     entries = []
     for name in columns:
+        # The name of an encoded feature holds a level, and so possibly dots or backticks.
+        column = F.col(f"`{name.replace('`', '``')}`")
         if isinstance(rows.schema[name].dataType, NumericType | BooleanType):
-            value, level = F.col(name), F.lit(None)
+            value, level = column, F.lit(None)
         else:
-            value, level = F.when(F.isnotnull(name), F.hash(name)), F.col(name)
+            value, level = F.when(column.isNotNull(), F.hash(column)), column
         entries += [F.lit(name), value.cast("double"), level.cast("string")]
     stacked = rows.select(*carried, F.stack(F.lit(len(columns)), *entries).alias(*CELL_KEY))
     return stacked.where(F.isnotnull("value") & ~F.isnan("value"))

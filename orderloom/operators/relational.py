@@ -52,6 +52,15 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed exactly once per row.
+
+    Spark copies an ordinary column's expression into every filter on it, and so may parse or search the
+    same text dozens of times. It cannot do that with the output of a generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def missing_keys(child: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """The distinct non-null keys of ``child`` that ``lookup`` lacks."""
     return child.select(key).dropna().distinct().join(lookup, key, "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import dates
 from orderloom.functions.geo import haversine_km
 from orderloom.functions.numeric import indicator
-from orderloom.plans.star import DELIVERED, ORDER_COLUMNS, PAYMENT_COLUMNS, PROMISED, PURCHASED
+from orderloom.plans.star import DELIVERED, ORDER_COLUMNS, PAYMENT_COLUMNS, PROMISED, PURCHASED, ZIP
 from orderloom.sources.schemas import CATEGORY
 
 DISTANCE = "seller_customer_distance_km"
@@ -80,7 +80,7 @@ def with_place(orders: DataFrame, role: str, parties: DataFrame, geography: Data
     """Add the state of the order's ``customer`` or ``seller`` and, given ``geography``, its position."""
     key, place = f"{role}_id", ["state"]
     if geography is not None:
-        parties = parties.join(geography.select("zip_code_prefix", "lat", "lng"), "zip_code_prefix", "left")
+        parties = parties.join(geography.select(ZIP, "lat", "lng"), ZIP, "left")
         place += ["lat", "lng"]
     return orders.join(parties.select(key, *(F.col(name).alias(f"{role}_{name}") for name in place)), key, "left")
 

@@ -114,3 +114,20 @@ def review_score_by_lateness(warehouse: Warehouse) -> DataFrame:
             F.avg("is_negative_review").alias("negative_share"),
         )
     )
+
+
+REPORTS = {
+    report.__name__: report
+    for report in (
+        top_categories_by_revenue,
+        best_selling_categories,
+        monthly_revenue,
+        top_sellers_by_revenue,
+        delivery_days_by_state,
+        delivery_days_by_category,
+        orders_by_status,
+        customers_by_state,
+        order_value_by_payment_methods,
+        review_score_by_lateness,
+    )
+}

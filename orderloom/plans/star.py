@@ -12,6 +12,8 @@ from orderloom.sources.schemas import CATEGORY
 PURCHASED = "order_purchase_timestamp"
 DELIVERED = "order_delivered_customer_date"
 PROMISED = "order_estimated_delivery_date"
+ZIP = "zip_code_prefix"
+_AXES = ("lat", "lng")
 
 ITEM_KEY = ("order_id", "order_item_id")
 ORDER_COLUMNS = ("customer_id", "order_date", "order_status", PURCHASED, DELIVERED, PROMISED)
@@ -27,13 +29,19 @@ FACT_COLUMNS = (
 )
 
 
+def with_english_category(rows: DataFrame, translation: DataFrame) -> DataFrame:
+    """Add the English name of the rows' source category. A category without a translation row keeps its name."""
+    translated = rows.join(translation.withColumn("_listed", F.lit(True)), SOURCE_CATEGORY, "left")
+    english = F.when(F.col("_listed"), F.col(CATEGORY)).otherwise(F.col(SOURCE_CATEGORY))
+    return translated.withColumn(CATEGORY, english).drop("_listed")
+
+
 def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Products with their English category. A category without a translation row keeps its source name."""
-    translated = products.join(translation.withColumn("_listed", F.lit(True)), SOURCE_CATEGORY, "left")
-    return translated.select(
+    """Products with both names of their category, their weight and size, and their number of photos."""
+    return with_english_category(products, translation).select(
         "product_id",
         SOURCE_CATEGORY,
-        F.when(F.col("_listed"), F.col(CATEGORY)).otherwise(F.col(SOURCE_CATEGORY)).alias(CATEGORY),
+        CATEGORY,
         "product_weight_g",
         "product_length_cm",
         "product_height_cm",
@@ -42,17 +50,27 @@ def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     )
 
 
+def _exact_sum(axis: str) -> Column:
+    """Summed as a wide decimal, coordinates give the same mean in any row order and at any count."""
+    return F.sum(F.col(axis).cast("decimal(18,7)"))
+
+
+def zip_centres(points: DataFrame) -> DataFrame:
+    """Just the mean positions of ``dim_geography``, which take one shuffle instead of two."""
+    means = (F.try_divide(_exact_sum(axis).cast("double"), F.count(axis)).alias(axis) for axis in _AXES)
+    return points.groupBy(ZIP).agg(*means)
+
+
 def dim_geography(points: DataFrame) -> DataFrame:
     """One mean position, most frequent city and most frequent state per zip prefix.
 
     Points are first counted per spelling of the city and, separately, of the state. Both steps
     combine before their shuffle and keep a fixed-size state, however many points a zip prefix has.
     """
-    zip_prefix, axes = "zip_code_prefix", ("lat", "lng")
-    tallies = points.groupingSets([[zip_prefix, "city"], [zip_prefix, "state"]], zip_prefix, "city", "state").agg(
+    tallies = points.groupingSets([[ZIP, "city"], [ZIP, "state"]], ZIP, "city", "state").agg(
         F.count("*").alias("points"),
-        *(F.sum(F.col(axis).cast("decimal(18,7)")).alias(f"{axis}_sum") for axis in axes),
-        *(F.count(axis).alias(f"{axis}_count") for axis in axes),
+        *(_exact_sum(axis).alias(f"{axis}_sum") for axis in _AXES),
+        *(F.count(axis).alias(f"{axis}_count") for axis in _AXES),
     )
 
     def mean(axis: str) -> Column:
@@ -63,7 +81,7 @@ def dim_geography(points: DataFrame) -> DataFrame:
         candidate = F.when(F.isnotnull(name), F.struct(F.negative("points"), name))
         return F.min(candidate)[name].alias(name)
 
-    return tallies.groupBy(zip_prefix).agg(*map(mean, axes), most_frequent("city"), most_frequent("state"))
+    return tallies.groupBy(ZIP).agg(*map(mean, _AXES), most_frequent("city"), most_frequent("state"))
 
 
 def dim_date(orders: DataFrame) -> DataFrame:
@@ -94,9 +112,14 @@ def payments_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def with_category(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the English category from ``dim_product``."""
-    return items.join(products.select("product_id", CATEGORY), "product_id", "left")
+def with_category(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Add the English category of each item's product.
+
+    The two tables are joined in turn, and not as ``dim_product``, because Spark knows the size of a
+    table and can then decide on a broadcast before it has shuffled the items.
+    """
+    categorised = items.join(products.select("product_id", SOURCE_CATEGORY), "product_id", "left")
+    return with_english_category(categorised, translation).drop(SOURCE_CATEGORY)
 
 
 def with_seller_state(items: DataFrame, sellers: DataFrame) -> DataFrame:

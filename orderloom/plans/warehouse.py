@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from orderloom.operators.relational import as_lookup
 from orderloom.plans import features, staging, star
+from orderloom.sources.merge import MONTH
 from orderloom.sources.schemas import CATEGORY, SOURCE_TABLES
 from orderloom.sources.tables import SourceFolder, read_table
 
@@ -19,6 +20,11 @@ MARTS = STAR_TABLES + FEATURE_TABLES
 LAYERS = {"staging": STAGING_MODELS, "intermediate": INTERMEDIATE_MODELS, "mart": MARTS}
 
 
+def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored mart with just its own columns, whether or not it is partitioned by month."""
+    return read_table(spark, folder, name).drop(MONTH)
+
+
 class Warehouse:
     """The warehouse models over a set of source tables; ``warehouse["dim_date"]`` is a lazy DataFrame.
 
@@ -38,7 +44,11 @@ class Warehouse:
     @classmethod
     def from_marts(cls, spark: SparkSession, folder: str) -> Warehouse:
         """Open a built warehouse. Its marts are all that reports, scoring and monitoring need."""
-        return cls({}, {name: read_table(spark, folder, name) for name in MARTS})
+        return cls({}, {name: read_mart(spark, folder, name) for name in MARTS})
+
+    def using(self, **models: DataFrame) -> Warehouse:
+        """The same warehouse, with the given frames standing for the models of those names."""
+        return Warehouse(self.sources, self.stored | models)
 
     def __getitem__(self, model: str) -> DataFrame:
         return self.stored[model] if model in self.stored else self._derive(model)
@@ -64,8 +74,7 @@ class Warehouse:
             case "dim_seller":
                 return self["stg_sellers"]
             case "dim_product":
-                # It falls back to the source name itself, which saves the backfill's pass over the products.
-                return star.dim_product(self["stg_products"], staging.staged(sources["category_translation"]))
+                return star.dim_product(self["stg_products"], self._translation())
             case "dim_date":
                 return star.dim_date(self["stg_orders"])
             case "fact_orders":
@@ -78,6 +87,10 @@ class Warehouse:
                 return features.weekly_demand(self.facts(*features.WEEKLY_DEMAND_INPUTS))
         raise KeyError(f"unknown model {model!r}")
 
+    def _translation(self) -> DataFrame:
+        """The translation without its backfill. Joins fall back to the source name, which saves a pass."""
+        return staging.staged(self.sources["category_translation"])
+
     def facts(self, *columns: str) -> DataFrame:
         """The named columns of ``fact_orders``."""
         return self.stored["fact_orders"].select(*columns) if "fact_orders" in self.stored else self._items(*columns)
@@ -92,7 +105,7 @@ class Warehouse:
         wanted = set(columns)
         items = star.with_item_total(self["stg_order_items"])
         if CATEGORY in wanted:
-            items = star.with_category(items, self["dim_product"])
+            items = star.with_category(items, self["stg_products"], self._translation())
         if "seller_state" in wanted:
             items = star.with_seller_state(items, self["dim_seller"])
         if wanted.intersection(star.ORDER_COLUMNS):
@@ -111,6 +124,10 @@ class Warehouse:
         if mart is not None and set(columns) <= set(mart.columns):
             return mart.select(*columns)
         worst = features.worst_review(self["stg_order_reviews"])
+        delay_features = self.stored.get("ml_delivery_delay_features")
+        if delay_features is not None:
+            dated = star.with_order(delay_features.drop("customer_id"), self["stg_orders"])
+            return features.with_timing(dated).join(worst, "order_id").select(*columns)
         return self._placed(self._rollup(columns, features.is_delivered()).join(worst, "order_id"), columns)
 
     def _rollup(self, columns: tuple[str, ...], where: Column) -> DataFrame:
@@ -118,10 +135,13 @@ class Warehouse:
         facts = self.facts("order_id", "seller_id", "price", "freight_value", *star.ORDER_COLUMNS, *optional)
         return features.with_timing(features.order_rollup(facts.where(where)))
 
+    def _centres(self) -> DataFrame:
+        if "dim_geography" in self.stored:
+            return self.stored["dim_geography"]
+        return as_lookup(star.zip_centres(self["stg_geolocation"]))
+
     def _placed(self, orders: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-        geography = None
-        if features.DISTANCE in columns:
-            geography = self["dim_geography"] if "dim_geography" in self.stored else as_lookup(self["dim_geography"])
+        geography = self._centres() if features.DISTANCE in columns else None
         for role in ("seller", "customer"):
             if geography is not None or f"{role}_state" in columns:
                 orders = features.with_place(orders, role, self[f"dim_{role}"], geography)

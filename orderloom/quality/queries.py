@@ -96,5 +96,4 @@ def mart_test_report(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of the 19 data tests on the star schema, without storing it first."""
     warehouse = Warehouse.from_exports(spark, folder)
     tested = dict.fromkeys(test.target[1] for test in suite.MART_TESTS if test.target[0] == "fact_orders")
-    narrowed = Warehouse(warehouse.sources, {"fact_orders": warehouse.facts(*tested)})
-    return suite.run_tests(narrowed, suite.MART_TESTS).drop("model_rows")
+    return suite.run_tests(warehouse.using(fact_orders=warehouse.facts(*tested)), suite.MART_TESTS).drop("model_rows")

@@ -91,13 +91,17 @@ def run_tests(models: Warehouse | Mapping[str, DataFrame], tests: Sequence[DataT
     there is no join, and a hot key shrinks to one row per task before the shuffle.
     """
     domains = _domains(tests)
-    slots = max(map(len, domains))
+    slots = [f"rows_{slot}" for slot in range(max(map(len, domains)))]
     counts = (
         _values(models, domains, tests)
         .groupBy("domain", "value")
-        .agg(*(F.count_if(F.col("slot") == slot).alias(f"rows_{slot}") for slot in range(slots)))
+        .agg(*(F.count_if(F.col("slot") == slot).alias(name) for slot, name in enumerate(slots)))
     )
-    outcomes = counts.agg(F.array(*(_outcome(test, domains) for test in tests)).alias("outcomes"))
+    # From here on a value matters only if it is checked against a list. The others merge into a few patterns.
+    listed = [_place(test, domains)[0] for test in tests if test.kind == "accepted_values"]
+    value = F.when(F.col("domain").isin(listed) | F.isnull("value"), F.col("value")).otherwise("").alias("value")
+    patterns = counts.groupBy("domain", value, *slots).agg(F.count("*").alias("values"))
+    outcomes = patterns.agg(F.array(*(_outcome(test, domains) for test in tests)).alias("outcomes"))
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
     return outcomes.select(F.inline("outcomes")).select(
         "model", "column_name", "test", "failures", status.alias("status"), "model_rows"
@@ -133,24 +137,29 @@ def _values(
     )
 
 
-def _outcome(test: DataTest, domains: list[list[ModelColumn]]) -> Column:
-    domain, members = next(
-        (domain, members)
+def _place(test: DataTest, domains: list[list[ModelColumn]]) -> tuple[int, int]:
+    """The domain and the slot whose counts answer the test."""
+    return next(
+        (domain, members.index(test.target))
         for domain, members in enumerate(domains)
         if test.target in members and test.parent in (None, members[0])
     )
-    rows, value = F.col(f"rows_{members.index(test.target)}"), F.col("value")
-    in_domain = F.col("domain") == domain
+
+
+def _outcome(test: DataTest, domains: list[list[ModelColumn]]) -> Column:
+    domain, slot = _place(test, domains)
+    value, values, rows_each = F.col("value"), F.col("values"), F.col(f"rows_{slot}")
+    in_domain, rows = F.col("domain") == domain, values * rows_each
     match test.kind:
         case "not_null":
-            failures = F.sum(F.when(in_domain & value.isNull(), rows))
+            failures = F.when(value.isNull(), rows)
         case "unique":
-            failures = F.count_if(in_domain & value.isNotNull() & (rows > 1))
+            failures = F.when(value.isNotNull() & (rows_each > 1), values)
         case "relationships":
-            failures = F.sum(F.when(in_domain & value.isNotNull() & (F.col("rows_0") == 0), rows))
+            failures = F.when(value.isNotNull() & (F.col("rows_0") == 0), rows)
         case "accepted_values":
             accepted = F.lit(list(test.accepted)).cast("array<string>")
-            failures = F.count_if(in_domain & ~F.array_contains(accepted, value))
+            failures = F.when((rows_each > 0) & ~F.array_contains(accepted, value), values)
         case _:
             raise ValueError(f"unknown kind of test {test.kind!r}")
     model, column = test.target
@@ -158,6 +167,6 @@ def _outcome(test: DataTest, domains: list[list[ModelColumn]]) -> Column:
         F.lit(model).alias("model"),
         F.lit(column).alias("column_name"),
         F.lit(test.kind).alias("test"),
-        F.zeroifnull(failures).alias("failures"),
+        F.zeroifnull(F.sum(F.when(in_domain, failures))).alias("failures"),
         F.zeroifnull(F.sum(F.when(in_domain, rows))).alias("model_rows"),
     )

@@ -19,6 +19,8 @@ from orderloom.sources import files
 from orderloom.sources.tables import appender
 
 MONTH = "stored_month"
+# Up to this many update keys are broadcast, so that the stored table is scanned but not shuffled.
+BROADCAST_KEYS = 500_000
 
 _OLD_MONTH = "_old_month"
 _JOURNALS = "_merges"
@@ -44,7 +46,7 @@ def merge_into(
 
     ``updates`` holds at most one row for each of its non-null keys. A stored row is replaced whole if
     any column differs or, given ``version``, if the update's version is greater. Stored rows without
-    an update stay. Merging the same rows again changes nothing.
+    an update stay. Merging the same rows again changes nothing. ``updates`` is read up to three times.
     """
     spark = updates.sparkSession
     incoming = updates.withColumn(MONTH, month_number(F.col(dated_by)))
@@ -58,6 +60,9 @@ def merge_into(
     stored = spark.read.schema(incoming.schema).parquet(path)
     compared = F.col(version) if version else F.struct(*(name for name in updates.columns if name not in keys))
     old = stored.select(*keys, compared.alias("_old"), F.col(MONTH).alias(_OLD_MONTH))
+    few_updates = updates.count() <= BROADCAST_KEYS
+    if few_updates:
+        old = old.join(F.broadcast(updates.select(*keys)), list(keys), "left_semi")
     supersedes = compared > F.col("_old") if version else ~compared.eqNullSafe(F.col("_old"))
     changes = checkpointed(incoming.join(old, list(keys), "left").where(F.isnull(_OLD_MONTH) | supersedes).drop("_old"))
 
@@ -66,6 +71,7 @@ def merge_into(
     if any(before is not None for before, _ in moves):
         touched = sorted({month for move in moves for month in move if month is not None})
         replaced = changes.where(F.isnotnull(_OLD_MONTH)).select(*keys)
+        replaced = F.broadcast(replaced) if few_updates else replaced
         kept = stored.where(F.col(MONTH).isin(touched)).join(replaced, list(keys), "left_anti")
         only_left = sorted(set(touched) - {after for _, after in moves})
         _rewrite_months(new_rows.unionByName(kept), path, only_left)

@@ -12,7 +12,7 @@ from orderloom.plans.warehouse import Warehouse
 from orderloom.session import concurrently, scratch_folder
 from orderloom.sources.merge import MONTH
 from orderloom.sources.schemas import SOURCE_TABLES
-from orderloom.sources.tables import table_path
+from orderloom.sources.tables import SourceFolder, table_path
 from orderloom.streaming import jobs
 from orderloom.streaming.runner import Sink, read_stream
 
@@ -32,8 +32,8 @@ def stream_review_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_weekly_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly demand per category after all order items have arrived."""
-    items, warehouse = read_stream(spark, folder, "raw_order_items"), Warehouse.from_exports(spark, folder)
-    return spark.read.parquet(_run_to_end(spark, partial(jobs.maintain_weekly_demand, items, warehouse)))
+    items, sources = read_stream(spark, folder, "raw_order_items"), SourceFolder(spark, folder)
+    return spark.read.parquet(_run_to_end(spark, partial(jobs.maintain_weekly_demand, items, sources)))
 
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:

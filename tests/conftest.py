@@ -5,18 +5,25 @@ from pathlib import Path
 
 import pytest
 
-from orderloom.session import build_session
-from tests import awkward_data
+from orderloom.jobs.build import build_warehouse
+from orderloom.jobs.refresh import files_to_warehouse
+from orderloom.ml.registry import Registry
+from orderloom.ml.specs import MODELS
+from orderloom.ml.train import train_from_warehouse
+from orderloom.session import build_session, concurrently
+from orderloom.sources.tables import SourceFolder
+from tests import awkward_data, small_shop
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
             # This zone skipped midnights for daylight saving, so it exposes any reliance on the session zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },
@@ -30,6 +37,11 @@ def sample_folder():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_folder():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny_folder():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -51,3 +63,31 @@ def empty_folder(tiny_folder, tmp_path_factory):
 def folder(request):
     """Runs a test once on each kind of data."""
     return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture(scope="session")
+def shop(spark, tmp_path_factory):
+    """The hand-written exports, loaded into ``sources`` and built into ``warehouse`` under the returned folder."""
+    root = tmp_path_factory.mktemp("shop")
+    files_to_warehouse(spark, small_shop.write_exports(root / "exports"), str(root))
+    return root
+
+
+@pytest.fixture(scope="session")
+def sample_marts(spark, sample_folder, tmp_path_factory):
+    """The warehouse folder built from the sample tables."""
+    marts = str(tmp_path_factory.mktemp("marts"))
+    build_warehouse(spark, SourceFolder(spark, sample_folder), marts)
+    return marts
+
+
+@pytest.fixture(scope="session")
+def registry(spark, tmp_path_factory):
+    return Registry(spark, str(tmp_path_factory.mktemp("registry")))
+
+
+@pytest.fixture(scope="session")
+def runs(spark, sample_marts, registry):
+    """All three models at their full size, trained on the sample into ``registry``, by name."""
+    trained = concurrently(spark, lambda spec: train_from_warehouse(spark, spec, sample_marts, registry.folder), MODELS)
+    return {run.record.model_name: run for run in trained}
