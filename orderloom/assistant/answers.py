@@ -20,37 +20,37 @@ _QUOTED_ROWS = 3
 
 @dataclass(frozen=True)
 class Assistant:
-    """Where the assistant's catalog and vector table lie, and the models that the user plugs in.
+    """The folder of the assistant's catalog and vector table, and the models that the user plugs in.
 
     ``sql_model`` writes the SQL. Without an ``answer_model``, answers come from a plain template.
+    ``timeout_seconds`` limits each generated statement, and ``calls_per_task`` the open calls to a model.
     """
 
-    catalog_path: str
-    vector_table_path: str
+    index_folder: str
     sql_model: LanguageModel
     answer_model: LanguageModel | None = None
     encoder: Encoder | None = None
     timeout_seconds: float | None = None
+    calls_per_task: int = 1
 
     def questions_to_sql(self, questions: DataFrame, output_folder: str) -> DataFrame:
         """Store, for each distinct ``question_id``, either ``safe_sql`` or the ``reason`` why there is none.
 
         The reason is ``no_context`` (the model is then not asked), ``no_text`` or that of screening.
         """
-        entries = build_vector_table(
-            questions.sparkSession, self.catalog_path, self.vector_table_path, self.encoder, only_if_absent=True
-        )
+        entries = build_vector_table(questions.sparkSession, self.index_folder, self.encoder, only_if_absent=True)
         distinct = questions.dropDuplicates(["question_id"])
-        contexts = prompts.assemble_prompts(retrieve(distinct, entries, self.encoder), entries).drop("schema_context")
-        requests = distinct.withColumn("message", F.col("question")).join(contexts, "question_id", "left")
-        replies = prompts.ask(requests, self.sql_model, keep=["question_id", "question", "context_tables"])
+        prompted = prompts.assemble_prompts(distinct, retrieve(distinct, entries, self.encoder), entries)
+        requests = prompted.drop("schema_context").withColumn("message", F.col("question"))
+        asked = ["question_id", "question", "context_tables"]
+        replies = prompts.ask(requests, self.sql_model, asked, self.calls_per_task)
         reason = (
             F.when(F.isnull("context_tables"), "no_context")
             .when(F.isnull("sql_text"), "no_text")
             .otherwise(F.col("reject_reason"))
         )
         screened = screen(extract(replies), "sql_text").select(
-            "question_id", "question", "context_tables", "sql_text", "safe_sql", reason.alias("reason"), "model_error"
+            *asked, "sql_text", "safe_sql", reason.alias("reason"), "model_error"
         )
         return replace_table(screened, table_path(output_folder, "screened_sql"))
 
@@ -83,7 +83,7 @@ class Assistant:
         )
         answer = first_text(F.col("reply"))
         unworded = (F.col("status") == "answered") & answer.isNull()
-        replies = prompts.ask(requests, self.answer_model, keep=found.columns).withColumns(
+        replies = prompts.ask(requests, self.answer_model, found.columns, self.calls_per_task).withColumns(
             {
                 "status": F.when(unworded, "failed").otherwise(F.col("status")),
                 "error": F.coalesce("error", "model_error", F.when(unworded, "the reply held no text")),

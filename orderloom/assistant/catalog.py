@@ -13,6 +13,7 @@ DOCUMENTED_SCHEMA = (
     "description: string, columns: map<string, struct<description: string>>>>"
 )
 PHYSICAL_SCHEMA = "nodes map<string, struct<columns: map<string, struct<type: string>>>>"
+CATALOG_NAME = "catalog.json"
 CATALOG_SCHEMA = (
     "node_id string, table_name string, schema_name string, description string, "
     "columns array<struct<name: string, type: string, description: string>>, text_chunk string"
@@ -27,7 +28,7 @@ def read_metadata(spark: SparkSession, documented_path: str, physical_path: str,
     files.require(spark, documented_path, physical_path)
 
     def nodes(path: str, schema: str) -> DataFrame:
-        documents = spark.read.json(path, schema, multiLine=not json_lines, mode="FAILFAST")
+        documents = spark.read.schema(schema).json(path, multiLine=not json_lines, mode="FAILFAST")
         return documents.select(F.explode("nodes").alias("node_id", "node")).select("node_id", "node.*")
 
     def listed(attribute: str) -> Column:
@@ -81,22 +82,24 @@ def text_chunk() -> Column:
     return F.format_string("Table: %s.%s\nDescription: %s\nColumns:%s", "schema_name", "table_name", about, lines)
 
 
-def write_catalog(catalog: DataFrame, path: str) -> DataFrame:
-    """Replace the stored catalog, kept as JSON lines, and return it as stored."""
-    catalog.write.json(path, "overwrite")
-    return read_catalog(catalog.sparkSession, path)
+def write_catalog(catalog: DataFrame, index_folder: str) -> DataFrame:
+    """Replace the catalog in the assistant's index folder, and return it as stored."""
+    catalog.write.json(f"{index_folder}/{CATALOG_NAME}", "overwrite")
+    return read_catalog(catalog.sparkSession, index_folder)
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog(spark: SparkSession, index_folder: str) -> DataFrame:
+    """The stored catalog. A missing one is an error."""
+    path = f"{index_folder}/{CATALOG_NAME}"
     files.require(spark, path)
-    return spark.read.json(path, CATALOG_SCHEMA, mode="FAILFAST")
+    return spark.read.schema(CATALOG_SCHEMA).json(path, mode="FAILFAST")
 
 
 def refresh_catalog(
-    spark: SparkSession, documented_path: str, physical_path: str, catalog_path: str, json_lines: bool = False
+    spark: SparkSession, documented_path: str, physical_path: str, index_folder: str, json_lines: bool = False
 ) -> DataFrame:
     """The catalog job: read both metadata inputs and replace the stored catalog."""
-    return write_catalog(build_catalog(read_metadata(spark, documented_path, physical_path, json_lines)), catalog_path)
+    return write_catalog(build_catalog(read_metadata(spark, documented_path, physical_path, json_lines)), index_folder)
 
 
 def _or_empty(text: Column) -> Column:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.assistant.retrieval import CONTEXT_TABLES
 from orderloom.assistant.screening import DEFAULT_ROW_LIMIT
 
 CONTEXT_MARK = "{schema_context}"
@@ -46,45 +48,64 @@ def recorded_reply(request: Mapping[str, Any]) -> Sequence[Mapping[str, str]] |
     return request["reply"]
 
 
-def assemble_prompts(hits: DataFrame, entries: DataFrame, template: str = SQL_PROMPT) -> DataFrame:
-    """Per question with hits: ``context_tables``, ``schema_context`` and the filled-in ``system_prompt``."""
+def assemble_prompts(
+    questions: DataFrame, hits: DataFrame, entries: DataFrame, k: int = CONTEXT_TABLES, template: str = SQL_PROMPT
+) -> DataFrame:
+    """Add ``context_tables``, ``schema_context`` and the filled-in ``system_prompt``; null without hits.
+
+    A prompt is a hundred times the size of its question. Hits therefore meet their question as mere
+    ids, and the documents are looked up last, rank by rank: from a small catalog without any shuffle.
+    """
     if template.count(CONTEXT_MARK) != 1:
         raise ValueError(f"the template must hold {CONTEXT_MARK} exactly once")
     before, after = template.split(CONTEXT_MARK)
-    # Hits are brought together while they are still just ids. If the entries are then broadcast, no
-    # document is ever shuffled. A question has at most k hits.
-    found = hits.repartition("question_id").join(entries.select("node_id", "table_name", "document"), "node_id")
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "table_name", "document")))
-    contexts = found.groupBy("question_id").agg(
-        F.array_join(ranked["table_name"], ",").alias("context_tables"),
-        F.array_join(ranked["document"], "\n\n").alias("schema_context"),
-    )
-    return contexts.withColumn("system_prompt", F.concat(F.lit(before), "schema_context", F.lit(after)))
-
-
-def ask(requests: DataFrame, model: LanguageModel, keep: Sequence[str]) -> DataFrame:
+    ranks = range(1, k + 1)
+    ids = (F.max(F.when(F.col("rank") == rank, F.col("node_id"))).alias(f"_id_{rank}") for rank in ranks)
+    rows = questions.join(hits.groupBy("question_id").agg(*ids), "question_id", "left")
+    lookup = entries.select("node_id", "table_name", "document")
+    for rank in ranks:
+        rows = rows.join(lookup.toDF(f"_id_{rank}", f"_table_{rank}", f"_document_{rank}"), f"_id_{rank}", "left")
+
+    def in_rank_order(prefix: str, separator: str) -> Column:
+        return F.when(F.isnotnull("_id_1"), F.concat_ws(separator, *(f"{prefix}_{rank}" for rank in ranks)))
+
+    return rows.select(
+        *questions.columns,
+        in_rank_order("_table", ",").alias("context_tables"),
+        in_rank_order("_document", "\n\n").alias("schema_context"),
+    ).withColumn("system_prompt", F.concat(F.lit(before), "schema_context", F.lit(after)))
+
+
+def ask(requests: DataFrame, model: LanguageModel, keep: Sequence[str], calls_per_task: int = 1) -> DataFrame:
     """Call the model for each row that has a ``system_prompt``; return ``keep``, ``reply`` and ``model_error``.
 
-    An exception becomes that row's ``model_error`` and stops no other row. A task that is run again
+    An exception becomes that row's ``model_error`` and stops no other row. A hosted model is mostly
+    waited for, so a task can keep ``calls_per_task`` calls open at once. A task that is run again
     repeats its calls, so store the result before using it more than once.
     """
 
-    def attempt(request: dict[str, Any]) -> tuple[pa.Scalar | None, str | None]:
-        if request["system_prompt"] is None:
-            return None, None
+    def attempt(request: dict[str, Any]) -> tuple[list[tuple[str, str | None]], str | None]:
         try:
-            reply = model(request)
-            blocks = [{"type": "text", "text": reply}] if isinstance(reply, str) else reply
-            return pa.scalar(blocks or [], _BLOCKS), None
+            return _blocks(model(request) if request["system_prompt"] else None), None
         except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
+            return [], f"{type(error).__name__}: {error}"
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outcomes = [attempt(request) for request in batch.to_pylist()]
-            replies = pa.array([reply for reply, _ in outcomes], _BLOCKS)
-            errors = pa.array([error for _, error in outcomes], pa.string())
-            yield batch.select(keep).append_column("reply", replies).append_column("model_error", errors)
+        with ThreadPoolExecutor(calls_per_task) as pool:
+            for batch in batches:
+                outcomes = list((pool.map if calls_per_task > 1 else map)(attempt, batch.to_pylist()))
+                replies = pa.array([reply for reply, _ in outcomes], _BLOCKS)
+                errors = pa.array([error for _, error in outcomes], pa.string())
+                yield batch.select(keep).append_column("reply", replies).append_column("model_error", errors)
 
     schema = StructType([*requests.select(*keep).schema, *StructType.fromDDL(_REPLY_SCHEMA)])
     return requests.mapInArrow(call, schema)
+
+
+def _blocks(reply: str | Sequence[Mapping[str, str]] | None) -> list[tuple[str, str | None]]:
+    if isinstance(reply, str):
+        return [("text", reply)]
+    blocks = [(block["type"], block.get("text")) for block in reply or () if block is not None]
+    if not all(isinstance(part, str | None) for block in blocks for part in block):
+        raise TypeError("a block's type and text must be strings")
+    return blocks

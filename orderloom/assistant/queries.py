@@ -12,7 +12,7 @@ from orderloom.jobs.build import store_marts
 from orderloom.operators import neighbors
 from orderloom.plans.warehouse import STAR_TABLES, Warehouse
 from orderloom.session import scratch_folder
-from orderloom.sources.tables import read_input, table_path
+from orderloom.sources.tables import read_input
 
 STORED_DIMENSIONS = 64
 NEIGHBORS = 6
@@ -27,8 +27,8 @@ def _questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _offline_assistant(spark: SparkSession, folder: str, root: str) -> Assistant:
-    write_catalog(_catalog(spark, folder), f"{root}/catalog.json")
-    return Assistant(f"{root}/catalog.json", table_path(root, "vectors"), prompts.recorded_reply)
+    write_catalog(_catalog(spark, folder), f"{root}/index")
+    return Assistant(f"{root}/index", prompts.recorded_reply)
 
 
 def _stored_star_schema(spark: SparkSession, folder: str, root: str) -> str:
@@ -44,7 +44,7 @@ def render_catalog_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def build_vector_store(spark: SparkSession, folder: str) -> DataFrame:
     """Store the catalog, build the vector table from it, and return that table."""
     assistant = _offline_assistant(spark, folder, scratch_folder(spark, "assistant"))
-    stored = retrieval.build_vector_table(spark, assistant.catalog_path, assistant.vector_table_path)
+    stored = retrieval.build_vector_table(spark, assistant.index_folder)
     dimensions = F.array_size("embedding").alias("dimensions")
     return stored.select("node_id", "table_name", "schema_name", "document", dimensions, "embedding")
 
@@ -69,8 +69,8 @@ def retrieve_schema_context(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL-writing prompt of each question that finds a context."""
     questions, entries = _questions(spark, folder), retrieval.documents(_catalog(spark, folder))
-    contexts = prompts.assemble_prompts(retrieval.retrieve(questions, entries), entries)
-    return questions.join(contexts, "question_id").drop("context_tables")
+    prompted = prompts.assemble_prompts(questions, retrieval.retrieve(questions, entries), entries)
+    return prompted.where(F.isnotnull("context_tables")).drop("context_tables")
 
 
 def extract_sql(spark: SparkSession, folder: str) -> DataFrame:

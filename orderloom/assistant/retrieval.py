@@ -15,8 +15,9 @@ from orderloom.functions.text import has_words, words
 from orderloom.operators import kernels, neighbors, tiles
 from orderloom.session import checkpointed
 from orderloom.sources import files
-from orderloom.sources.tables import replace_table
+from orderloom.sources.tables import replace_table, table_path
 
+VECTOR_TABLE = "vectors"
 CONTEXT_TABLES = 6
 # A catalog with at most this much text is sent to every task. A larger one is searched in tiles.
 BROADCAST_BYTES = 8 << 20
@@ -29,15 +30,16 @@ def documents(catalog: DataFrame) -> DataFrame:
 
 
 def build_vector_table(
-    spark: SparkSession, catalog_path: str, path: str, encoder: Encoder | None = None, only_if_absent: bool = False
+    spark: SparkSession, index_folder: str, encoder: Encoder | None = None, only_if_absent: bool = False
 ) -> DataFrame:
-    """Store the ``documents`` of the JSON catalog with their ``embedding``, replacing all earlier entries.
+    """Store the ``documents`` of the folder's catalog with their ``embedding``, replacing all earlier entries.
 
     With ``only_if_absent`` a complete table is kept as it is, and only a missing or half-written one is built.
     """
+    path = table_path(index_folder, VECTOR_TABLE)
     if only_if_absent and files.is_complete(spark, path):
         return spark.read.parquet(path)
-    return replace_table(embed(documents(read_catalog(spark, catalog_path)), "document", encoder), path)
+    return replace_table(embed(documents(read_catalog(spark, index_folder)), "document", encoder), path)
 
 
 def retrieve(

@@ -26,7 +26,7 @@ from orderloom.plans.reports import REPORTS
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import build_session, checkpointed, local_table
 from orderloom.sources.database import Database
-from orderloom.sources.tables import SourceFolder, read_input, read_table, replace_table
+from orderloom.sources.tables import SourceFolder, read_input, read_table, replace_table, table_path
 from orderloom.streaming import jobs as streams
 from orderloom.streaming.runner import Sink, read_stream
 
@@ -69,10 +69,8 @@ _OPTIONS = {
     "--inputs": _path("folder of the input tables, such as scoring_requests.parquet"),
     "--warehouse": _path("folder of the marts"),
     "--registry": _path("folder of the model registry"),
-    "--output": _path("where the result is written"),
-    "--checkpoint": _path("shared folder for the stream's progress"),
-    "--catalog": _path("the JSON catalog of business tables"),
-    "--vectors": _path("the vector table"),
+    "--output": _path("folder in which the result tables are stored"),
+    "--index": _path("folder of the assistant's catalog and vector table"),
     "--documented": _path("JSON metadata with the hand-written descriptions"),
     "--physical": _path("JSON metadata with the columns found in the database"),
     "--lenient": _switch("reject bad rows and load the rest, instead of failing"),
@@ -92,15 +90,16 @@ _OPTIONS = {
     "--year": {"type": int, "help": "one year only, for the reports by month and of top categories by revenue"},
     "--weeks": {"type": int, "default": score.FORECAST_WEEKS, "help": "how far ahead to forecast"},
     "--timeout": {"type": float, "metavar": "SECONDS", "help": "time limit for each generated statement"},
+    "--calls": {"type": int, "default": 1, "help": "open calls to the language model per Spark task"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep running; by default stop when all input is handled"},
     "model": {"choices": _MODELS},
     "report": {"choices": REPORTS},
     "statement": {"help": "a Spark SQL query"},
     "question": {"help": "a question in plain words"},
 }
-_ASSISTANT_OPTIONS = ("--catalog", "--vectors", "--output", "--sql-model", "--encoder")
+_ASSISTANT_OPTIONS = ("--index", "--output", "--sql-model", "--encoder", "--calls")
 _ANSWER_OPTIONS = (*_ASSISTANT_OPTIONS, "--warehouse", "--answer-model", "--timeout")
-_STREAM_OPTIONS = ("--inputs", "--output", "--checkpoint", "--every")
+_STREAM_OPTIONS = ("--inputs", "--output", "--every")
 
 
 def _command(name: str, *options: str) -> Callable[[Command], Command]:
@@ -121,11 +120,7 @@ def _verdict(outcome: refresh.Refresh) -> int:
 
 
 def _assistant(args: Args) -> Assistant:
-    return Assistant(args.catalog, args.vectors, args.sql_model, args.answer_model, args.encoder, args.timeout)
-
-
-def _sink(args: Args) -> Sink:
-    return Sink(args.output, args.checkpoint, args.every)
+    return Assistant(args.index, args.sql_model, args.answer_model, args.encoder, args.timeout, args.calls)
 
 
 @_command("load", "--exports", "--sources", "--lenient", "--file")
@@ -216,8 +211,9 @@ def _score_open_orders(spark: SparkSession, args: Args) -> None:
 def _forecast(spark: SparkSession, args: Args) -> None:
     """Forecast each category's demand for the coming weeks."""
     weekly = read_table(spark, args.warehouse, DEMAND.mart)
-    forecasts = replace_table(score.forecast_ahead(weekly, Registry(spark, args.registry), args.weeks), args.output)
-    _show(forecasts.groupBy("week_start").sum(DEMAND.score_column).orderBy("week_start"))
+    forecasts = score.forecast_ahead(weekly, Registry(spark, args.registry), args.weeks)
+    stored = replace_table(forecasts, table_path(args.output, "demand_forecast"))
+    _show(stored.groupBy("week_start").sum(DEMAND.score_column).orderBy("week_start"))
 
 
 @_command("monitor", "--warehouse", "--registry", "--output")
@@ -228,31 +224,31 @@ def _monitor(spark: SparkSession, args: Args) -> None:
     _show(report.confusion)
 
 
-@_command("catalog", "--documented", "--physical", "--catalog", "--json-lines")
+@_command("catalog", "--documented", "--physical", "--index", "--json-lines")
 def _catalog(spark: SparkSession, args: Args) -> None:
     """Build the assistant's catalog from two metadata files."""
-    entries = catalog.refresh_catalog(spark, args.documented, args.physical, args.catalog, args.json_lines)
+    entries = catalog.refresh_catalog(spark, args.documented, args.physical, args.index, args.json_lines)
     _show(entries.select("table_name", F.size("columns").alias("columns")))
 
 
-@_command("describe", "--warehouse", "--catalog")
+@_command("describe", "--warehouse", "--index")
 def _describe(spark: SparkSession, args: Args) -> None:
     """Build the assistant's catalog from the stored star schema and its built-in documentation."""
-    entries = catalog.write_catalog(catalog.build_catalog(describe_star_schema(spark, args.warehouse)), args.catalog)
+    entries = catalog.write_catalog(catalog.build_catalog(describe_star_schema(spark, args.warehouse)), args.index)
     _show(entries.select("table_name", F.size("columns").alias("columns")))
 
 
-@_command("index", "--catalog", "--vectors", "--encoder", "--if-absent")
+@_command("index", "--index", "--encoder", "--if-absent")
 def _index(spark: SparkSession, args: Args) -> None:
     """Embed the catalog into the assistant's vector table."""
-    stored = retrieval.build_vector_table(spark, args.catalog, args.vectors, args.encoder, args.if_absent)
+    stored = retrieval.build_vector_table(spark, args.index, args.encoder, args.if_absent)
     _show(stored.select("table_name", F.size("embedding").alias("dimensions")))
 
 
 @_command("to-sql", "--inputs", *_ASSISTANT_OPTIONS)
 def _to_sql(spark: SparkSession, args: Args) -> None:
     """Turn the table of questions into screened SQL."""
-    assistant = Assistant(args.catalog, args.vectors, args.sql_model, encoder=args.encoder)
+    assistant = Assistant(args.index, args.sql_model, encoder=args.encoder, calls_per_task=args.calls)
     screened = assistant.questions_to_sql(read_input(spark, args.inputs, "chat_questions"), args.output)
     _show(screened.groupBy("reason").count())
 
@@ -274,7 +270,8 @@ def _ask(spark: SparkSession, args: Args) -> None:
 @_command("stream-reviews", *_STREAM_OPTIONS)
 def _stream_reviews(spark: SparkSession, args: Args) -> None:
     """Upsert arriving review records into a stored table."""
-    streams.upsert_reviews(read_stream(spark, args.inputs, "raw_order_reviews"), _sink(args)).awaitTermination()
+    reviews = read_stream(spark, args.inputs, "raw_order_reviews")
+    streams.upsert_reviews(reviews, Sink(args.output, "current_reviews", args.every)).awaitTermination()
 
 
 @_command("stream-demand", *_STREAM_OPTIONS, "--sources", "--raw")
@@ -282,21 +279,21 @@ def _stream_demand(spark: SparkSession, args: Args) -> None:
     """Keep weekly demand current as order items arrive."""
     items = read_stream(spark, args.inputs, "raw_order_items")
     sources = SourceFolder(spark, args.sources, not args.raw)
-    streams.maintain_weekly_demand(items, sources, _sink(args)).awaitTermination()
+    streams.maintain_weekly_demand(items, sources, Sink(args.output, "weekly_demand", args.every)).awaitTermination()
 
 
 @_command("stream-scores", *_STREAM_OPTIONS, "--registry")
 def _stream_scores(spark: SparkSession, args: Args) -> None:
     """Serve all three champions over arriving requests."""
-    log = read_stream(spark, args.inputs, "scoring_requests")
-    streams.score_requests(log, Registry(spark, args.registry), _sink(args)).awaitTermination()
+    log, registry = read_stream(spark, args.inputs, "scoring_requests"), Registry(spark, args.registry)
+    streams.score_requests(log, registry, Sink(args.output, "scored_requests", args.every)).awaitTermination()
 
 
 @_command("stream-drift", *_STREAM_OPTIONS, "--warehouse")
 def _stream_drift(spark: SparkSession, args: Args) -> None:
     """Watch arriving late-delivery requests for drift away from the training data."""
-    log = read_stream(spark, args.inputs, "scoring_requests")
-    streams.watch_request_drift(log, read_table(spark, args.warehouse, DELAY.mart), _sink(args)).awaitTermination()
+    log, trained_on = read_stream(spark, args.inputs, "scoring_requests"), read_table(spark, args.warehouse, DELAY.mart)
+    streams.watch_request_drift(log, trained_on, Sink(args.output, "request_drift", args.every)).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:

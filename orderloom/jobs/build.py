@@ -35,8 +35,7 @@ def store_marts(
     def store(name: str) -> DataFrame:
         model, path = warehouse[name], table_path(folder, name)
         if name == "fact_orders" and facts_by_month:
-            write_by_month(model, path, "order_date")
-            return spark.read.schema(model.schema).parquet(path).select(*model.columns)
+            return write_by_month(model, path, "order_date")
         return replace_table(model, path)
 
     return warehouse.using(**dict(zip(marts, concurrently(spark, store, marts))))

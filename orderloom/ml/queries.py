@@ -47,31 +47,36 @@ def _weekly(spark: SparkSession, folder: str) -> DataFrame:
     return checkpointed(Warehouse.from_exports(spark, folder)[DEMAND.mart])
 
 
-def _usable_rows(spark: SparkSession, folder: str, spec: ModelSpec) -> DataFrame:
-    if not spec.is_classifier:
-        return demand_lag_features(spark, folder)
-    return complete_rows(Warehouse.from_exports(spark, folder)[spec.mart], spec)
+def _complete_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return complete_rows(Warehouse.from_exports(spark, folder)[DELAY.mart], DELAY)
+
+
+def _with_delay_features(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse whose delay features are computed once, for the review features to build on."""
+    warehouse = Warehouse.from_exports(spark, folder)
+    return warehouse.using(ml_delivery_delay_features=checkpointed(warehouse[DELAY.mart]))
 
 
 def drop_incomplete_features(spark: SparkSession, folder: str) -> DataFrame:
     """How many training rows each classifier loses to missing features."""
-    warehouse = Warehouse.from_exports(spark, folder)
+    warehouse = _with_delay_features(spark, folder)
     return union_all(completeness(warehouse[spec.mart], spec) for spec in (DELAY, REVIEW))
 
 
 def feature_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The encoded feature columns of all three models, in order."""
+    warehouse = _with_delay_features(spark, folder)
 
     def layout_of(spec: ModelSpec) -> DataFrame:
-        layout = FeatureLayout.fit(_usable_rows(spark, folder, spec), spec)
-        return layout.to_table(spark).select(F.lit(spec.name).alias("model_name"), "*")
+        rows = complete_rows(warehouse[spec.mart], spec) if spec.is_classifier else demand_lag_features(spark, folder)
+        return FeatureLayout.fit(rows, spec).to_table(spark).select(F.lit(spec.name).alias("model_name"), "*")
 
     return union_all(concurrently(spark, layout_of, MODELS))
 
 
 def one_hot_features(spark: SparkSession, folder: str) -> DataFrame:
     """The design matrix of the late-delivery classifier."""
-    rows = checkpointed(_usable_rows(spark, folder, DELAY).select(*DELAY.key, DELAY.label, *DELAY.features))
+    rows = checkpointed(_complete_orders(spark, folder).select(*DELAY.key, DELAY.label, *DELAY.features))
     return rows.select(*DELAY.key, DELAY.label, FeatureLayout.fit(rows, DELAY).encode(rows).alias("features"))
 
 
@@ -83,20 +88,20 @@ def validate_scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def align_request_features(spark: SparkSession, folder: str) -> DataFrame:
     """The valid late-delivery requests, encoded in the layout of the training rows."""
-    layout = FeatureLayout.fit(_usable_rows(spark, folder, DELAY), DELAY)
+    layout = FeatureLayout.fit(_complete_orders(spark, folder), DELAY)
     requests = distinct_requests(read_input(spark, folder, "scoring_requests"), DELAY).where(is_valid())
     return requests.select("request_id", layout.encode(requests).alias("features"))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """The side, train or test, of each complete late-delivery row."""
-    rows = checkpointed(_usable_rows(spark, folder, DELAY).select("order_id", DELAY.label))
+    rows = checkpointed(_complete_orders(spark, folder).select("order_id", DELAY.label))
     return split.stratified_split(rows, DELAY.label, "order_id").rows
 
 
 def balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The train rows and the row weight of punctual and of late orders."""
-    class_sizes = _usable_rows(spark, folder, DELAY).groupBy(DELAY.label).count().collect()
+    class_sizes = _complete_orders(spark, folder).groupBy(DELAY.label).count().collect()
     train_sizes, _ = split.allot(dict(map(tuple, class_sizes)))
     rows = [(label, train_sizes[label], weight) for label, weight in split.balanced_weights(train_sizes).items()]
     return local_table(spark, rows, "is_late int, train_rows bigint, weight double")
@@ -209,7 +214,7 @@ def _scored_requests(spark: SparkSession, folder: str, spec: ModelSpec) -> DataF
     experiment = Experiment(spark, folder)
     experiment.train(spec)
     log = read_input(spark, folder, "scoring_requests")
-    return score.score_requests(log, spec, experiment.registry, table_path(experiment.root, "scored_requests"))
+    return score.score_requests(log, spec, experiment.registry, experiment.root)
 
 
 def score_delay_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,5 +236,4 @@ def score_open_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The risk of a late delivery for each order that is still under way."""
     experiment = Experiment(spark, folder)
     experiment.train(DELAY)
-    output = table_path(experiment.root, "scored_orders")
-    return score.score_open_orders(experiment.warehouse, experiment.registry, output)
+    return score.score_open_orders(experiment.warehouse, experiment.registry, experiment.root)

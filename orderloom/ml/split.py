@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.ml.specs import SEED
@@ -16,7 +16,9 @@ from orderloom.operators.relational import any_of
 
 TEST_SHARE = Fraction(1, 5)
 MAX_CLASSES = 32
-_BUCKET_BITS = 12
+# A class's hash range is narrowed until no more rows than this are left to rank.
+RANKED_ROWS = 100_000
+_BITS_PER_PASS = 8
 
 
 @dataclass(frozen=True)
@@ -52,36 +54,56 @@ def stratified_split(
 ) -> Split:
     """Hold out, in each class, exactly its allotted number of rows: those whose unique key hashes lowest.
 
-    The rows are neither sorted nor shuffled. A histogram of the hashes shows which of 4,096 buckets
-    holds a class's last test row, only that bucket is ranked, and the split becomes a comparison with
-    that row. ``rows`` is read three times, so pass a stored or checkpointed frame.
+    The table is neither sorted nor shuffled. Histograms of the hashes narrow down where a class's last
+    test row lies, only the few rows there are ranked, and the split becomes a comparison with that row.
+    ``rows`` is read several times, so pass a stored or checkpointed frame.
     """
-    draw = F.xxhash64(F.lit(seed), key)
-    ticket, bucket = F.struct(draw.alias("draw"), F.col(key).alias("key")), F.shiftright(draw, 64 - _BUCKET_BITS)
-
-    histogram = rows.groupBy(label, bucket).count().take((MAX_CLASSES << _BUCKET_BITS) + 1)
-    class_sizes = Counter()
-    for value, _, count in histogram:
-        class_sizes[value] += count
-    if len(class_sizes) > MAX_CLASSES or None in class_sizes:
-        raise ValueError(f"{label} must hold at most {MAX_CLASSES} classes and no nulls")
-    train_sizes, test_sizes = allot(class_sizes, test_share)
-
-    cuts, still_wanted = {}, Counter(test_sizes)
-    for value, number, count in sorted(histogram):
-        if 0 < still_wanted[value] <= count:
-            cuts[value] = number, still_wanted[value]
-        still_wanted[value] -= count
-
-    of_class = F.col(label)
-    last_test_rows = (
-        rows.where(any_of((of_class == value) & (bucket == number) for value, (number, _) in cuts.items()))
-        .select(label, draw, key, F.row_number().over(Window.partitionBy(label, bucket).orderBy(ticket)).alias("rank"))
-        .where(any_of((of_class == value) & (F.col("rank") == rank) for value, (_, rank) in cuts.items()))
-        .collect()
-    )
+    of_class, draw = F.col(label), F.xxhash64(F.lit(seed), key)
+    shift = 64 - _BITS_PER_PASS
+    histogram = _histogram(rows, label, F.shiftright(draw, shift))
+    train_sizes, test_sizes = allot({value: sum(counts.values()) for value, counts in histogram.items()}, test_share)
+    cuts = {value: _Cut.find(histogram[value], rank) for value, rank in test_sizes.items()}
+
+    def around_cuts() -> DataFrame:
+        bucket = F.shiftright(draw, shift)
+        return rows.where(any_of((of_class == value) & (bucket == cut.bucket) for value, cut in cuts.items()))
+
+    while shift and any(cut.rows > RANKED_ROWS for cut in cuts.values()):
+        histogram = _histogram(around_cuts(), label, F.shiftright(draw, shift - _BITS_PER_PASS))
+        cuts = {value: _Cut.find(histogram[value], cut.rank) for value, cut in cuts.items()}
+        shift -= _BITS_PER_PASS
+
+    rank = F.row_number().over(Window.partitionBy(label).orderBy(draw, key)).alias("rank")
+    is_last = any_of((of_class == value) & (F.col("rank") == cut.rank) for value, cut in cuts.items())
     is_test = any_of(
-        (of_class == value) & (ticket <= F.struct(F.lit(last).cast("bigint").alias("draw"), F.lit(name).alias("key")))
-        for value, last, name, _ in last_test_rows
+        (of_class == value) & ((draw < last_draw) | ((draw == last_draw) & (F.col(key) <= last_key)))
+        for value, last_draw, last_key, _ in around_cuts().select(label, draw, key, rank).where(is_last).collect()
     )
     return Split(rows.withColumn("split", F.when(is_test, "test").otherwise("train")), train_sizes, test_sizes)
+
+
+@dataclass(frozen=True)
+class _Cut:
+    """Where a class's last test row lies: at place ``rank`` among the ``rows`` rows of hash ``bucket``."""
+
+    bucket: int
+    rank: int
+    rows: int
+
+    @classmethod
+    def find(cls, counts: Mapping[int, int], rank: int) -> _Cut:
+        for bucket in sorted(counts):
+            if rank <= counts[bucket]:
+                return cls(bucket, rank, counts[bucket])
+            rank -= counts[bucket]
+        raise ValueError("the rows changed while they were being split")
+
+
+def _histogram(rows: DataFrame, label: str, bucket: Column) -> dict[int, dict[int, int]]:
+    """The number of rows per class and bucket."""
+    histogram = {}
+    for value, number, count in rows.groupBy(label, bucket).count().take((MAX_CLASSES << _BITS_PER_PASS) + 1):
+        histogram.setdefault(value, {})[number] = count
+    if len(histogram) > MAX_CLASSES or None in histogram:
+        raise ValueError(f"{label} must hold at most {MAX_CLASSES} classes and no nulls")
+    return histogram

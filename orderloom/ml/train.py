@@ -92,9 +92,9 @@ def _train_classifier(spec: ModelSpec, features: DataFrame, registry: Registry)
         lambda: FeatureLayout.fit(complete_rows(features, spec), spec),
         lambda: split_for_training(spec, features),
     )
-    _log.info("%s: dropped %d of %d rows as incomplete", spec.name, kept.dropped_rows, kept.total_rows)
     if not split.train_sizes:
         raise NothingToTrainOn(f"{spec.name} has no rows to train on")
+    _log.info("%s: %d rows (%.1f%%) are incomplete", spec.name, kept.dropped_rows, 100 * kept.dropped_share)
     model = fit_forest(_side(split.rows, "train"), spec, layout, split.train_sizes)
 
     def evaluate() -> dict[str, float | None]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,10 @@ import pyarrow.compute as pc
 Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 WORD_DISTANCE_DECIMALS = 9
-_PAIRS_AT_A_TIME = 1 << 20
+# Blocks of this size stay in the processor's cache.
+_PAIRS_AT_A_TIME = 1 << 17
+_ENTRIES_AT_A_TIME = 256
+_CANDIDATES_AT_A_TIME = 1 << 19
 # A generous bound on the relative floating-point error of a distance taken from dot products.
 _ERROR_BOUND = 1e-11
 
@@ -60,42 +64,62 @@ def nearest_cells(queries: np.ndarray, pivots: np.ndarray, probes: np.ndarray, s
 
 
 def nearest_vectors(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """For each query, the ``k`` nearest entries of the tile among those whose ``cell`` is one of its ``cells``."""
+    """For each query, the ``k`` nearest entries of the tile among those whose ``cell`` is one of its ``cells``.
+
+    Dot products only pick the candidates: the entries that match or beat a query's k-th best so far.
+    Their distances are then computed directly, so that equal vectors tie exactly.
+    """
     asking, stored = matrix(queries["vector"]), matrix(entries["vector"])
-    visits = pa.table({"cell": pc.list_flatten(queries["cells"]), "row": pc.list_parent_indices(queries["cells"])})
-    by_cell = visits.group_by("cell", use_threads=False).aggregate([("row", "list")])
-    cell_of = entries["cell"].to_numpy()
+    own_lengths, best = _squared_lengths(asking), np.full((len(asking), k), np.inf)
+
+    def to_beat(query: np.ndarray) -> np.ndarray:
+        return best[query, -1] + _ERROR_BOUND * (np.abs(best[query, -1]) + own_lengths[query])
 
     def candidates() -> Iterator[Candidates]:
-        for cell, listed in zip(by_cell["cell"].to_pylist(), by_cell["row_list"]):
-            visitors, members = listed.values.to_numpy(), np.flatnonzero(cell_of == cell)
-            for rows, rough in _relative_distances(asking[visitors], stored[members]):
-                # Dot products only pick the candidates. Their distances are then computed directly.
-                kth = _kth_smallest(rough, k)
-                slack = _ERROR_BOUND * (np.abs(kth) + _squared_lengths(asking[visitors[rows]]))
-                row, column = _at_most(rough, kth + slack)
-                query, entry = visitors[rows[row]], members[column]
-                yield query, entry, _squared_lengths(asking[query] - stored[entry])
+        for visitors, members in _meetings(queries, entries):
+            for query, rough in _relative_distances(asking, stored[members], visitors):
+                improves = rough.min(axis=1) <= to_beat(query)
+                query, rough = query[improves], rough[improves]
+                best[query] = np.partition(np.hstack([best[query], rough]), k - 1, axis=1)[:, :k]
+                row, column = _at_most(rough, to_beat(query))
+                yield query[row], members[column], rough[row, column]
 
-    return _hits(candidates(), queries, entries, k)
+    def measured(query: np.ndarray, entry: np.ndarray, rough: np.ndarray) -> Candidates:
+        still_in = rough <= to_beat(query)
+        query, entry = query[still_in], entry[still_in]
+        return query, entry, _squared_lengths(asking[query] - stored[entry])
+
+    return _hits(starmap(measured, _gathered(candidates())), queries, entries, k)
 
 
 def nearest_texts(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     """For each query, the ``k`` entries nearest in their counts of ``words``, each text scaled to length 1."""
     postings = _unit_weights(entries["words"]).rename_columns(["entry", "word", "entry_weight"])
+    last = min(k, len(entries)) - 1
 
     def candidates() -> Iterator[Candidates]:
-        for rows in _chunks(len(queries), len(entries)):
+        for rows in _chunks(np.arange(len(queries)), len(entries)):
             weights = _unit_weights(queries["words"].take(rows))
             shared = weights.join(postings, "word", join_type="inner", use_threads=False)
             pair = shared["row"].to_numpy() * len(entries) + shared["entry"].to_numpy()
             products = shared["weight"].to_numpy() * shared["entry_weight"].to_numpy()
             cosines = np.bincount(pair, products, len(rows) * len(entries)).reshape(len(rows), len(entries))
             distances = np.abs(2.0 - 2.0 * cosines).round(WORD_DISTANCE_DECIMALS)
-            row, column = _at_most(distances, _kth_smallest(distances, k))
+            row, column = _at_most(distances, np.partition(distances, last, axis=1)[:, last])
             yield rows[row], column, distances[row, column]
 
-    return _hits(candidates(), queries, entries, k)
+    return _hits(_gathered(candidates()), queries, entries, k)
+
+
+def _meetings(queries: pa.Table, entries: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the queries that visit a cell, with those of a few of its entries at a time."""
+    visits = pa.table({"cell": pc.list_flatten(queries["cells"]), "row": pc.list_parent_indices(queries["cells"])})
+    by_cell = visits.group_by("cell", use_threads=False).aggregate([("row", "list")])
+    cell_of = entries["cell"].to_numpy()
+    for cell, visitors in zip(by_cell["cell"].to_pylist(), by_cell["row_list"]):
+        members = np.flatnonzero(cell_of == cell)
+        for start in range(0, len(members), _ENTRIES_AT_A_TIME):
+            yield visitors.values.to_numpy(), members[start : start + _ENTRIES_AT_A_TIME]
 
 
 def _unit_weights(words: pa.ChunkedArray) -> pa.Table:
@@ -111,19 +135,21 @@ def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors).sum(axis=1)
 
 
-def _chunks(queries: int, entries: int) -> list[np.ndarray]:
-    """Query row numbers in runs short enough that their distances to all entries fit in memory."""
+def _chunks(rows: np.ndarray, entries: int) -> list[np.ndarray]:
+    """The query rows in runs that are small even when paired with all the entries."""
     size = max(1, _PAIRS_AT_A_TIME // max(entries, 1))
-    return [np.arange(start, min(start + size, queries)) for start in range(0, queries if entries else 0, size)]
+    return [rows[start : start + size] for start in range(0, len(rows) if entries else 0, size)]
 
 
-def _relative_distances(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _relative_distances(
+    queries: np.ndarray, points: np.ndarray, rows: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Chunk by chunk, squared distances less the query's own squared length, which orders points just the same."""
     lengths, doubled = _squared_lengths(points), -2 * points.T
-    for rows in _chunks(len(queries), len(points)):
-        distances = queries[rows] @ doubled
+    for chunk in _chunks(np.arange(len(queries)) if rows is None else rows, len(points)):
+        distances = queries[chunk] @ doubled
         distances += lengths
-        yield rows, distances
+        yield chunk, distances
 
 
 def _lists(mask: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -131,38 +157,31 @@ def _lists(mask: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values.astype(np.int32))
 
 
-def _kth_smallest(distances: np.ndarray, k: int) -> np.ndarray:
-    place = min(k, distances.shape[1]) - 1
-    return np.partition(distances, place, axis=1)[:, place]
-
-
 def _at_most(distances: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.flatnonzero(distances <= limits[:, None]), distances.shape[1])
 
 
-def _best(parts: Iterable[Candidates], k: int) -> tuple[Candidates, np.ndarray]:
-    """Each query's ``k`` best candidates and their ranks. Entries are sorted by id, so row numbers break ties."""
-    nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    query, entry, distance = map(np.concatenate, zip(nothing, *parts))
-    order = np.lexsort((entry, distance, query))
-    rank = np.arange(1, len(order) + 1) - np.searchsorted(query[order], query[order])
-    kept = order[rank <= k]
-    return (query[kept], entry[kept], distance[kept]), rank[rank <= k]
-
-
-def _hits(parts: Iterable[Candidates], queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
+def _gathered(parts: Iterable[Candidates]) -> Iterator[Candidates]:
+    """Many small runs of candidates as a few of bounded length."""
     held, count = [], 0
     for part in parts:
         held.append(part)
         count += len(part[0])
-        if count > _PAIRS_AT_A_TIME:
-            held, count = [_best(held, k)[0]], 0
-    (query, entry, distance), rank = _best(held, k)
-    return pa.table(
-        {
-            "query_id": queries["query_id"].take(query),
-            "rank": rank.astype(np.int32),
-            "entry_id": entries["entry_id"].take(entry),
-            "distance": distance,
-        }
-    )
+        if count >= _CANDIDATES_AT_A_TIME:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _hits(parts: Iterable[Candidates], queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best candidates, ranked. Entries are sorted by id, so their row numbers break ties."""
+    query, entry, distance, rank = (np.empty(0, kind) for kind in (np.int64, np.int64, np.float64, np.int32))
+    for part in parts:
+        query, entry, distance = map(np.concatenate, zip((query, entry, distance), part))
+        order = np.lexsort((entry, distance, query))
+        rank = np.arange(1, len(order) + 1) - np.searchsorted(query[order], query[order])
+        kept, rank = order[rank <= k], rank[rank <= k].astype(np.int32)
+        query, entry, distance = query[kept], entry[kept], distance[kept]
+    columns = [queries["query_id"].take(query), rank, entries["entry_id"].take(entry), distance]
+    return pa.table(columns, ["query_id", "rank", "entry_id", "distance"])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from orderloom.session import local_table
 
+BROADCAST_ROWS = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -52,6 +54,14 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Count a narrow, cheap or checkpointed frame, and mark it for broadcast only if it is small.
+
+    Left to itself, Spark would learn the size only after it had shuffled the other side of the join.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that are computed exactly once per row.
 

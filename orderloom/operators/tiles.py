@@ -22,7 +22,8 @@ TILE_ROWS = 32_768
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 _MIN_TILE_PAIRS = 2_000_000
-_MAX_WAVES = 64
+# How many tasks each core gets: enough to even out the tiles, and not so many that shuffle blocks get tiny.
+_MIN_WAVES, _MAX_WAVES = 3, 64
 
 
 def hit_schema(queries: DataFrame, entries: DataFrame) -> str:
@@ -45,7 +46,8 @@ def search_tiles(queries: DataFrame, entries: DataFrame, kernel: Kernel, tile_ro
     spark = queries.sparkSession
     sides = queries.select(SHELF, F.lit(True).alias("asks")).union(entries.select(SHELF, F.lit(False)))
     sizes = sides.groupBy(SHELF).agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
-    fair_share = max(_MIN_TILE_PAIRS, sum(asking * stored for _, asking, stored in sizes) / shuffle_width(spark))
+    pairs = sum(asking * stored for _, asking, stored in sizes)
+    fair_share = max(_MIN_TILE_PAIRS, pairs / (_MIN_WAVES * spark.sparkContext.defaultParallelism))
 
     layout, tiles = [], 0
     for shelf, asking, stored in sorted(sizes):

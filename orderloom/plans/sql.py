@@ -108,7 +108,8 @@ LEFT JOIN centre a ON a.zip = seller_zip_code_prefix LEFT JOIN centre b ON b.zip
 DELAY_FEATURES_SQL = f"SELECT * EXCLUDE (bought, arrived, promised) FROM ({DATED_DELAY_FEATURES_SQL})"
 
 WORST_REVIEW_SQL = f"""
-SELECT order_id, min(review_score) AS review_score, coalesce(bool_or(review_score < 3), false)::INT AS is_negative_review
+SELECT order_id, min(review_score) AS review_score,
+       coalesce(bool_or(review_score < 3), false)::INT AS is_negative_review
 FROM ({LATEST_REVIEWS_SQL}) WHERE order_id IS NOT NULL GROUP BY order_id
 """
 

@@ -1,15 +1,17 @@
-"""The warehouse's 49 data tests, and a runner that answers any number of them with one shuffle."""
+"""The warehouse's 49 data tests, and a runner that answers any number of them with one large shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.relational import union_all
 from orderloom.plans.warehouse import Warehouse
+from orderloom.session import local_table
 from orderloom.sources.schemas import FOREIGN_KEYS, ORDER_STATUSES, REVIEW_SCORES
 
 ModelColumn = tuple[str, str]
@@ -19,10 +21,10 @@ ModelColumn = tuple[str, str]
 class DataTest:
     """A test of one column of one model. Use the four functions below to make them."""
 
-    kind: str
+    kind: Literal["not_null", "unique", "relationships", "accepted_values"]
     target: ModelColumn
     parent: ModelColumn | None = None
-    accepted: tuple = ()
+    accepted: tuple[str, ...] = ()
 
 
 def not_null(model: str, *columns: str) -> list[DataTest]:
@@ -40,9 +42,9 @@ def relationship(model: str, column: str, parent: str, parent_column: str | None
     return DataTest("relationships", (model, column), parent=(parent, parent_column or column))
 
 
-def accepted_values(model: str, column: str, values: Sequence) -> DataTest:
+def accepted_values(model: str, column: str, values: Sequence[str | int]) -> DataTest:
     """Fails once for each distinct non-null value outside the list."""
-    return DataTest("accepted_values", (model, column), accepted=tuple(values))
+    return DataTest("accepted_values", (model, column), accepted=tuple(map(str, values)))
 
 
 def _key(model: str, column: str) -> list[DataTest]:
@@ -87,25 +89,25 @@ def run_tests(models: Warehouse | Mapping[str, DataFrame], tests: Sequence[DataT
 
     Columns that must be compared, a parent key and its children, share a *domain* and have one
     *slot* each in it. Every model is scanned once, and a single aggregation counts how often each
-    value of a domain occurs in each slot. All four kinds of test can be read off those counts, so
-    there is no join, and a hot key shrinks to one row per task before the shuffle.
+    value of a domain occurs in each slot. All four kinds of test can be read off those counts, so no
+    two models are joined, and a hot key shrinks to one row per task before the shuffle.
     """
     domains = _domains(tests)
-    slots = [f"rows_{slot}" for slot in range(max(map(len, domains)))]
-    counts = (
-        _values(models, domains, tests)
-        .groupBy("domain", "value")
-        .agg(*(F.count_if(F.col("slot") == slot).alias(name) for slot, name in enumerate(slots)))
-    )
+    rows_per_slot = F.array(*(F.count_if(F.col("slot") == slot) for slot in range(max(map(len, domains)))))
+    counts = _values(models, domains, tests).groupBy("domain", "value").agg(rows_per_slot.alias("rows"))
     # From here on a value matters only if it is checked against a list. The others merge into a few patterns.
     listed = [_place(test, domains)[0] for test in tests if test.kind == "accepted_values"]
     value = F.when(F.col("domain").isin(listed) | F.isnull("value"), F.col("value")).otherwise("").alias("value")
-    patterns = counts.groupBy("domain", value, *slots).agg(F.count("*").alias("values"))
-    outcomes = patterns.agg(F.array(*(_outcome(test, domains) for test in tests)).alias("outcomes"))
-    status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
-    return outcomes.select(F.inline("outcomes")).select(
-        "model", "column_name", "test", "failures", status.alias("status"), "model_rows"
+    patterns = counts.groupBy("domain", value, "rows").agg(F.count("*").alias("values"))
+
+    asked = local_table(
+        patterns.sparkSession,
+        [(n, *test.target, test.kind, test.accepted, *_place(test, domains)) for n, test in enumerate(tests)],
+        "number int, model string, column_name string, test string, accepted array<string>, domain int, slot int",
     )
+    # The bare tests are added so that those on empty models are reported too.
+    evidence = patterns.join(F.broadcast(asked), "domain").unionByName(asked, allowMissingColumns=True)
+    return evidence.groupBy("number", "model", "column_name", "test").agg(*_outcome()).drop("number")
 
 
 def _domains(tests: Sequence[DataTest]) -> list[list[ModelColumn]]:
@@ -146,27 +148,15 @@ def _place(test: DataTest, domains: list[list[ModelColumn]]) -> tuple[int, int]:
     )
 
 
-def _outcome(test: DataTest, domains: list[list[ModelColumn]]) -> Column:
-    domain, slot = _place(test, domains)
-    value, values, rows_each = F.col("value"), F.col("values"), F.col(f"rows_{slot}")
-    in_domain, rows = F.col("domain") == domain, values * rows_each
-    match test.kind:
-        case "not_null":
-            failures = F.when(value.isNull(), rows)
-        case "unique":
-            failures = F.when(value.isNotNull() & (rows_each > 1), values)
-        case "relationships":
-            failures = F.when(value.isNotNull() & (F.col("rows_0") == 0), rows)
-        case "accepted_values":
-            accepted = F.lit(list(test.accepted)).cast("array<string>")
-            failures = F.when((rows_each > 0) & ~F.array_contains(accepted, value), values)
-        case _:
-            raise ValueError(f"unknown kind of test {test.kind!r}")
-    model, column = test.target
-    return F.struct(
-        F.lit(model).alias("model"),
-        F.lit(column).alias("column_name"),
-        F.lit(test.kind).alias("test"),
-        F.zeroifnull(F.sum(F.when(in_domain, failures))).alias("failures"),
-        F.zeroifnull(F.sum(F.when(in_domain, rows))).alias("model_rows"),
+def _outcome() -> list[Column]:
+    kind, value, values, rows_each = F.col("test"), F.col("value"), F.col("values"), F.get("rows", "slot")
+    rows = values * rows_each
+    failing = (
+        F.when(value.isNull(), F.when(kind == "not_null", rows))
+        .when((kind == "unique") & (rows_each > 1), values)
+        .when((kind == "relationships") & (F.get("rows", 0) == 0), rows)
+        .when((kind == "accepted_values") & (rows_each > 0) & ~F.array_contains("accepted", value), values)
     )
+    failures = F.zeroifnull(F.sum(failing))
+    status = F.when(failures == 0, "pass").otherwise("fail")
+    return [failures.alias("failures"), status.alias("status"), F.zeroifnull(F.sum(rows)).alias("model_rows")]

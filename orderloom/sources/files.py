@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def require(spark: SparkSession, *paths: str) -> None:
     """Raise ``FileNotFoundError``, naming all the paths that are missing."""
     missing = [path for path in paths if not exists(spark, path)]

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_number
+from orderloom.operators.relational import broadcast_if_small
 from orderloom.session import checkpointed
 from orderloom.sources import files
-from orderloom.sources.tables import appender
+from orderloom.sources.tables import appender, has_data_files, replace_table
 
 MONTH = "stored_month"
-# Up to this many update keys are broadcast, so that the stored table is scanned but not shuffled.
-BROADCAST_KEYS = 500_000
 
 _OLD_MONTH = "_old_month"
 _JOURNALS = "_merges"
@@ -33,10 +32,10 @@ def _by_month(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", MONTH)
 
 
-def write_by_month(df: DataFrame, path: str, dated_by: str) -> None:
-    """Replace the table at ``path`` in full, in the layout that ``merge_into`` maintains."""
+def write_by_month(df: DataFrame, path: str, dated_by: str) -> DataFrame:
+    """Replace the table at ``path`` in full, in the layout that ``merge_into`` maintains; return it as stored."""
     rows = _by_month(df.withColumn(MONTH, month_number(F.col(dated_by))))
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy=MONTH)
+    return replace_table(rows, path, MONTH).drop(MONTH)
 
 
 def merge_into(
@@ -53,16 +52,15 @@ def merge_into(
     if not files.exists(spark, path):
         appender(_by_month(incoming)).parquet(path, partitionBy=MONTH)
         return updates.select(*keys, F.lit("inserted").alias("action"))
-    if any(child.endswith(".parquet") for child in files.children(spark, path)):
+    if has_data_files(spark, path):
         raise ValueError(f"{path} is not partitioned by month")
     replay_journals(spark, path)
 
     stored = spark.read.schema(incoming.schema).parquet(path)
     compared = F.col(version) if version else F.struct(*(name for name in updates.columns if name not in keys))
-    old = stored.select(*keys, compared.alias("_old"), F.col(MONTH).alias(_OLD_MONTH))
-    few_updates = updates.count() <= BROADCAST_KEYS
-    if few_updates:
-        old = old.join(F.broadcast(updates.select(*keys)), list(keys), "left_semi")
+    # With few updates, the stored table is scanned but not shuffled.
+    matched = stored.join(broadcast_if_small(updates.select(*keys)), list(keys), "left_semi")
+    old = matched.select(*keys, compared.alias("_old"), F.col(MONTH).alias(_OLD_MONTH))
     supersedes = compared > F.col("_old") if version else ~compared.eqNullSafe(F.col("_old"))
     changes = checkpointed(incoming.join(old, list(keys), "left").where(F.isnull(_OLD_MONTH) | supersedes).drop("_old"))
 
@@ -70,8 +68,7 @@ def merge_into(
     new_rows = changes.drop(_OLD_MONTH).select(*incoming.columns)
     if any(before is not None for before, _ in moves):
         touched = sorted({month for move in moves for month in move if month is not None})
-        replaced = changes.where(F.isnotnull(_OLD_MONTH)).select(*keys)
-        replaced = F.broadcast(replaced) if few_updates else replaced
+        replaced = broadcast_if_small(changes.where(F.isnotnull(_OLD_MONTH)).select(*keys))
         kept = stored.where(F.col(MONTH).isin(touched)).join(replaced, list(keys), "left_anti")
         only_left = sorted(set(touched) - {after for _, after in moves})
         _rewrite_months(new_rows.unionByName(kept), path, only_left)

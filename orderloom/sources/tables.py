@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from orderloom.sources import files
 from orderloom.sources.schemas import INPUT_SCHEMAS, SOURCE_TABLES
 
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -21,17 +23,17 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """Read a table that one of the jobs stored. A missing or half-written table is an error."""
     path = table_path(folder, name)
     if not files.is_complete(spark, path):
         raise FileNotFoundError(f"no complete table at {path}")
-    return spark.read.parquet(path)
+    return spark.read.load(path, "parquet", schema)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` in full, and return it as stored."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    df.write.options(**_MARK_COMPLETE, partitionOverwriteMode="static").parquet(path, "overwrite", partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -40,7 +42,13 @@ def appender(df: DataFrame) -> DataFrameWriter:
 
     Hadoop's committer publishes whatever lies under its attempt number, which is otherwise always 0.
     """
-    return df.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    return df.write.mode("append").options(**_MARK_COMPLETE, **attempt)
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether Parquet files lie directly in the folder, as they do in a table without partitions."""
+    return files.any_match(spark, f"{path}/*.parquet")
 
 
 def append_table(df: DataFrame, path: str) -> int:
@@ -50,7 +58,7 @@ def append_table(df: DataFrame, path: str) -> int:
     ``df`` lacks become null; a column that the table lacks is an error.
     """
     spark = df.sparkSession
-    if files.is_complete(spark, path):
+    if has_data_files(spark, path):
         stored = spark.read.parquet(path).schema
         unknown = sorted(set(df.columns) - set(stored.names))
         if unknown:
@@ -61,22 +69,23 @@ def append_table(df: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
-@dataclass(frozen=True)
 class SourceFolder:
     """The nine source tables of a folder, by name.
 
     They are either unchecked exports (``raw_orders.parquet``) or, with ``loaded``, the output of
-    the load job (``orders.parquet``).
+    the load job (``orders.parquet``). A table's files are listed once, so all its users see the same rows.
     """
 
-    spark: SparkSession
-    folder: str
-    loaded: bool = False
+    def __init__(self, spark: SparkSession, folder: str, loaded: bool = False):
+        self.spark = spark
+        self.folder = folder
+        self.loaded = loaded
+        self._open = cache(self._read)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if not self.loaded:
-            return read_input(self.spark, self.folder, f"raw_{name}")
-        path = table_path(self.folder, name)
-        if not files.is_complete(self.spark, path):
-            raise FileNotFoundError(f"no complete table at {path}")
-        return self.spark.read.schema(SOURCE_TABLES[name].loaded_schema).parquet(path)
+        return self._open(name)
+
+    def _read(self, name: str) -> DataFrame:
+        if self.loaded:
+            return read_table(self.spark, self.folder, name, SOURCE_TABLES[name].loaded_schema)
+        return read_input(self.spark, self.folder, f"raw_{name}")

@@ -12,14 +12,13 @@ from orderloom.plans.warehouse import Warehouse
 from orderloom.session import concurrently, scratch_folder
 from orderloom.sources.merge import MONTH
 from orderloom.sources.schemas import SOURCE_TABLES
-from orderloom.sources.tables import SourceFolder, table_path
+from orderloom.sources.tables import SourceFolder
 from orderloom.streaming import jobs
 from orderloom.streaming.runner import Sink, read_stream
 
 
 def _run_to_end(spark: SparkSession, job: Callable[[Sink], StreamingQuery]) -> str:
-    root = scratch_folder(spark, "stream")
-    sink = Sink(table_path(root, "table"), f"{root}/checkpoint")
+    sink = Sink(scratch_folder(spark, "stream"), "result")
     job(sink).awaitTermination()
     return sink.path
 

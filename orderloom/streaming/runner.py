@@ -29,15 +29,19 @@ def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int =
 
 @dataclass(frozen=True)
 class Sink:
-    """The table that a stream maintains, and the shared folder where the stream records its progress.
+    """The table that a stream maintains in a shared folder. The stream records its progress next to it.
 
     With ``every_seconds`` the stream keeps running. Without, it handles what has arrived and ends.
     """
 
-    path: str
-    checkpoint: str
+    folder: str
+    table: str
     every_seconds: int | None = None
 
+    @property
+    def path(self) -> str:
+        return table_path(self.folder, self.table)
+
     def start(self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Start the stream. A batch that was cut short is written again, so ``write`` must be repeatable.
 
@@ -49,7 +53,7 @@ class Sink:
         chosen = settings.get(_STATE_STORE_SETTING, None)
         settings.set(_STATE_STORE_SETTING, chosen or _ON_DISK_STATE_STORE)
         try:
-            return writer.start(outputMode=mode, checkpointLocation=self.checkpoint)
+            return writer.start(outputMode=mode, checkpointLocation=f"{self.folder}/{self.table}.checkpoint")
         finally:
             if chosen is None:
                 settings.unset(_STATE_STORE_SETTING)

@@ -13,7 +13,7 @@ from orderloom.sources.schemas import INPUT_SCHEMAS, SOURCE_TABLES
 # Deliberately corrupted text, made up for the tests.
 HOSTILE_TEXTS = (
     "", " ", "N/A", "null", " NA", 'say "hi", twice', '"', '""', "two\nlines", "cr\rlf\r\n", "back\\slash\\",
-    '\\"', "#note", "\ttab ", "é", "é", "\U0001f600\U0001f600", "～", "x" * 300,
+    '\\"', "#note", "\ttab ", "é", "e\u0301", "\U0001f600\U0001f600", "\uff5e", "x" * 300,
 )
 # Midnight of this day did not exist in the time zone of the test session.
 SKIPPED_HOUR = datetime(2017, 10, 15, 0, 30)

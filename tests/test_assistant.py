@@ -34,8 +34,8 @@ def test_query_matches_its_sql(spark, folder, query):
 
 
 @pytest.fixture
-def catalog_path(spark, shop, tmp_path):
-    path = str(tmp_path / "catalog")
+def index_folder(spark, shop, tmp_path):
+    path = str(tmp_path / "index")
     catalog.write_catalog(catalog.build_catalog(describe_star_schema(spark, str(shop / "warehouse"))), path)
     return path
 
@@ -47,7 +47,7 @@ def test_the_catalog_joins_two_indented_json_documents(spark, tmp_path):
     notes = {"b": {"description": "100% sure"}, "gone": {"description": "lost"}}
     documented = {"1": node("built", columns=notes), "2": node("unbuilt"), "3": node("ml_x"), "4": node("y", "Marts")}
     physical = {"1": {"columns": {"z": {"type": "int"}, "b": {}}}, "9": {"columns": {}}}
-    paths = [str(tmp_path / name) for name in ("documented.json", "physical.json", "catalog")]
+    paths = [str(tmp_path / name) for name in ("documented.json", "physical.json", "index")]
     with pytest.raises(FileNotFoundError):
         catalog.refresh_catalog(spark, *paths)
     for path, nodes in zip(paths, (documented, physical)):
@@ -76,10 +76,10 @@ def test_stored_documents_are_embedded_like_questions(spark, sample_folder):
     assert rows(shapes) == [(False, None), (True, 384)]
 
 
-def test_the_vector_table_is_replaced_or_kept_as_asked(spark, catalog_path, tmp_path):
+def test_the_vector_table_is_replaced_or_kept_as_asked(spark, index_folder):
     def dimensions(size, only_if_absent):
         stored = retrieval.build_vector_table(
-            spark, catalog_path, str(tmp_path / "vectors"), lambda texts: np.ones((len(texts), size)), only_if_absent
+            spark, index_folder, lambda texts: np.ones((len(texts), size)), only_if_absent
         )
         return [len(row.embedding) for row in stored.collect()]
 
@@ -109,11 +109,12 @@ def test_fences_are_removed_only_at_the_edges_of_lines(spark):
 
 
 def test_screening_applies_its_rules_in_order(spark):
+    look_alikes = "select 'created', drop_x, ñdrop, copy² limit 1"
     cases = {
         "SELECT 1 ;;": ("SELECT 1  LIMIT 200", None, None),
         "Without": ("Without LIMIT 200", None, None),
         "SELECT shipping_LIMIT_date": ("SELECT shipping_LIMIT_date", None, None),
-        "select 'created', drop_x, ñdrop, copy² limit 1": ("select 'created', drop_x, ñdrop, copy² limit 1", None, None),
+        look_alikes: (look_alikes, None, None),
         "DROP TABLE t; SELECT 1": (None, "not_select", None),
         "": (None, "not_select", None),
         "SELECT 1; DROP TABLE t": (None, "multiple_statements", None),
@@ -126,7 +127,8 @@ def test_screening_applies_its_rules_in_order(spark):
 
 def run(spark, statements, warehouse, output, **options):
     screened = local_table(spark, enumerate(statements), "question_id bigint, safe_sql string")
-    return {row.safe_sql: row for row in sandbox.run_statements(screened, str(warehouse), str(output), **options).collect()}
+    outcomes = sandbox.run_statements(screened, str(warehouse), str(output), **options)
+    return {row.safe_sql: row for row in outcomes.collect()}
 
 
 def test_queries_on_the_star_schema_run_as_written(spark, shop, tmp_path):
@@ -198,12 +200,13 @@ def test_every_logged_question_gets_an_answer_or_a_reason(spark, folder):
     assert answered.where((F.col("status") == "answered") != F.isnotnull("answer")).isEmpty()
 
 
-def test_user_supplied_models_answer_questions_and_their_failures_stop_no_others(spark, shop, catalog_path, tmp_path):
+def test_user_supplied_models_answer_questions_and_their_failures_stop_no_others(spark, shop, index_folder, tmp_path):
     replies = {
         "latest days": "```sql\nSELECT date_day FROM dim_date ORDER BY 1 DESC;\n```",
         "tidy up": "DELETE FROM fact_orders",
         "discounts": [{"type": "text", "text": "SELECT discount FROM fact_orders"}],
         "silence": None,
+        "nonsense": [{"type": "text", "text": 7}],
     }
 
     def encoder(texts):
@@ -218,13 +221,15 @@ def test_user_supplied_models_answer_questions_and_their_failures_stop_no_others
         return f"{request['message'].count('date_day')} days up to {request['result_preview'][13:23]}"
 
     questions = local_table(spark, enumerate([*replies, "unheard of", "?"]), "question_id bigint, question string")
-    assistant = Assistant(catalog_path, str(tmp_path / "vectors"), sql_model, answer_model, encoder)
+    assistant = Assistant(index_folder, sql_model, answer_model, encoder, calls_per_task=3)
     answers = assistant.answer_questions(questions, str(shop / "warehouse"), str(tmp_path))
-    assert rows(answers.select("question_id", "status", "row_count", "answer", F.left("error", F.lit(8)))) == [
+    kind_of_error = F.regexp_extract("error", r"\w+", 0)
+    assert rows(answers.select("question_id", "status", "row_count", "answer", kind_of_error)) == [
         (0, "answered", 33, "20 days up to 2017-02-02", None),
         (1, "not_select", None, None, None),
-        (2, "failed", None, None, "[UNRESOL"),
+        (2, "failed", None, None, "UNRESOLVED_COLUMN"),
         (3, "no_text", None, None, None),
-        (4, "no_text", None, None, "KeyError"),
-        (5, "no_context", None, None, None),
+        (4, "no_text", None, None, "TypeError"),
+        (5, "no_text", None, None, "KeyError"),
+        (6, "no_context", None, None, None),
     ]

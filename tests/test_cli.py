@@ -43,15 +43,13 @@ def test_champions_are_listed_and_used(call, sample_folder, sample_marts, regist
 
 
 def test_the_assistant_runs_from_a_described_warehouse(call, tiny_folder, sample_marts, tmp_path):
-    files = {"catalog": tmp_path / "catalog", "vectors": tmp_path / "vectors"}
-    assert "|fact_orders  |18" in call("describe", warehouse=sample_marts, catalog=files["catalog"])
-    assert call("index", **files).count("|384") == 6
-    asking = {"warehouse": sample_marts, "output": tmp_path / "out", "sql_model": REPLAY, **files}
+    assert "|fact_orders  |18" in call("describe", warehouse=sample_marts, index=tmp_path)
+    assert call("index", index=tmp_path).count("|384") == 6
+    asking = {"warehouse": sample_marts, "output": tmp_path / "out", "sql_model": REPLAY, "index": tmp_path}
     assert "answered" in call("answer", inputs=tiny_folder, **asking)
     assert "no_text" in call("ask", "A question that no log holds", **asking)
 
 
 def test_a_stream_handles_what_has_arrived_and_ends(spark, call, tiny_folder, tmp_path):
-    folders = {"inputs": tiny_folder, "output": tmp_path / "out", "checkpoint": tmp_path / "checkpoint"}
-    call("stream-demand", "--raw", sources=tiny_folder, **folders)
-    assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
+    call("stream-demand", "--raw", sources=tiny_folder, inputs=tiny_folder, output=tmp_path)
+    assert not spark.read.parquet(str(tmp_path / "weekly_demand.parquet")).isEmpty()

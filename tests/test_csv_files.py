@@ -14,7 +14,7 @@ from tests.support import assert_rows, settings
 
 REVIEWS, PAYMENTS = SOURCE_TABLES["order_reviews"], SOURCE_TABLES["order_payments"]
 # Deliberately difficult review texts, made up for the tests.
-TEXTS = (*HOSTILE_TEXTS, "\n", "\r", "\n\nblank lines\n\n", '"\n"', 'ends with a quote"', "a,b\nid,text", "long " * 9000)
+TEXTS = (*HOSTILE_TEXTS, "\n", "\r", "\n\nblank lines\n\n", '"\n"', 'a last quote"', "a,b\nid,text", "long " * 9000)
 WHOLE_OR_SPLIT = pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
 
 
@@ -60,14 +60,18 @@ def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, wh
 
 
 def test_columns_are_matched_by_header_in_a_compressed_file_with_a_byte_order_mark(spark, tmp_path):
-    text = '﻿"payment_value",note,payment_installments,payment_type,payment_sequential,order_id\n9.5,x,4.0,NA,1,007\n'
+    text = '\ufeff"payment_value",x,payment_installments,payment_type,payment_sequential,order_id\n9.5,x,4.0,NA,1,007\n'
     (tmp_path / "payments.csv.gz").write_bytes(gzip.compress(text.encode()))
     assert_rows(read_csv(spark, str(tmp_path / "payments.csv.gz"), PAYMENTS), [("007", 1, "NA", 4, Decimal("9.50"))])
 
 
 @pytest.mark.parametrize(
     ("record", "complaint"),
-    [(["o", "1.5", "card", "1", "2"], "not a smallint"), (["o", "1", "card", "1", "1e9"], "not a decimal"), (["o", "1"], "malformed")],
+    [
+        (["o", "1.5", "card", "1", "2"], "not a smallint"),
+        (["o", "1", "card", "1", "1e9"], "not a decimal"),
+        (["o", "1"], "malformed"),
+    ],
 )
 def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, record, complaint):
     with pytest.raises(SparkRuntimeException, match=complaint):

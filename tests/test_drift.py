@@ -13,7 +13,7 @@ from tests.support import assert_rows, rows
 
 
 def measure(spark, test, ref, cur, kind="double"):
-    table, is_current = two_sides(*(local_table(spark, [(value,) for value in side], f"x {kind}") for side in (ref, cur)))
+    table, is_current = two_sides(*(local_table(spark, zip(side), f"x {kind}") for side in (ref, cur)))
     (row,) = test(table, ["x"], is_current).collect()
     return row
 

@@ -38,7 +38,8 @@ def test_distance_handles_equal_opposite_and_missing_points(spark):
 
 
 def test_quotients_take_halves_away_from_zero_in_one_step(spark):
-    pairs = [(Decimal(total), count) for total in ("0.01", "-0.01", "1.00", "49999999999.99") for count in (2, 8, 10**13)]
+    totals = "0.01", "-0.01", "1.00", "49999999999.99"
+    pairs = [(Decimal(total), count) for total in totals for count in (2, 8, 10**13)]
     expected = [(total / count).quantize(Decimal("0.01"), ROUND_HALF_UP) for total, count in pairs]
 
     def to_cents(total, count):
@@ -55,19 +56,21 @@ def test_only_exact_spellings_count_as_missing(spark):
 
 def test_stripping_agrees_with_python_on_every_kind_of_white_space(spark):
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
-    texts = [f"{space}a{space}b{space * 2}" for space in [*spaces, "​", "﻿"]] + ["", " ", f"a{' ' * 200_000}b"]
+    texts = [f"{space}a{space}b{space * 2}" for space in [*spaces, "\u200b", "\ufeff"]]
+    texts += ["", " ", f"a{' ' * 200_000}b"]
     assert evaluate(spark, text.strip_white_space, "t string", *texts) == [each.strip() for each in texts]
 
 
 def test_only_ascii_letters_and_digits_form_words(spark):
-    found = evaluate(spark, text.words, "t string", "Dim_Date según 2018", "K İ", None)
+    found = evaluate(spark, text.words, "t string", "Dim_Date según 2018", "\u212a İ", None)
     assert found == [["dim", "date", "seg", "n", "2018"], [], None]
 
 
 def test_normal_tail_matches_the_error_function(spark):
     points = [0.0, 1e-9, 0.5, -1.959964, 3.0, 8.0, 40.0]
     expected = [math.erfc(abs(z) / math.sqrt(2)) for z in points]
-    assert evaluate(spark, distributions.normal_two_sided_tail, "z double", *points) == pytest.approx(expected, abs=1e-10)
+    found = evaluate(spark, distributions.normal_two_sided_tail, "z double", *points)
+    assert found == pytest.approx(expected, abs=1e-10)
 
 
 def test_chi_square_tail_matches_the_closed_form_for_even_degrees(spark):

@@ -85,6 +85,7 @@ def test_a_strict_load_replaces_nothing_when_a_row_is_bad(spark, tmp_path):
         load.load_tables(spark, exports, output)
     assert refusal.value.counts == {"order_reviews": 1}
     assert snapshot(spark, output) == before
+    assert read_table(spark, refusal.value.rejected_at, "order_reviews").first().review_id == "r4"
 
 
 def test_a_load_that_stopped_half_way_is_healed_by_the_next(spark, shop, tmp_path, monkeypatch):

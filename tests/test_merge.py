@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from orderloom.jobs.build import merge_facts, store_marts
+from orderloom.operators import relational
 from orderloom.plans.warehouse import Warehouse, read_mart
 from orderloom.session import local_table
 from orderloom.sources import merge
@@ -27,9 +28,9 @@ def stored(spark, path):
     return spark.read.parquet(str(path)).drop(merge.MONTH)
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, merge.BROADCAST_KEYS], ids=["shuffled", "broadcast"])
-def test_only_new_and_changed_rows_are_written(spark, path, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(merge, "BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("broadcast_rows", [0, relational.BROADCAST_ROWS], ids=["shuffled", "broadcast"])
+def test_only_new_and_changed_rows_are_written(spark, path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", broadcast_rows)
     march_files = sorted((path / f"{merge.MONTH}=201803").iterdir())
     updates = [(1, JANUARY, None, 1), STORED[1], STORED[3], (6, None, "f", 1)]
     assert upsert(spark, path, updates) == [(1, "updated"), (6, "inserted")]
@@ -51,7 +52,7 @@ def test_with_a_version_only_newer_rows_replace_stored_ones(spark, path):
 
 def test_a_merge_that_stops_while_a_month_is_gone_loses_nothing(spark, path, monkeypatch):
     def stop_after_emptying_january(*_):
-        spark.read.parquet(f"{path}/{merge.MONTH}=201802").limit(0).write.parquet(f"{path}/{merge.MONTH}=201801", "overwrite")
+        local_table(spark, [], SCHEMA).write.parquet(f"{path}/{merge.MONTH}=201801", "overwrite")
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

@@ -65,11 +65,12 @@ def test_bad_fields_are_sorted_and_names_are_case_sensitive(spark):
 
 
 def test_lowest_and_unseen_levels_and_absent_columns_encode_as_zeros(spark):
-    levels = ["SP", "AC", "RJ", "\U0001f600", "～"]
+    levels = ["SP", "AC", "RJ", "\U0001f600", "\uff5e"]
     fitted = layout.FeatureLayout.fit(local_table(spark, [(level,) for level in levels], f"{CATEGORY} string"), DEMAND)
-    assert fitted.levels == {CATEGORY: ["RJ", "SP", "～", "\U0001f600"]}
+    assert fitted.levels == {CATEGORY: ["RJ", "SP", "\uff5e", "\U0001f600"]}
     assert layout.FeatureLayout.from_json(fitted.to_json()) == fitted
-    new = local_table(spark, [(level, 2) for level in ("AC", "RJ", "\U0001f600", "ZZ")], f"{CATEGORY} string, lag_1 int")
+    asked = [(level, 2) for level in ("AC", "RJ", "\U0001f600", "ZZ")]
+    new = local_table(spark, asked, f"{CATEGORY} string, lag_1 int")
     numbers = [2, 0, 0, 0, 0, 0, 0]
     assert [row[0] for row in new.select(fitted.encode(new)).collect()] == [
         numbers + indicators for indicators in ([0, 0, 0, 0], [1, 0, 0, 0], [0, 0, 0, 1], [0, 0, 0, 0])
@@ -99,12 +100,13 @@ def test_allotments_add_up_and_keep_the_class_shares(sizes):
         assert abs(test.get(label, 0) * total - sum(test.values()) * size) < total
 
 
-def test_the_split_is_exact_spread_evenly_and_independent_of_layout(spark):
+def test_the_split_is_exact_spread_evenly_and_independent_of_layout(spark, monkeypatch):
     labelled = spark.range(100_003).withColumn("label", (F.col("id") % 13 == 0).cast("int"))
     outcome = split.stratified_split(labelled, "label", "id")
     held_out = outcome.rows.where("split = 'test'")
     assert dict(rows(held_out.groupBy("label").count())) == outcome.test_sizes == {0: 18_462, 1: 1539}
     assert held_out.agg(F.avg("id")).first()[0] == pytest.approx(50_000, rel=0.02)
+    monkeypatch.setattr(split, "RANKED_ROWS", 1)
     reshuffled = split.stratified_split(labelled.orderBy(F.desc("id")).repartition(5), "label", "id")
     assert outcome.rows.exceptAll(reshuffled.rows).isEmpty()
     assert not outcome.rows.exceptAll(split.stratified_split(labelled, "label", "id", seed=1).rows).isEmpty()

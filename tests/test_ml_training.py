@@ -158,7 +158,8 @@ def test_open_orders_score_like_requests_unless_a_feature_is_missing(spark, samp
 def test_forecasts_are_fed_back_as_lags(spark, sample_marts, runs, registry, tmp_path):
     history = runs[DEMAND.name].rows.orderBy("week_start").toPandas()
     known = history.groupby(CATEGORY).items_sold.agg(list).to_dict()
-    forecasts = score.forecast_ahead(read_table(spark, sample_marts, DEMAND.mart), registry).orderBy("horizon").collect()
+    weekly = read_table(spark, sample_marts, DEMAND.mart)
+    forecasts = score.forecast_ahead(weekly, registry).orderBy("horizon").collect()
     assert len(forecasts) == 8 * len(known)
     for row in forecasts:
         series = known[row[CATEGORY]]

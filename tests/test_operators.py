@@ -3,7 +3,6 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderloom.operators import ordered, relational, series
 from orderloom.session import in_parallel, local_table
@@ -17,7 +16,8 @@ def week(number):
 
 
 def test_the_last_row_wins_whole_even_with_nulls(spark):
-    table = local_table(spark, [("a", 1, 5, "x"), ("a", 9, None, "y"), ("b", 2, 3, None)], "k string, at int, n int, t string")
+    records = [("a", 1, 5, "x"), ("a", 9, None, "y"), ("b", 2, 3, None)]
+    table = local_table(spark, records, "k string, at int, n int, t string")
     assert_rows(relational.keep_last(table, ["k"], "at", "dropped"), [("a", 9, None, "y", 1), ("b", 2, 3, None, 0)])
 
 
@@ -41,7 +41,7 @@ def test_running_sums_match_a_plain_loop_for_hot_and_null_groups(spark):
 
 
 def test_ranges_stay_even_when_values_crowd_together(spark):
-    crowded = spark.range(50_000).select(F.when(F.col("id") % 100 == 0, F.col("id") * 1e9).otherwise(F.col("id")).alias("v"))
+    crowded = spark.range(50_000).selectExpr("if(id % 100 = 0, id * 1e9, id) AS v")
     sizes = [row["count"] for row in ordered.with_range(crowded, "v").groupBy(ordered.RANGE).count().collect()]
     assert max(sizes) < 2 * 50_000 / ordered.range_count(crowded)
 
@@ -58,14 +58,16 @@ def test_the_volume_threshold_is_inclusive(spark):
 
 
 def test_gaps_are_filled_over_the_span_of_all_series(spark):
-    table = local_table(spark, [("a", week(0), 1), ("a", week(3), None), ("b", week(1), 7)], "k string, w date, n bigint")
+    records = [("a", week(0), 1), ("a", week(3), None), ("b", week(1), 7)]
+    table = local_table(spark, records, "k string, w date, n bigint")
     filled = series.fill_week_gaps(table, "k", "w", ["n"], series.week_span(table, "w"))
     expected = {"a": [1, 0, 0, None], "b": [0, 7, 0, 0]}
     assert_rows(filled, [(key, week(at), n) for key, values in expected.items() for at, n in enumerate(values)])
 
 
 def test_lags_and_their_mean_look_only_backwards(spark):
-    table = local_table(spark, [("a", week(at), n) for at, n in enumerate([10, 0, 30, 40, 50])], "k string, w date, n int")
+    records = [("a", week(at), n) for at, n in enumerate([10, 0, 30, 40, 50])]
+    table = local_table(spark, records, "k string, w date, n int")
     lagged = series.add_lags(table, "k", "w", "n", 4).withColumn("mean", series.trailing_mean(4))
     assert_rows(lagged.dropna(), [("a", week(4), 50, 40, 30, 0, 10, 20.0)])
 

@@ -47,13 +47,13 @@ def run_with_a_stop(spark, source, name, job, root):
     def deliver_and_run(part, kind):
         pq.write_table(table.take(order[part::3]), inbox / f"{part}.parquet")
         stream = read_stream(spark, str(root), name, batch_bytes=1)
-        job(stream, sink=kind(str(root / "table"), str(root / "checkpoint"))).awaitTermination()
+        job(stream, sink=kind(str(root), "result")).awaitTermination()
 
     deliver_and_run(0, Sink)
     with pytest.raises(StreamingQueryException, match="stopped"):
         deliver_and_run(1, StoppingSink)
     deliver_and_run(2, Sink)
-    return spark.read.parquet(str(root / "table"))
+    return spark.read.parquet(str(root / "result.parquet"))
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
@@ -86,6 +86,6 @@ def test_streamed_requests_get_the_scores_of_the_batch_job(spark, sample_folder,
     assert_rows(stored.select("request_id", "endpoint", "status"), statuses)
     log = read_input(spark, sample_folder, "scoring_requests")
     for spec in MODELS:
-        batch = score.score_requests(log, spec, registry, str(tmp_path / spec.name))
+        batch = score.score_requests(log, spec, registry, str(tmp_path))
         expected = batch if spec.is_classifier else batch.withColumn("prediction", F.lit(None))
         assert_rows(stored.where(F.col("endpoint") == spec.endpoint).drop("endpoint"), expected)

@@ -107,7 +107,17 @@ def test_each_kind_of_data_test_counts_its_own_failures(spark):
         suite.accepted_values("parent", "k", [1]),
         suite.accepted_values("child", "k", [1]),
     ]
-    assert [row.failures for row in suite.run_tests(models, tests).collect()] == [2, 1, 3, 2, 0, 1]
+    assert_rows(
+        suite.run_tests(models, tests).drop("column_name"),
+        [
+            ("child", "not_null", 2, "fail", 7),
+            ("parent", "unique", 1, "fail", 3),
+            ("child", "relationships", 3, "fail", 7),
+            ("child", "relationships", 2, "fail", 7),
+            ("parent", "accepted_values", 0, "pass", 3),
+            ("child", "accepted_values", 1, "fail", 7),
+        ],
+    )
     assert_rows(checks.failing_rows(models["child"], F.col("k") > 5), [(1,), (1,)])
 
 
