@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,10 @@ Command = Callable[[SparkSession, Args], int | None]
 
 _MODELS = {spec.endpoint: spec for spec in MODELS}
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
+# Problems with the input, which get a message and no stack trace.
+_EXPECTED_ERRORS = (
+    AnalysisException, FileNotFoundError, LoadRejected, NoChampion, train.NothingToTrainOn, sandbox.Refused,
+)
 _log = logging.getLogger("orderloom")
 
 
@@ -315,6 +320,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     _log.setLevel(logging.INFO)
     try:
         return args.run(spark or build_session(args.master), args) or 0
-    except (FileNotFoundError, LoadRejected, NoChampion, train.NothingToTrainOn, sandbox.Refused) as error:
-        _log.error("%s", error)
+    except _EXPECTED_ERRORS as error:
+        _log.error("%s", str(error).strip().partition("\n")[0])
         return EXIT_FAILED

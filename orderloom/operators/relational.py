@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.session import local_table
 
 BROADCAST_ROWS = 500_000
+SALTS = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -62,6 +63,19 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, salts: int = SALTS) -> DataFrame:
+    """An inner join that withstands hot keys where adaptive execution is off, as in a stream with state.
+
+    A small lookup is broadcast. A larger one is copied ``salts`` times, and the rows of each key are
+    dealt out over the copies by the hash of ``spread_by``.
+    """
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key)
+    copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    return dealt.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that are computed exactly once per row.
 

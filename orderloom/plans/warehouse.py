@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from orderloom.operators.relational import as_lookup
 from orderloom.plans import features, staging, star
-from orderloom.sources.merge import MONTH
+from orderloom.sources.merge import MONTH, unfinished_merges
 from orderloom.sources.schemas import CATEGORY, SOURCE_TABLES
-from orderloom.sources.tables import SourceFolder, read_table
+from orderloom.sources.tables import SourceFolder, read_table, table_path
 
 STAGING_MODELS = tuple(f"stg_{name}" for name in SOURCE_TABLES)
 INTERMEDIATE_MODELS = ("int_order_items_enriched", "int_order_payments_summary", "int_geolocation_aggregated")
@@ -22,6 +22,8 @@ LAYERS = {"staging": STAGING_MODELS, "intermediate": INTERMEDIATE_MODELS, "mart"
 
 def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored mart with just its own columns, whether or not it is partitioned by month."""
+    if unfinished_merges(spark, table_path(folder, name)):
+        raise FileNotFoundError(f"{name} may lack rows until the merge into it has been run to its end")
     return read_table(spark, folder, name).drop(MONTH)
 
 

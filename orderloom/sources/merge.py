@@ -54,7 +54,9 @@ def merge_into(
         return updates.select(*keys, F.lit("inserted").alias("action"))
     if has_data_files(spark, path):
         raise ValueError(f"{path} is not partitioned by month")
-    replay_journals(spark, path)
+    for journal in unfinished_merges(spark, path):
+        _publish(spark, journal, path)
+        files.create_text(spark, f"{journal}/{_REPLAYED}", "")
 
     stored = spark.read.schema(incoming.schema).parquet(path)
     compared = F.col(version) if version else F.struct(*(name for name in updates.columns if name not in keys))
@@ -77,12 +79,13 @@ def merge_into(
     return changes.select(*keys, F.when(F.isnull(_OLD_MONTH), "inserted").otherwise("updated").alias("action"))
 
 
-def replay_journals(spark: SparkSession, path: str) -> None:
-    """Finish any merge into ``path`` that stopped after its journal was complete."""
-    for journal in files.children(spark, f"{path}/{_JOURNALS}"):
-        if files.exists(spark, f"{journal}/{_READY}") and not files.exists(spark, f"{journal}/{_REPLAYED}"):
-            _publish(spark, journal, path)
-            files.create_text(spark, f"{journal}/{_REPLAYED}", "")
+def unfinished_merges(spark: SparkSession, path: str) -> list[str]:
+    """The complete journals of the merges into ``path`` that are under way, or that stopped half way."""
+    return [
+        journal
+        for journal in files.children(spark, f"{path}/{_JOURNALS}")
+        if files.exists(spark, f"{journal}/{_READY}") and not files.exists(spark, f"{journal}/{_REPLAYED}")
+    ]
 
 
 def _rewrite_months(rows: DataFrame, path: str, only_left: list[int]) -> None:

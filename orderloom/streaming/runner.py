@@ -12,7 +12,7 @@ from orderloom.sources import files
 from orderloom.sources.schemas import INPUT_SCHEMAS
 from orderloom.sources.tables import table_path
 
-# A backlog is worked off in batches of this size, which also bounds what one hot key can send to a task.
+# A backlog is worked off in batches of this size, which also bounds the rows of any one key in a batch.
 BATCH_BYTES = 8 << 30
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"

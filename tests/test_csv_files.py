@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from orderloom.session import local_table
-from orderloom.sources.csv_files import MALFORMED, WHOLE_FILE_BYTES, read_csv, read_csv_text, write_csv
+from orderloom.sources import csv_files
+from orderloom.sources.csv_files import MALFORMED, read_csv, read_csv_text, write_csv
 from orderloom.sources.schemas import SOURCE_TABLES
 from tests.awkward_data import HOSTILE_TEXTS, SKIPPED_HOUR
 from tests.support import assert_rows, settings
@@ -15,7 +16,7 @@ from tests.support import assert_rows, settings
 REVIEWS, PAYMENTS = SOURCE_TABLES["order_reviews"], SOURCE_TABLES["order_payments"]
 # Deliberately difficult review texts, made up for the tests.
 TEXTS = (*HOSTILE_TEXTS, "\n", "\r", "\n\nblank lines\n\n", '"\n"', 'a last quote"', "a,b\nid,text", "long " * 9000)
-WHOLE_OR_SPLIT = pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
+WHOLE_OR_SPLIT = pytest.mark.parametrize("split", [False, True], ids=["whole", "split"])
 
 
 def write_file(path, header, records, line_end="\n"):
@@ -35,27 +36,29 @@ def test_reviews_survive_writing_and_reading(spark, tmp_path):
 @WHOLE_OR_SPLIT
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 @pytest.mark.parametrize("texts", [TEXTS, ("plain", 'with "quotes", and a comma')], ids=["line_breaks", "single_lines"])
-def test_records_keep_their_text_and_their_order_across_files(spark, tmp_path, whole_file_bytes, line_end, texts):
+def test_records_keep_their_text_and_their_order_across_files(spark, tmp_path, split, line_end, texts):
     records = [(str(number), texts[number % len(texts)]) for number in range(400)]
     for name, part in (("b.csv", records[90:]), ("a.csv", records[:90])):
         write_file(tmp_path / name, ["id", "text"], part, line_end)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(max(2000, len(texts) * 1000))}):
-        table = read_csv_text(spark, str(tmp_path), ["file_pos", "id", "text"], whole_file_bytes)
+        table = read_csv_text(spark, str(tmp_path), ["file_pos", "id", "text"], split)
         found = table.orderBy("file_pos").collect()
     assert [tuple(row[1:]) for row in found] == [(number, text or None, None) for number, text in records]
     assert len({row.file_pos for row in found}) == len(records)
 
 
-def test_a_large_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+def test_a_large_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 4000)
+    monkeypatch.setattr(csv_files, "SPLIT_COST", 0)
     path = write_file(tmp_path / "big.csv", ["id", "text"], [(number, "a, b") for number in range(3000)])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        assert read_csv_text(spark, path, ["id"], whole_file_bytes=4000).rdd.getNumPartitions() > 4
+        assert read_csv_text(spark, path, ["id"]).rdd.getNumPartitions() > 4
 
 
 @WHOLE_OR_SPLIT
-def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, whole_file_bytes):
+def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, split):
     (tmp_path / "t.csv").write_text('id,text\n1,a 5" disk\n2,plain\n3,a 7" record\n4,last\n')
-    found = read_csv_text(spark, str(tmp_path / "t.csv"), ["id", "text"], whole_file_bytes).drop(MALFORMED)
+    found = read_csv_text(spark, str(tmp_path / "t.csv"), ["id", "text"], split).drop(MALFORMED)
     assert_rows(found, [("1", 'a 5" disk'), ("2", "plain"), ("3", 'a 7" record'), ("4", "last")])
 
 

@@ -16,8 +16,8 @@ SCHEMA = "id int, day date, text string, version int"
 
 @pytest.fixture
 def path(spark, tmp_path):
-    merge.write_by_month(local_table(spark, STORED, SCHEMA), str(tmp_path / "t"), "day")
-    return tmp_path / "t"
+    merge.write_by_month(local_table(spark, STORED, SCHEMA), str(tmp_path / "t.parquet"), "day")
+    return tmp_path / "t.parquet"
 
 
 def upsert(spark, path, updates, version=None):
@@ -25,7 +25,7 @@ def upsert(spark, path, updates, version=None):
 
 
 def stored(spark, path):
-    return spark.read.parquet(str(path)).drop(merge.MONTH)
+    return read_mart(spark, str(path.parent), path.stem)
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, relational.BROADCAST_ROWS], ids=["shuffled", "broadcast"])
@@ -58,6 +58,8 @@ def test_a_merge_that_stops_while_a_month_is_gone_loses_nothing(spark, path, mon
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(merge, "_publish", stop_after_emptying_january)
         upsert(spark, path, [(1, JANUARY, "new", 2)])
+    with pytest.raises(FileNotFoundError, match="may lack rows"):
+        stored(spark, path)
     upsert(spark, path, [(1, JANUARY, "newer", 3)])
     upsert(spark, path, [])
     assert_rows(stored(spark, path), [(1, JANUARY, "newer", 3), *STORED[1:]])

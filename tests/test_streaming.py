@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.ml import score
 from orderloom.ml.specs import DELAY, MODELS
 from orderloom.ml.sql import REQUEST_STATUS_SQL
+from orderloom.operators import relational
 from orderloom.plans.sql import LATEST_REVIEWS_SQL, WEEKLY_DEMAND_SQL
 from orderloom.sources.merge import MONTH
 from orderloom.sources.tables import SourceFolder, read_input, read_table
@@ -66,7 +67,9 @@ def test_the_last_record_in_file_order_wins_in_any_arrival_order(spark, sample_f
     assert_matches_sql(stored.drop(MONTH), LATEST_REVIEWS_SQL, sample_folder)
 
 
-def test_an_order_spread_over_batches_counts_once(spark, sample_folder, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [0, relational.BROADCAST_ROWS], ids=["salted", "broadcast"])
+def test_an_order_spread_over_batches_counts_once(spark, sample_folder, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", broadcast_rows)
     job = partial(jobs.maintain_weekly_demand, sources=SourceFolder(spark, sample_folder))
     stored = run_with_a_stop(spark, sample_folder, "raw_order_items", job, tmp_path)
     assert_matches_sql(stored, WEEKLY_DEMAND_SQL, sample_folder)
