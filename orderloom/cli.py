@@ -26,6 +26,7 @@ from orderloom.monitoring.monitor import monitor_classifier
 from orderloom.plans.reports import REPORTS
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import build_session, checkpointed, local_table
+from orderloom.sources.csv_files import BadHeader
 from orderloom.sources.database import Database
 from orderloom.sources.tables import SourceFolder, read_input, read_table, replace_table, table_path
 from orderloom.streaming import jobs as streams
@@ -42,7 +43,7 @@ _MODELS = {spec.endpoint: spec for spec in MODELS}
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 # Problems with the input, which get a message and no stack trace.
 _EXPECTED_ERRORS = (
-    AnalysisException, FileNotFoundError, LoadRejected, NoChampion, train.NothingToTrainOn, sandbox.Refused,
+    AnalysisException, BadHeader, FileNotFoundError, LoadRejected, NoChampion, train.NothingToTrainOn, sandbox.Refused,
 )
 _log = logging.getLogger("orderloom")
 

@@ -81,8 +81,11 @@ def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, record, comp
         read_csv(spark, write_file(tmp_path / "t.csv", PAYMENTS.columns, [record]), PAYMENTS).collect()
 
 
-def test_a_missing_file_or_column_is_an_error(spark, tmp_path):
+def test_a_missing_file_header_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, str(tmp_path / "absent.csv"), PAYMENTS)
-    with pytest.raises(ValueError, match="payment_value"):
+    (tmp_path / "cut_off.csv").touch()
+    with pytest.raises(csv_files.BadHeader, match="empty"):
+        read_csv(spark, str(tmp_path / "cut_off.csv"), PAYMENTS)
+    with pytest.raises(csv_files.BadHeader, match="payment_value"):
         read_csv(spark, write_file(tmp_path / "t.csv", PAYMENTS.columns[:-1], []), PAYMENTS)
