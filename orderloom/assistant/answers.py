@@ -12,9 +12,12 @@ from orderloom.assistant.encoding import Encoder
 from orderloom.assistant.prompts import LanguageModel
 from orderloom.assistant.retrieval import build_vector_table, retrieve
 from orderloom.assistant.screening import extract, first_text, screen
+from orderloom.session import checkpointed, task_count
 from orderloom.sources.tables import replace_table, table_path
 
 PREVIEW_ROWS = 20
+# Spark sizes tasks by bytes, which would give one task hours of model calls to repeat after a failure.
+QUESTIONS_PER_TASK = 2000
 _QUOTED_ROWS = 3
 
 
@@ -39,8 +42,10 @@ class Assistant:
         The reason is ``no_context`` (the model is then not asked), ``no_text`` or that of screening.
         """
         entries = build_vector_table(questions.sparkSession, self.index_folder, self.encoder, only_if_absent=True)
-        distinct = questions.dropDuplicates(["question_id"])
-        prompted = prompts.assemble_prompts(distinct, retrieve(distinct, entries, self.encoder), entries)
+        distinct = checkpointed(questions.dropDuplicates(["question_id"]))
+        tasks = task_count(questions.sparkSession, distinct.count() / QUESTIONS_PER_TASK)
+        spread = distinct.repartition(tasks, "question_id")
+        prompted = prompts.assemble_prompts(spread, retrieve(distinct, entries, self.encoder), entries)
         requests = prompted.drop("schema_context").withColumn("message", F.col("question"))
         asked = ["question_id", "question", "context_tables"]
         replies = prompts.ask(requests, self.sql_model, asked, self.calls_per_task)

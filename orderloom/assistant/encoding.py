@@ -21,6 +21,14 @@ DIMENSIONS = 384
 Encoder = Callable[[list[str]], ArrayLike]
 
 
+def encoder_name(encoder: Encoder | None) -> str:
+    """What a vector table records about its origin. Vectors of different encoders cannot be compared."""
+    if encoder is None:
+        return "word hashing"
+    named = encoder if hasattr(encoder, "__qualname__") else type(encoder)
+    return f"{named.__module__}:{named.__qualname__}"
+
+
 def embed(df: DataFrame, text_column: str, encoder: Encoder | None = None) -> DataFrame:
     """Add ``embedding``, a float array of unit length; null for a text without an ASCII letter or digit.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.assistant.catalog import read_catalog
-from orderloom.assistant.encoding import Encoder, embed
+from orderloom.assistant.encoding import Encoder, embed, encoder_name
 from orderloom.functions.text import has_words, words
 from orderloom.operators import kernels, neighbors, tiles
 from orderloom.session import checkpointed
@@ -39,7 +39,8 @@ def build_vector_table(
     path = table_path(index_folder, VECTOR_TABLE)
     if only_if_absent and files.is_complete(spark, path):
         return spark.read.parquet(path)
-    return replace_table(embed(documents(read_catalog(spark, index_folder)), "document", encoder), path)
+    embedded = embed(documents(read_catalog(spark, index_folder)), "document", encoder)
+    return replace_table(embedded.withColumn("encoder", F.lit(encoder_name(encoder))), path)
 
 
 def retrieve(
@@ -56,6 +57,9 @@ def retrieve(
         worded = asked.select("query_id", words(F.col("question")).alias("words"))
         hits = nearest_by_words(worded, stored.select("entry_id", "words"), k)
     else:
+        foreign = entries.where(F.col("encoder") != encoder_name(encoder)).select("encoder").first()
+        if foreign:
+            raise ValueError(f"the vector table was built with {foreign.encoder}; build it again with this encoder")
         vector = F.col("embedding").alias("vector")
         encoded = checkpointed(embed(asked, "question", encoder).select("query_id", vector))
         hits = neighbors.nearest(encoded, stored.select("entry_id", vector), k)

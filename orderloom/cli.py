@@ -94,6 +94,7 @@ _OPTIONS = {
     "--connections": {"type": int, "default": Database.connections, "help": "parallel connections"},
     "--since": {"metavar": "DATE", "help": "merge only orders purchased from this day on, and undated ones"},
     "--year": {"type": int, "help": "one year only, for the reports by month and of top categories by revenue"},
+    "--k": {"type": int, "help": "how many rows a top list has"},
     "--weeks": {"type": int, "default": score.FORECAST_WEEKS, "help": "how far ahead to forecast"},
     "--timeout": {"type": float, "metavar": "SECONDS", "help": "time limit for each generated statement"},
     "--calls": {"type": int, "default": 1, "help": "open calls to the language model per Spark task"},
@@ -168,13 +169,15 @@ def _merge_facts(spark: SparkSession, args: Args) -> None:
     _show(build.merge_facts(checkpointed(facts), args.warehouse).groupBy("action").count())
 
 
-@_command("report", "report", "--warehouse", "--year")
+@_command("report", "report", "--warehouse", "--year", "--k")
 def _report(spark: SparkSession, args: Args) -> None:
     """Answer one of the standard business questions."""
     report = REPORTS[args.report]
-    if args.year and "year" not in inspect.signature(report).parameters:
-        raise SystemExit(f"{args.report} takes no --year")
-    _show(report(Warehouse.from_marts(spark, args.warehouse), **({"year": args.year} if args.year else {})))
+    chosen = {name: value for name, value in (("year", args.year), ("k", args.k)) if value is not None}
+    unknown = sorted(chosen.keys() - inspect.signature(report).parameters.keys())
+    if unknown:
+        raise SystemExit(f"{args.report} takes no --{unknown[0]}")
+    _show(report(Warehouse.from_marts(spark, args.warehouse), **chosen))
 
 
 @_command("sql", "statement", "--warehouse")
@@ -194,7 +197,7 @@ def _train(spark: SparkSession, args: Args) -> None:
 def _history(spark: SparkSession, args: Args) -> None:
     """List all model versions with their metrics, and which ones are served."""
     runs = Registry(spark, args.registry).history().orderBy("model_name", "version")
-    _show(runs.select("model_name", "version", "promoted", "is_champion", "metrics"))
+    _show(runs.select("model_name", "version", "registered_at", "promoted", "is_champion", "metrics"))
 
 
 @_command("score", "model", "--inputs", "--registry", "--output")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from orderloom.session import concurrently
 from orderloom.sources.merge import merge_into, write_by_month
 from orderloom.sources.tables import SourceFolder, replace_table, table_path
 
+_log = logging.getLogger(__name__)
+
 _WAVES = (STAR_TABLES, ("ml_delivery_delay_features",), ("ml_review_features", "ml_weekly_demand_features"))
 
 # The column whose sum is a model's control total. Equal totals show that no item was lost or doubled.
@@ -52,6 +55,7 @@ def build_warehouse(
     warehouse = Warehouse(sources)
     for marts in _WAVES:
         warehouse = store_marts(spark, warehouse, warehouse_folder, marts, facts_by_month)
+        _log.info("stored %s", ", ".join(marts))
     for models in LAYERS.values():
         for name in models:
             warehouse[name].createOrReplaceTempView(name)

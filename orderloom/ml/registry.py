@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import asdict, dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from orderloom.session import local_table
 from orderloom.sources import files
 
 _HISTORY_SCHEMA = (
-    "model_name string, version int, params map<string,string>, counts map<string,bigint>, "
+    "model_name string, version int, registered_at timestamp, params map<string,string>, counts map<string,bigint>, "
     "metrics map<string,double>, feature_names array<string>, artifacts string, promoted boolean, champion_version int"
 )
 
@@ -38,6 +39,7 @@ class RunRecord:
 
     model_name: str
     version: int
+    registered_at: str
     params: dict[str, str]
     counts: dict[str, int]
     metrics: dict[str, float | None]
@@ -75,6 +77,7 @@ class Registry:
         record = RunRecord(
             model_name=spec.name,
             version=version,
+            registered_at=datetime.now(timezone.utc).isoformat(timespec="seconds"),
             params={name: str(value) for name, value in asdict(spec.learner).items()},
             counts=counts,
             metrics=metrics,

@@ -14,16 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.session import local_table, shuffle_width
+from orderloom.session import local_table, task_count
 
 SHELF = "shelf"
 TILE_ROWS = 32_768
 # A kernel takes a block of queries and a block of entries sorted by id, and returns rows of ``hit_schema``.
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
-_MIN_TILE_PAIRS = 2_000_000
-# How many tasks each core gets: enough to even out the tiles, and not so many that shuffle blocks get tiny.
-_MIN_WAVES, _MAX_WAVES = 3, 64
+_MIN_TILE_PAIRS = 500_000
+# Several tiles per core even out their differences in size.
+_TILES_PER_CORE = 3
 
 
 def hit_schema(queries: DataFrame, entries: DataFrame) -> str:
@@ -47,17 +47,18 @@ def search_tiles(queries: DataFrame, entries: DataFrame, kernel: Kernel, tile_ro
     sides = queries.select(SHELF, F.lit(True).alias("asks")).union(entries.select(SHELF, F.lit(False)))
     sizes = sides.groupBy(SHELF).agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
     pairs = sum(asking * stored for _, asking, stored in sizes)
-    fair_share = max(_MIN_TILE_PAIRS, pairs / (_MIN_WAVES * spark.sparkContext.defaultParallelism))
+    fair_share = max(_MIN_TILE_PAIRS, pairs / (_TILES_PER_CORE * spark.sparkContext.defaultParallelism))
 
     layout, tiles = [], 0
     for shelf, asking, stored in sorted(sizes):
         if asking and stored:
-            entry_blocks = math.ceil(stored / tile_rows)
-            query_blocks = max(math.ceil(asking / tile_rows), math.ceil(asking * stored / entry_blocks / fair_share))
+            # Square tiles copy the fewest rows.
+            entry_blocks = math.ceil(stored / min(tile_rows, max(math.sqrt(fair_share), fair_share / asking)))
+            query_blocks = math.ceil(asking / min(tile_rows, fair_share * entry_blocks / stored))
             layout.append((shelf, tiles, query_blocks, entry_blocks))
             tiles += query_blocks * entry_blocks
     grid = local_table(spark, layout, f"{SHELF} int, first bigint, query_blocks bigint, entry_blocks bigint")
-    tasks = max(1, min(tiles, _MAX_WAVES * shuffle_width(spark)))
+    tasks = task_count(spark, tiles)
 
     def dealt(rows: DataFrame, start: Column, step: Column, count: str) -> DataFrame:
         tile = F.explode(F.sequence(start, start + step * (F.col(count) - 1), step)).alias("tile")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from orderloom.operators.relational import as_lookup
 from orderloom.plans import features, staging, star
+from orderloom.session import concurrently
 from orderloom.sources.merge import MONTH, unfinished_merges
 from orderloom.sources.schemas import CATEGORY, SOURCE_TABLES
 from orderloom.sources.tables import SourceFolder, read_table, table_path
@@ -46,7 +48,7 @@ class Warehouse:
     @classmethod
     def from_marts(cls, spark: SparkSession, folder: str) -> Warehouse:
         """Open a built warehouse. Its marts are all that reports, scoring and monitoring need."""
-        return cls({}, {name: read_mart(spark, folder, name) for name in MARTS})
+        return cls({}, dict(zip(MARTS, concurrently(spark, partial(read_mart, spark, folder), MARTS))))
 
     def using(self, **models: DataFrame) -> Warehouse:
         """The same warehouse, with the given frames standing for the models of those names."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -20,6 +21,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
+_MAX_WAVES = 64
 
 # No result depends on these settings; they keep hot join keys split, scratch space small and planning quick.
 SESSION_SETTINGS = {
@@ -70,6 +72,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def task_count(spark: SparkSession, wanted: float) -> int:
+    """A number of tasks for costly work: as wanted, but not so many that shuffle blocks become tiny."""
+    return max(1, min(math.ceil(wanted), _MAX_WAVES * shuffle_width(spark)))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time, so that small jobs do not leave the cluster idle.
 

@@ -15,6 +15,8 @@ from orderloom.sources.tables import table_path
 # A backlog is worked off in batches of this size, which also bounds the rows of any one key in a batch.
 BATCH_BYTES = 8 << 30
 
+# By default Spark skips a newly arrived file whose modification time is more than a week old.
+_ANY_AGE = "36500d"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -22,7 +24,7 @@ _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One of the known inputs as a stream of its files, with its declared schema."""
     files.require(spark, table_path(folder, name))
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
     # A stream's path must be a folder or a pattern. The braces make it a pattern, so a single file works too.
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 

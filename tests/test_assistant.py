@@ -86,6 +86,13 @@ def test_the_vector_table_is_replaced_or_kept_as_asked(spark, index_folder):
     assert [dimensions(2, True), dimensions(3, True), dimensions(4, False)] == [[2] * 6, [2] * 6, [4] * 6]
 
 
+def test_vectors_of_another_encoder_are_never_compared(spark, index_folder):
+    hashed = retrieval.build_vector_table(spark, index_folder)
+    question = local_table(spark, [(1, "revenue")], "question_id bigint, question string")
+    with pytest.raises(ValueError, match="word hashing"):
+        retrieval.retrieve(question, hashed, lambda texts: np.ones((len(texts), 384)))
+
+
 def test_a_catalog_too_large_to_broadcast_gives_the_same_hits(spark, sample_folder):
     asked = read_input(spark, sample_folder, "chat_questions").where(has_words(F.col("question")))
     questions = asked.select(F.col("question_id").alias("query_id"), words(F.col("question")).alias("words")).distinct()

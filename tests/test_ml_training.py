@@ -95,6 +95,7 @@ def test_the_champion_moves_only_to_a_better_finished_run(spark, sample_marts, t
     history = registry.history().select("version", F.isnull("metrics.roc_auc"), "promoted", "is_champion")
     assert rows(history) == [(1, True, True, False), (2, False, True, True), (3, False, False, False)]
     assert registry.champion(DELAY).version == 2
+    assert registry.history().where(F.col("registered_at") <= F.now()).count() == 3
 
 
 def test_training_works_in_a_session_that_has_run_an_observed_query(spark, sample_marts, tmp_path):

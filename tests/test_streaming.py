@@ -1,5 +1,6 @@
 """Each stream gets its rows shuffled over several deliveries, and is stopped and resumed on the way."""
 
+import os
 import random
 from functools import partial
 
@@ -39,7 +40,7 @@ class StoppingSink(Sink):
 
 
 def run_with_a_stop(spark, source, name, job, root):
-    """Deliver the table in three files of one batch each; the second batch is written twice."""
+    """Deliver the table in three ever older files of one batch each; the second batch is written twice."""
     table = pq.read_table(f"{source}/{name}.parquet")
     order = random.Random(9).sample(range(len(table)), len(table))
     inbox = root / f"{name}.parquet"
@@ -47,6 +48,7 @@ def run_with_a_stop(spark, source, name, job, root):
 
     def deliver_and_run(part, kind):
         pq.write_table(table.take(order[part::3]), inbox / f"{part}.parquet")
+        os.utime(inbox / f"{part}.parquet", (0, 1_500_000_000 - part * 10_000_000))
         stream = read_stream(spark, str(root), name, batch_bytes=1)
         job(stream, sink=kind(str(root), "result")).awaitTermination()
 
