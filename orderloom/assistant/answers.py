@@ -100,7 +100,7 @@ class Assistant:
 
 def _previews(results: DataFrame) -> DataFrame:
     """The first ``PREVIEW_ROWS`` rows of each statement, one per line. Spark applies the limit before the shuffle."""
-    number = F.row_number().over(Window.partitionBy("statement_id").orderBy("position"))
+    number = F.row_number().over(Window.partitionBy("statement_id").orderBy("position", "row_json"))
     first_rows = results.withColumn("number", number).where(F.col("number") <= PREVIEW_ROWS)
     lines = F.sort_array(F.collect_list(F.struct("number", "row_json")))["row_json"]
     return first_rows.groupBy("statement_id").agg(F.array_join(lines, "\n").alias("result_preview"))

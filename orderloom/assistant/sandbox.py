@@ -33,6 +33,7 @@ _STATEMENTS_AT_A_TIME = 256
 _HARMLESS_LEAVES = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range", "ResolvedInlineTable", "UnionLoopRef"}
 # Plan and expression classes that can run outside code or open a file.
 _OUTSIDE_CODE = re.compile("Reflect|Script|UDF|UDAF|UDTF|Xml|Avro|Protobuf")
+_ORDER_BY = re.compile(r"\border\s+by\b", re.IGNORECASE)
 # Literals and comments are matched first, so that a table name inside them is passed over.
 _QUALIFIED_TABLE = re.compile(
     r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
@@ -87,7 +88,7 @@ def run_statements(
         statement, questions = entry
         statement_id = hashlib.sha256(statement.encode()).hexdigest()
         try:
-            rows = _as_json_rows(star.query(statement), statement_id)
+            rows = _as_json_rows(star.query(statement), statement_id, ordered=bool(_ORDER_BY.search(statement)))
             with _deadline(spark, timeout_seconds):
                 count = append_table(rows, f"{results_path}/{statement_id}")
         except (Refused, PySparkException, Py4JJavaError) as error:
@@ -102,7 +103,10 @@ def run_statements(
 
 
 def read_results(spark: SparkSession, output_folder: str) -> DataFrame:
-    """The rows of all successful statements, each as a JSON object. ``position`` rises in a result's own order."""
+    """The rows of all successful statements, each as a JSON object.
+
+    ``position`` rises in the order that a statement asked for, and is 0 throughout if it asked for none.
+    """
     return spark.read.schema(RESULT_SCHEMA).parquet(table_path(output_folder, "results"), recursiveFileLookup=True)
 
 
@@ -147,11 +151,12 @@ def _refuse_outside_code(kind: str, expressions: list) -> None:
         _refuse_outside_code(expression.nodeName(), _items(expression.children()))
 
 
-def _as_json_rows(result: DataFrame, statement_id: str) -> DataFrame:
+def _as_json_rows(result: DataFrame, statement_id: str, ordered: bool) -> DataFrame:
     """Results of any shape fit one table this way. A repeated column name gets its position appended."""
     names = [name if result.columns.index(name) == at else f"{name}_{at}" for at, name in enumerate(result.columns)]
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    rows = result.toDF(*names).select(F.lit(statement_id), F.monotonically_increasing_id(), as_json)
+    position = F.monotonically_increasing_id() if ordered else F.lit(0).cast("bigint")
+    rows = result.toDF(*names).select(F.lit(statement_id), position, as_json)
     return rows.toDF("statement_id", "position", "row_json")
 
 

@@ -17,7 +17,7 @@ from orderloom.assistant import catalog, retrieval, sandbox
 from orderloom.assistant.answers import Assistant
 from orderloom.assistant.documentation import describe_star_schema
 from orderloom.ingest.extract import extract_tables
-from orderloom.ingest.load import LoadRejected, load_tables
+from orderloom.ingest.load import LoadRejected, load_tables, read_rejections
 from orderloom.jobs import build, refresh
 from orderloom.ml import score, train
 from orderloom.ml.registry import NoChampion, Registry
@@ -134,6 +134,7 @@ def _assistant(args: Args) -> Assistant:
 def _load(spark: SparkSession, args: Args) -> None:
     """Check the CSV exports and replace the source tables."""
     _show(load_tables(spark, args.exports, args.sources, not args.lenient, dict(args.file)))
+    _show(read_rejections(spark, args.sources).groupBy("table_name", "reject_reason").count().orderBy(F.desc("count")))
 
 
 @_command("extract", "--url", "--sources", "--properties", "--connections", "--table")

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.ml import demand, metrics, score, split, train
+from orderloom.ml.experiment import Experiment
 from orderloom.ml.layout import FeatureLayout, complete_rows, completeness
-from orderloom.ml.registry import Registry
 from orderloom.ml.requests import distinct_requests, is_valid
 from orderloom.ml.specs import DELAY, DEMAND, MODELS, REVIEW, ModelSpec
 from orderloom.operators.relational import union_all
 from orderloom.plans.warehouse import Warehouse
-from orderloom.session import checkpointed, concurrently, local_table, scratch_folder
+from orderloom.session import checkpointed, concurrently, local_table
 from orderloom.sources.schemas import CATEGORY
 from orderloom.sources.tables import read_input, read_table, replace_table, table_path
 
@@ -27,22 +27,6 @@ _FORECAST_SCHEMA = (
 )
 
 
-class Experiment:
-    """An empty warehouse folder and registry in scratch space, for the source tables of ``folder``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.warehouse = Warehouse.from_exports(spark, folder)
-        self.root = scratch_folder(spark, "experiment")
-        self.marts = f"{self.root}/warehouse"
-        self.registry = Registry(spark, f"{self.root}/registry")
-
-    def train(self, spec: ModelSpec) -> train.TrainingRun:
-        """Store the model's feature mart, then run the training job on it."""
-        replace_table(self.warehouse[spec.mart], table_path(self.marts, spec.mart))
-        return train.train_from_warehouse(self.spark, spec, self.marts, self.registry.folder)
-
-
 def _weekly(spark: SparkSession, folder: str) -> DataFrame:
     return checkpointed(Warehouse.from_exports(spark, folder)[DEMAND.mart])
 

@@ -72,7 +72,7 @@ def split_for_training(spec: ModelSpec, features: DataFrame) -> Split:
 
 def classify(model: FittedModel, rows: DataFrame) -> DataFrame:
     """Add ``probability`` and ``prediction``, the more likely class as 0 or 1."""
-    scored = model.score(rows).withColumnRenamed(SCORE, "probability")
+    scored = model.score(model.spread(rows)).withColumnRenamed(SCORE, "probability")
     return scored.withColumn("prediction", indicator(F.col("probability") > 0.5))
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_start
 from orderloom.ml import metrics
+from orderloom.ml.experiment import Experiment
 from orderloom.ml.layout import complete_rows
-from orderloom.ml.queries import Experiment
 from orderloom.ml.specs import DELAY, REVIEW
 from orderloom.monitoring import drift
 from orderloom.monitoring.approximate import approx_wasserstein
-from orderloom.monitoring.monitor import monitor_classifier
+from orderloom.monitoring.monitor import MonitorReport, monitor_classifier
 from orderloom.monitoring.periods import drift_by_period
 from orderloom.plans.features import DISTANCE
 from orderloom.plans.warehouse import Warehouse
@@ -98,8 +98,17 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.classification_report(reviewed, REVIEW.label, "was_late", sides)
 
 
-def monitor_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the late-delivery classifier, run the monitoring job on it, and return the drift report."""
+def _monitored(spark: SparkSession, folder: str) -> MonitorReport:
     experiment = Experiment(spark, folder)
     experiment.train(DELAY)
-    return monitor_classifier(spark, experiment.marts, experiment.registry.folder, f"{experiment.root}/report").drift
+    return monitor_classifier(spark, experiment.marts, experiment.registry.folder, f"{experiment.root}/report")
+
+
+def monitor_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the late-delivery classifier, run the monitoring job on it, and return the drift report."""
+    return _monitored(spark, folder).drift
+
+
+def monitor_classifier_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The same job's other half: the champion's precision, recall and F1 on training and on held-out rows."""
+    return _monitored(spark, folder).classes

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.ml.queries import Experiment
+from orderloom.ml.experiment import Experiment
 from orderloom.ml.specs import DELAY, MODELS
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import concurrently, scratch_folder

@@ -74,6 +74,7 @@ def test_a_lenient_load_rejects_bad_rows_and_their_dependents_with_reasons(spark
         "not_null(price); foreign_key(order_id); foreign_key(product_id)",
     ]
     assert reasons["order_reviews"] == ["range(review_score)"]
+    assert ("order_items", "o1|4", "foreign_key(seller_id)") in rows(load.read_rejections(spark, str(tmp_path / "out")))
 
 
 def test_a_strict_load_replaces_nothing_when_a_row_is_bad(spark, tmp_path):
