@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +11,11 @@ from orderloom.assistant.catalog import read_catalog
 from orderloom.assistant.encoding import Encoder, embed, encoder_name
 from orderloom.functions.text import has_words, words
 from orderloom.operators import kernels, neighbors, tiles
-from orderloom.session import checkpointed
 from orderloom.sources import files
 from orderloom.sources.tables import replace_table, table_path
 
 VECTOR_TABLE = "vectors"
 CONTEXT_TABLES = 6
-# A catalog with at most this much text is sent to every task. A larger one is searched in tiles.
-BROADCAST_BYTES = 8 << 20
 
 
 def documents(catalog: DataFrame) -> DataFrame:
@@ -44,46 +39,30 @@ def build_vector_table(
 
 
 def retrieve(
-    questions: DataFrame, entries: DataFrame, encoder: Encoder | None = None, k: int = CONTEXT_TABLES
+    questions: DataFrame, entries: DataFrame, encoder: Encoder | None = None, k: int = CONTEXT_TABLES, **limits: int
 ) -> DataFrame:
     """``question_id``, ``rank``, ``node_id`` and ``distance`` of the ``k`` entries nearest to each question.
 
     With the encoder that built the vector table, embeddings are compared. Without one, exact word
     counts are, which unlike hashed ones never collide. A question without words finds nothing.
+    ``limits`` are the size limits of ``tiles.search_all``.
     """
-    asked = questions.where(has_words(F.col("question"))).withColumnRenamed("question_id", "query_id")
-    stored = entries.withColumnRenamed("node_id", "entry_id")
+    asked = questions.where(has_words(F.col("question")))
+    query_id, entry_id = F.col("question_id").alias("query_id"), F.col("node_id").alias("entry_id")
     if encoder is None:
-        worded = asked.select("query_id", words(F.col("question")).alias("words"))
-        hits = nearest_by_words(worded, stored.select("entry_id", "words"), k)
+        sides = asked.select(query_id, words(F.col("question")).alias("words")), entries.select(entry_id, "words")
+        kernel = kernels.nearest_texts
     else:
-        foreign = entries.where(F.col("encoder") != encoder_name(encoder)).select("encoder").first()
-        if foreign:
-            raise ValueError(f"the vector table was built with {foreign.encoder}; build it again with this encoder")
+        _require_encoder(entries, encoder)
         vector = F.col("embedding").alias("vector")
-        encoded = checkpointed(embed(asked, "question", encoder).select("query_id", vector))
-        hits = neighbors.nearest(encoded, stored.select("entry_id", vector), k)
+        encoded = embed(asked, "question", encoder).select(query_id, vector)
+        sides = neighbors.in_one_cell(encoded, entries.select(entry_id, vector))
+        kernel = kernels.nearest_vectors
+    hits = tiles.search_all(*sides, partial(kernel, k=k), k, **limits)
     return hits.withColumnsRenamed({"query_id": "question_id", "entry_id": "node_id"})
 
 
-def nearest_by_words(
-    queries: DataFrame,
-    entries: DataFrame,
-    k: int,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    tile_rows: int = tiles.TILE_ROWS,
-) -> DataFrame:
-    """The exact ``k`` nearest entries by counts of ``words``. Against a small catalog no query is shuffled."""
-    kernel = partial(kernels.nearest_texts, k=k)
-    (size,) = entries.agg(F.sum(F.octet_length(F.concat_ws(" ", "entry_id", "words")))).first()
-    if (size or 0) > broadcast_bytes:
-        shelved = (side.withColumn(tiles.SHELF, F.lit(0)) for side in (queries, entries))
-        return tiles.best_hits(tiles.search_tiles(*shelved, kernel, tile_rows), k)
-
-    catalog = queries.sparkSession.sparkContext.broadcast(entries.toArrow().sort_by("entry_id"))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from kernel(pa.table(batch), catalog.value).to_batches()
-
-    return queries.mapInArrow(search, tiles.hit_schema(queries, entries))
+def _require_encoder(entries: DataFrame, encoder: Encoder) -> None:
+    foreign = entries.where(F.col("encoder") != encoder_name(encoder)).select("encoder").first()
+    if foreign:
+        raise ValueError(f"the vector table was built with {foreign.encoder}; build it again with this encoder")

@@ -55,6 +55,8 @@ class StarSchema:
             if spark.conf.isModifiable(key):
                 self.session.conf.set(key, value)
         self.session.conf.set("spark.sql.runSQLOnFiles", "false")
+        # Otherwise ${env:NAME} in a statement would be replaced by that environment variable.
+        self.session.conf.set("spark.sql.variable.substitute", "false")
         tables = concurrently(spark, lambda name: read_mart(self.session, warehouse_folder, name), STAR_TABLES)
         for name, table in zip(STAR_TABLES, tables):
             for view in (name, f"{SCHEMA_NAME}__{name}"):
@@ -63,8 +65,8 @@ class StarSchema:
     def query(self, statement: str) -> DataFrame:
         """The statement as a lazy DataFrame. Raises ``Refused``, or Spark's error, before anything runs."""
         statement = _without_schema(statement)
-        # Spark runs a command as soon as it is given one, so the text must first parse as a plain query.
-        self.session._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+        # Spark runs a command as soon as it is given one, but only a plain query can be described.
+        self.session.sql(f"DESCRIBE QUERY {statement}")
         result = self.session.sql(statement)
         _inspect(result._jdf.queryExecution().analyzed())
         return result

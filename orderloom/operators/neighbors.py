@@ -39,6 +39,11 @@ def is_usable(vector: Column, dimensions: int) -> Column:
     return F.coalesce((F.size(vector) == dimensions) & finite, F.lit(False))
 
 
+def in_one_cell(queries: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides with the columns that make ``kernels.nearest_vectors`` compare everything."""
+    return queries.withColumn("cells", F.array(F.lit(0))), entries.withColumn("cell", F.lit(0))
+
+
 def nearest(
     queries: DataFrame, entries: DataFrame, k: int, exclude_own: bool = False, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -51,8 +56,7 @@ def nearest(
     entries = checkpointed(_without_surplus_copies(entries, wanted))
     cells = min(MAX_CELLS, math.ceil(entries.count() / tile_rows))
     if cells <= 1:
-        one_cell = queries.withColumn("cells", F.array(F.lit(0))), entries.withColumn("cell", F.lit(0))
-        return _ranked(_search(*one_cell, wanted, 1, tile_rows), k, exclude_own)
+        return _ranked(_search(*in_one_cell(queries, entries), wanted, 1, tile_rows), k, exclude_own)
 
     pivots = _sample(entries, "entry_id", cells)
     search = partial(_search, entries=_in_cells(entries, pivots), k=wanted, shelves=cells, tile_rows=tile_rows)

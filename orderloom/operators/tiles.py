@@ -8,16 +8,18 @@ Rows are first put on *shelves*, a few thousand at most, and only those on the s
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.session import local_table, task_count
+from orderloom.session import checkpointed, local_table, task_count
 
 SHELF = "shelf"
 TILE_ROWS = 32_768
+# Entries that take no more room than this, measured as JSON, are sent to every task instead.
+BROADCAST_BYTES = 16 << 20
 # A kernel takes a block of queries and a block of entries sorted by id, and returns rows of ``hit_schema``.
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -38,6 +40,29 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
+def search_all(
+    queries: DataFrame,
+    entries: DataFrame,
+    kernel: Kernel,
+    k: int,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """The ``k`` best of all entries for each query. Against few entries, no query is stored or shuffled."""
+    (size,) = entries.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) > broadcast_bytes:
+        shelved = (side.withColumn(SHELF, F.lit(0)) for side in (checkpointed(queries), entries))
+        return best_hits(search_tiles(*shelved, kernel, tile_rows), k)
+
+    shared = queries.sparkSession.sparkContext.broadcast(entries.toArrow().sort_by("entry_id"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from kernel(pa.table(batch), shared.value).to_batches()
+
+    return queries.mapInArrow(search, hit_schema(queries, entries))
+
+
 def search_tiles(queries: DataFrame, entries: DataFrame, kernel: Kernel, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The hits of every tile. ``queries`` holds ``query_id``, ``entries`` holds ``entry_id``, and both ``SHELF``.
 

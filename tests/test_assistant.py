@@ -11,7 +11,6 @@ from orderloom.assistant import catalog, prompts, queries, retrieval, sandbox, s
 from orderloom.assistant.answers import Assistant
 from orderloom.assistant.documentation import describe_star_schema
 from orderloom.assistant.encoding import embed
-from orderloom.functions.text import has_words, words
 from orderloom.plans.sql import MODELS_AS_CTES
 from orderloom.session import local_table
 from orderloom.sources.tables import read_input
@@ -93,13 +92,15 @@ def test_vectors_of_another_encoder_are_never_compared(spark, index_folder):
         retrieval.retrieve(question, hashed, lambda texts: np.ones((len(texts), 384)))
 
 
-def test_a_catalog_too_large_to_broadcast_gives_the_same_hits(spark, sample_folder):
-    asked = read_input(spark, sample_folder, "chat_questions").where(has_words(F.col("question")))
-    questions = asked.select(F.col("question_id").alias("query_id"), words(F.col("question")).alias("words")).distinct()
-    documents = retrieval.documents(catalog.build_catalog(read_input(spark, sample_folder, "catalog_nodes")))
-    entries = documents.select(F.col("node_id").alias("entry_id"), "words")
-    tiled = retrieval.nearest_by_words(questions, entries, 6, broadcast_bytes=0, tile_rows=50)
-    assert_rows(tiled, retrieval.nearest_by_words(questions, entries, 6))
+@pytest.mark.parametrize(
+    "encoder", [None, lambda texts: [[text.count(letter) + 1 for letter in "aeiourst"] for text in texts]]
+)
+def test_a_catalog_too_large_to_broadcast_gives_the_same_hits(spark, sample_folder, tmp_path, encoder):
+    questions = read_input(spark, sample_folder, "chat_questions").distinct()
+    catalog.write_catalog(catalog.build_catalog(read_input(spark, sample_folder, "catalog_nodes")), str(tmp_path))
+    entries = retrieval.build_vector_table(spark, str(tmp_path), encoder)
+    tiled = retrieval.retrieve(questions, entries, encoder, broadcast_bytes=0, tile_rows=50)
+    assert_rows(tiled, retrieval.retrieve(questions, entries, encoder))
 
 
 def test_fences_are_removed_only_at_the_edges_of_lines(spark):
@@ -148,6 +149,9 @@ def test_queries_on_the_star_schema_run_as_written(spark, shop, tmp_path):
         "SELECT (SELECT max(price) FROM fact_orders), NULL, INTERVAL 1 DAY, map(1, 2) AS `a.b`": 1,
         "SELECT explode(array(x, 2)) FROM VALUES (1), (3) t(x)": 4,
         "SELECT * FROM dim_date WHERE year < 0": 0,
+        "SELECT 1 WHERE startswith('${env:PATH}', '$')": 1,
+        "WITH RECURSIVE t(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM t WHERE n < 3) SELECT * FROM t": 3,
+        "SELECT state, rank() OVER (ORDER BY count(*)) FROM dim_customer GROUP BY ROLLUP (state)": 4,
     }
     outcomes = run(spark, row_counts, shop / "warehouse", tmp_path)
     assert {statement: (row.row_count, row.error) for statement, row in outcomes.items()} == {
