@@ -1,5 +1,6 @@
 import csv
 import gzip
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -33,6 +34,14 @@ def test_reviews_survive_writing_and_reading(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "reviews"), REVIEWS), expected)
 
 
+@WHOLE_OR_SPLIT
+def test_any_mix_of_special_characters_survives_writing_and_reading(spark, tmp_path, split):
+    rng, special = random.Random(3), "\"\",\n\r\\ \t\0#'\ufeffa"
+    records = [(str(n), *("".join(rng.choices(special, k=rng.randint(1, 8))) for _ in "ab")) for n in range(5000)]
+    write_csv(local_table(spark, records, "id string, a string, b string"), str(tmp_path / "t"))
+    assert_rows(read_csv_text(spark, str(tmp_path / "t"), ["id", "a", "b"], split).drop(MALFORMED), records)
+
+
 @WHOLE_OR_SPLIT
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 @pytest.mark.parametrize("texts", [TEXTS, ("plain", 'with "quotes", and a comma')], ids=["line_breaks", "single_lines"])

@@ -51,11 +51,26 @@ def test_a_payload_must_be_exactly_one_json_object(spark):
     good = json.dumps(BODY)
     broken = [None, "", " ", "null", "3", '""', f"[{good}]", good[:-1], good + "x", good + good, good + "]"]
     broken += [f"{good},{good}", good + ',{"_seal":1}]', good.replace('"', "'"), with_field("month", "NaN")]
+    broken += [with_field("month", '"1\n'), with_field("seller_state", '"\\q"'), f'1],"sealed":[{{}},{good}']
     assert {(row.status, row.bad_fields) for row in parsed(spark, broken)} == {("malformed", "")}
     tolerated = [f"\n {good}\t", with_field("trace", '{"month":"?","month":1}'), with_field("_seal", '"x"')]
     assert {row.status for row in parsed(spark, tolerated)} == {"ok"}
 
 
+def test_a_damaged_payload_is_malformed_exactly_when_python_cannot_parse_it(spark):
+    def is_object(payload):
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    # Deliberately corrupted bodies, made up for the test.
+    rng, good = random.Random(4), json.dumps(BODY | {"extra": {"a": [1, "b", None]}})
+    places = [rng.randrange(len(good) + 1) for _ in range(4000)]
+    damaged = [good[:at] + rng.choice('{}[]",:.-e0 \\\n\0') + good[at + rng.randrange(2) :] for at in places]
+    assert [row.status != "malformed" for row in parsed(spark, damaged)] == list(map(is_object, damaged))
+
+
 def test_bad_fields_are_sorted_and_names_are_case_sensitive(spark):
     (row,) = parsed(spark, [json.dumps(BODY).replace('"month"', '"Month"').replace('"customer_state"', '"state"')])
     assert (row.status, row.bad_fields) == ("invalid", "customer_state,month")
