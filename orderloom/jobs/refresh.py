@@ -77,5 +77,5 @@ def files_to_warehouse(
 ) -> Refresh:
     """Load the CSV exports into ``sources/`` and refresh ``warehouse/`` from them; rejected rows reach no model."""
     sources = f"{output_folder}/sources"
-    replace_table(load_tables(spark, input_folder, sources, strict, file_names), table_path(sources, "load_report"))
+    load_tables(spark, input_folder, sources, strict, file_names)
     return refresh_warehouse(spark, sources, f"{output_folder}/warehouse")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from orderloom.sources import files
 from orderloom.sources.schemas import INPUT_SCHEMAS, SOURCE_TABLES
 
-_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+LOAD_REPORT = "load_report"
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,7 +34,8 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` in full, and return it as stored."""
-    df.write.options(**_MARK_COMPLETE, partitionOverwriteMode="static").parquet(path, "overwrite", partition_by)
+    writer = df.write.option(_MARK_COMPLETE, True).option("partitionOverwriteMode", "static")
+    writer.parquet(path, "overwrite", partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -42,8 +44,8 @@ def appender(df: DataFrame) -> DataFrameWriter:
 
     Hadoop's committer publishes whatever lies under its attempt number, which is otherwise always 0.
     """
-    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    return df.write.mode("append").options(**_MARK_COMPLETE, **attempt)
+    writer = df.write.mode("append").option(_MARK_COMPLETE, True)
+    return writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
@@ -69,6 +71,16 @@ def append_table(df: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
+def begin_load(spark: SparkSession, folder: str) -> None:
+    """Close a folder of source tables to readers, who might otherwise get a mix of old and new tables."""
+    spark.range(0).write.option(_MARK_COMPLETE, False).parquet(table_path(folder, LOAD_REPORT), "overwrite")
+
+
+def finish_load(report: DataFrame, folder: str) -> DataFrame:
+    """Store the report of a load, which opens the folder again."""
+    return replace_table(report, table_path(folder, LOAD_REPORT))
+
+
 class SourceFolder:
     """The nine source tables of a folder, by name.
 
@@ -77,6 +89,8 @@ class SourceFolder:
     """
 
     def __init__(self, spark: SparkSession, folder: str, loaded: bool = False):
+        if loaded and not files.is_complete(spark, table_path(folder, LOAD_REPORT)):
+            raise FileNotFoundError(f"{folder} holds no finished load")
         self.spark = spark
         self.folder = folder
         self.loaded = loaded

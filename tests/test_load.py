@@ -5,7 +5,7 @@ from orderloom.ingest.append import append_deliveries, backfill_stored_translati
 from orderloom.ingest.prepare import normalize_missing
 from orderloom.session import local_table
 from orderloom.sources.schemas import FOREIGN_KEYS, SOURCE_TABLES
-from orderloom.sources.tables import append_table, read_table, replace_table
+from orderloom.sources.tables import SourceFolder, append_table, read_table, replace_table
 from tests.small_shop import write_exports
 from tests.support import assert_rows, rows
 
@@ -89,15 +89,18 @@ def test_a_strict_load_replaces_nothing_when_a_row_is_bad(spark, tmp_path):
     assert read_table(spark, refusal.value.rejected_at, "order_reviews").first().review_id == "r4"
 
 
-def test_a_load_that_stopped_half_way_is_healed_by_the_next(spark, shop, tmp_path, monkeypatch):
+def test_a_load_that_stopped_half_way_is_not_used_and_is_healed_by_the_next(spark, shop, tmp_path, monkeypatch):
     def failing_on_orders(df, path):
         if path == f"{tmp_path}/orders.parquet":
             raise OSError("stopped")
         return replace_table(df, path)
 
+    load.load_tables(spark, str(shop / "exports"), str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(load, "replace_table", failing_on_orders)
         load.load_tables(spark, str(shop / "exports"), str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no finished load"):
+        SourceFolder(spark, str(tmp_path), loaded=True)
     load.load_tables(spark, str(shop / "exports"), str(tmp_path))
     assert snapshot(spark, tmp_path) == snapshot(spark, shop / "sources")
 
