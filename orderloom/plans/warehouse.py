@@ -57,6 +57,27 @@ class Warehouse:
     def __getitem__(self, model: str) -> DataFrame:
         return self.stored[model] if model in self.stored else self._derive(model)
 
+    def facts(self, *columns: str) -> DataFrame:
+        """The named columns of ``fact_orders``."""
+        return self.stored["fact_orders"].select(*columns) if "fact_orders" in self.stored else self._items(*columns)
+
+    def orders(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """The named order-level features, for the delivered orders or those matching ``where``."""
+        return self._placed(self._rollup(columns, features.is_delivered() if where is None else where), columns)
+
+    def reviewed_orders(self, *columns: str) -> DataFrame:
+        """The named features of the delivered orders that have a review."""
+        mart = self.stored.get("ml_review_features")
+        if mart is not None and set(columns) <= set(mart.columns):
+            return mart.select(*columns)
+        worst = features.worst_review(self["stg_order_reviews"])
+        delay_features = self.stored.get("ml_delivery_delay_features")
+        if delay_features is not None:
+            # These hold all purchase features already, and lack only the times of the delivery.
+            dated = star.with_order(delay_features.drop("customer_id"), self["stg_orders"])
+            return features.with_timing(dated).join(worst, "order_id").select(*columns)
+        return self._placed(self._rollup(columns, features.is_delivered()).join(worst, "order_id"), columns)
+
     def _derive(self, model: str) -> DataFrame:
         sources = self.sources
         match model:
@@ -95,10 +116,6 @@ class Warehouse:
         """The translation without its backfill. Joins fall back to the source name, which saves a pass."""
         return staging.staged(self.sources["category_translation"])
 
-    def facts(self, *columns: str) -> DataFrame:
-        """The named columns of ``fact_orders``."""
-        return self.stored["fact_orders"].select(*columns) if "fact_orders" in self.stored else self._items(*columns)
-
     def _items(self, *columns: str) -> DataFrame:
         """Order items, joined to just the tables that supply ``columns``.
 
@@ -118,35 +135,21 @@ class Warehouse:
             items = star.with_payments(items, self["int_order_payments_summary"])
         return items.select(*columns)
 
-    def orders(self, *columns: str, where: Column | None = None) -> DataFrame:
-        """The named order-level features, for the delivered orders or those matching ``where``."""
-        return self._placed(self._rollup(columns, features.is_delivered() if where is None else where), columns)
-
-    def reviewed_orders(self, *columns: str) -> DataFrame:
-        """The named features of the delivered orders that have a review."""
-        mart = self.stored.get("ml_review_features")
-        if mart is not None and set(columns) <= set(mart.columns):
-            return mart.select(*columns)
-        worst = features.worst_review(self["stg_order_reviews"])
-        delay_features = self.stored.get("ml_delivery_delay_features")
-        if delay_features is not None:
-            dated = star.with_order(delay_features.drop("customer_id"), self["stg_orders"])
-            return features.with_timing(dated).join(worst, "order_id").select(*columns)
-        return self._placed(self._rollup(columns, features.is_delivered()).join(worst, "order_id"), columns)
-
     def _rollup(self, columns: tuple[str, ...], where: Column) -> DataFrame:
+        """One row per matching order, with its payments and category only if ``columns`` need them."""
         optional = [name for name in (*star.PAYMENT_COLUMNS, CATEGORY) if name in columns]
         facts = self.facts("order_id", "seller_id", "price", "freight_value", *star.ORDER_COLUMNS, *optional)
         return features.with_timing(features.order_rollup(facts.where(where)))
 
-    def _centres(self) -> DataFrame:
-        if "dim_geography" in self.stored:
-            return self.stored["dim_geography"]
-        return as_lookup(star.zip_centres(self["stg_geolocation"]))
-
     def _placed(self, orders: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        """``columns`` of order rows, after looking up whichever states and positions they need."""
         geography = self._centres() if features.DISTANCE in columns else None
         for role in ("seller", "customer"):
             if geography is not None or f"{role}_state" in columns:
                 orders = features.with_place(orders, role, self[f"dim_{role}"], geography)
         return (orders if geography is None else features.with_distance(orders)).select(*columns)
+
+    def _centres(self) -> DataFrame:
+        if "dim_geography" in self.stored:
+            return self.stored["dim_geography"]
+        return as_lookup(star.zip_centres(self["stg_geolocation"]))
