@@ -28,7 +28,7 @@ SCHEMA_NAME = "analytics"
 OUTCOME_SCHEMA = "safe_sql string, questions bigint, status string, row_count bigint, error string, statement_id string"
 RESULT_SCHEMA = "statement_id string, position bigint, row_json string"
 
-_STATEMENTS_AT_A_TIME = 256
+STATEMENTS_AT_A_TIME = 256
 # Plan leaves that read no stored data.
 _HARMLESS_LEAVES = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range", "ResolvedInlineTable", "UnionLoopRef"}
 # Plan and expression classes that can run outside code or open a file.
@@ -99,7 +99,7 @@ def run_statements(
 
     distinct = screened.groupBy("safe_sql").agg(F.count_distinct("question_id")).where(F.isnotnull("safe_sql"))
     pending = distinct.toLocalIterator()
-    while batch := list(islice(pending, _STATEMENTS_AT_A_TIME)):
+    while batch := list(islice(pending, STATEMENTS_AT_A_TIME)):
         append_table(local_table(spark, concurrently(spark, outcome, batch), OUTCOME_SCHEMA), outcomes_path)
     return spark.read.schema(OUTCOME_SCHEMA).parquet(outcomes_path)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +31,19 @@ def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int =
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
+def thin_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop repeats of a key within each Arrow batch, ahead of a ``dropDuplicates`` on that key.
+
+    In a stream, ``dropDuplicates`` combines nothing before its shuffle, so all copies of a row would meet in one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 @dataclass(frozen=True)
 class Sink:
     """The table that a stream maintains in a shared folder. The stream records its progress next to it.

@@ -139,7 +139,8 @@ def run(spark, statements, warehouse, output, **options):
     return {row.safe_sql: row for row in outcomes.collect()}
 
 
-def test_queries_on_the_star_schema_run_as_written(spark, shop, tmp_path):
+def test_queries_on_the_star_schema_run_as_written(spark, shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(sandbox, "STATEMENTS_AT_A_TIME", 4)
     row_counts = {
         "SELECT * FROM fact_orders": 5,
         "SELECT analytics.dim_seller.city, dim_seller.state FROM `Analytics` . `DIM_SELLER`": 2,

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from orderloom import cli
@@ -25,6 +27,8 @@ def test_from_exports_to_reports(call, tmp_path):
     assert "|unchanged|5" in call("merge-facts", since="2017-01-02", **folders)
     assert "|2017|1    |115.00 |2" in call("report", "monthly_revenue", year=2017, warehouse=folders["warehouse"])
     assert "|122.00" in call("sql", "SELECT sum(price) FROM analytics.fact_orders", warehouse=folders["warehouse"])
+    assert "jardim" not in call("report", "top_categories_by_revenue", k=1, warehouse=folders["warehouse"])
+    call("sql", "DROP VIEW fact_orders", warehouse=folders["warehouse"], exit_code=1)
 
 
 def test_a_failing_data_test_fails_the_command(call, tmp_path):
@@ -39,6 +43,7 @@ def test_champions_are_listed_and_used(call, sample_folder, sample_marts, regist
     assert "malformed" in call("score", "delivery-delay", inputs=sample_folder, **served)
     assert "true" in call("score-open-orders", warehouse=sample_marts, **served)
     assert call("forecast", weeks=2, warehouse=sample_marts, **served).count("|20") == 2
+    assert "accuracy" in call("monitor", warehouse=sample_marts, **served)
     call("monitor", warehouse=sample_marts, registry=tmp_path / "empty", output=tmp_path / "report", exit_code=1)
 
 
@@ -46,10 +51,24 @@ def test_the_assistant_runs_from_a_described_warehouse(call, tiny_folder, sample
     assert "|fact_orders  |18" in call("describe", warehouse=sample_marts, index=tmp_path)
     assert call("index", index=tmp_path).count("|384") == 6
     asking = {"warehouse": sample_marts, "output": tmp_path / "out", "sql_model": REPLAY, "index": tmp_path}
+    assert "not_select" in call("to-sql", inputs=tiny_folder, index=tmp_path, output=tmp_path, sql_model=REPLAY)
     assert "answered" in call("answer", inputs=tiny_folder, **asking)
     assert "no_text" in call("ask", "A question that no log holds", **asking)
 
 
-def test_a_stream_handles_what_has_arrived_and_ends(spark, call, tiny_folder, tmp_path):
-    call("stream-demand", "--raw", sources=tiny_folder, inputs=tiny_folder, output=tmp_path)
-    assert not spark.read.parquet(str(tmp_path / "weekly_demand.parquet")).isEmpty()
+def test_the_catalog_can_come_from_metadata_files(call, tmp_path):
+    node = {"resource_type": "model", "fqn": ["marts"], "name": "sales", "schema": "s", "columns": {"a": {}, "b": {}}}
+    (tmp_path / "nodes.json").write_text(json.dumps({"nodes": {"1": node}}))
+    both = dict.fromkeys(("documented", "physical"), tmp_path / "nodes.json")
+    assert "|sales     |2" in call("catalog", index=tmp_path, **both)
+
+
+@pytest.mark.usefixtures("runs")
+def test_each_stream_handles_what_has_arrived_and_ends(spark, call, tiny_folder, sample_marts, registry, tmp_path):
+    folders = {"inputs": tiny_folder, "output": tmp_path}
+    call("stream-reviews", **folders)
+    call("stream-demand", "--raw", sources=tiny_folder, **folders)
+    call("stream-scores", registry=registry.folder, **folders)
+    call("stream-drift", warehouse=sample_marts, **folders)
+    for table in ("current_reviews", "weekly_demand", "scored_requests", "request_drift"):
+        assert not spark.read.parquet(str(tmp_path / f"{table}.parquet")).isEmpty()

@@ -17,7 +17,7 @@ from orderloom.plans.sql import LATEST_REVIEWS_SQL, WEEKLY_DEMAND_SQL
 from orderloom.sources.merge import MONTH
 from orderloom.sources.tables import SourceFolder, read_input, read_table
 from orderloom.streaming import jobs, queries
-from orderloom.streaming.runner import Sink, read_stream
+from orderloom.streaming.runner import Sink, read_stream, thin_copies
 from orderloom.streaming.sql import WEEKLY_REQUEST_DRIFT_SQL
 from tests.support import assert_matches_sql, assert_rows, sql_rows
 
@@ -77,6 +77,26 @@ def test_an_order_spread_over_batches_counts_once(spark, sample_folder, tmp_path
     assert_matches_sql(stored, WEEKLY_DEMAND_SQL, sample_folder)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tiny_folder, tmp_path):
+    reviews, inbox = pq.read_table(f"{tiny_folder}/raw_order_reviews.parquet"), tmp_path / "raw_order_reviews.parquet"
+    inbox.mkdir()
+    sink = Sink(str(tmp_path), "result", every_seconds=1)
+    running = jobs.upsert_reviews(read_stream(spark, str(tmp_path), "raw_order_reviews"), sink)
+    try:
+        for name, delivery in (("half", reviews[: len(reviews) // 2]), ("all", reviews)):
+            pq.write_table(delivery, tmp_path / name)
+            (tmp_path / name).rename(inbox / f"{name}.parquet")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(spark.read.parquet(sink.path).drop(MONTH), LATEST_REVIEWS_SQL, tiny_folder)
+
+
+def test_copies_are_thinned_inside_each_task_and_no_key_is_lost(spark):
+    delivered = spark.range(0, 900, numPartitions=3).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    assert_rows(thin_copies(delivered, "key"), [(None,)] * 3 + [(key,) for key in range(900) if key % 3])
+
+
 def test_repeated_and_late_requests_count_once_towards_drift(spark, sample_folder, sample_marts, tmp_path):
     job = partial(jobs.watch_request_drift, training_features=read_table(spark, sample_marts, DELAY.mart))
     stored = run_with_a_stop(spark, sample_folder, "scoring_requests", job, tmp_path)
