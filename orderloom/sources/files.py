@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -43,12 +49,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f"{folder}/{status.getPath().getName()}" for status in system.listStatus(location))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
     folder, _, name = path.rpartition("/")
@@ -64,7 +64,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file written by ``create_text``."""
+    """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

@@ -1,5 +1,6 @@
 import csv
 import gzip
+import io
 import random
 from datetime import datetime
 from decimal import Decimal
@@ -7,17 +8,24 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from orderloom.ingest.quarantine import quarantine_records
 from orderloom.session import local_table
 from orderloom.sources import csv_files
 from orderloom.sources.csv_files import MALFORMED, read_csv, read_csv_text, write_csv
 from orderloom.sources.schemas import SOURCE_TABLES
+from orderloom.sources.tables import read_table
 from tests.awkward_data import HOSTILE_TEXTS, SKIPPED_HOUR
 from tests.support import assert_rows, settings
 
 REVIEWS, PAYMENTS = SOURCE_TABLES["order_reviews"], SOURCE_TABLES["order_payments"]
 # Deliberately difficult review texts, made up for the tests.
 TEXTS = (*HOSTILE_TEXTS, "\n", "\r", "\n\nblank lines\n\n", '"\n"', 'a last quote"', "a,b\nid,text", "long " * 9000)
-WHOLE_OR_SPLIT = pytest.mark.parametrize("split", [False, True], ids=["whole", "split"])
+
+
+@pytest.fixture(params=["128m", "12k"], ids=["whole", "split"])
+def split_size(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
 
 
 def write_file(path, header, records, line_end="\n"):
@@ -34,41 +42,95 @@ def test_reviews_survive_writing_and_reading(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "reviews"), REVIEWS), expected)
 
 
-@WHOLE_OR_SPLIT
-def test_any_mix_of_special_characters_survives_writing_and_reading(spark, tmp_path, split):
+@pytest.mark.usefixtures("split_size")
+def test_any_mix_of_special_characters_survives_writing_and_reading(spark, tmp_path):
     rng, special = random.Random(3), "\"\",\n\r\\ \t\0#'\ufeffa"
     records = [(str(n), *("".join(rng.choices(special, k=rng.randint(1, 8))) for _ in "ab")) for n in range(5000)]
     write_csv(local_table(spark, records, "id string, a string, b string"), str(tmp_path / "t"))
-    assert_rows(read_csv_text(spark, str(tmp_path / "t"), ["id", "a", "b"], split).drop(MALFORMED), records)
+    assert_rows(read_csv_text(spark, str(tmp_path / "t"), ["id", "a", "b"]).drop(MALFORMED), records)
 
 
-@WHOLE_OR_SPLIT
+@pytest.mark.usefixtures("split_size")
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 @pytest.mark.parametrize("texts", [TEXTS, ("plain", 'with "quotes", and a comma')], ids=["line_breaks", "single_lines"])
-def test_records_keep_their_text_and_their_order_across_files(spark, tmp_path, split, line_end, texts):
+def test_records_keep_their_text_and_their_order_across_files(spark, tmp_path, line_end, texts):
     records = [(str(number), texts[number % len(texts)]) for number in range(400)]
     for name, part in (("b.csv", records[90:]), ("a.csv", records[:90])):
         write_file(tmp_path / name, ["id", "text"], part, line_end)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(max(2000, len(texts) * 1000))}):
-        table = read_csv_text(spark, str(tmp_path), ["file_pos", "id", "text"], split)
-        found = table.orderBy("file_pos").collect()
+    found = read_csv_text(spark, str(tmp_path), ["file_pos", "id", "text"]).orderBy("file_pos").collect()
     assert [tuple(row[1:]) for row in found] == [(number, text or None, None) for number, text in records]
     assert len({row.file_pos for row in found}) == len(records)
 
 
-def test_a_large_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 4000)
-    monkeypatch.setattr(csv_files, "SPLIT_COST", 0)
-    path = write_file(tmp_path / "big.csv", ["id", "text"], [(number, "a, b") for number in range(3000)])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        assert read_csv_text(spark, path, ["id"]).rdd.getNumPartitions() > 4
-
-
-@WHOLE_OR_SPLIT
-def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, split):
-    (tmp_path / "t.csv").write_text('id,text\n1,a 5" disk\n2,plain\n3,a 7" record\n4,last\n')
-    found = read_csv_text(spark, str(tmp_path / "t.csv"), ["id", "text"], split).drop(MALFORMED)
-    assert_rows(found, [("1", 'a 5" disk'), ("2", "plain"), ("3", 'a 7" record'), ("4", "last")])
+@pytest.mark.parametrize("text", ["a, b", "a\nb"], ids=["single_lines", "line_breaks"])
+def test_a_large_file_is_read_by_many_tasks_even_with_a_stray_quote(spark, tmp_path, text):
+    path = write_file(tmp_path / "big.csv", ["id", "text"], [(number, text) for number in range(3000)])
+    with open(path, "a") as file:
+        file.write('last,a 5" disk\n')
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, small_tasks):
+        sizes = read_csv_text(spark, path, ["id"]).rdd.glom().map(len).collect()
+    assert sum(sizes) == 3001 and max(sizes) < 600
+
+
+def python_records(content):
+    """Per record as Python's reader finds it: its first line's number, two fields, and whether it has just two."""
+    reader, line = csv.reader(io.StringIO(content, newline="")), 1
+    for fields in reader:
+        if fields and line > 1:
+            yield line, *[field or None for field in (*fields, None)[:2]], len(fields) == 2
+        line = reader.line_num + 1
+
+
+# Deliberately untidy files, made up for the tests.
+UNTIDY = {
+    "quotes_at_ends": 'id,text\n1,disk 5"\n2,plain\n3,record 7"\n4,last\n',
+    "quotes_inside": 'id,text\n1,a 5" disk\n2,plain\n3,a 7" record\n4,"closed" early "x\n',
+    "line_of_spaces": "id,text\n1,a\n   \n\n2,b",
+    "one_crlf_record": 'id,text\n1,"x\ny"\n2,b\r\n3,c\n',
+    "crlf_header": 'id,text\r\n1,"x\r\ny"\n2,b\n3,c\n',
+    "header_again": "id,text\n1,a\nid,text\n",
+    "random": "id,text\n" + "".join(random.Random(7).choices(['"', '"', ",", "\n", "\r\n", "é", " "], k=600)) + 'x",x"\n',
+}
+
+
+@pytest.mark.parametrize("name", UNTIDY)
+@pytest.mark.parametrize("split_bytes", ["128m", "11"])
+def test_untidy_files_read_as_in_python_at_any_split_size(spark, tmp_path, name, split_bytes):
+    (tmp_path / "t.csv").write_bytes(UNTIDY[name].encode())
+    expected = list(python_records(UNTIDY[name]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        for first in (0, 1):
+            columns = ["file_pos", "id", "text"][first:]
+            found = read_csv_text(spark, str(tmp_path / "t.csv"), columns).selectExpr(*columns, f"{MALFORMED} IS NULL")
+            assert_rows(found, [record[first:] for record in expected])
+
+
+def test_a_quote_that_is_never_closed_spoils_only_the_rest_of_its_own_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,text\n1,a\n2,b,"open\n3,c\n')
+    (tmp_path / "b.csv").write_text('id,text\n4,d\n5,"open')
+    expected = [("1", "a", None), ("2", "b", '2,b,"open\n3,c'), ("4", "d", None), ("5", None, '5,"open')]
+    assert_rows(read_csv_text(spark, str(tmp_path), ["id", "text"]), expected)
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,text\n1,a\n")
+    (tmp_path / "b.csv").write_text("text,id\nb,2\n")
+    with pytest.raises(csv_files.BadHeader, match="different headers"):
+        read_csv_text(spark, str(tmp_path), ["id"])
+
+
+def test_damaged_records_are_set_aside_with_their_text(spark, tmp_path):
+    # Deliberately damaged records, made up for the test.
+    records = ['o,1,disk 5",4.0,\r', "o,2", "o,3,card,1,2,x", "o,4,card,five,much", "o,5,card,40000,1"]
+    (tmp_path / "t.csv").write_text("\n".join([",".join(PAYMENTS.columns), *records]), newline="")
+    found = quarantine_records(spark, str(tmp_path / "t.csv"), PAYMENTS, str(tmp_path))
+    reasons = [("too_few_fields", None), ("too_many_fields", None), *[("bad_value", "payment_installments")] * 2]
+    sound = ("o", 1, 'disk 5"', 4, None)
+    assert_rows(found, [(*sound, "ok", None), *(("o", n, None, None, None, *why) for n, why in enumerate(reasons, 2))])
+    assert_rows(read_table(spark, str(tmp_path), "raw_order_payments"), [sound])
+    kept = read_table(spark, str(tmp_path), "quarantined_order_payments")
+    assert_rows(kept, [("o", n, *why, records[n - 1]) for n, why in enumerate(reasons, 2)])
 
 
 def test_columns_are_matched_by_header_in_a_compressed_file_with_a_byte_order_mark(spark, tmp_path):
