@@ -77,6 +77,14 @@ def test_a_lenient_load_rejects_bad_rows_and_their_dependents_with_reasons(spark
     assert ("order_items", "o1|4", "foreign_key(seller_id)") in rows(load.read_rejections(spark, str(tmp_path / "out")))
 
 
+def test_every_review_without_an_id_is_rejected_and_kept(spark, tmp_path):
+    exports = write_exports(tmp_path / "in", order_reviews=[f",o{number},3,,,2017-01-05," for number in (1, 2, 3)])
+    report = load.load_tables(spark, exports, str(tmp_path / "out"), strict=False)
+    assert ("order_reviews", 7, 0, 1, 3, 3) in rows(report)
+    kept = read_table(spark, str(tmp_path / "out/rejected"), "order_reviews").select("order_id", load.REASON)
+    assert_rows(kept, [(f"o{number}", "not_null(review_id)") for number in (1, 2, 3)])
+
+
 def test_a_strict_load_replaces_nothing_when_a_row_is_bad(spark, tmp_path):
     output = str(tmp_path / "out")
     load.load_tables(spark, write_exports(tmp_path / "good"), output)
