@@ -64,6 +64,9 @@ HEADER_FIXES = {
     "product_description_lenght": "product_description_length",
 }
 
+# The primary keys of the two tables whose database form has no file position.
+DATABASE_KEYS = {"geolocation": "geolocation_id", "order_reviews": "review_id"}
+
 # The values that the data tests accept.
 ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable", "invoiced", "processing", "created", "approved")
 REVIEW_SCORES = (1, 2, 3, 4, 5)
