@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.relational import union_all
 from orderloom.plans.star import ITEM_KEY
-from orderloom.plans.warehouse import LAYERS, STAR_TABLES, Warehouse
+from orderloom.plans.warehouse import LAYERS, STAR_TABLES, Warehouse, rebuilding
 from orderloom.session import concurrently
 from orderloom.sources.merge import merge_into, write_by_month
 from orderloom.sources.tables import SourceFolder, replace_table, table_path
@@ -50,12 +50,14 @@ def build_warehouse(
     """Replace all nine marts in full and register every model as a temporary view under its name.
 
     Each feature table is built from the marts stored before it, so no join runs twice.
+    Readers are refused from the first mart to the last, and after a failed build until the next succeeds.
     ``facts_by_month`` costs one more shuffle, and lets ``merge_facts`` maintain the fact table.
     """
     warehouse = Warehouse(sources)
-    for marts in _WAVES:
-        warehouse = store_marts(spark, warehouse, warehouse_folder, marts, facts_by_month)
-        _log.info("stored %s", ", ".join(marts))
+    with rebuilding(spark, warehouse_folder):
+        for marts in _WAVES:
+            warehouse = store_marts(spark, warehouse, warehouse_folder, marts, facts_by_month)
+            _log.info("stored %s", ", ".join(marts))
     for models in LAYERS.values():
         for name in models:
             warehouse[name].createOrReplaceTempView(name)
@@ -79,7 +81,7 @@ def model_inventory(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_facts(facts: DataFrame, warehouse_folder: str) -> DataFrame:
-    """Merge stored or checkpointed fact rows into the fact table, rewriting only the months that change.
+    """Merge stored or checkpointed fact rows into the fact table, rewriting only the parts that change.
 
     Returns the table as now stored, each row with its ``action``: inserted, updated or unchanged.
     """

@@ -16,6 +16,7 @@ from orderloom.ml.model import SCORE, FittedModel, fit_boosting, fit_forest
 from orderloom.ml.registry import Registry, RunRecord
 from orderloom.ml.specs import ModelSpec
 from orderloom.ml.split import Split, stratified_split
+from orderloom.plans.warehouse import read_mart
 from orderloom.session import checkpointed, in_parallel
 from orderloom.sources.tables import read_table, replace_table, table_path
 
@@ -49,7 +50,7 @@ def train_from_warehouse(
     spark: SparkSession, spec: ModelSpec, warehouse_folder: str, registry_folder: str
 ) -> TrainingRun:
     """Train a model on its stored feature mart."""
-    return train(spec, read_table(spark, warehouse_folder, spec.mart), Registry(spark, registry_folder))
+    return train(spec, read_mart(spark, warehouse_folder, spec.mart), Registry(spark, registry_folder))
 
 
 def train(spec: ModelSpec, features: DataFrame, registry: Registry) -> TrainingRun:

@@ -14,8 +14,9 @@ from orderloom.ml.specs import DELAY, ModelSpec
 from orderloom.ml.train import classify, split_for_training
 from orderloom.monitoring.cells import COLUMN, count_cells
 from orderloom.monitoring.drift import report_from_cells
+from orderloom.plans.warehouse import read_mart
 from orderloom.session import checkpointed, in_parallel
-from orderloom.sources.tables import read_table, replace_table, table_path
+from orderloom.sources.tables import replace_table, table_path
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ def monitor_classifier(
     champion, split = in_parallel(
         spark,
         lambda: Registry(spark, registry_folder).champion(spec),
-        lambda: split_for_training(spec, read_table(spark, warehouse_folder, spec.mart)),
+        lambda: split_for_training(spec, read_mart(spark, warehouse_folder, spec.mart)),
     )
     watched = [*spec.features, spec.label, "prediction"]
     side = F.when(F.col("split") == "test", "cur").otherwise("ref").alias("side")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from orderloom.operators.relational import as_lookup
 from orderloom.plans import features, staging, star
 from orderloom.session import concurrently
-from orderloom.sources.merge import MONTH, unfinished_merges
+from orderloom.sources import files
+from orderloom.sources.merge import LAYOUT, unfinished_merges
 from orderloom.sources.schemas import CATEGORY, SOURCE_TABLES
 from orderloom.sources.tables import SourceFolder, read_table, table_path
 
@@ -21,12 +23,27 @@ FEATURE_TABLES = ("ml_delivery_delay_features", "ml_review_features", "ml_weekly
 MARTS = STAR_TABLES + FEATURE_TABLES
 LAYERS = {"staging": STAGING_MODELS, "intermediate": INTERMEDIATE_MODELS, "mart": MARTS}
 
+# The build log holds an empty file per event, named so that the latest sorts last.
+_BUILD_LOG = "_builds"
+_BEGUN, _FINISHED = "begun", "finished"
+
+
+@contextmanager
+def rebuilding(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Close a warehouse to readers, who might get marts of two builds, until the block has run to its end."""
+    build = f"{folder}/{_BUILD_LOG}/{len(files.children(spark, f'{folder}/{_BUILD_LOG}')):08d}"
+    files.create_text(spark, f"{build}.{_BEGUN}", "")
+    yield
+    files.create_text(spark, f"{build}.{_FINISHED}", "")
+
 
 def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stored mart with just its own columns, whether or not it is partitioned by month."""
+    """A stored mart with just its own columns. One that a build or merge has left unfinished is an error."""
+    if any(event.endswith(_BEGUN) for event in files.children(spark, f"{folder}/{_BUILD_LOG}")[-1:]):
+        raise FileNotFoundError(f"the last build of {folder} has not finished, so its marts may not belong together")
     if unfinished_merges(spark, table_path(folder, name)):
         raise FileNotFoundError(f"{name} may lack rows until the merge into it has been run to its end")
-    return read_table(spark, folder, name).drop(MONTH)
+    return read_table(spark, folder, name).drop(*LAYOUT)
 
 
 class Warehouse:

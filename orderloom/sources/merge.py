@@ -1,13 +1,14 @@
-"""Upserts into a plain Parquet table that is partitioned by month.
+"""Upserts into a plain Parquet table that is partitioned by month, and within a month into parts of bounded size.
 
-Only the months that change are written. Overwriting a month is not atomic, so its new rows are
-first written to a journal inside the table's folder. If a run stops half way, the next merge
-replays that journal before it does anything else. A table takes one writer at a time.
+New rows go to new parts, and only the parts that hold a replaced row are written again. Overwriting a part is not
+atomic, so its new rows are first written to a journal inside the table's folder. If a run stops half way, the next
+merge replays that journal before it does anything else. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,23 +20,26 @@ from orderloom.session import checkpointed
 from orderloom.sources import files
 from orderloom.sources.tables import appender, has_data_files, replace_table
 
-MONTH = "stored_month"
+MONTH, PART = LAYOUT = ("stored_month", "stored_part")
+PART_ROWS = 500_000
 
-_OLD_MONTH = "_old_month"
+_OLD_MONTH, _OLD_PART = "_old_month", "_old_part"
 _JOURNALS = "_merges"
-_READY = "months.json"
+_READY = "emptied.json"
 _REPLAYED = "replayed"
 
 
-def _by_month(df: DataFrame) -> DataFrame:
-    """Gather each month into few files, while a very large month is still split over many tasks."""
-    return df.hint("rebalance", MONTH)
+def _in_parts(df: DataFrame) -> DataFrame:
+    """Give rows without a part a new one. A month goes to few tasks, unless it is very large."""
+    number = F.expr(f"monotonically_increasing_id() div {PART_ROWS}")
+    fresh = F.concat(F.lit(f"p{uuid.uuid4().hex[:12]}-"), MONTH, F.lit("-"), number)
+    return df.hint("rebalance", MONTH).withColumn(PART, F.coalesce(PART, fresh) if PART in df.columns else fresh)
 
 
 def write_by_month(df: DataFrame, path: str, dated_by: str) -> DataFrame:
     """Replace the table at ``path`` in full, in the layout that ``merge_into`` maintains; return it as stored."""
-    rows = _by_month(df.withColumn(MONTH, month_number(F.col(dated_by))))
-    return replace_table(rows, path, MONTH).drop(MONTH)
+    rows = _in_parts(df.withColumn(MONTH, month_number(F.col(dated_by))))
+    return replace_table(rows, path, LAYOUT).drop(*LAYOUT)
 
 
 def merge_into(
@@ -50,33 +54,32 @@ def merge_into(
     spark = updates.sparkSession
     incoming = updates.withColumn(MONTH, month_number(F.col(dated_by)))
     if not files.exists(spark, path):
-        appender(_by_month(incoming)).parquet(path, partitionBy=MONTH)
+        appender(_in_parts(incoming)).parquet(path, partitionBy=LAYOUT)
         return updates.select(*keys, F.lit("inserted").alias("action"))
-    if has_data_files(spark, path):
-        raise ValueError(f"{path} is not partitioned by month")
+    if has_data_files(spark, path) or has_data_files(spark, f"{path}/{MONTH}=*"):
+        raise ValueError(f"{path} is not partitioned by month and part")
     for journal in unfinished_merges(spark, path):
         _publish(spark, journal, path)
         files.create_text(spark, f"{journal}/{_REPLAYED}", "")
 
-    stored = spark.read.schema(incoming.schema).parquet(path)
+    stored = spark.read.schema(incoming.withColumn(PART, F.lit("")).schema).parquet(path)
     compared = F.col(version) if version else F.struct(*(name for name in updates.columns if name not in keys))
-    # With few updates, the stored table is scanned but not shuffled.
+    # With few updates, the compared columns of the stored table are scanned but not shuffled.
     matched = stored.join(broadcast_if_small(updates.select(*keys)), list(keys), "left_semi")
-    old = matched.select(*keys, compared.alias("_old"), F.col(MONTH).alias(_OLD_MONTH))
+    old = matched.select(*keys, compared.alias("_old"), F.col(MONTH).alias(_OLD_MONTH), F.col(PART).alias(_OLD_PART))
     supersedes = compared > F.col("_old") if version else ~compared.eqNullSafe(F.col("_old"))
-    changes = checkpointed(incoming.join(old, list(keys), "left").where(F.isnull(_OLD_MONTH) | supersedes).drop("_old"))
+    changes = checkpointed(incoming.join(old, list(keys), "left").where(F.isnull(_OLD_PART) | supersedes).drop("_old"))
 
-    moves = changes.select(_OLD_MONTH, MONTH).distinct().collect()
-    new_rows = changes.drop(_OLD_MONTH).select(*incoming.columns)
-    if any(before is not None for before, _ in moves):
-        touched = sorted({month for move in moves for month in move if month is not None})
-        replaced = broadcast_if_small(changes.where(F.isnotnull(_OLD_MONTH)).select(*keys))
-        kept = stored.where(F.col(MONTH).isin(touched)).join(replaced, list(keys), "left_anti")
-        only_left = sorted(set(touched) - {after for _, after in moves})
-        _rewrite_months(new_rows.unionByName(kept), path, only_left)
-    elif moves:
-        appender(_by_month(new_rows)).parquet(path, partitionBy=MONTH)
-    return changes.select(*keys, F.when(F.isnull(_OLD_MONTH), "inserted").otherwise("updated").alias("action"))
+    same_part = F.when(F.col(MONTH) == F.col(_OLD_MONTH), F.col(_OLD_PART)).alias(PART)
+    new_rows = _in_parts(changes.select(*incoming.columns, same_part))
+    origins = dict(changes.select(_OLD_PART, _OLD_MONTH).distinct().collect())
+    if touched := {part: month for part, month in origins.items() if part}:
+        replaced = broadcast_if_small(changes.where(F.isnotnull(_OLD_PART)).select(*keys))
+        kept = stored.where(F.col(PART).isin(list(touched))).join(replaced, list(keys), "left_anti")
+        _rewrite_parts(new_rows.unionByName(kept), path, touched)
+    elif origins:
+        appender(new_rows).parquet(path, partitionBy=LAYOUT)
+    return changes.select(*keys, F.when(F.isnull(_OLD_PART), "inserted").otherwise("updated").alias("action"))
 
 
 def unfinished_merges(spark: SparkSession, path: str) -> list[str]:
@@ -88,18 +91,20 @@ def unfinished_merges(spark: SparkSession, path: str) -> list[str]:
     ]
 
 
-def _rewrite_months(rows: DataFrame, path: str, only_left: list[int]) -> None:
+def _rewrite_parts(rows: DataFrame, path: str, touched: dict[str, int]) -> None:
     spark = rows.sparkSession
     journal = files.OwnFolder(spark, f"{path}/{_JOURNALS}", "merge")
-    _by_month(rows).write.parquet(f"{journal.path}/rows")
-    files.create_text(spark, f"{journal.path}/{_READY}", json.dumps(only_left))
+    written = replace_table(rows.hint("rebalance", PART), f"{journal.path}/rows")
+    filled = {part for (part,) in written.select(PART).distinct().collect()}
+    emptied = [f"{MONTH}={month}/{PART}={part}" for part, month in touched.items() if part not in filled]
+    files.create_text(spark, f"{journal.path}/{_READY}", json.dumps(emptied))
     _publish(spark, journal.path, path)
     journal.remove(marker=_READY)
 
 
 def _publish(spark: SparkSession, journal: str, path: str) -> None:
     rows = spark.read.parquet(f"{journal}/rows")
-    # A month that rows only moved out of may end up empty, and a dynamic overwrite would then skip it.
-    for month in json.loads(files.read_text(spark, f"{journal}/{_READY}")):
-        rows.drop(MONTH).where(F.lit(False)).write.parquet(f"{path}/{MONTH}={month}", "overwrite")
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=MONTH)
+    # A dynamic overwrite would skip a part that all rows have moved out of.
+    for part in json.loads(files.read_text(spark, f"{journal}/{_READY}")):
+        rows.drop(*LAYOUT).where(F.lit(False)).write.parquet(f"{path}/{part}", "overwrite")
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=LAYOUT)

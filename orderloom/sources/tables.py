@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -32,7 +33,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return spark.read.load(path, "parquet", schema)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` in full, and return it as stored."""
     writer = df.write.option(_MARK_COMPLETE, True).option("partitionOverwriteMode", "static")
     writer.parquet(path, "overwrite", partition_by)

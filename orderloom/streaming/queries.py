@@ -10,7 +10,7 @@ from orderloom.ml.experiment import Experiment
 from orderloom.ml.specs import DELAY, MODELS
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import concurrently, scratch_folder
-from orderloom.sources.merge import MONTH
+from orderloom.sources.merge import LAYOUT
 from orderloom.sources.schemas import SOURCE_TABLES
 from orderloom.sources.tables import SourceFolder
 from orderloom.streaming import jobs
@@ -26,7 +26,7 @@ def _run_to_end(spark: SparkSession, job: Callable[[Sink], StreamingQuery]) -> s
 def stream_review_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The review table after all review records have been upserted."""
     path = _run_to_end(spark, partial(jobs.upsert_reviews, read_stream(spark, folder, "raw_order_reviews")))
-    return spark.read.schema(SOURCE_TABLES["order_reviews"].schema).parquet(path).drop(MONTH)
+    return spark.read.schema(SOURCE_TABLES["order_reviews"].schema).parquet(path).drop(*LAYOUT)
 
 
 def stream_weekly_demand(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,15 @@ class Sink:
     def path(self) -> str:
         return table_path(self.folder, self.table)
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.folder}/{self.table}.checkpoint"
+
+    @property
+    def state_folder(self) -> str:
+        """Where a batch may keep tables for the next. They lie in the checkpoint, and so begin and end with it."""
+        return f"{self.checkpoint}/tables"
+
     def start(self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Start the stream. A batch that was cut short is written again, so ``write`` must be repeatable.
 
@@ -70,7 +79,7 @@ class Sink:
         chosen = settings.get(_STATE_STORE_SETTING, None)
         settings.set(_STATE_STORE_SETTING, chosen or _ON_DISK_STATE_STORE)
         try:
-            return writer.start(outputMode=mode, checkpointLocation=f"{self.folder}/{self.table}.checkpoint")
+            return writer.start(outputMode=mode, checkpointLocation=self.checkpoint)
         finally:
             if chosen is None:
                 settings.unset(_STATE_STORE_SETTING)

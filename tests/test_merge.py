@@ -31,14 +31,24 @@ def stored(spark, path):
 @pytest.mark.parametrize("broadcast_rows", [0, relational.BROADCAST_ROWS], ids=["shuffled", "broadcast"])
 def test_only_new_and_changed_rows_are_written(spark, path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(relational, "BROADCAST_ROWS", broadcast_rows)
-    march_files = sorted((path / f"{merge.MONTH}=201803").iterdir())
+    march_files = sorted(path.glob(f"{merge.MONTH}=201803/*/*"))
     updates = [(1, JANUARY, None, 1), STORED[1], STORED[3], (6, None, "f", 1)]
     assert upsert(spark, path, updates) == [(1, "updated"), (6, "inserted")]
     assert_rows(stored(spark, path), [updates[0], *STORED[1:], updates[3]])
-    assert sorted((path / f"{merge.MONTH}=201803").iterdir()) == march_files
+    assert sorted(path.glob(f"{merge.MONTH}=201803/*/*")) == march_files
     assert upsert(spark, path, updates) == []
 
 
+def test_one_changed_row_rewrites_one_bounded_part_of_its_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "PART_ROWS", 10)
+    path, january = tmp_path / "t.parquet", [(number, JANUARY, "old", 1) for number in range(100)]
+    merge.write_by_month(local_table(spark, january, SCHEMA), str(path), "day")
+    before = set(path.glob("*/*/*.parquet"))
+    upsert(spark, path, [(0, JANUARY, "new", 2)], "version")
+    assert spark.read.parquet(*map(str, set(path.glob("*/*/*.parquet")) - before)).count() == 10
+    assert_rows(stored(spark, path), [(0, JANUARY, "new", 2), *january[1:]])
+
+
 def test_a_row_that_changes_month_leaves_nothing_behind(spark, path):
     upsert(spark, path, [(3, MARCH, "c", 1), (1, None, "a", 1)])
     assert_rows(stored(spark, path), [(1, None, "a", 1), STORED[1], (3, MARCH, "c", 1), *STORED[3:]])
@@ -52,7 +62,8 @@ def test_with_a_version_only_newer_rows_replace_stored_ones(spark, path):
 
 def test_a_merge_that_stops_while_a_month_is_gone_loses_nothing(spark, path, monkeypatch):
     def stop_after_emptying_january(*_):
-        local_table(spark, [], SCHEMA).write.parquet(f"{path}/{merge.MONTH}=201801", "overwrite")
+        (part,) = path.glob(f"{merge.MONTH}=201801/*")
+        local_table(spark, [], SCHEMA).write.parquet(str(part), "overwrite")
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

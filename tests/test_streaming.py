@@ -14,12 +14,14 @@ from orderloom.ml.specs import DELAY, MODELS
 from orderloom.ml.sql import REQUEST_STATUS_SQL
 from orderloom.operators import relational
 from orderloom.plans.sql import LATEST_REVIEWS_SQL, WEEKLY_DEMAND_SQL
-from orderloom.sources.merge import MONTH
+from orderloom.plans.warehouse import Warehouse
+from orderloom.session import checkpointed
+from orderloom.sources.merge import LAYOUT
 from orderloom.sources.tables import SourceFolder, read_input, read_table
-from orderloom.streaming import jobs, queries
+from orderloom.streaming import demand, jobs, queries
 from orderloom.streaming.runner import Sink, read_stream, thin_copies
 from orderloom.streaming.sql import WEEKLY_REQUEST_DRIFT_SQL
-from tests.support import assert_matches_sql, assert_rows, sql_rows
+from tests.support import assert_matches_sql, assert_rows, plan_of, settings, sql_rows
 
 STATEMENTS = {
     queries.stream_review_upsert: LATEST_REVIEWS_SQL,
@@ -66,7 +68,7 @@ def test_query_matches_its_sql(spark, folder, query):
 
 def test_the_last_record_in_file_order_wins_in_any_arrival_order(spark, sample_folder, tmp_path):
     stored = run_with_a_stop(spark, sample_folder, "raw_order_reviews", jobs.upsert_reviews, tmp_path)
-    assert_matches_sql(stored.drop(MONTH), LATEST_REVIEWS_SQL, sample_folder)
+    assert_matches_sql(stored.drop(*LAYOUT), LATEST_REVIEWS_SQL, sample_folder)
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, relational.BROADCAST_ROWS], ids=["salted", "broadcast"])
@@ -77,6 +79,15 @@ def test_an_order_spread_over_batches_counts_once(spark, sample_folder, tmp_path
     assert_matches_sql(stored, WEEKLY_DEMAND_SQL, sample_folder)
 
 
+def test_a_small_batch_shuffles_neither_all_orders_nor_all_products(spark, sample_folder):
+    warehouse = Warehouse.from_exports(spark, sample_folder)
+    items = checkpointed(warehouse["stg_order_items"].limit(20))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(demand.order_sales(items, warehouse["dim_product"], warehouse["stg_orders"]))
+    assert (plan.count("FileScan"), plan.count("SortMergeJoin")) == (1, 1)
+    assert "Exchange" not in plan[plan.index("LeftSemi") : plan.index("FileScan")]
+
+
 def test_a_running_stream_picks_up_new_files(spark, tiny_folder, tmp_path):
     reviews, inbox = pq.read_table(f"{tiny_folder}/raw_order_reviews.parquet"), tmp_path / "raw_order_reviews.parquet"
     inbox.mkdir()
@@ -89,7 +100,7 @@ def test_a_running_stream_picks_up_new_files(spark, tiny_folder, tmp_path):
             running.processAllAvailable()
     finally:
         running.stop()
-    assert_matches_sql(spark.read.parquet(sink.path).drop(MONTH), LATEST_REVIEWS_SQL, tiny_folder)
+    assert_matches_sql(spark.read.parquet(sink.path).drop(*LAYOUT), LATEST_REVIEWS_SQL, tiny_folder)
 
 
 def test_copies_are_thinned_inside_each_task_and_no_key_is_lost(spark):

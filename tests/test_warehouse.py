@@ -1,12 +1,17 @@
 """The warehouse of the hand-written shop, against results worked out by hand."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from orderloom.assistant.sandbox import StarSchema
 from orderloom.jobs.refresh import RUN_STATUS, TEST_REPORT, refresh_warehouse
+from orderloom.ml.specs import DELAY
+from orderloom.ml.train import train_from_warehouse
 from orderloom.plans import reports
 from orderloom.plans.warehouse import MARTS, Warehouse
 from orderloom.quality import checks, suite
@@ -93,6 +98,20 @@ def test_a_failed_build_runs_no_tests_and_withdraws_the_old_report(spark, shop,
     assert read_table(spark, str(tmp_path), TEST_REPORT).isEmpty()
 
 
+def test_no_reader_accepts_a_warehouse_whose_refresh_failed_half_way(spark, shop, tiny_folder, tmp_path):
+    folder, broken = str(tmp_path / "warehouse"), tmp_path / "broken"
+    refresh_warehouse(spark, str(shop / "sources"), folder)
+    shutil.copytree(tiny_folder, broken, copy_function=shutil.copyfile)
+    (broken / "raw_order_payments.parquet").write_text("A corrupt file, made up for the test.")
+    with pytest.raises(Py4JJavaError, match="raw_order_payments"):
+        refresh_warehouse(spark, str(broken), folder, loaded=False)
+    for read in (Warehouse.from_marts, StarSchema, lambda *_: train_from_warehouse(spark, DELAY, folder, folder)):
+        with pytest.raises(FileNotFoundError, match="has not finished"):
+            read(spark, folder)
+    refresh_warehouse(spark, str(shop / "sources"), folder)
+    assert Warehouse.from_marts(spark, folder)["fact_orders"].count() == 5
+
+
 def test_each_kind_of_data_test_counts_its_own_failures(spark):
     models = {
         "child": local_table(spark, [(1,), (1,), (9,), (9,), (9,), (None,), (None,)], "k int"),
