@@ -18,7 +18,6 @@ from orderloom.sources.tables import replace_table, table_path
 PREVIEW_ROWS = 20
 # Spark sizes tasks by bytes, which would give one task hours of model calls to repeat after a failure.
 QUESTIONS_PER_TASK = 2000
-_QUOTED_ROWS = 3
 
 
 @dataclass(frozen=True)
@@ -107,7 +106,7 @@ def _previews(results: DataFrame) -> DataFrame:
 
 
 def _template_answer() -> Column:
-    """A sentence that gives the number of result rows and quotes the first few."""
+    """A sentence that gives the number of result rows and quotes those of the preview."""
 
     def in_words(row_json: Column) -> Column:
         cells = F.map_entries(F.from_json(row_json, "map<string,string>"))
@@ -115,9 +114,9 @@ def _template_answer() -> Column:
         return F.array_join(pairs, ", ")
 
     count = F.col("row_count")
-    quoted = F.array_join(F.transform(F.slice(F.split("result_preview", "\n"), 1, _QUOTED_ROWS), in_words), "; ")
+    quoted = F.array_join(F.transform(F.split("result_preview", "\n"), in_words), "; ")
     return (
         F.when(count == 0, "Nothing matches the question.")
-        .when(count <= _QUOTED_ROWS, F.format_string("Found %s.", quoted))
+        .when(count <= PREVIEW_ROWS, F.format_string("Found %s.", quoted))
         .when(count.isNotNull(), F.format_string("Found %s rows, starting with %s.", count, quoted))
     )

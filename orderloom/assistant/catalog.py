@@ -43,12 +43,8 @@ def read_metadata(spark: SparkSession, documented_path: str, physical_path: str,
     return documented.withColumnsRenamed(renamed).join(physical, "node_id", "left")
 
 
-def build_catalog(nodes: DataFrame) -> DataFrame:
-    """One entry per mart that business questions may use, which leaves out the models' feature tables.
-
-    The columns are the physical ones, in order, each with the first note written under its name.
-    A table that is not built yet stays, with no columns.
-    """
+def described_columns() -> Column:
+    """A node's physical columns, in order, each with the first note written under its name."""
 
     def described(column: Column) -> Column:
         notes = F.filter("documented_columns", lambda note: note["name"] == column["name"])
@@ -58,14 +54,22 @@ def build_catalog(nodes: DataFrame) -> DataFrame:
             _or_empty(F.get(notes, 0)["description"]).alias("description"),
         )
 
-    is_mart = (F.col("resource_type") == "model") & F.array_contains("fqn", "marts")
     named = F.filter(F.coalesce("physical_columns", F.array()), lambda column: column["name"].isNotNull())
+    return F.transform(named, described)
+
+
+def build_catalog(nodes: DataFrame) -> DataFrame:
+    """One entry per mart that business questions may use, which leaves out the models' feature tables.
+
+    A table that is not built yet stays, with no columns.
+    """
+    is_mart = (F.col("resource_type") == "model") & F.array_contains("fqn", "marts")
     entries = nodes.where(is_mart & ~F.col("node_name").startswith("ml_")).select(
         "node_id",
         F.col("node_name").alias("table_name"),
         "schema_name",
         _or_empty(F.col("description")).alias("description"),
-        F.transform(named, described).alias("columns"),
+        described_columns().alias("columns"),
     )
     return entries.withColumn("text_chunk", text_chunk())
 

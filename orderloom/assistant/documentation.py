@@ -1,14 +1,20 @@
-"""What the six star-schema tables mean, so that the assistant works without any outside metadata."""
+"""Describing the stored marts for the assistant, with a team's own documentation or with built-in notes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.assistant.catalog import described_columns, refresh_catalog
+from orderloom.assistant.encoding import Encoder
+from orderloom.assistant.retrieval import build_vector_table
 from orderloom.assistant.sandbox import SCHEMA_NAME
-from orderloom.plans.warehouse import STAR_TABLES, read_mart
-from orderloom.session import local_table
+from orderloom.plans.warehouse import MARTS, STAR_TABLES, read_mart
+from orderloom.session import checkpointed, concurrently, local_table
 from orderloom.sources.schemas import INPUT_SCHEMAS
 
+DOCUMENTED_NAME, PHYSICAL_NAME = "documented.json", "physical.json"
+
 TABLE_NOTES = {
     "fact_orders": "Sales: every unit sold, whatever became of its order. Orders without items are absent.",
     "dim_customer": "Where buyers live. A buyer gets a new record with each order.",
@@ -40,3 +46,51 @@ def describe_star_schema(spark: SparkSession, warehouse_folder: str) -> DataFram
         return name, "model", ["marts", name], name, SCHEMA_NAME, TABLE_NOTES[name], notes, columns
 
     return local_table(spark, map(node, STAR_TABLES), INPUT_SCHEMAS["catalog_nodes"])
+
+
+def document_warehouse(
+    warehouse_folder: str, documentation: DataFrame, index_folder: str, encoder: Encoder | None = None
+) -> DataFrame:
+    """Describe the nine marts as they are stored, and rebuild the assistant's catalog and vector table from that.
+
+    ``documentation`` holds metadata rows as ``catalog.read_metadata`` gives them; of several for one mart, the lowest
+    id counts. It supplies descriptions only, never columns. The index folder also gets the two metadata inputs of
+    ``catalog.refresh_catalog``. Returns a row per stored column with its place, type, description and row count.
+    """
+    spark = documentation.sparkSession
+
+    def as_stored(name: str) -> tuple:
+        mart = read_mart(spark, warehouse_folder, name)
+        return name, mart.dtypes, mart.count()
+
+    schema = "node_name string, physical_columns array<struct<name: string, type: string>>, row_count bigint"
+    stored = local_table(spark, concurrently(spark, as_stored, MARTS), schema)
+    note = F.min_by(F.struct("node_id", "description", "documented_columns"), "node_id").alias("note")
+    notes = documentation.where((F.col("resource_type") == "model") & F.array_contains("fqn", "marts"))
+    marts = stored.join(notes.groupBy("node_name").agg(note).select("node_name", "note.*"), "node_name", "left")
+    marts = checkpointed(marts.withColumn("columns", described_columns()))
+
+    def write(file_name: str, attribute: str, *about: Column | str) -> str:
+        entries = F.transform("columns", lambda column: F.struct(column[attribute].alias(attribute)))
+        node = F.struct(*about, F.map_from_arrays("columns.name", entries).alias("columns"))
+        document = marts.select(F.create_map(F.coalesce("node_id", "node_name"), node).alias("nodes"))
+        document.write.json(f"{index_folder}/{file_name}", "overwrite")
+        return f"{index_folder}/{file_name}"
+
+    about = (
+        F.lit("model").alias("resource_type"),
+        F.array(F.lit("marts"), "node_name").alias("fqn"),
+        F.col("node_name").alias("name"),
+        F.lit(SCHEMA_NAME).alias("schema"),
+    )
+    paths = write(DOCUMENTED_NAME, "description", *about, "description"), write(PHYSICAL_NAME, "type")
+    refresh_catalog(spark, *paths, index_folder, json_lines=True)
+    build_vector_table(spark, index_folder, encoder)
+    return marts.select("node_name", "row_count", F.posexplode("columns")).select(
+        F.col("node_name").alias("model"),
+        F.col("col.name").alias("column_name"),
+        (F.col("pos") + 1).alias("position"),
+        F.col("col.type").alias("data_type"),
+        "col.description",
+        "row_count",
+    )

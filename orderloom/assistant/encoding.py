@@ -9,12 +9,14 @@ import pandas as pd
 from numpy.typing import ArrayLike
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import ascii_lower, has_words, strip_white_space, words
+from orderloom.session import local_table
 
 DIMENSIONS = 384
+_PROBE_TEXT = "Which five sellers quickly shipped a dozen jumbo boxes of glass in 2018?"
 
 # An encoder maps a list of texts to one vector per text. It is pickled and called inside tasks, once per
 # batch, so it should load a heavy model on first use and keep it.
@@ -22,13 +24,18 @@ Encoder = Callable[[list[str]], ArrayLike]
 
 
 def encoder_name(encoder: Encoder | None) -> str:
-    """What a vector table records about its origin. Vectors of different encoders cannot be compared."""
+    """What messages call an encoder. Two models may share a name, so only ``probe_vector`` tells them apart."""
     if encoder is None:
         return "word hashing"
     named = encoder if hasattr(encoder, "__qualname__") else type(encoder)
     return f"{named.__module__}:{named.__qualname__}"
 
 
+def probe_vector(spark: SparkSession, encoder: Encoder | None) -> list[float]:
+    """What an encoder makes of a fixed text. The vectors of encoders that differ here cannot be compared."""
+    return embed(local_table(spark, [(_PROBE_TEXT,)], "text string"), "text", encoder).first().embedding
+
+
 def embed(df: DataFrame, text_column: str, encoder: Encoder | None = None) -> DataFrame:
     """Add ``embedding``, a float array of unit length; null for a text without an ASCII letter or digit.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -39,6 +41,10 @@ Leave out how the data was obtained."""
 # ``message`` and the other columns of the row. It returns text, or blocks with ``type`` and ``text``.
 LanguageModel = Callable[[Mapping[str, Any]], str | Sequence[Mapping[str, str]] | None]
 
+# The longest pause before each further try, in seconds. Mistakes in the calling code are not tried again.
+RETRY_PAUSES = (1, 4, 16)
+_LASTING_ERRORS = (AssertionError, AttributeError, ImportError, LookupError, NameError, TypeError, ValueError)
+
 _REPLY_SCHEMA = "reply array<struct<type: string, text: string>>, model_error string"
 _BLOCKS = pa.list_(pa.struct([("type", pa.string()), ("text", pa.string())]))
 
@@ -79,14 +85,25 @@ def assemble_prompts(
 def ask(requests: DataFrame, model: LanguageModel, keep: Sequence[str], calls_per_task: int = 1) -> DataFrame:
     """Call the model for each row that has a ``system_prompt``; return ``keep``, ``reply`` and ``model_error``.
 
-    An exception becomes that row's ``model_error`` and stops no other row. A hosted model is mostly
-    waited for, so a task can keep ``calls_per_task`` calls open at once. A task that is run again
-    repeats its calls, so store the result before using it more than once.
+    A call that fails, as on a rate limit, is tried again after each of ``RETRY_PAUSES``. The last exception
+    becomes that row's ``model_error`` and stops no other row. A hosted model is mostly waited for, so a task
+    can keep ``calls_per_task`` calls open at once. A task that is run again repeats its calls, so store the
+    result before using it more than once.
     """
 
+    def patiently(request: dict[str, Any]):
+        for pause in RETRY_PAUSES:
+            try:
+                return model(request)
+            except _LASTING_ERRORS:
+                raise
+            except Exception:
+                time.sleep(random.uniform(pause / 2, pause))
+        return model(request)
+
     def attempt(request: dict[str, Any]) -> tuple[list[tuple[str, str | None]], str | None]:
         try:
-            return _blocks(model(request) if request["system_prompt"] else None), None
+            return _blocks(patiently(request) if request["system_prompt"] else None), None
         except Exception as error:
             return [], f"{type(error).__name__}: {error}"
 

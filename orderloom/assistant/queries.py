@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.assistant import prompts, retrieval, sandbox, screening
+from orderloom.assistant import documentation, prompts, retrieval, sandbox, screening
 from orderloom.assistant.answers import Assistant
 from orderloom.assistant.catalog import build_catalog, write_catalog
 from orderloom.assistant.encoding import embed
 from orderloom.functions.text import has_words
-from orderloom.jobs.build import store_marts
+from orderloom.jobs.build import build_warehouse, store_marts
 from orderloom.operators import neighbors
 from orderloom.plans.warehouse import STAR_TABLES, Warehouse
 from orderloom.session import scratch_folder
-from orderloom.sources.tables import read_input
+from orderloom.sources.tables import SourceFolder, read_input
 
 STORED_DIMENSIONS = 64
 NEIGHBORS = 6
@@ -41,6 +41,14 @@ def render_catalog_chunks(spark: SparkSession, folder: str) -> DataFrame:
     return _catalog(spark, folder).select("node_id", "table_name", "text_chunk")
 
 
+def document_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, and list every column of its stored marts with its type and description."""
+    root = scratch_folder(spark, "assistant")
+    build_warehouse(spark, SourceFolder(spark, folder), f"{root}/warehouse")
+    nodes = read_input(spark, folder, "catalog_nodes")
+    return documentation.document_warehouse(f"{root}/warehouse", nodes, f"{root}/index")
+
+
 def build_vector_store(spark: SparkSession, folder: str) -> DataFrame:
     """Store the catalog, build the vector table from it, and return that table."""
     assistant = _offline_assistant(spark, folder, scratch_folder(spark, "assistant"))
@@ -102,11 +110,11 @@ def run_screened_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole assistant: each question with its SQL, its status, its first result rows and a short answer."""
+    """The whole assistant: each question with its SQL, its status, its first result rows and an answer or error."""
     root = scratch_folder(spark, "assistant")
     questions = read_input(spark, folder, "chat_questions")
     assistant = _offline_assistant(spark, folder, root)
-    return assistant.answer_questions(questions, _stored_star_schema(spark, folder, root), root).drop("error")
+    return assistant.answer_questions(questions, _stored_star_schema(spark, folder, root), root)
 
 
 def _stored_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

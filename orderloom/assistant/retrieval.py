@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.assistant.catalog import read_catalog
-from orderloom.assistant.encoding import Encoder, embed, encoder_name
+from orderloom.assistant.encoding import Encoder, embed, encoder_name, probe_vector
 from orderloom.functions.text import has_words, words
 from orderloom.operators import kernels, neighbors, tiles
 from orderloom.sources import files
@@ -16,6 +17,8 @@ from orderloom.sources.tables import replace_table, table_path
 
 VECTOR_TABLE = "vectors"
 CONTEXT_TABLES = 6
+# One model gives slightly different numbers on different hardware.
+_PROBE_TOLERANCE = 0.01
 
 
 def documents(catalog: DataFrame) -> DataFrame:
@@ -35,7 +38,8 @@ def build_vector_table(
     if only_if_absent and files.is_complete(spark, path):
         return spark.read.parquet(path)
     embedded = embed(documents(read_catalog(spark, index_folder)), "document", encoder)
-    return replace_table(embedded.withColumn("encoder", F.lit(encoder_name(encoder))), path)
+    origin = {"encoder": F.lit(encoder_name(encoder)), "probe": F.lit(probe_vector(spark, encoder))}
+    return replace_table(embedded.withColumns(origin), path)
 
 
 def retrieve(
@@ -63,6 +67,7 @@ def retrieve(
 
 
 def _require_encoder(entries: DataFrame, encoder: Encoder) -> None:
-    foreign = entries.where(F.col("encoder") != encoder_name(encoder)).select("encoder").first()
-    if foreign:
-        raise ValueError(f"the vector table was built with {foreign.encoder}; build it again with this encoder")
+    own = np.array(probe_vector(entries.sparkSession, encoder))
+    for name, probe in entries.select("encoder", "probe").distinct().collect():
+        if len(probe) != len(own) or np.linalg.norm(own - probe) > _PROBE_TOLERANCE:
+            raise ValueError(f"the vector table was built with another encoder ({name}); build it again with this one")

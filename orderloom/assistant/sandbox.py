@@ -1,7 +1,7 @@
 """Running generated SQL against the star schema, and against nothing else.
 
-Statements run in a session of their own, which knows just the six tables. Spark's parser decides
-whether a statement is a query, and its analyzed plan shows what the query would read or call.
+Statements run as written, in a session with a catalog of its own that holds just the six tables. Spark's
+parser decides whether a statement is a query, and its analyzed plan shows what the query would call.
 This keeps a model's mistakes in; hostile users call for storage permissions as well.
 """
 
@@ -21,24 +21,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.plans.warehouse import STAR_TABLES, read_mart
-from orderloom.session import concurrently, local_table
+from orderloom.session import as_finished, concurrently, local_table, shared_folder
+from orderloom.sources import files
 from orderloom.sources.tables import append_table, replace_table, table_path
 
 SCHEMA_NAME = "analytics"
 OUTCOME_SCHEMA = "safe_sql string, questions bigint, status string, row_count bigint, error string, statement_id string"
 RESULT_SCHEMA = "statement_id string, position bigint, row_json string"
 
-STATEMENTS_AT_A_TIME = 256
-# Plan leaves that read no stored data.
-_HARMLESS_LEAVES = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range", "ResolvedInlineTable", "UnionLoopRef"}
-# Plan and expression classes that can run outside code or open a file.
-_OUTSIDE_CODE = re.compile("Reflect|Script|UDF|UDAF|UDTF|Xml|Avro|Protobuf")
+OUTCOMES_PER_WRITE = 256
+_SETTINGS = {
+    "spark.sql.runSQLOnFiles": "false",
+    # Otherwise ${env:NAME} in a statement would be replaced by that environment variable.
+    "spark.sql.variable.substitute": "false",
+    "spark.sql.defaultCatalog": "spark_catalog",
+    "spark.sql.catalog.spark_catalog": "builtin",
+    "spark.sql.debug.maxToStringFields": str(2**31 - 1),
+}
+# Plan and expression classes that run outside code, and those that reach a catalog which the cluster has plugged in.
+_OUTSIDE_CODE = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation", "FromProtobuf", "ToProtobuf"}
+_OUTSIDE_DATA = {"DataSourceV2Relation", "StreamingRelationV2", "View"}
+# Expression classes that open a file if they are given one of these options.
+_MAY_OPEN_FILES = {"XmlToStructs", "SchemaOfXml", "FromAvro", "SchemaOfAvro"}
+_FILE_OPTIONS = re.compile("rowValidationXSDPath|avroSchemaUrl", re.IGNORECASE)
+_NODE_CLASS = re.compile(r'\{"class":"[\w.$]*\.(\w+)\$?","num-children"')
 _ORDER_BY = re.compile(r"\border\s+by\b", re.IGNORECASE)
-# Literals and comments are matched first, so that a table name inside them is passed over.
-_QUALIFIED_TABLE = re.compile(
-    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
-    rf"|(?<![\w.`])`?{SCHEMA_NAME}`?\s*\.\s*(?P<tick>`?)(?P<table>{'|'.join(STAR_TABLES)})(?P=tick)(?!\w)",
-    re.IGNORECASE | re.DOTALL,
+# The SQLSTATE classes that blame the statement or its data, and the signs of a failing cluster or store.
+_STATEMENT_FAULT = re.compile(r"SQLSTATE: (0A|2\w|42|54|P0)")
+_INFRASTRUCTURE_FAULT = re.compile(
+    r"FAILED_READ_FILE|ExecutorLostFailure|FetchFailed|SparkContext (was|has been) shut|stopped SparkContext"
+    r"|\b(java\.(io|net|nio)|org\.apache\.hadoop)\.[\w.]*(Exception|Error)\b"
 )
 
 
@@ -50,35 +62,47 @@ class StarSchema:
     """The six stored tables of a warehouse folder, by bare name or in the schema ``analytics``."""
 
     def __init__(self, spark: SparkSession, warehouse_folder: str):
-        self.session = spark.newSession()
-        for key, value in spark.conf.getAll.items():
-            if spark.conf.isModifiable(key):
-                self.session.conf.set(key, value)
-        self.session.conf.set("spark.sql.runSQLOnFiles", "false")
-        # Otherwise ${env:NAME} in a statement would be replaced by that environment variable.
-        self.session.conf.set("spark.sql.variable.substitute", "false")
-        tables = concurrently(spark, lambda name: read_mart(self.session, warehouse_folder, name), STAR_TABLES)
-        for name, table in zip(STAR_TABLES, tables):
-            for view in (name, f"{SCHEMA_NAME}__{name}"):
-                table.createOrReplaceTempView(view)
+        marts = concurrently(spark, lambda name: read_mart(spark, warehouse_folder, name), STAR_TABLES)
+        self.session = _session_with_own_catalog(spark)
+        self.session.sql(f"CREATE DATABASE {SCHEMA_NAME}")
+        self.session.catalog.setCurrentDatabase(SCHEMA_NAME)
+        for name, mart in zip(STAR_TABLES, marts):
+            path = files.qualified(spark, table_path(warehouse_folder, name))
+            self.session.catalog.createTable(name, path, "parquet", mart.schema, recursiveFileLookup="true")
 
     def query(self, statement: str) -> DataFrame:
         """The statement as a lazy DataFrame. Raises ``Refused``, or Spark's error, before anything runs."""
-        statement = _without_schema(statement)
-        # Spark runs a command as soon as it is given one, but only a plain query can be described.
-        self.session.sql(f"DESCRIBE QUERY {statement}")
+        # Spark runs a command as soon as it is given one, but only a plain query parses after these words.
+        parser = self.session._jsparkSession.sessionState().sqlParser()
+        if parser.parsePlan(f"DESCRIBE QUERY {statement}").nodeName() != "DescribeQueryCommand":
+            raise Refused("the statement is not a query")
         result = self.session.sql(statement)
         _inspect(result._jdf.queryExecution().analyzed())
         return result
 
 
+def _session_with_own_catalog(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster and with the same settings, but without any of its tables, views or functions."""
+    static = {
+        "spark.sql.catalogImplementation": "in-memory",
+        "spark.sql.warehouse.dir": f"{shared_folder(spark)}/orderloom-star-schema",
+    }
+    context = spark.sparkContext
+    session = SparkSession(context, spark._jvm.org.apache.spark.sql.classic.SparkSession(context._jsc.sc(), static))
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in (inherited | _SETTINGS).items():
+        session.conf.set(key, value)
+    return session
+
+
 def run_statements(
     screened: DataFrame, warehouse_folder: str, output_folder: str, timeout_seconds: float | None = None
 ) -> DataFrame:
     """Run each distinct ``safe_sql`` once, however many questions led to it, and return the stored outcomes.
 
-    A failed statement keeps its ``error`` and stops no other. The rows of a successful one are stored
-    for ``read_results``. Each statement is a distributed job of its own; only the texts are fetched, in batches.
+    A failed statement keeps its ``error`` and stops no other, and a slow one holds none back. A failure of the
+    cluster or of storage is raised. The rows of a successful statement are stored for ``read_results``.
+    Each statement is a distributed job of its own; only the texts are fetched, a few at a time.
     """
     spark = screened.sparkSession
     star = StarSchema(spark, warehouse_folder)
@@ -94,13 +118,15 @@ def run_statements(
             with _deadline(spark, timeout_seconds):
                 count = append_table(rows, f"{results_path}/{statement_id}")
         except (Refused, PySparkException, Py4JJavaError) as error:
+            if _INFRASTRUCTURE_FAULT.search(str(error)) and not _STATEMENT_FAULT.search(str(error)):
+                raise
             return statement, questions, "failed", None, _first_line(error), statement_id
         return statement, questions, "ok", count, None, statement_id
 
     distinct = screened.groupBy("safe_sql").agg(F.count_distinct("question_id")).where(F.isnotnull("safe_sql"))
-    pending = distinct.toLocalIterator()
-    while batch := list(islice(pending, STATEMENTS_AT_A_TIME)):
-        append_table(local_table(spark, concurrently(spark, outcome, batch), OUTCOME_SCHEMA), outcomes_path)
+    outcomes = as_finished(spark, outcome, distinct.toLocalIterator())
+    while batch := list(islice(outcomes, OUTCOMES_PER_WRITE)):
+        append_table(local_table(spark, batch, OUTCOME_SCHEMA), outcomes_path)
     return spark.read.schema(OUTCOME_SCHEMA).parquet(outcomes_path)
 
 
@@ -112,53 +138,27 @@ def read_results(spark: SparkSession, output_folder: str) -> DataFrame:
     return spark.read.schema(RESULT_SCHEMA).parquet(table_path(output_folder, "results"), recursiveFileLookup=True)
 
 
-def _without_schema(statement: str) -> str:
-    """Point ``analytics.<table>`` at the session's view, so that nothing is created in the shared catalog.
-
-    The view's second name is used where the statement's own WITH clause would hide the first.
-    """
-
-    def view(match: re.Match) -> str:
-        table = match["table"]
-        if table is None:
-            return match[0]
-        hidden = re.search(rf"\b{table}`?\s*(\([^()]*\))?\s*as\s*\(", statement, re.IGNORECASE)
-        return f"{SCHEMA_NAME}__{table}" if hidden else table
-
-    return _QUALIFIED_TABLE.sub(view, statement)
-
-
-def _items(sequence) -> list:
-    return [sequence.apply(index) for index in range(sequence.size())]
+def with_distinct_names(result: DataFrame) -> DataFrame:
+    """The same columns, a repeated name getting its position appended."""
+    lowered = [name.lower() for name in result.columns]
+    names = [name if lowered.index(name.lower()) == at else f"{name}_{at}" for at, name in enumerate(result.columns)]
+    return result.toDF(*names)
 
 
 def _inspect(plan) -> None:
-    kind = plan.nodeName()
-    if kind == "View":
-        if not plan.isTempView() or plan.desc().identifier().database().isDefined():
-            raise Refused(f"{plan.desc().identifier().unquotedString()} is not part of the star schema")
-        return
-    children = _items(plan.children())
-    if not children and kind not in _HARMLESS_LEAVES:
+    """Look at all nodes of an analyzed plan, its expressions and its subqueries, which one call fetches."""
+    kinds = set(_NODE_CLASS.findall(plan.toJSON()))
+    if called := sorted(kinds & _OUTSIDE_CODE):
+        raise Refused(f"the statement calls outside code ({called[0]})")
+    if kinds & _OUTSIDE_DATA or (kinds & _MAY_OPEN_FILES and _FILE_OPTIONS.search(plan.treeString())):
         raise Refused("the statement reads data outside the star schema")
-    _refuse_outside_code(kind, _items(plan.expressions()))
-    for child in children + _items(plan.subqueries()):
-        _inspect(child)
-
-
-def _refuse_outside_code(kind: str, expressions: list) -> None:
-    if _OUTSIDE_CODE.search(kind):
-        raise Refused(f"the statement calls outside code ({kind})")
-    for expression in expressions:
-        _refuse_outside_code(expression.nodeName(), _items(expression.children()))
 
 
 def _as_json_rows(result: DataFrame, statement_id: str, ordered: bool) -> DataFrame:
-    """Results of any shape fit one table this way. A repeated column name gets its position appended."""
-    names = [name if result.columns.index(name) == at else f"{name}_{at}" for at, name in enumerate(result.columns)]
+    """Results of any shape fit one table this way."""
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     position = F.monotonically_increasing_id() if ordered else F.lit(0).cast("bigint")
-    rows = result.toDF(*names).select(F.lit(statement_id), position, as_json)
+    rows = with_distinct_names(result).select(F.lit(statement_id), position, as_json)
     return rows.toDF("statement_id", "position", "row_json")
 
 

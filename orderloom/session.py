@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from functools import partial
 from typing import Any, TypeVar
 
@@ -48,7 +50,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a temporary folder that goes with the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -56,6 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="orderloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -97,6 +100,18 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     return in_parallel(spark, *(partial(action, item) for item in items))
 
 
+def as_finished(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
+    """``concurrently`` for any number of items: each starts once a thread is free, and results come as they end."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        running = set()
+        for item in items:
+            running.add(pool.submit(inheritable_thread_target(spark)(action), item))
+            if len(running) >= CONCURRENT_ACTIONS:
+                ended, running = wait(running, return_when=FIRST_COMPLETED)
+                yield from (future.result() for future in ended)
+        yield from (future.result() for future in as_completed(running))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few summary rows as a DataFrame. Going through Arrow avoids starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -2,19 +2,25 @@
 
 import json
 import re
+import shutil
+from functools import partial
 
+import duckdb
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from orderloom.assistant import catalog, prompts, queries, retrieval, sandbox, screening, sql
 from orderloom.assistant.answers import Assistant
-from orderloom.assistant.documentation import describe_star_schema
+from orderloom.assistant.documentation import describe_star_schema, document_warehouse
 from orderloom.assistant.encoding import embed
 from orderloom.plans.sql import MODELS_AS_CTES
+from orderloom.plans.warehouse import STAR_TABLES
 from orderloom.session import local_table
-from orderloom.sources.tables import read_input
-from tests.support import assert_matches_sql, assert_rows, rows, sql_rows
+from orderloom.sources.schemas import INPUT_SCHEMAS
+from orderloom.sources.tables import read_input, read_table
+from tests.support import assert_matches_sql, assert_rows, connect, rows, sql_rows
 
 STATEMENTS = {
     queries.render_catalog_chunks: sql.CATALOG_CHUNKS_SQL,
@@ -58,6 +64,26 @@ def test_the_catalog_joins_two_indented_json_documents(spark, tmp_path):
     ]
 
 
+def test_the_catalog_follows_the_stored_marts_and_only_borrows_descriptions(spark, shop, tmp_path):
+    def node(node_id, folder, notes):
+        return node_id, "model", [folder], "dim_seller", "s", f"About {node_id}", notes, [("ghost", "int")]
+
+    notes = [("City", "wrong case"), ("city", "first"), ("city", "second"), ("state", None), ("gone", "lost")]
+    nodes = [node("a", "staging", []), node("b", "marts", notes), node("c", "marts", [("state", "later node")])]
+    warehouse, index = shutil.copytree(shop / "warehouse", tmp_path / "warehouse"), str(tmp_path / "index")
+    wider = spark.read.parquet(str(shop / "warehouse/dim_seller.parquet")).withColumn("added", F.lit(1.5))
+    wider.write.parquet(str(warehouse / "dim_seller.parquet"), "overwrite")
+    described = document_warehouse(str(warehouse), local_table(spark, nodes, INPUT_SCHEMAS["catalog_nodes"]), index)
+    assert described.count() == 92
+    assert_rows(
+        described.where("model = 'dim_seller' AND position > 2").drop("model"),
+        [("city", 3, "string", "first", 2), ("state", 4, "string", "", 2), ("added", 5, "double", "", 2)],
+    )
+    documents = dict(rows(read_table(spark, index, retrieval.VECTOR_TABLE).select("table_name", "document")))
+    assert set(documents) == set(STAR_TABLES)
+    assert re.search(r"About b\n.*city \(string\) -- first\n.*added \(double\)$", documents["dim_seller"], re.S)
+
+
 def test_word_hashing_gives_unit_vectors_that_follow_the_words(spark):
     texts = ["Revenue by month", " revenue BY month\n", "revenue by year", "slowest seller states", "¿?", None]
     table = local_table(spark, [(text,) for text in texts], "text string")
@@ -92,6 +118,17 @@ def test_vectors_of_another_encoder_are_never_compared(spark, index_folder):
         retrieval.retrieve(question, hashed, lambda texts: np.ones((len(texts), 384)))
 
 
+def test_two_models_under_one_name_are_told_apart(spark, index_folder):
+    def count_letters(letters, texts):
+        return [[text.count(letter) + 1 for letter in letters] for text in texts]
+
+    entries = retrieval.build_vector_table(spark, index_folder, partial(count_letters, "aeiou"))
+    question = local_table(spark, [(1, "revenue")], "question_id bigint, question string")
+    assert retrieval.retrieve(question, entries, partial(count_letters, "aeiou")).count() == 6
+    with pytest.raises(ValueError, match="another encoder"):
+        retrieval.retrieve(question, entries, partial(count_letters, "rstln"))
+
+
 @pytest.mark.parametrize(
     "encoder", [None, lambda texts: [[text.count(letter) + 1 for letter in "aeiourst"] for text in texts]]
 )
@@ -140,7 +177,7 @@ def run(spark, statements, warehouse, output, **options):
 
 
 def test_queries_on_the_star_schema_run_as_written(spark, shop, tmp_path, monkeypatch):
-    monkeypatch.setattr(sandbox, "STATEMENTS_AT_A_TIME", 4)
+    monkeypatch.setattr(sandbox, "OUTCOMES_PER_WRITE", 4)
     row_counts = {
         "SELECT * FROM fact_orders": 5,
         "SELECT analytics.dim_seller.city, dim_seller.state FROM `Analytics` . `DIM_SELLER`": 2,
@@ -153,6 +190,12 @@ def test_queries_on_the_star_schema_run_as_written(spark, shop, tmp_path, monkey
         "SELECT 1 WHERE startswith('${env:PATH}', '$')": 1,
         "WITH RECURSIVE t(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM t WHERE n < 3) SELECT * FROM t": 3,
         "SELECT state, rank() OVER (ORDER BY count(*)) FROM dim_customer GROUP BY ROLLUP (state)": 4,
+        "SELECT count(*) AS `seller's total` FROM analytics.dim_seller WHERE state = 'SP'": 1,
+        "SELECT r'\\', state FROM analytics.dim_seller WHERE state = 'SP'": 1,
+        "SELECT * FROM analytics./* c */fact_orders": 5,
+        "SELECT * FROM IDENTIFIER('analytics.' || 'dim_seller')": 2,
+        "SELECT from_xml(to_xml(named_struct('s', state)), 's string') FROM dim_seller": 2,
+        """SELECT '{"class":"a.TryReflect","num-children"' AS `ScriptTransformation`""": 1,
     }
     outcomes = run(spark, row_counts, shop / "warehouse", tmp_path)
     assert {statement: (row.row_count, row.error) for statement, row in outcomes.items()} == {
@@ -168,10 +211,16 @@ def test_nothing_outside_the_star_schema_can_be_reached(spark, shop, tmp_path):
     spark.sql(f"CREATE TABLE IF NOT EXISTS private_table USING parquet LOCATION '{private}'")
     complaints = {
         "SELECT * FROM private_view": "NOT_FOUND",
-        "SELECT * FROM private_table": "outside the star schema",
-        "SELECT * FROM global_temp.dim_seller": "not part of the star schema",
-        "SELECT 1 FROM dim_date WHERE EXISTS (SELECT 1 FROM IDENTIFIER('private' || '_table'))": "outside the star",
-        "WITH t AS (SELECT * FROM default.private_table) SELECT * FROM t": "outside the star schema",
+        "SELECT * FROM private_table": "NOT_FOUND",
+        "SELECT * FROM global_temp.dim_seller": "NOT_FOUND",
+        "SELECT * FROM analytics__fact_orders": "NOT_FOUND",
+        "SELECT 1 FROM dim_date WHERE EXISTS (SELECT 1 FROM IDENTIFIER('private' || '_table'))": "NOT_FOUND",
+        "WITH t AS (SELECT * FROM default.private_table) SELECT * FROM t": "NOT_FOUND",
+        "SELECT from_xml(city, 's int', map('rowValidation' || 'XSDPath', '/x')) FROM dim_seller": "outside|OPTIONS",
+        "SELECT from_xml(city, 's int', map('ROWvalidationXSDPath', '/x')) FROM dim_seller": "outside the star",
+        "SELECT (WITH t AS (SELECT reflect('java.lang.Math', 'abs', 1) AS a) SELECT a FROM t)": "outside code",
+        "FROM dim_seller INSERT INTO dim_seller SELECT *": "SYNTAX",
+        "RESET": "not a query",
         f"SELECT * FROM parquet.`{private}`": "NOT_FOUND",
         "SELECT upper(reflect('java.lang.System', 'getProperty', 'user.name'))": "outside code",
         "SELECT try_reflect('java.lang.System', 'getProperty', 'user.name')": "outside code",
@@ -190,26 +239,68 @@ def test_nothing_outside_the_star_schema_can_be_reached(spark, shop, tmp_path):
     assert spark._jvm.System.getProperty("escaped") is None
 
 
+def test_a_lost_file_is_raised_and_not_blamed_on_the_statement(spark, shop, tmp_path, monkeypatch):
+    def damaged_after_opening(*arguments, opened=sandbox.StarSchema):
+        star = opened(*arguments)
+        for part in (tmp_path / "warehouse/dim_seller.parquet").glob("*.parquet"):
+            part.write_text("A corrupt file, made up for the test.")
+        return star
+
+    shutil.copytree(shop / "warehouse", tmp_path / "warehouse")
+    monkeypatch.setattr(sandbox, "StarSchema", damaged_after_opening)
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        run(spark, ["SELECT * FROM dim_seller"], tmp_path / "warehouse", tmp_path)
+
+
 def test_a_statement_that_runs_too_long_is_cancelled(spark, shop, tmp_path):
     endless = "SELECT max(hash(id)) FROM range(10000000000000)"
     assert "cancelled" in run(spark, [endless], shop / "warehouse", tmp_path, timeout_seconds=1)[endless].error
 
 
-def test_logged_statements_return_as_many_rows_as_in_duckdb(spark, sample_folder):
+def test_logged_statements_return_as_many_rows_as_in_duckdb_or_fail_there_too(spark, sample_folder, sample_marts):
     outcomes = rows(queries.run_screened_sql(spark, sample_folder))
     asked = f"SELECT safe_sql, count(*) FROM ({sql.SCREENED_STATEMENTS_SQL}) WHERE safe_sql IS NOT NULL GROUP BY 1"
     assert [row[:2] for row in outcomes] == sql_rows(asked, sample_folder)
     assert {status for _, _, status, _ in outcomes} == {"ok", "failed"}
+    star = duckdb.connect(config={"enable_external_access": False, "python_enable_replacements": False})
+    for name in STAR_TABLES:
+        star.register(name, connect(sample_marts).execute(f"FROM {name}").df())
     for statement, _, status, row_count in outcomes:
         if status == "ok":
             counted = f"WITH {MODELS_AS_CTES} SELECT count(*) FROM ({statement.replace('analytics.', '')}\n)"
             assert sql_rows(counted, sample_folder) == [(row_count,)]
+        else:
+            with pytest.raises(duckdb.Error):
+                star.execute(statement.replace("analytics.", "")).fetchall()
 
 
 def test_every_logged_question_gets_an_answer_or_a_reason(spark, folder):
     answered = queries.answer_questions(spark, folder)
     assert_rows(answered.select("question_id"), sql_rows("SELECT DISTINCT question_id FROM chat_questions", folder))
     assert answered.where((F.col("status") == "answered") != F.isnotnull("answer")).isEmpty()
+    assert answered.where((F.col("status") == "failed") != F.isnotnull("error")).isEmpty()
+
+
+def test_the_template_words_every_row_of_the_preview(spark, shop, index_folder, tmp_path):
+    questions = local_table(spark, [(5, "top 5"), (30, "top 30")], "question_id bigint, question string")
+    assistant = Assistant(index_folder, lambda asked: f"SELECT date_day FROM dim_date LIMIT {asked['question_id']}")
+    answers = assistant.answer_questions(questions, str(shop / "warehouse"), str(tmp_path)).collect()
+    assert {row.row_count: row.answer.count("date_day") for row in answers} == {5: 5, 30: 20}
+
+
+def test_a_passing_model_failure_is_tried_again_a_few_times(spark, monkeypatch):
+    def busy_model(request):
+        request["refusals"] -= 1
+        if request["refusals"] >= 0:
+            raise ConnectionError("rate limit")
+        return "done"
+
+    monkeypatch.setattr(prompts, "RETRY_PAUSES", (0, 0))
+    requests = local_table(spark, [("p", 2), ("p", 3)], "system_prompt string, refusals int")
+    assert_rows(
+        prompts.ask(requests, busy_model, ["refusals"]),
+        [(2, [("text", "done")], None), (3, [], "ConnectionError: rate limit")],
+    )
 
 
 def test_user_supplied_models_answer_questions_and_their_failures_stop_no_others(spark, shop, index_folder, tmp_path):

@@ -1,3 +1,5 @@
+import threading
+from itertools import islice
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -38,6 +40,14 @@ def test_parallel_steps_keep_their_order_and_all_finish_before_a_failure_is_rais
     assert finished == [2]
 
 
+def test_a_slow_action_holds_back_none_of_the_many_behind_it(spark):
+    all_others_done = threading.Event()
+    results = session.as_finished(spark, lambda number: number or all_others_done.wait(60), range(600))
+    assert sorted(islice(results, 599)) == list(range(1, 600))
+    all_others_done.set()
+    assert list(results) == [True]
+
+
 def test_row_numbers_are_the_same_after_all_shuffle_output_is_lost(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = add_surrogate_key(spark.range(5000).select(F.xxhash64("id").alias("at")).repartition(7), "n", "at")
