@@ -6,6 +6,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +14,7 @@ from orderloom.ml.specs import ModelSpec
 from orderloom.operators.relational import any_null
 from orderloom.session import local_table
 
-# A layout is part of every model and every plan that uses it, so its size is checked.
-MAX_LEVELS = 20_000
+_TERMS, _INDICATORS = "_terms", "_indicators"
 
 
 def complete_rows(rows: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -48,9 +48,7 @@ class FeatureLayout:
     @classmethod
     def fit(cls, rows: DataFrame, spec: ModelSpec) -> FeatureLayout:
         """Find the levels of all categorical columns in one pass over complete rows."""
-        pairs = rows.unpivot([], list(spec.categorical), "column", "level").distinct().take(MAX_LEVELS + 1)
-        if len(pairs) > MAX_LEVELS:
-            raise ValueError(f"{spec.name} would need more than {MAX_LEVELS} indicator columns")
+        pairs = rows.unpivot([], list(spec.categorical), "column", "level").distinct().collect()
         levels = {name: sorted(level for column, level in pairs if column == name)[1:] for name in spec.categorical}
         return cls(list(spec.numeric), levels)
 
@@ -86,6 +84,24 @@ class FeatureLayout:
         ]
         return F.concat(F.array(*numbers), *indicators)
 
+    def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add what ``encode`` gives as a sparse MLlib vector, whose size does not grow with the number of levels.
+
+        A null number becomes NaN.
+        """
+        numbers = {
+            f"_number_{column}": F.col(column).cast("double") if column in rows.columns else F.lit(0.0)
+            for column in self.numeric
+        }
+        parts, inputs = rows.withColumns(numbers), list(numbers)
+        if vocabulary := [f"{column}={level}" for column, levels in self.levels.items() for level in levels]:
+            terms = [F.concat(F.lit(f"{column}="), column) for column in self.levels if column in rows.columns]
+            counter = CountVectorizerModel.from_vocabulary(vocabulary, _TERMS, _INDICATORS)
+            parts = counter.transform(parts.withColumn(_TERMS, F.array(*terms).cast("array<string>")))
+            inputs.append(_INDICATORS)
+        assembled = VectorAssembler(inputCols=inputs, outputCol=name, handleInvalid="keep").transform(parts)
+        return assembled.withMetadata(name, {}).drop(_TERMS, *inputs)
+
 
 def _one_hot(value: Column, levels: Sequence[str]) -> Column:
     """A window over a constant row of zeros with a single 1, slid so that the 1 lands on the value's level.

@@ -131,7 +131,9 @@ def _classified_orders(spark: SparkSession, folder: str, spec: ModelSpec) -> Dat
     except train.NothingToTrainOn:
         schema = f"order_id string, {spec.label} int, split string, probability double, prediction int"
         return local_table(spark, [], schema)
-    return train.classify(run.model, run.rows).select(*spec.key, spec.label, "split", "probability", "prediction")
+    trained = train.classify(run.model, run.rows.where(F.col("split") == "train"))
+    tested = run.artifact(train.TEST_PREDICTIONS).withColumn("split", F.lit("test"))
+    return trained.select(*spec.key, spec.label, "split", "probability", "prediction").unionByName(tested)
 
 
 def train_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:

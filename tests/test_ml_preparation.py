@@ -38,6 +38,8 @@ def parsed(spark, payloads, endpoint=DELAY.endpoint):
         ),
         ("month", {"3": 3, "3.0": 3, '"3"': 3, '"3.00"': 3, "3e2": 300, "-1": -1}, ["3.5", '"3.01"', "3e-1", "true"]),
         ("item_count", {"1.5e10": 15e9}, ["3.00000000000000000001", '"3.00000000000000000001"']),
+        ("order_price", {}, ['{"a":1,"a":2}', '[{"a":1,"a":2}]']),
+        ("is_weekend", {"1.0": 1, "1e0": 1, "0e5": 0}, ['"1e0"', "2e0", '{"a":1,"a":2}']),
         ("is_weekend", {"true": 1, '"false"': 0, "0": 0, '"1"': 1}, ["2", '"True"', '"yes"', '"1.0"', "null"]),
     ],
 )
@@ -92,10 +94,14 @@ def test_lowest_and_unseen_levels_and_absent_columns_encode_as_zeros(spark):
     ]
 
 
-def test_too_many_levels_are_an_error_and_never_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_LEVELS", 10)
-    with pytest.raises(ValueError, match="indicator columns"):
-        layout.FeatureLayout.fit(spark.range(11).select(F.col("id").cast("string").alias(CATEGORY)), DEMAND)
+def test_any_number_of_levels_is_encoded_sparsely_and_like_the_dense_form(spark):
+    known = spark.range(20_500).select(F.col("id").cast("string").alias(CATEGORY), F.col("id").alias("lag_2"))
+    fitted = layout.FeatureLayout.fit(known, DEMAND)
+    asked = known.where("lag_2 % 4000 = 0").union(spark.sql("SELECT 'unseen', 1"))
+    encoded = fitted.with_vector(asked, "sparse").select("sparse", fitted.encode(asked)).collect()
+    assert len(encoded) == 7
+    for sparse, dense in encoded:
+        assert sparse.toArray().tolist() == dense and len(dense) == 7 + 20_499 and len(sparse.indices) <= 2
 
 
 def test_leftover_test_rows_go_to_the_larger_remainder_then_to_label_zero():

@@ -133,6 +133,14 @@ def test_every_request_is_answered_once_and_only_valid_ones_are_scored(spark, sa
             assert {version, value, *decision} == {None}
 
 
+@pytest.mark.usefixtures("runs")
+@pytest.mark.parametrize(("spec", "feature"), [(REVIEW, "was_late"), (DEMAND, "rolling_mean_4")])
+def test_scores_rise_with_lateness_and_with_recent_demand(spark, sample_folder, registry, tmp_path, spec, feature):
+    log = read_input(spark, sample_folder, "scoring_requests")
+    scored = score.score_requests(log, spec, registry, str(tmp_path)).where("status = 'ok'")
+    assert scored.join(distinct_requests(log, spec), "request_id").corr(feature, spec.score_column) > 0.3
+
+
 def test_a_request_scores_like_a_training_row_however_it_is_spelt(spark, runs, registry, tmp_path):
     run = runs[DELAY.name]
     lowest_state = run.rows.agg(F.min("customer_state")).first()[0]

@@ -57,7 +57,8 @@ def test_a_year_filter_reaches_the_stored_fact_table(spark, sample_marts):
 
 def test_a_request_body_is_parsed_once_even_under_a_filter(spark, sample_folder):
     valid = distinct_requests(read_input(spark, sample_folder, "scoring_requests"), DELAY).where(is_valid())
-    assert plan_of(valid).count("from_json") == 1
+    first, *after_a_failure = plan_of(valid).split("from_json")[:-1]
+    assert first.rstrip("(").endswith("coalesce(transform(array") and len(after_a_failure) == 2
 
 
 @pytest.mark.parametrize(
