@@ -17,6 +17,7 @@ WORD_DISTANCE_DECIMALS = 9
 _PAIRS_AT_A_TIME = 1 << 17
 _ENTRIES_AT_A_TIME = 256
 _CANDIDATES_AT_A_TIME = 1 << 19
+_K_MEANS_STEPS = 8
 # A generous bound on the relative floating-point error of a distance taken from dot products.
 _ERROR_BOUND = 1e-11
 
@@ -33,6 +34,34 @@ def home_cells(vectors: np.ndarray, pivots: np.ndarray) -> pa.Array:
     return pa.array(np.concatenate(nearest), pa.int32())
 
 
+def k_means(vectors: np.ndarray, count: int) -> np.ndarray:
+    """At most ``count`` centres of distinct vectors, by Lloyd's algorithm from evenly spaced rows."""
+    centres = vectors[np.unique(np.linspace(0, len(vectors) - 1, count).astype(int))]
+    for _ in range(_K_MEANS_STEPS):
+        homes = home_cells(vectors, centres).to_numpy()
+        sizes = np.bincount(homes)
+        sums = np.stack([np.bincount(homes, coordinate) for coordinate in vectors.T], axis=1)
+        centres = sums[sizes > 0] / sizes[sizes > 0, None]
+    return centres
+
+
+def cell_places(queries: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """``places[query, cell]``: how many cells ``nearest_cells`` visits before that one."""
+    return np.vstack([distances.argsort().argsort() for _, distances in _relative_distances(queries, pivots)])
+
+
+def by_shelf(cells: pa.ListArray, shelves: int) -> pa.ListArray:
+    """Regroup each list of cells into one ``(shelf, cells)`` for every shelf, ``cell % shelves``, that it touches."""
+    flat = cells.flatten().to_numpy()
+    keys = pc.list_parent_indices(cells).to_numpy() * shelves + flat % shelves
+    order = np.argsort(keys, kind="stable")
+    groups, firsts = np.unique(keys[order], return_index=True)
+    members = pa.ListArray.from_arrays(np.append(firsts, len(flat)).astype(np.int32), flat[order])
+    routes = pa.StructArray.from_arrays([(groups % shelves).astype(np.int32), members], ["shelf", "cells"])
+    bounds = np.searchsorted(groups, np.arange(len(cells) + 1) * shelves)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), routes)
+
+
 def cells_in_reach(queries: np.ndarray, pivots: np.ndarray, home: np.ndarray, reach: np.ndarray) -> pa.Array:
     """For each query, the cells other than ``home`` that may hold a point within the squared distance ``reach``.
 
@@ -52,13 +81,13 @@ def cells_in_reach(queries: np.ndarray, pivots: np.ndarray, home: np.ndarray, re
     return pa.concat_arrays(lists)
 
 
-def nearest_cells(queries: np.ndarray, pivots: np.ndarray, probes: np.ndarray, sizes: np.ndarray, k: int) -> pa.Array:
+def nearest_cells(queries: np.ndarray, pivots: np.ndarray, probes: int, sizes: np.ndarray, k: int) -> pa.Array:
     """For each query its ``probes`` nearest cells, and further ones until they hold ``k`` entries."""
     lists = []
-    for rows, distances in _relative_distances(queries, pivots):
+    for _, distances in _relative_distances(queries, pivots):
         order = distances.argsort(axis=1)
         entries_before = sizes[order].cumsum(axis=1) - sizes[order]
-        visit = (np.arange(len(pivots)) < probes[rows, None]) | (entries_before < k)
+        visit = (np.arange(len(pivots)) < probes) | (entries_before < k)
         lists.append(_lists(visit, order[visit]))
     return pa.concat_arrays(lists)
 

@@ -1,7 +1,7 @@
 """The nearest stored vectors of every query vector, by squared Euclidean distance: exact or approximate.
 
-Both searches divide the stored vectors into *cells* around sampled pivots. The exact search skips
-only the cells that provably cannot hold a neighbour. The approximate one visits the nearest cells,
+Both searches divide the stored vectors into *cells* around k-means centres, the pivots. The exact search
+skips only the cells that provably cannot hold a neighbour. The approximate one visits the nearest cells,
 as many as a trial on a sample of the queries shows to be necessary.
 
 Queries are rows of ``query_id`` and ``vector``, and entries rows of ``entry_id`` and ``vector``.
@@ -11,24 +11,38 @@ Results are rows of ``query_id``, ``rank``, ``entry_id`` and ``distance``, ties
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators import kernels
 from orderloom.operators.tiles import SHELF, TILE_ROWS, best_hits, search_tiles
-from orderloom.session import checkpointed, local_table
+from orderloom.session import checkpointed
 
-# Pivots travel with every task, so their number is bounded; a cell may hold any number of vectors.
-MAX_CELLS = 4096
+CELL_ROWS = 256
+# Pivots travel with every task, so their number is bounded; beyond that, cells grow.
+MAX_CELLS = 16_384
 TARGET_RECALL = 0.8
 TARGET_DISTANCE_RATIO = 1.02
+_TRAINING_ROWS_PER_CELL, _MAX_TRAINING_ROWS = 64, 8 * MAX_CELLS
 _TRIAL_QUERIES = 128
-_TRIAL_LEVELS = 16
+# The trial also looks at farther entries, to see what would stand in for a missed neighbour.
+_TRIAL_DEPTH = 8
+_ROUTES = f"array<struct<{SHELF}: int, cells: array<int>>>"
+
+
+class _Trial(NamedTuple):
+    """Some query vectors, with the distances and cells of their true nearest entries in rising order."""
+
+    vectors: np.ndarray
+    distances: np.ndarray
+    cells: np.ndarray
 
 
 def is_usable(vector: Column, dimensions: int) -> Column:
@@ -49,28 +63,39 @@ def nearest(
 ) -> DataFrame:
     """The exact ``k`` nearest entries. With ``exclude_own``, the entry that has the query's id does not count.
 
-    A query first searches the cell it lies in. The k-th distance found there bounds the answer,
-    and only the cells whose border is closer than that are searched as well.
+    A query first searches the cell it lies in. The k-th distance found there bounds the answer, and only
+    the cells whose border is closer than that are searched as well. If a trial shows that this would rule
+    out less than half of the cells, everything is compared in a single pass instead.
     """
     wanted = k + exclude_own
     entries = checkpointed(_without_surplus_copies(entries, wanted))
     cells = min(MAX_CELLS, math.ceil(entries.count() / tile_rows))
-    if cells <= 1:
-        return _ranked(_search(*in_one_cell(queries, entries), wanted, 1, tile_rows), k, exclude_own)
-
-    pivots = _sample(entries, "entry_id", cells)
-    search = partial(_search, entries=_in_cells(entries, pivots), k=wanted, shelves=cells, tile_rows=tile_rows)
+    if cells > 1 and not queries.isEmpty():
+        pivots = _pivots(entries, cells)
+        filed = _in_cells(entries, pivots)
+        trial = _trial(queries, filed, wanted)
+        homes = kernels.home_cells(trial.vectors, pivots).to_numpy()
+        visits = len(kernels.cells_in_reach(trial.vectors, pivots, homes, trial.distances[:, -1]).values)
+        if 2 * visits < len(homes) * len(pivots):
+            return _ranked(_search_in_reach(queries, filed, pivots, wanted, tile_rows), k, exclude_own)
+    asking, stored = (side.withColumn(SHELF, F.lit(0)) for side in in_one_cell(queries, entries))
+    return _ranked(search_tiles(asking, stored, partial(kernels.nearest_vectors, k=wanted), tile_rows), k, exclude_own)
+
+
+def _search_in_reach(queries: DataFrame, filed: DataFrame, pivots: np.ndarray, k: int, tile_rows: int) -> DataFrame:
+    search = partial(_search, entries=filed, k=k, shelves=len(pivots), tile_rows=tile_rows)
     housed = _in_cells(queries, pivots)
-    at_home = checkpointed(search(housed.withColumn("cells", F.array("cell"))))
-    kth = best_hits(at_home, wanted).where(F.col("rank") == wanted).select("query_id", "distance")
+    home_route = F.struct(F.col("cell").alias(SHELF), F.array("cell").alias("cells"))
+    at_home = checkpointed(search(housed.withColumn("routes", F.array(home_route))))
+    kth = best_hits(at_home, k).where(F.col("rank") == k).select("query_id", "distance")
 
-    @F.arrow_udf("array<int>")
-    def cells_in_reach(vectors: pa.Array, home: pa.Array, reach: pa.Array) -> pa.Array:
-        return kernels.cells_in_reach(kernels.matrix(vectors), pivots, home.to_numpy(), reach.to_numpy())
+    @F.arrow_udf(_ROUTES)
+    def routes(vectors: pa.Array, home: pa.Array, reach: pa.Array) -> pa.Array:
+        cells = kernels.cells_in_reach(kernels.matrix(vectors), pivots, home.to_numpy(), reach.to_numpy())
+        return kernels.by_shelf(cells, len(pivots))
 
     bounded = housed.join(kth, "query_id", "left").fillna(math.inf, "distance")
-    abroad = search(checkpointed(bounded.withColumn("cells", cells_in_reach("vector", "cell", "distance"))))
-    return _ranked(at_home.unionByName(abroad), k, exclude_own)
+    return at_home.unionByName(search(checkpointed(bounded.withColumn("routes", routes("vector", "cell", "distance")))))
 
 
 def nearest_approx(
@@ -88,48 +113,51 @@ def nearest_approx(
     wanted = k + exclude_own
     entries = checkpointed(_without_surplus_copies(entries, wanted))
     size = entries.count()
-    trial = _sample(queries, "query_id", _TRIAL_QUERIES)
-    if size <= wanted or not len(trial):
+    if size <= wanted or queries.isEmpty():
         return nearest(queries, entries, k, exclude_own, tile_rows)
 
-    pivots = _sample(entries, "entry_id", min(MAX_CELLS, 2 * math.isqrt(size)))
+    pivots = _pivots(entries, min(MAX_CELLS, max(2 * math.isqrt(size), size // CELL_ROWS)))
     filed = _in_cells(entries, pivots)
     cell_sizes = np.zeros(len(pivots), dtype=np.int64)
     for cell, count in filed.groupBy("cell").count().collect():
         cell_sizes[cell] = count
+    probes = _probes_needed(_trial(queries, filed, _TRIAL_DEPTH * wanted), pivots, wanted - k, wanted, recall)
     shelves = min(len(pivots), math.ceil(size / tile_rows))
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array, probes: pa.Array) -> pa.Array:
-        return kernels.nearest_cells(kernels.matrix(vectors), pivots, probes.to_numpy(), cell_sizes, wanted)
+    @F.arrow_udf(_ROUTES)
+    def routes(vectors: pa.Array) -> pa.Array:
+        cells = kernels.nearest_cells(kernels.matrix(vectors), pivots, probes, cell_sizes, wanted)
+        return kernels.by_shelf(cells, shelves)
 
-    def search(asking: DataFrame) -> DataFrame:
-        routed = checkpointed(asking.withColumn("cells", nearest_cells("vector", "probes")))
-        return _search(routed, filed, wanted, shelves, tile_rows)
+    routed = checkpointed(queries.withColumn("routes", routes("vector")))
+    return _ranked(_search(routed, filed, wanted, shelves, tile_rows), k, exclude_own)
 
-    def trial_search(asking: DataFrame) -> DataFrame:
-        return best_hits(search(asking), wanted).where(F.col("rank") > wanted - k)
 
-    probes = _probes_needed(queries.sparkSession, trial, trial_search, len(pivots), recall)
-    return _ranked(search(queries.withColumn("probes", F.lit(probes))), k, exclude_own)
+def _trial(queries: DataFrame, filed: DataFrame, depth: int) -> _Trial:
+    """Search all entries for a few queries. The queries travel with the tasks, so this is one scan and no tiles."""
+    vectors = _sample(queries, "query_id", _TRIAL_QUERIES)
+    asking = pa.table({"query_id": range(len(vectors)), "vector": vectors.tolist(), "cells": [[0]] * len(vectors)})
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            named = pa.table({"entry_id": batch["cell"], "vector": batch["vector"], "cell": np.zeros(len(batch), int)})
+            yield from kernels.nearest_vectors(asking, named.sort_by("entry_id"), depth).to_batches()
 
-def _probes_needed(
-    spark: SparkSession, trial: np.ndarray, search: Callable[[DataFrame], DataFrame], cells: int, recall: float
-) -> int:
-    """The fewest cells per query with which the trial vectors reach the recall and distance targets.
+    hits = filed.mapInArrow(search, "query_id bigint, rank int, entry_id int, distance double")
+    found = best_hits(hits, depth).toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")])
+    return _Trial(vectors, *(found[name].to_numpy().reshape(len(vectors), -1) for name in ("distance", "entry_id")))
 
-    Each vector is asked once per level, all in one search. The last level visits every cell and is exact.
-    """
-    levels = np.unique(np.geomspace(1, cells, _TRIAL_LEVELS).round().astype(int))
-    attempts = [(level, vector) for level in levels.tolist() for vector in trial.tolist()]
-    numbered = [(number, *attempt) for number, attempt in enumerate(attempts)]
-    found = search(local_table(spark, numbered, "query_id int, probes int, vector array<double>")).toArrow()
-    in_order = found.sort_by([("query_id", "ascending"), ("rank", "ascending")])
-    distances = in_order["distance"].to_numpy().reshape(len(levels), len(trial), -1)
-    means = distances.mean(axis=(1, 2))
-    finds_enough = (distances <= distances[-1, :, -1:]).mean(axis=(1, 2)) >= recall
-    return int(levels[finds_enough & (means <= TARGET_DISTANCE_RATIO * means[-1])][0])
+
+def _probes_needed(trial: _Trial, pivots: np.ndarray, skipped: int, wanted: int, recall: float) -> int:
+    """The fewest cells per query with which the trial meets the recall and distance targets past its first hits."""
+    places = np.take_along_axis(kernels.cell_places(trial.vectors, pivots), trial.cells, axis=1)
+    exact = trial.distances[:, skipped:wanted]
+
+    def suffices(probes: int) -> bool:
+        found = np.sort(np.where(places < probes, trial.distances, np.inf), axis=1)[:, skipped:wanted]
+        return (found <= exact[:, -1:]).mean() >= recall and found.mean() <= TARGET_DISTANCE_RATIO * exact.mean()
+
+    return bisect_left(range(len(pivots)), True, 1, key=suffices)
 
 
 def _without_surplus_copies(entries: DataFrame, k: int) -> DataFrame:
@@ -140,8 +168,13 @@ def _without_surplus_copies(entries: DataFrame, k: int) -> DataFrame:
 
 def _sample(rows: DataFrame, identifier: str, size: int) -> np.ndarray:
     """The distinct vectors among the ``size`` rows whose ids hash lowest. Queries and entries hash differently."""
-    chosen = rows.orderBy(F.hash(F.lit(identifier), identifier), identifier).limit(size).select("vector").collect()
-    return np.unique(np.array([row.vector for row in chosen], dtype=np.float64), axis=0)
+    chosen = rows.orderBy(F.hash(F.lit(identifier), identifier), identifier).limit(size).select("vector").toArrow()
+    return np.unique(kernels.matrix(chosen["vector"]), axis=0)
+
+
+def _pivots(entries: DataFrame, cells: int) -> np.ndarray:
+    sample = _sample(entries, "entry_id", min(_TRAINING_ROWS_PER_CELL * cells, _MAX_TRAINING_ROWS))
+    return kernels.k_means(sample, cells)
 
 
 def _in_cells(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -153,11 +186,8 @@ def _in_cells(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def _search(queries: DataFrame, entries: DataFrame, k: int, shelves: int, tile_rows: int) -> DataFrame:
-    """Search each query's ``cells``. Cells share shelves, so a query is shuffled once per shelf, not per cell."""
-    shelf = F.explode(F.array_distinct(F.transform("cells", lambda cell: cell % shelves)))
-    asking = queries.select("query_id", "vector", "cells", shelf.alias(SHELF)).withColumn(
-        "cells", F.filter("cells", lambda cell: cell % shelves == F.col(SHELF))
-    )
+    """Follow each query's ``routes``. Cells share shelves, so a query is shuffled once per shelf, not per cell."""
+    asking = queries.select("query_id", "vector", F.inline("routes"))
     stored = entries.withColumn(SHELF, F.col("cell") % shelves)
     return search_tiles(asking, stored, partial(kernels.nearest_vectors, k=k), tile_rows)
 

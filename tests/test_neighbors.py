@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.assistant import queries, sql
 from orderloom.operators import kernels, neighbors
@@ -73,6 +74,28 @@ def test_a_small_collection_gives_all_the_others(spark, search, size):
     assert_rows(search(*sides(spark, vectors), 6, exclude_own=True), brute_force(vectors, 6))
 
 
+@pytest.mark.parametrize(
+    ("search", "shape", "share"),
+    [
+        (neighbors.nearest_approx, "uniform", 0.25),
+        (neighbors.nearest_approx, "clustered", 0.05),
+        (neighbors.nearest, "clustered", 0.15),
+    ],
+)
+def test_a_query_meets_only_a_small_share_of_the_entries(spark, monkeypatch, search, shape, share):
+    size, compared, plain_search = 5000, [], neighbors._search
+
+    def counting_search(queries, entries, *arguments, **options):
+        visits = queries.select(F.explode(F.flatten("routes.cells")).alias("cell"))
+        compared.append(visits.join(entries.groupBy("cell").count(), "cell").agg(F.sum("count")).first()[0])
+        return plain_search(queries, entries, *arguments, **options)
+
+    monkeypatch.setattr(neighbors, "_search", counting_search)
+    vectors = SHAPES[shape](np.random.default_rng(5), size)
+    assert search(*sides(spark, vectors), 6, exclude_own=True, tile_rows=200).count() == 6 * size
+    assert 0 < sum(compared) <= share * size * size
+
+
 def test_far_cells_are_ruled_out():
     pivots, query = np.array([[0.0, 0.0], [4.0, 0.0], [0.0, 40.0]]), np.array([[1.0, 0.0]] * 3)
     cells = kernels.cells_in_reach(query, pivots, np.zeros(3, int), np.array([0.9, 1.0, np.inf]))
