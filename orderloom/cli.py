@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 
 from orderloom.assistant import catalog, retrieval, sandbox
 from orderloom.assistant.answers import Assistant
-from orderloom.assistant.documentation import describe_star_schema
+from orderloom.assistant.documentation import describe_star_schema, document_warehouse
 from orderloom.ingest.extract import extract_tables
 from orderloom.ingest.load import LoadRejected, load_tables, read_rejections
+from orderloom.ingest.publish import load_database
+from orderloom.ingest.quarantine import quarantine_records
 from orderloom.jobs import build, refresh
 from orderloom.ml import score, train
 from orderloom.ml.registry import NoChampion, Registry
 from orderloom.ml.specs import DELAY, DEMAND, MODELS
 from orderloom.monitoring.monitor import monitor_classifier
 from orderloom.plans.reports import REPORTS
-from orderloom.plans.warehouse import Warehouse
+from orderloom.plans.warehouse import Warehouse, read_mart
 from orderloom.session import build_session, checkpointed, local_table
 from orderloom.sources.csv_files import BadHeader
 from orderloom.sources.database import Database
-from orderloom.sources.tables import SourceFolder, read_input, read_table, replace_table, table_path
+from orderloom.sources.schemas import SOURCE_TABLES
+from orderloom.sources.tables import SourceFolder, read_input, replace_table, table_path
 from orderloom.streaming import jobs as streams
 from orderloom.streaming.runner import Sink, read_stream
 
@@ -71,6 +74,7 @@ def _plugin(meaning: str, required: bool = False) -> dict:
 
 _OPTIONS = {
     "--exports": _path("folder of the nine CSV files"),
+    "--export": _path("one CSV file, or a folder of files with the same header"),
     "--sources": _path("folder of the nine source tables"),
     "--inputs": _path("folder of the input tables, such as scoring_requests.parquet"),
     "--warehouse": _path("folder of the marts"),
@@ -100,16 +104,20 @@ _OPTIONS = {
     "--calls": {"type": int, "default": 1, "help": "open calls to the language model per Spark task"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep running; by default stop when all input is handled"},
     "model": {"choices": _MODELS},
+    "source": {"choices": SOURCE_TABLES},
     "report": {"choices": REPORTS},
     "statement": {"help": "a Spark SQL query"},
     "question": {"help": "a question in plain words"},
 }
 _ASSISTANT_OPTIONS = ("--index", "--output", "--sql-model", "--encoder", "--calls")
 _ANSWER_OPTIONS = (*_ASSISTANT_OPTIONS, "--warehouse", "--answer-model", "--timeout")
+_DATABASE_OPTIONS = ("--url", "--properties", "--connections")
 _STREAM_OPTIONS = ("--inputs", "--output", "--every")
 
 
 def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    """Register a command with its options. A trailing question mark makes a required option optional."""
+
     def register(run: Command) -> Command:
         _COMMANDS[name] = run, options
         return run
@@ -121,6 +129,20 @@ def _show(df: DataFrame) -> None:
     df.show(SHOWN_ROWS, truncate=False)
 
 
+def _deliver(df: DataFrame, output_folder: str | None, name: str) -> None:
+    """Print the first rows or, given a folder, store all of them as the table ``name``."""
+    if output_folder is None:
+        _show(df)
+    else:
+        path = table_path(output_folder, name)
+        print(f"{replace_table(sandbox.with_distinct_names(df), path).count()} rows stored in {path}")
+
+
+def _database(args: Args) -> Database:
+    lines = args.properties.read_text().splitlines() if args.properties else []
+    return Database(args.url, dict(_pair(line) for line in lines if "=" in line), args.connections)
+
+
 def _verdict(outcome: refresh.Refresh) -> int:
     _show(outcome.report.where(F.col("status") == "fail"))
     return EXIT_FAILED if outcome.failed_tests else 0
@@ -137,12 +159,25 @@ def _load(spark: SparkSession, args: Args) -> None:
     _show(read_rejections(spark, args.sources).groupBy("table_name", "reject_reason").count().orderBy(F.desc("count")))
 
 
-@_command("extract", "--url", "--sources", "--properties", "--connections", "--table")
+@_command("load-database", "--exports", "--sources", *_DATABASE_OPTIONS, "--lenient", "--file")
+def _load_database(spark: SparkSession, args: Args) -> int:
+    """Check the CSV exports and replace the tables of the transactional database."""
+    report = load_database(spark, args.exports, args.sources, _database(args), not args.lenient, dict(args.file))
+    _show(report)
+    return 0 if report.where("rows_loaded != database_rows").isEmpty() else EXIT_FAILED
+
+
+@_command("quarantine", "source", "--export", "--output")
+def _quarantine(spark: SparkSession, args: Args) -> None:
+    """Split one damaged export into typed rows and the records that cannot be read."""
+    records = quarantine_records(spark, args.export, SOURCE_TABLES[args.source], args.output)
+    _show(records.groupBy("status", "bad_column").count())
+
+
+@_command("extract", *_DATABASE_OPTIONS, "--sources", "--table")
 def _extract(spark: SparkSession, args: Args) -> int:
     """Copy the source tables out of the transactional database."""
-    lines = args.properties.read_text().splitlines() if args.properties else []
-    database = Database(args.url, dict(_pair(line) for line in lines if "=" in line), args.connections)
-    report = extract_tables(spark, database, args.sources, dict(args.table))
+    report = extract_tables(spark, _database(args), args.sources, dict(args.table))
     _show(report)
     return 0 if report.where(~F.col("complete")).isEmpty() else EXIT_FAILED
 
@@ -170,7 +205,7 @@ def _merge_facts(spark: SparkSession, args: Args) -> None:
     _show(build.merge_facts(checkpointed(facts), args.warehouse).groupBy("action").count())
 
 
-@_command("report", "report", "--warehouse", "--year", "--k")
+@_command("report", "report", "--warehouse", "--year", "--k", "--output?")
 def _report(spark: SparkSession, args: Args) -> None:
     """Answer one of the standard business questions."""
     report = REPORTS[args.report]
@@ -178,13 +213,13 @@ def _report(spark: SparkSession, args: Args) -> None:
     unknown = sorted(chosen.keys() - inspect.signature(report).parameters.keys())
     if unknown:
         raise SystemExit(f"{args.report} takes no --{unknown[0]}")
-    _show(report(Warehouse.from_marts(spark, args.warehouse), **chosen))
+    _deliver(report(Warehouse.from_marts(spark, args.warehouse), **chosen), args.output, args.report)
 
 
-@_command("sql", "statement", "--warehouse")
+@_command("sql", "statement", "--warehouse", "--output?")
 def _sql(spark: SparkSession, args: Args) -> None:
     """Run a read-only query on the star schema."""
-    _show(sandbox.StarSchema(spark, args.warehouse).query(args.statement))
+    _deliver(sandbox.StarSchema(spark, args.warehouse).query(args.statement), args.output, "query_result")
 
 
 @_command("train", "model", "--warehouse", "--registry")
@@ -220,7 +255,7 @@ def _score_open_orders(spark: SparkSession, args: Args) -> None:
 @_command("forecast", "--warehouse", "--registry", "--output", "--weeks")
 def _forecast(spark: SparkSession, args: Args) -> None:
     """Forecast each category's demand for the coming weeks."""
-    weekly = read_table(spark, args.warehouse, DEMAND.mart)
+    weekly = read_mart(spark, args.warehouse, DEMAND.mart)
     forecasts = score.forecast_ahead(weekly, Registry(spark, args.registry), args.weeks)
     stored = replace_table(forecasts, table_path(args.output, "demand_forecast"))
     _show(stored.groupBy("week_start").sum(DEMAND.score_column).orderBy("week_start"))
@@ -248,6 +283,12 @@ def _describe(spark: SparkSession, args: Args) -> None:
     _show(entries.select("table_name", F.size("columns").alias("columns")))
 
 
+@_command("document", "--warehouse", "--inputs", "--index", "--encoder")
+def _document(spark: SparkSession, args: Args) -> None:
+    """Build the catalog and the vector table from the stored marts and the descriptions in catalog_nodes."""
+    _show(document_warehouse(args.warehouse, read_input(spark, args.inputs, "catalog_nodes"), args.index, args.encoder))
+
+
 @_command("index", "--index", "--encoder", "--if-absent")
 def _index(spark: SparkSession, args: Args) -> None:
     """Embed the catalog into the assistant's vector table."""
@@ -302,7 +343,7 @@ def _stream_scores(spark: SparkSession, args: Args) -> None:
 @_command("stream-drift", *_STREAM_OPTIONS, "--warehouse")
 def _stream_drift(spark: SparkSession, args: Args) -> None:
     """Watch arriving late-delivery requests for drift away from the training data."""
-    log, trained_on = read_stream(spark, args.inputs, "scoring_requests"), read_table(spark, args.warehouse, DELAY.mart)
+    log, trained_on = read_stream(spark, args.inputs, "scoring_requests"), read_mart(spark, args.warehouse, DELAY.mart)
     streams.watch_request_drift(log, trained_on, Sink(args.output, "request_drift", args.every)).awaitTermination()
 
 
@@ -314,7 +355,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            flag = option.removesuffix("?")
+            command.add_argument(flag, **_OPTIONS[flag] | ({} if flag == option else {"required": False}))
     return parser
 
 

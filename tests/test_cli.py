@@ -3,6 +3,7 @@ import json
 import pytest
 
 from orderloom import cli
+from orderloom.sources.tables import read_table
 from tests.small_shop import write_exports
 
 REPLAY = "orderloom.assistant.prompts:recorded_reply"
@@ -31,6 +32,18 @@ def test_from_exports_to_reports(call, tmp_path):
     call("sql", "DROP VIEW fact_orders", warehouse=folders["warehouse"], exit_code=1)
 
 
+def test_reports_and_queries_can_store_all_their_rows(spark, call, sample_marts, tmp_path):
+    call("sql", "SELECT order_id, order_id FROM fact_orders", warehouse=sample_marts, output=tmp_path)
+    stored, facts = read_table(spark, str(tmp_path), "query_result"), read_table(spark, sample_marts, "fact_orders")
+    assert stored.count() == facts.count() > cli.SHOWN_ROWS
+    assert "3 rows stored" in call("report", "top_sellers_by_revenue", k=3, warehouse=sample_marts, output=tmp_path)
+
+
+def test_a_damaged_export_is_quarantined(call, tmp_path):
+    exports = write_exports(tmp_path / "exports", sellers=["s9,cut off"])
+    assert "too_few_fields" in call("quarantine", "sellers", export=f"{exports}/sellers.csv", output=exports)
+
+
 def test_a_failing_data_test_fails_the_command(call, tmp_path):
     exports = write_exports(tmp_path / "exports", orders=["o9,c1,lost,2017-01-05,,,,2017-01-09"])
     assert "accepted_values" in call("load-and-refresh", exports=exports, output=tmp_path, exit_code=1)
@@ -48,6 +61,7 @@ def test_champions_are_listed_and_used(call, sample_folder, sample_marts, regist
 
 
 def test_the_assistant_runs_from_a_described_warehouse(call, tiny_folder, sample_marts, tmp_path):
+    assert "decimal(10,2)" in call("document", warehouse=sample_marts, inputs=tiny_folder, index=tmp_path)
     assert "|fact_orders  |18" in call("describe", warehouse=sample_marts, index=tmp_path)
     assert call("index", index=tmp_path).count("|384") == 6
     asking = {"warehouse": sample_marts, "output": tmp_path / "out", "sql_model": REPLAY, "index": tmp_path}
