@@ -8,6 +8,7 @@ content of their container. The reader forgives what browsers forgive, and takes
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
@@ -50,7 +51,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in _UNRENDERED}
 
 
@@ -93,7 +94,7 @@ def _zone(tag: str, attributes: dict[str, str], names: list[str], outer: int) ->
         return max(outer, MAIN)
     words = set()
     for name in names:
-        parts = [part.lower() for part in _NAME_WORD.findall(name)]
+        parts = [part.lower().rstrip(string.digits) for part in _NAME_WORD.findall(name)]
         words.update(parts if parts and parts[0] not in _MODIFIERS else ())
     site_header = (tag == "header" or "header" in words) and outer != ARTICLE and not words & _ARTICLE_WORDS
     if outer == FURNITURE or site_header or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:

@@ -65,6 +65,7 @@ def test_markup_decides_on_hosts_with_one_page(spark):
             "# note code\na\nb\nc"
         ),
         "<nav>Menu</nav><article></article><div>Stray</div>": "",
+        "<div class=c4ad21><p>A generated name</div><div id=ad2>An advert</div>": "A generated name",
         "plain text": "plain text",
     }
     assert texts_of(site(spark, list(cases), [f"{at}.test" for at in range(len(cases))])) == list(cases.values())
