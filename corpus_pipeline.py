@@ -3,14 +3,13 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///tokens
 
 The folder holds the tables ``documents`` and ``benchmark``. Each stage's result is written as Parquet into the shared
-folder and read again, so a lost executor costs at most part of one stage. All stages but the last return the columns
-they are given, whatever else is among them, and no rows give no rows.
+folder and read again, so a lost executor costs at most part of one stage. Every stage reads texts of any length whole,
+and no rows give no rows. All but the last return exactly the columns they are given, whatever their names.
 """
 
 from __future__ import annotations
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +19,16 @@ from orderloom.llm.language_id import keep_languages
 from orderloom.llm.mixing import mix_sources
 from orderloom.llm.queries import RECIPE, encode_and_verify, read_corpus, standard_language_model
 from orderloom.llm.simhash import drop_near_duplicates
-from orderloom.session import build_session
+from orderloom.session import build_session, shared_folder
+from orderloom.sources.files import OwnFolder
+from orderloom.sources.tables import replace_table, table_path
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the languages that the labels teach.
 
-    Null texts and those without a letter go. A null label does not matter, and repeated rows share their fate.
+    Null texts and those without a letter go. A row needs no label of its own, but without any labels no
+    language is known and all rows go. Repeated rows share their fate.
     """
     return keep_languages(docs, standard_language_model(docs))
 
@@ -71,11 +73,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. The token files go to ``output``, or else to the shared folder."""
-    docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        step = partial(encode, output=output) if stage is encode else stage
-        docs = stored(step(spark, docs, sf_dir), name)
-    return docs
+    docs, work = read_corpus(spark, sf_dir), OwnFolder(spark, shared_folder(spark), "orderloom-pipeline")
+    try:
+        for name, stage in STAGES[:-1]:
+            docs = replace_table(stage(spark, docs, sf_dir), table_path(work.path, name))
+        return stored(encode(spark, docs, sf_dir, output), "encoded-documents")
+    finally:
+        work.remove()
 
 
 def main() -> None:
