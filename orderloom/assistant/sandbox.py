@@ -39,11 +39,13 @@ _SETTINGS = {
     "spark.sql.debug.maxToStringFields": str(2**31 - 1),
 }
 # Plan and expression classes that run outside code, and those that reach a catalog which the cluster has plugged in.
-_OUTSIDE_CODE = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation", "FromProtobuf", "ToProtobuf"}
+_OUTSIDE_CODE = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation"}
 _OUTSIDE_DATA = {"DataSourceV2Relation", "StreamingRelationV2", "View"}
 # Expression classes that open a file if they are given one of these options.
 _MAY_OPEN_FILES = {"XmlToStructs", "SchemaOfXml", "FromAvro", "SchemaOfAvro"}
 _FILE_OPTIONS = re.compile("rowValidationXSDPath|avroSchemaUrl", re.IGNORECASE)
+# These open a file or load a class while the statement is still being analyzed.
+_WITHDRAWN_FUNCTIONS = ("from_protobuf", "to_protobuf")
 _NODE_CLASS = re.compile(r'\{"class":"[\w.$]*\.(\w+)\$?","num-children"')
 _ORDER_BY = re.compile(r"\border\s+by\b", re.IGNORECASE)
 # The SQLSTATE classes that blame the statement or its data, and the signs of a failing cluster or store.
@@ -92,6 +94,9 @@ def _session_with_own_catalog(spark: SparkSession) -> SparkSession:
     inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
     for key, value in (inherited | _SETTINGS).items():
         session.conf.set(key, value)
+    registry = session._jsparkSession.sessionState().functionRegistry()
+    for name in _WITHDRAWN_FUNCTIONS:
+        registry.dropFunction(spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name))
     return session
 
 

@@ -220,6 +220,7 @@ def test_nothing_outside_the_star_schema_can_be_reached(spark, shop, tmp_path):
         "SELECT from_xml(city, 's int', map('ROWvalidationXSDPath', '/x')) FROM dim_seller": "outside the star",
         "SELECT (WITH t AS (SELECT reflect('java.lang.Math', 'abs', 1) AS a) SELECT a FROM t)": "outside code",
         "FROM dim_seller INSERT INTO dim_seller SELECT *": "SYNTAX",
+        "SELECT from_protobuf(X'00', 'Message', '/etc/hosts')": "UNRESOLVED_ROUTINE",
         "RESET": "not a query",
         f"SELECT * FROM parquet.`{private}`": "NOT_FOUND",
         "SELECT upper(reflect('java.lang.System', 'getProperty', 'user.name'))": "outside code",
