@@ -90,7 +90,7 @@ UNTIDY = {
     "one_crlf_record": 'id,text\n1,"x\ny"\n2,b\r\n3,c\n',
     "crlf_header": 'id,text\r\n1,"x\r\ny"\n2,b\n3,c\n',
     "header_again": "id,text\n1,a\nid,text\n",
-    "random": "id,text\n" + "".join(random.Random(7).choices(['"', '"', ",", "\n", "\r\n", "é", " "], k=600)) + 'x",x"\n',
+    "random": "id,text\n" + "".join(random.Random(7).choices([*'"",\n', "\r\n", *"é "], k=600)) + 'x",x"\n',
 }
 
 

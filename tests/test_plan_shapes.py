@@ -13,6 +13,7 @@ from orderloom.monitoring import queries as monitoring
 from orderloom.plans import queries, reports
 from orderloom.plans.warehouse import Warehouse
 from orderloom.quality import queries as quality
+from orderloom.quality.load_rules import with_rules
 from orderloom.sources.schemas import SOURCE_TABLES
 from orderloom.sources.tables import SourceFolder, read_input
 from tests.support import plan_of, settings
@@ -96,3 +97,13 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, large_folder,
         features = Warehouse(sources)["ml_delivery_delay_features"]
         features.collect()
     assert re.search(rf"Join\(skew=true\) \[{join_key}#", plan_of(features))
+
+
+def test_a_hot_reference_is_split_over_tasks_while_the_load_checks_it(spark, large_folder):
+    sources = SourceFolder(spark, large_folder)
+    hot = F.when(F.pmod(F.xxhash64("order_id"), 3) == 0, "hot").otherwise(F.col("product_id"))
+    items = sources["order_items"].withColumn("product_id", hot).repartition(4).checkpoint()
+    with settings(spark, TINY_SKEW_THRESHOLDS):
+        joined, _ = with_rules(items, SOURCE_TABLES["order_items"], sources)
+        joined.collect()
+    assert "Join(skew=true) [product_id#" in plan_of(joined)
