@@ -11,6 +11,7 @@ from orderloom.llm.tasks import bounds_of, list_array
 from orderloom.llm.words import WHITE_SPACE, Words
 
 CACHED_WORDS = 1 << 20
+_SLOTS_PER_WORD = 4
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  word\tand\nanother, it's 42 \r\n(café)."
 
@@ -33,29 +34,49 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once. The ids are the same for tokenizers that split at white space and drop it."""
+    """Encodes each distinct word once. The ids are the same for tokenizers that split at white space and drop it.
+
+    The cache is two Arrow arrays and a table from a word's hash to its entry, a quarter the size of a dictionary.
+    """
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         super().__init__(definition)
         self._cached_words = cached_words
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        # Entry 0, the empty word, is what an unused slot points at.
+        self._entries = np.zeros(_SLOTS_PER_WORD * cached_words, np.int32)
+        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
         probe = pa.array([_SPACING_PROBE])
         if not np.array_equal(self.encode(probe)[0], TextEncoder.encode(self, probe)[0]):
             raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts, WHITE_SPACE, lower=False)
-        # Frequent words turn up early, so a full cache keeps its oldest entries.
-        known, known_ids = self._words[: self._cached_words], self._ids[: self._cached_words]
-        numbered = pc.dictionary_encode(pa.concat_arrays([known, words.strings]))
-        new = numbered.dictionary[len(known) :]
-        new_ids = [self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([known_ids, *new_ids])
-        ids = self._ids.take(numbered.indices[len(known) :])
+        numbered = pc.dictionary_encode(words.strings)
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-        return list_array(bounds, np.array(encoding.ids, np.uint32))
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        spelt = distinct.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, spelt), np.int64, len(spelt)) % len(self._entries)
+        entries = self._entries[slots]
+        found = pc.equal(self._words.take(entries), distinct).to_numpy(zero_copy_only=False)
+        old, new = np.flatnonzero(found), np.flatnonzero(~found)
+        old_ids, new_ids = self._ids.take(entries[old]), self._encode_words(spelt[new])
+        # Frequent words turn up early, so nothing is ever evicted.
+        admitted = np.flatnonzero(entries[new] == 0)[: self._cached_words - len(self._words)]
+        if len(admitted):
+            self._entries[slots[new[admitted]]] = len(self._words) + np.arange(len(admitted))
+            self._words = pa.concat_arrays([self._words, distinct.take(new[admitted])])
+            self._ids = pa.concat_arrays([self._ids, new_ids.take(admitted)])
+        return pa.concat_arrays([old_ids, new_ids]).take(np.argsort(np.append(old, new), kind="stable"))
+
+    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
+        """The ids of each word. One call for many words costs far less than a call for each."""
+        ids, sizes = [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            word_starts = bounds_of([len(word) + 1 for word in some])
+            sizes += np.diff(np.searchsorted([start for start, _ in encoding.offsets], word_starts)).tolist()
+            ids += encoding.ids
+        return list_array(bounds_of(np.array(sizes, np.int64)), np.array(ids, np.uint32))
