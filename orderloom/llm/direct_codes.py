@@ -20,6 +20,11 @@ _WORDS_PER_RANK = 4
 _CONTINUATION_BITS = 1 + 32 / (_WORD * _WORDS_PER_RANK)
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """The values in the smallest unsigned type that holds them."""
+    return np.asarray(values, np.min_scalar_type(int(np.max(values, initial=0))))
+
+
 def best_widths(values: np.ndarray) -> list[int]:
     """The chunk widths that store these values in the fewest bits, by dynamic programming."""
     top = max(int(values.max(initial=0)).bit_length(), 1)
@@ -103,7 +108,7 @@ class DirectCodes:
 
     @classmethod
     def encode(cls, values: np.ndarray) -> DirectCodes:
-        values = np.asarray(values, np.uint32)
+        values = narrowed(values)
         *widths, last_width = best_widths(values)
         levels = []
         for width in widths:

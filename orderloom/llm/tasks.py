@@ -43,9 +43,16 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def text_ranges(texts: pa.Array, limit: int) -> Iterator[slice]:
+    """Consecutive ranges of whole texts with about ``limit`` bytes each."""
+    for start, stop in runs_within(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit):
+        yield slice(start, stop)
+    # Arrow's allocator would otherwise keep its peak, even while the worker idles.
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
-    for start, stop in runs_within(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
-        yield texts[start:stop]
+    return (texts[rows] for rows in text_ranges(texts, limit))
 
 
 def bound_batches(spark: SparkSession) -> None:

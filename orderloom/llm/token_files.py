@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.array_files import folder_uri, map_arrays, write_arrays
-from orderloom.llm.direct_codes import DirectCodes
+from orderloom.llm.direct_codes import DirectCodes, narrowed
 from orderloom.llm.frames import column, stored, text_of
-from orderloom.llm.tasks import PerWorker, bound_batches, bounds_of, list_array, runs_within
+from orderloom.llm.tasks import PerWorker, bound_batches, bounds_of, list_array, runs_within, text_ranges
 from orderloom.llm.tokenizing import TextEncoder, WordEncoder
 from orderloom.operators.ordered import RANGE, running
 from orderloom.session import shuffle_width
@@ -39,11 +39,12 @@ def _write_files(
 
     def pieces():
         for batch in batches:
-            ids, bounds = encoder.get().encode(batch["text"])
-            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            sizes = np.diff(bounds)
-            for low, high in runs_within(sizes, file_tokens // 8):
-                yield batch["doc_id"][low:high], sizes[low:high], ids[bounds[low] : bounds[high]]
+            for rows in text_ranges(batch["text"], file_tokens // 2):
+                ids, bounds = encoder.get().encode(batch["text"][rows])
+                closed = np.insert(ids, bounds[1:], end_id)
+                # A copy of the document ids lets go of the batch that they arrived in.
+                doc_ids = batch["doc_id"].take(np.arange(rows.start, rows.stop))
+                yield doc_ids, np.diff(bounds) + 1, narrowed(closed)
 
     def file_contents():
         held, tokens = [], 0
