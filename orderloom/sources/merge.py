@@ -30,10 +30,15 @@ _REPLAYED = "replayed"
 
 
 def _in_parts(df: DataFrame) -> DataFrame:
-    """Give rows without a part a new one. A month goes to few tasks, unless it is very large."""
+    """Give rows without a part a new one. A month goes to few tasks, unless it is very large.
+
+    A repeated task may choose other parts, so the result must be written without a further shuffle.
+    """
     number = F.expr(f"monotonically_increasing_id() div {PART_ROWS}")
     fresh = F.concat(F.lit(f"p{uuid.uuid4().hex[:12]}-"), MONTH, F.lit("-"), number)
-    return df.hint("rebalance", MONTH).withColumn(PART, F.coalesce(PART, fresh) if PART in df.columns else fresh)
+    if PART in df.columns:
+        return df.hint("rebalance", *LAYOUT).withColumn(PART, F.coalesce(PART, fresh))
+    return df.hint("rebalance", MONTH).withColumn(PART, fresh)
 
 
 def write_by_month(df: DataFrame, path: str, dated_by: str) -> DataFrame:
@@ -71,14 +76,14 @@ def merge_into(
     changes = checkpointed(incoming.join(old, list(keys), "left").where(F.isnull(_OLD_PART) | supersedes).drop("_old"))
 
     same_part = F.when(F.col(MONTH) == F.col(_OLD_MONTH), F.col(_OLD_PART)).alias(PART)
-    new_rows = _in_parts(changes.select(*incoming.columns, same_part))
+    new_rows = changes.select(*incoming.columns, same_part)
     origins = dict(changes.select(_OLD_PART, _OLD_MONTH).distinct().collect())
     if touched := {part: month for part, month in origins.items() if part}:
         replaced = broadcast_if_small(changes.where(F.isnotnull(_OLD_PART)).select(*keys))
         kept = stored.where(F.col(PART).isin(list(touched))).join(replaced, list(keys), "left_anti")
         _rewrite_parts(new_rows.unionByName(kept), path, touched)
     elif origins:
-        appender(new_rows).parquet(path, partitionBy=LAYOUT)
+        appender(_in_parts(new_rows)).parquet(path, partitionBy=LAYOUT)
     return changes.select(*keys, F.when(F.isnull(_OLD_PART), "inserted").otherwise("updated").alias("action"))
 
 
@@ -94,7 +99,7 @@ def unfinished_merges(spark: SparkSession, path: str) -> list[str]:
 def _rewrite_parts(rows: DataFrame, path: str, touched: dict[str, int]) -> None:
     spark = rows.sparkSession
     journal = files.OwnFolder(spark, f"{path}/{_JOURNALS}", "merge")
-    written = replace_table(rows.hint("rebalance", PART), f"{journal.path}/rows")
+    written = replace_table(_in_parts(rows), f"{journal.path}/rows")
     filled = {part for (part,) in written.select(PART).distinct().collect()}
     emptied = [f"{MONTH}={month}/{PART}={part}" for part, month in touched.items() if part not in filled]
     files.create_text(spark, f"{journal.path}/{_READY}", json.dumps(emptied))
