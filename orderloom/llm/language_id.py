@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.frames import add_fields, carried, column, stored, text_of, with_results
 from orderloom.llm.ftrl import Ftrl, SparseRows, best_temperature, softmax
-from orderloom.llm.tasks import PerWorker, bounds_of, list_array, per_text, record_array, summarize_texts
+from orderloom.llm.tasks import PerWorker, bounds_of, list_array, per_text, record_array, runs_within, summarize_texts
 from orderloom.llm.words import NOT_ALPHABETIC, SPACE, Words
 from orderloom.operators.relational import broadcast_if_small
 
@@ -40,11 +40,24 @@ _SLICE_BYTES = 1 << 18
 def ngram_counts(texts: pa.Array) -> SparseRows:
     """How often each hashed n-gram occurs in each text. N-grams lie within a lower-cased word and its two edges."""
     words = Words(pc.utf8_lower(texts), NOT_ALPHABETIC)
-    characters = np.frombuffer(words.joined().decode().encode("utf-32-le"), np.uint32)
+    joined = words.joined()
+    if len(texts) > 1 or len(joined) <= _SLICE_BYTES:
+        return _count_ngrams(joined, words.bounds)
+    # A long text arrives alone, and is counted a slice of words at a time to bound the memory.
+    totals, offsets = np.zeros(FEATURES, np.int64), bounds_of(words.lengths + 1)
+    for first, end in runs_within(words.lengths + 1, _SLICE_BYTES):
+        counts = _count_ngrams(joined[offsets[first] : offsets[end]], np.array([0, end - first]))
+        totals[counts.features] += counts.values
+    features = np.flatnonzero(totals).astype(np.int32)
+    return SparseRows(np.array([0, len(features)]), features, totals[features])
+
+
+def _count_ngrams(joined: bytes, word_bounds: np.ndarray) -> SparseRows:
+    characters = np.frombuffer(joined.decode().encode("utf-32-le"), np.uint32)
     in_word = characters != SPACE
-    text_ends = np.append(0, np.flatnonzero(~in_word) + 1)[words.bounds]
-    key_type = np.uint32 if len(texts) < 1 << (32 - FEATURE_BITS) else np.uint64
-    row_keys = np.arange(len(texts) + 1, dtype=key_type) << FEATURE_BITS
+    text_ends = np.append(0, np.flatnonzero(~in_word) + 1)[word_bounds]
+    key_type = np.uint32 if len(word_bounds) <= 1 << (32 - FEATURE_BITS) else np.uint64
+    row_keys = np.arange(len(word_bounds), dtype=key_type) << FEATURE_BITS
     owners = np.repeat(row_keys[:-1], np.diff(text_ends))
     keys = np.empty((LONGEST_NGRAM, len(characters)), key_type)
     context = np.zeros_like(characters)

@@ -54,6 +54,8 @@ def test_the_model_does_not_depend_on_partitions_or_row_order(spark, model):
 def test_features_do_not_leak_between_texts_and_cover_the_end_of_a_long_one(model):
     together, alone = ngram_counts(pa.array(["xyz", "", "Ab, ab!"])), ngram_counts(pa.array(["ab ab"]))
     assert all(np.array_equal(*parts) for parts in zip(together.take(np.array([2])), alone))
+    long_one = ngram_counts(pa.array(["ab ab " * 200_000]))
+    assert np.array_equal(long_one.features, alone.features) and np.array_equal(long_one.values, 200_000 * alone.values)
     text = f"{'1 ' * 500_000}{prose(1, 50, ALPHABETS['ru'])}"
     assert model.predict(pa.array([text]))[0]["lang_pred"].as_py() == "ru"
 
