@@ -1,8 +1,9 @@
 """Reading one page into the nodes and text blocks that a site style tree is merged from.
 
 A node stands for all elements with the same path of tags, classes and ids from the root of a site, so the
-same place in a template has the same number on every page. Plain paragraphs, list items and headings are the
-content of their container. The reader forgives what browsers forgive, and takes linear time on any input.
+same place in a template has the same number on every page. Outside a declared article, boxes that look alike
+are also told apart by their position. Plain paragraphs, list items and headings are the content of their container.
+The reader forgives what browsers forgive, and takes linear time on any input.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ _BLOCKS = _PARAGRAPHS | set(
 # The open elements that a start tag ends, besides an open paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"tr", "td", "th"}
+_LAYOUT_BOXES = frozenset("div section center table tr td ul".split())
+# Like siblings beyond this position share a node, which keeps the tree of a long list small.
+_POSITIONS = 6
 
 # Tags, ARIA roles and words of class names with which sites mark what is not their article.
 _FURNITURE_TAGS = frozenset("nav aside footer dialog menu button select label svg".split())
@@ -51,24 +55,29 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_LETTER = re.compile(r"[^\W\d]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in _UNRENDERED}
 
 
 def digest(text: str, seed: int = 0) -> int:
-    """A 63-bit hash that ignores digits, which templates vary from page to page."""
-    return xxh3_64_intdigest(text.encode().translate(None, b"0123456789"), seed) >> 1
+    """A 63-bit hash that ignores the digits among words, which templates vary from page to page."""
+    return xxh3_64_intdigest(text.encode().translate(None, b"0123456789" if _LETTER.search(text) else b""), seed) >> 1
 
 
 @dataclass
 class Node:
-    """A place in the site's tree as one page has it. ``style`` is a hash of the kinds of its children, in order."""
+    """A place in the site's tree as one page has it. ``style`` is a hash of the kinds of its children, in order.
+
+    The nodes of a ``family`` differ only in positions.
+    """
 
     number: int
     parent: int | None
+    family: int
     zone: int
     has_title: bool = False
-    children: dict[str, None] = field(default_factory=dict)
+    children: dict[str, int] = field(default_factory=dict)
 
     @property
     def style(self) -> int:
@@ -111,7 +120,7 @@ class Outline:
     """The ``nodes`` of a page by number, parents first, and its text ``blocks`` in page order."""
 
     def __init__(self, html: str, site: int):
-        root = Node(site, None, UNMARKED)
+        root = Node(site, None, site, UNMARKED)
         self.nodes = {site: root}
         self.blocks: list[Block] = []
         self._stack = [_Element("", root, False)]
@@ -153,9 +162,17 @@ class Outline:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._stack[-1].node.number, text, min(self._link_chars, len(text))))
+            node = self._stack[-1].node
+            if node.zone in (UNMARKED, MAIN) and 2 * self._link_chars > len(text):
+                node = self._child(node, "#links", node.zone)
+            self.blocks.append(Block(node.number, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
+    def _child(self, parent: Node, kind: str, zone: int, position: int = 0) -> Node:
+        family = digest(kind, parent.family + zone - FURNITURE)
+        number = digest(kind, (parent.number ^ family) + position)
+        return self.nodes.setdefault(number, Node(number, parent.number, family, zone))
+
     def _start(self, tag: str, written: str) -> None:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
         names = sorted(f"{attributes.get('class', '')} {attributes.get('id', '')}".split())
@@ -176,10 +193,10 @@ class Outline:
                 return
         elif not silent:
             kind = f"{tag} {' '.join(described)}"
-            node.children[kind] = None
-            if described or zone != node.zone or tag not in _PARAGRAPHS:
-                number = digest(kind, node.number + zone - FURNITURE)
-                node = self.nodes.setdefault(number, Node(number, node.number, zone))
+            node.children[kind] = earlier = node.children.get(kind, -1) + 1
+            is_box = tag in _LAYOUT_BOXES and zone in (UNMARKED, MAIN)
+            if is_box or described or zone != node.zone or tag not in _PARAGRAPHS:
+                node = self._child(node, kind, zone, min(earlier, _POSITIONS) if is_box else 0)
             node.has_title |= tag == "h1"
         self._stack.append(_Element(tag, node, silent))
         self._open[tag] += 1

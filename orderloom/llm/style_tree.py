@@ -10,7 +10,7 @@ markup declares (``nav``, ``class="comments"``, ``article``) therefore narrows w
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Tuple
@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from orderloom.llm.frames import ROW, carried, stored, text_of, with_results
-from orderloom.llm.html_outline import ARTICLE, Outline, digest
+from orderloom.llm.html_outline import ARTICLE, FURNITURE, Outline, digest
 from orderloom.llm.tasks import bound_batches
 from orderloom.llm.urls import host_of
 from orderloom.operators.relational import as_lookup
@@ -34,7 +34,8 @@ CONTENT_WEIGHT = 0.9
 _PAGES_AT_A_TIME = 256
 _FEATURES = """
     site bigint, layout bigint,
-    nodes array<struct<place: int, node: bigint, parent: bigint, zone: int, has_title: boolean, style: bigint>>,
+    nodes array<struct<
+        place: int, node: bigint, parent: bigint, family: bigint, zone: int, has_title: boolean, style: bigint>>,
     blocks array<struct<node: bigint, feature: bigint, chars: bigint, link_chars: bigint>>"""
 _TEXTS = "layout bigint, blocks array<struct<node: bigint, text: string>>"
 
@@ -43,11 +44,12 @@ def _features(outline: Outline) -> dict:
     """What a page adds to its site's tree. A text that it repeats within a node is one feature."""
     blocks = defaultdict(lambda: [0, 0])
     for block in outline.blocks:
-        sizes = blocks[block.node, digest(block.text)]
-        sizes[0] += len(block.text)
-        sizes[1] += block.link_chars
+        if outline.nodes[block.node].zone != FURNITURE:
+            sizes = blocks[block.node, digest(block.text)]
+            sizes[0] += len(block.text)
+            sizes[1] += block.link_chars
     nodes = [
-        (place, node.number, node.parent, node.zone, node.has_title, node.style)
+        (place, node.number, node.parent, node.family, node.zone, node.has_title, node.style)
         for place, node in enumerate(outline.nodes.values())
     ]
     features = [(*key, *sizes) for key, sizes in blocks.items()]
@@ -76,8 +78,12 @@ def _outlined(pages: DataFrame, url: str, html: str, describe: Callable[[Outline
 
 
 def page_features(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Per page, stored: its ``site`` and ``layout``, its ``nodes``, and hashes and sizes of its text ``blocks``."""
-    return stored(pages.select(_outlined(pages, url, html, _features, _FEATURES)).select("page.*"), "page-features")
+    """Per page, stored: its ``site`` and ``layout``, its ``nodes``, and hashes and sizes of its text ``blocks``.
+
+    Copies of a page count once, or their article would look like a template.
+    """
+    features = pages.select(_outlined(pages, url, html, _features, _FEATURES)).select("page.*")
+    return stored(features.distinct(), "page-features")
 
 
 def site_style_tree(features: DataFrame) -> DataFrame:
@@ -116,19 +122,25 @@ def site_style_tree(features: DataFrame) -> DataFrame:
 def important_nodes(nodes: Sequence[dict], min_importance: float) -> list[int]:
     """The nodes whose text stays, of one layout's nodes with their importances, parents first.
 
-    The main node holds the most important text. A branch goes if its composite importance is below
-    ``min_importance`` times the main node's. Outside the main branch, importance counts only in proportion
-    to the amount of text, unless the branch holds the title.
+    The main node is the best of the family with the most important text. A branch goes if its composite
+    importance is below ``min_importance`` times the main node's. Outside that family's branches, importance
+    counts only in proportion to the amount of text, unless the branch holds the title.
     """
 
     def blend(node: dict, content: float) -> float:
         return (1 - CONTENT_WEIGHT) * node["presentation"] + CONTENT_WEIGHT * content
 
+    def mass(node: dict) -> float:
+        return node["content"] * node["mean_chars"]
+
     zone = max(node["zone"] for node in nodes)
     candidates = [node for node in nodes if node["zone"] == zone and node["mean_chars"]]
     if not candidates:
         return []
-    main = max(candidates, key=lambda node: (node["content"] * node["mean_chars"], node["mean_chars"], node["node"]))
+    families = Counter()
+    for node in candidates:
+        families[node["family"]] += mass(node)
+    main = max(candidates, key=lambda node: (families[node["family"]], mass(node), node["mean_chars"], node["node"]))
 
     chars, worth, composite = defaultdict(float), defaultdict(float), {}
     above_main, titled = {main["node"]}, set()
@@ -148,7 +160,8 @@ def important_nodes(nodes: Sequence[dict], min_importance: float) -> list[int]:
     standing, main_branch, kept = {None}, set(), []
     for node in nodes:
         number, parent = node["node"], node["parent"]
-        if node is main or parent in main_branch or (number in above_main and node["zone"] == ARTICLE):
+        holds_article = number in above_main and node["zone"] == ARTICLE
+        if holds_article or node["family"] == main["family"] or parent in main_branch:
             main_branch.add(number)
         central = number in main_branch
         branch_share = 1.0 if central or number in titled else min(1.0, chars[number] / main["mean_chars"])
@@ -177,11 +190,11 @@ def extract_main_text(
 
     Character references are decoded, and white space within a block becomes one space. Null or empty markup
     gives an empty text, and long pages are read whole. A page without a host is judged alone. Repeated rows
-    come back repeated and count as pages of their site; the main node stays even if all pages are equal.
+    come back repeated, and a tie for the main node goes to the one with more text.
     Results replace ``keep`` columns of the same name, others are ignored, and no rows give no rows.
     """
     features = page_features(pages, url, html)
-    described = ["node", "parent", "zone", "has_title"]
+    described = ["node", "parent", "family", "zone", "has_title"]
     places = features.select("layout", F.inline("nodes")).groupBy("layout", *described).agg(F.min("place").alias("at"))
     weighed = F.struct("at", *described, "presentation", "content", "mean_chars")
     layouts = (

@@ -43,11 +43,34 @@ def test_entropy_alone_removes_an_unmarked_template_but_only_on_its_own_site(spa
     assert prose("about", 150) in found[20]
 
 
+@pytest.mark.parametrize(
+    ("template", "paragraph"),
+    [
+        ("<div>{menu}</div><div><div>{notice}</div><div>{article}</div></div><div>{notice}</div>", "<p>{}"),
+        ("<table><tr><td>{notice}<tr><td>{menu}<td>{article}<td>{notice}</table>", "{}<br><br>"),
+        ("<div><div>{notice}</div>{article}</div>", "<div>{}</div>"),
+        ("<p>{menu}</p>{article}", "<p>{}</p>"),
+    ],
+    ids=["boxes", "table", "boxes_as_paragraphs", "flat"],
+)
+def test_layouts_without_any_names_are_told_apart_by_position_and_links(spark, template, paragraph):
+    articles = [[prose(f"{page} {at}", 1 + 37 * at % 50) for at in range(1 + page)] for page in range(10)]
+    fixed = {"menu": "<a href=/a>Front page</a> | <a href=/b>Archive</a>", "notice": prose("notice", 80)}
+    markups = [template.format(article="".join(map(paragraph.format, article)), **fixed) for article in articles]
+    assert texts_of(site(spark, markups)) == list(map("\n".join, articles))
+
+
 def test_importances_are_the_entropies_worked_by_hand(spark):
-    bodies = ["<p>same", "<p>same", "<h2>left", "<h2>over"]
+    bodies = ["<p>same<p>left", "<p>same<p>over", "<h2>next<p>text", "<h2>last<p>word"]
     tree = site_style_tree(page_features(site(spark, [f"<div>{body}</div>" for body in bodies])))
     half = math.log(2) / math.log(4)
-    assert_rows(tree.drop("site", "node"), [(4, 0.0, 0.0, 0.0), (4, half, 0.75, 4.0)])
+    assert_rows(tree.drop("site", "node"), [(4, 0.0, 0.0, 0.0), (4, half, 1 - half * 8 / 32, 8.0)])
+
+
+def test_many_copies_of_a_page_do_not_turn_its_list_into_a_template(spark):
+    copies = [f"<nav>{prose(at, 3)}</nav><div><p>Copied<ul><li>An item</ul></div>" for at in range(20)]
+    found = texts_of(site(spark, copies + [f"<div><p>{prose(at, 50)}</div>" for at in range(10)]))
+    assert found[:20] == ["Copied\nAn item"] * 20
 
 
 def test_markup_decides_on_hosts_with_one_page(spark):
