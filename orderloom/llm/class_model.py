@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm import exchange
@@ -109,6 +109,16 @@ def _count_neighbors(slices: Iterator[pa.Array], shared: PerWorker[Lexicon]) ->
     return exchange.count_neighbors(lexicon.unit_stream(words, words.numbers_in(lexicon.words)) for words in split)
 
 
+def _most_frequent(word_counts: DataFrame, limit: int) -> pa.Table:
+    """The top words. Their lowest count is found first, or every task would send its own top words to a single one."""
+    short = word_counts.where(F.octet_length("word").between(1, _FREQUENT_WORD_BYTES))
+    # N tokens have at most sqrt(2 N) different counts.
+    levels = short.groupBy("count").agg(F.count("*").alias("words"))
+    reached = levels.withColumn("above", F.sum("words").over(Window.orderBy(F.desc("count"))) - F.col("words"))
+    (lowest,) = reached.where(F.col("above") < limit).agg(F.min("count")).first()
+    return short.where(F.col("count") >= (lowest or 0)).orderBy(F.desc("count"), "word").limit(limit).toArrow()
+
+
 def fit_class_model(
     docs: DataFrame,
     word_classes: int = WORD_CLASSES,
@@ -128,8 +138,7 @@ def fit_class_model(
     counted = summarize_texts(docs, _count_words, text_of(text), "word string, count bigint", _SLICE_BYTES)
     word_counts = stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     totals = word_counts.agg(F.sum(F.when(F.col("word") == _END, F.col("count"))), F.sum("count"), F.count("*")).first()
-    short = word_counts.where(F.octet_length("word").between(1, _FREQUENT_WORD_BYTES))
-    frequent = short.orderBy(F.desc("count"), "word").limit(max(frequent_words, clustered_words)).toArrow()
+    frequent = _most_frequent(word_counts, max(frequent_words, clustered_words))
     words = frequent["word"].cast(pa.string()).combine_chunks()
     lexicon = Lexicon(words, frequent["count"].to_numpy(), min(clustered_words, len(words)))
 
