@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from orderloom.llm.bit_slices import BITS, pairs_within
 from orderloom.llm.components import connected_components, merge_roots
-from orderloom.llm.frames import ROW, carried, column, stored, text_of, with_results
+from orderloom.llm.frames import carried, column, stored, text_of, with_results
 from orderloom.llm.tasks import bounds_of, expand_ranges, per_text
 from orderloom.llm.words import WHITE_SPACE, Words
 from orderloom.operators.relational import broadcast_if_small
@@ -45,11 +45,11 @@ def fingerprints_of(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.I
     owners, firsts = expand_ranges(words.bounds[:-1], shingles)
     joined, offsets = words.joined(), bounds_of(words.lengths + 1)
     starts, stops = offsets[firsts], offsets[np.minimum(firsts + shingle_words, words.bounds[owners + 1])] - 1
-    digests = [xxh64_intdigest(joined[start:stop], HASH_SEED) for start, stop in zip(starts.tolist(), stops.tolist())]
+    digests = (xxh64_intdigest(joined[start:stop], HASH_SEED) for start, stop in zip(starts.data, stops.data))
     votes = np.hstack(
         [
             np.bincount(owners * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
-            for byte in np.array(digests, "<u8").view(np.uint8).reshape(-1, 8).T
+            for byte in np.fromiter(digests, "<u8", len(starts)).view(np.uint8).reshape(-1, 8).T
         ]
     )
     return pa.array(np.packbits(2 * votes > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel())
