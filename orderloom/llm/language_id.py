@@ -74,9 +74,9 @@ def _count_ngrams(joined: bytes, word_bounds: np.ndarray) -> SparseRows:
 
 
 def tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
-    """Logarithmic term frequency times ``idf``, scaled to length one."""
+    """Counts times ``idf``, scaled to length one. Damped counts would favour the minor language of a mixed text."""
     counts = ngram_counts(texts)
-    values = (1 + np.log(counts.values.astype(np.float32))) * idf[counts.features]
+    values = counts.values.astype(np.float32) * idf[counts.features]
     lengths = np.sqrt(counts.row_sums(values**2)).astype(np.float32)
     return counts._replace(values=values / np.repeat(lengths, np.diff(counts.bounds)))
 
