@@ -93,7 +93,8 @@ def site_style_tree(features: DataFrame) -> DataFrame:
     Content is one minus the entropy of its texts over the pages, weighted by length, times its share outside links.
     """
     styles = features.select("site", F.inline("nodes")).groupBy("site", "node", "style").count()
-    layouts = styles.groupBy("site", "node").agg(
+    layouts = styles.groupBy("node").agg(
+        F.max("site").alias("site"),
         F.sum("count").alias("pages"),
         (F.log(F.sum("count")) - F.sum(F.col("count") * F.log("count")) / F.sum("count")).alias("style_entropy"),
     )
