@@ -3,15 +3,19 @@
 The normalised test items form one generalised suffix automaton. Each text's words stream through it, which
 gives the longest match that ends at every word. A match counts once it reaches the length limit or covers
 enough of an item. The corpus is never shuffled.
+
+A benchmark that is too large for one automaton is cut into several. A filter of all its windows then sets aside
+the few texts that may hold one, and only those meet the automata, so the corpus is read twice however many there are.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,9 @@ from pyspark.sql import functions as F
 from orderloom.llm.frames import ROW, carried, stored, text_of, with_results
 from orderloom.llm.suffix_automaton import ROOT, SuffixAutomaton
 from orderloom.llm.tasks import PerWorker, per_text, record_array
+from orderloom.llm.window_filter import SCREENED, WindowFilter, build_window_filter
 from orderloom.llm.words import NOT_ALPHANUMERIC, Words
+from orderloom.operators.relational import union_all
 
 # It counts as a word, so the two sides of a cut cannot join into a new match.
 CUT_MARK = "[…]"
@@ -40,12 +46,14 @@ class Limits:
     """A match counts if it has ``window_words`` words, or ``item_coverage`` of all the words of an item.
 
     One automaton holds items of at most ``automaton_chars`` characters in all, which bounds the broadcast and the
-    workers' memory at about 100 bytes per character. A larger benchmark takes one pass per automaton.
+    workers' memory at about 100 bytes per character. The filter in front of several automata takes at most
+    ``filter_bytes``. Neither bound changes a result.
     """
 
     window_words: int = 10
     item_coverage: float = 1.0
     automaton_chars: int = 2_000_000
+    filter_bytes: int = 64 << 20
 
     def window_of(self, item_words: int) -> int:
         return max(1, min(self.window_words, math.ceil(round(self.item_coverage * item_words, 9))))
@@ -158,24 +166,51 @@ def _merge_spans(spans: Column) -> Column:
     return F.zip_with(F.array(edges("first_word", "first_byte")), F.array(edges("end_word", "end_byte")), united)[0]
 
 
+def _found(rows: DataFrame, items: Sequence[tuple[str, str]], limits: Limits) -> Column:
+    """What the automaton of these items finds in each row's ``text``."""
+    matcher = PerWorker(rows.sparkSession, partial(BenchmarkMatcher, items, limits))
+    return per_text(rows.sparkSession, lambda texts: matcher.get().scan(texts), F.col("text"), _FOUND).alias("found")
+
+
+def _hits_of_all(texts: DataFrame, portions: Iterable[Sequence[tuple[str, str]]], limits: Limits) -> DataFrame:
+    """Per ``digest`` whose text is hit: what all automata found. Each stores only its hits, never a text."""
+    passes = (texts.select("digest", _found(texts, items, limits)).select("digest", "found.*") for items in portions)
+    hits = union_all(stored(found.where("longest_match > 0"), "benchmark-hits") for found in passes)
+    gathered = hits.groupBy("digest").agg(
+        F.max("longest_match").alias("longest_match"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.flatten(F.collect_list("spans")).alias("spans"),
+    )
+    return stored(gathered.withColumn("spans", _merge_spans(F.col("spans"))), "merged-hits")
+
+
+def _screened_matches(
+    rows: DataFrame, windows: WindowFilter, portions: Iterable[Sequence[tuple[str, str]]], limits: Limits
+) -> DataFrame:
+    """The matches of several automata, which read only the texts that the filter suspects, and copies only once."""
+    shared = PerWorker(rows.sparkSession, lambda: windows)
+    verdict = per_text(rows.sparkSession, lambda texts: shared.get().screen(texts), F.col("text"), SCREENED)
+    screened = rows.withColumn("screened", verdict).select(ROW, "text", "screened.*")
+    suspects = stored(screened.where("suspect").withColumn("digest", F.sha2("text", 256)), "suspect-rows")
+    texts = stored(suspects.select("digest", "text").distinct(), "suspect-texts")
+    judged = suspects.join(_hits_of_all(texts, portions, limits), "digest", "left").drop("digest")
+    nothing = {"longest_match": F.lit(0), "item_ids": F.array(), "spans": F.array()}
+    everything = judged.unionByName(screened.where("NOT suspect"), allowMissingColumns=True)
+    return everything.withColumns({name: F.coalesce(name, value) for name, value in nothing.items()})
+
+
 def _matches(
     docs: DataFrame, benchmark: DataFrame, limits: Limits, keep: Sequence[str], text: str, item_id: str, item_text: str
 ) -> DataFrame:
     """The carried columns and the ``text``, with what all automata found in it."""
-    spark = docs.sparkSession
     rows = docs.select(carried(keep), text_of(text).alias("text"))
-    for number, items in enumerate(_portions(benchmark, item_id, item_text, limits.automaton_chars)):
-        matcher = PerWorker(spark, partial(BenchmarkMatcher, items, limits))
-        found = per_text(spark, lambda texts, matcher=matcher: matcher.get().scan(texts), F.col("text"), _FOUND)
-        if not number:
-            rows = rows.withColumn("found", found).select(ROW, "text", "found.*")
-            continue
-        combined = {
-            "longest_match": F.greatest("longest_match", "found.longest_match"),
-            "item_ids": F.sort_array(F.array_union("item_ids", "found.item_ids")),
-            "spans": _merge_spans(F.concat("spans", "found.spans")),
-        }
-        rows = stored(rows, "benchmark-pass").withColumn("found", found).withColumns(combined).drop("found")
+    portions = _portions(benchmark, item_id, item_text, limits.automaton_chars)
+    leading = list(islice(portions, 2))
+    if len(leading) == 1:
+        rows = rows.select("*", _found(rows, leading[0], limits)).select(ROW, "text", "found.*")
+    else:
+        windows = build_window_filter(benchmark, text_of(item_text), limits.window_of, limits.filter_bytes)
+        rows = _screened_matches(rows, windows, chain(leading, portions), limits)
     hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end_word"] - span["first_word"])
     return rows.withColumn("n_hit", hit.cast("bigint"))
 

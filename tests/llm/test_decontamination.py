@@ -5,12 +5,15 @@ import random
 from collections import defaultdict
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from orderloom.llm import queries
+from orderloom.llm import decontamination, queries
 from orderloom.llm.decontamination import BenchmarkMatcher, Limits, find_contamination, remove_contamination
 from orderloom.llm.suffix_automaton import SuffixAutomaton
+from orderloom.llm.window_filter import build_window_filter
 from tests.llm.corpus import alphanumeric_words, odd_rows, prose, read_rows, table, texts_table, with_clashes
 from tests.support import assert_rows, plan_of
 
@@ -80,6 +83,36 @@ def test_a_benchmark_in_several_automata_gives_the_same_result(spark):
     assert_rows(find_contamination(docs, items, Limits(4, automaton_chars=60)).drop("longest_match"), whole)
 
 
+@pytest.mark.parametrize("max_bytes", [8, 512, 1 << 20])
+def test_the_filter_misses_no_window_however_small_it_is(spark, max_bytes):
+    rng, limits = random.Random(5), Limits(6, 0.8)
+    items = [(at, " ".join(rng.choices(["aaaa", "ébbb", "CCCC", "dddd"], k=rng.randint(5, 12)))) for at in range(20)]
+    items += [(20, None), (21, "!"), (22, "alone")]
+    texts = [", ".join(rng.choices(["AAAA", "ébbb", "cccc", "dddd"], k=rng.randint(0, 30))) for _ in range(400)]
+    texts += ["", "alone", "not alone"]
+    windows = build_window_filter(table(spark, items, ITEMS), F.col("text"), limits.window_of, max_bytes)
+    suspects = {at for at, row in enumerate(windows.screen(pa.array(texts)).to_pylist()) if row["suspect"]}
+    contaminated = {at for at, (_, hit, _) in enumerate(brute_force(texts, items, limits)) if hit}
+    assert windows.bits.nbytes <= max_bytes and 50 < len(contaminated) < 350
+    assert suspects == contaminated if max_bytes > 512 else suspects >= contaminated
+    assert windows.screen(pa.array([""])).to_pylist() == [{"n_words": 0, "suspect": False}]
+
+
+def test_several_automata_read_each_suspect_text_once_and_no_clean_one(spark, monkeypatch):
+    items = [(at, prose(f"item {at}", 30)) for at in range(6)]
+    texts = [prose(at, 200) for at in range(200)] + [f"{items[0][1]} and {items[5][1]}"] * 100 + [items[3][1]]
+    docs, benchmark = texts_table(spark, texts), table(spark, items, ITEMS)
+    whole, plain_scan, scanned = find_contamination(docs, benchmark).collect(), decontamination._found, []
+
+    def counting_scan(rows, *arguments):
+        scanned.append(rows.count())
+        return plain_scan(rows, *arguments)
+
+    monkeypatch.setattr(decontamination, "_found", counting_scan)
+    assert_rows(find_contamination(docs, benchmark, Limits(automaton_chars=350)), whole)
+    assert scanned == [2, 2, 2]
+
+
 def test_spans_are_cut_and_mostly_hit_documents_dropped(spark):
     items = table(spark, [(1, "one two three four five"), (2, "left right")], ITEMS)
     texts = ["Né left ONE, two-three! right über left right. a b c d e f g", "two three four x", "one two", None]
@@ -89,15 +122,16 @@ def test_spans_are_cut_and_mostly_hit_documents_dropped(spark):
     assert find_contamination(cleaned, items, Limits(3)).where("n_hit > 0").count() == 0
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("limits", [Limits(), Limits(automaton_chars=400)], ids=["one_automaton", "several"])
+def test_odd_rows(spark, limits):
     ending = " ".join(odd_rows()[-1][1].split()[-12:])
     items = [(10, prose(7, 60)), (9, prose(7, 20)), (9, prose(7, 20)), (None, "one"), (3, None), (4, "?!"), (5, ending)]
     docs, benchmark = with_clashes(table(spark, odd_rows())), with_clashes(table(spark, items, ITEMS))
     results = list(brute_force([row[1] for row in odd_rows()], items))
     expected = [(row[0], "mine", n_words, len(hit), ids) for row, (n_words, hit, ids) in zip(odd_rows(), results)]
-    found = find_contamination(docs, benchmark, keep=("doc_id", "found", "N_HIT"))
+    found = find_contamination(docs, benchmark, limits, keep=("doc_id", "found", "N_HIT"))
     assert_rows(found.drop("longest_match", "spans"), expected)
-    kept = remove_contamination(docs, benchmark, 0.0)
+    kept = remove_contamination(docs, benchmark, 0.0, limits)
     assert kept.columns == docs.columns
     assert_rows(kept.select(docs.columns[:4]), [row for row, (_, hit, _) in zip(odd_rows(), results) if not hit])
 
@@ -105,3 +139,5 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     assert find_contamination(table(spark, []), table(spark, [(1, "a b")], ITEMS)).count() == 0
     assert_rows(find_contamination(texts_table(spark, ["a b"]), table(spark, [], ITEMS)), [(0, 2, 0, 0, [], [])])
+    items = table(spark, [(1, "a b"), (2, "c d")], ITEMS)
+    assert find_contamination(table(spark, []), items, Limits(automaton_chars=4)).count() == 0
