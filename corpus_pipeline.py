@@ -10,11 +10,12 @@ and no rows give no rows. All but the last return exactly the columns they are g
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm.decontamination import remove_contamination
-from orderloom.llm.frames import stored
+from orderloom.llm.frames import scratch_scope
 from orderloom.llm.language_id import keep_languages
 from orderloom.llm.mixing import mix_sources
 from orderloom.llm.queries import RECIPE, encode_and_verify, read_corpus, standard_language_model
@@ -72,14 +73,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. The token files go to ``output``, or else to the shared folder."""
-    docs, work = read_corpus(spark, sf_dir), OwnFolder(spark, shared_folder(spark), "orderloom-pipeline")
+    """Apply all stages to the folder's documents. The token files go to ``output``, or else to the shared folder.
+
+    A stage's input and working tables go as soon as its result is stored, so at most two results exist at a time.
+    """
+    docs, held = read_corpus(spark, sf_dir), []
     try:
-        for name, stage in STAGES[:-1]:
-            docs = replace_table(stage(spark, docs, sf_dir), table_path(work.path, name))
-        return stored(encode(spark, docs, sf_dir, output), "encoded-documents")
-    finally:
-        work.remove()
+        for name, stage in STAGES:
+            apply = partial(stage, output=output) if stage is encode else stage
+            held.append(OwnFolder(spark, shared_folder(spark), "orderloom-stage"))
+            with scratch_scope(spark):
+                docs = replace_table(apply(spark, docs, sf_dir), table_path(held[-1].path, name))
+            if len(held) > 1:
+                held.pop(0).remove()
+    except BaseException:
+        for folder in held:
+            folder.remove()
+        raise
+    return docs
 
 
 def main() -> None:

@@ -7,17 +7,22 @@ can never collide with its working columns.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.session import scratch_folder
+from orderloom.session import scratch_folder, shared_folder
+from orderloom.sources.files import OwnFolder
 
 ROW = "row"
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
@@ -48,11 +53,28 @@ def add_fields(df: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables of the operators that this thread calls within the block, when the block ends.
+
+    Their DataFrames read from those tables, so write or collect the results inside the block. Scopes may be nested.
+    """
+    folder = OwnFolder(spark, shared_folder(spark), "orderloom-scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, the table is compressed, can be read by column, and tells the planner its true size.
+    It lasts as long as the innermost ``scratch_scope``; outside any, it stays.
     """
-    path = scratch_folder(df.sparkSession, label)
+    scope = _scope.get()
+    path = f"{scope.path}/{label}-{uuid.uuid4().hex}" if scope else scratch_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

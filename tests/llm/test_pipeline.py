@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from orderloom.llm.frames import stored
+from orderloom.llm.frames import scratch_scope, stored
 from orderloom.llm.token_files import read_token_files
+from orderloom.session import shared_folder
+from orderloom.sources import files
 from tests.llm.corpus import odd_rows, prose, table, with_clashes
 
 
@@ -20,6 +22,10 @@ def ids_of(df):
     return Counter(row.doc_id for row in df.select("doc_id").collect())
 
 
+def scratch_paths(spark):
+    return set(files.children(spark, shared_folder(spark)))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(at, prose(at, 400), "en", "abc"[at % 3]) for at in range(30)]
     planted = [
@@ -38,7 +44,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept[:3] == [Counter([*range(30), *extra]) for extra in ([101, 102, 103, 6], [103], [])]
     assert [sum(copies for key, copies in kept[3].items() if key % 3 == source) for source in range(3)] == [20, 17, 8]
 
+    before = scratch_paths(spark)
     written = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len(scratch_paths(spark) - before) == 1
     assert ids_of(written) == ids_of(read_token_files(spark, str(tmp_path / "out"))) == kept[3]
 
 
@@ -50,3 +58,26 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, stage, count):
 def test_no_rows(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_failing_stage_leaves_nothing_behind(spark, tmp_path, monkeypatch):
+    def failing(spark, docs, folder):
+        stored(docs, "half-done")
+        raise RuntimeError("made up for the test")
+
+    write_corpus(spark, tmp_path, [(1, "a", "en", "a")])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs), ("failing", failing)])
+    before = scratch_paths(spark)
+    with pytest.raises(RuntimeError, match="made up"):
+        corpus_pipeline.run(spark, str(tmp_path))
+    assert scratch_paths(spark) == before
+
+
+def test_a_scope_removes_only_the_tables_stored_within_it(spark):
+    lasting, before = stored(spark.range(1), "lasting"), scratch_paths(spark)
+    with scratch_scope(spark):
+        with scratch_scope(spark):
+            inner = stored(spark.range(2), "inner").inputFiles()
+        outer = stored(spark.range(3), "outer")
+        assert outer.count() == 3 and not any(files.exists(spark, path) for path in inner)
+    assert scratch_paths(spark) == before and lasting.count() == 1
