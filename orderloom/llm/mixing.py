@@ -7,7 +7,8 @@
 3. A source's documents are laid end to end in a seeded order, repeated, and cut into blocks. The first blocks
    fill its quota. That is a seeded draw without replacement which cuts at most one document per source.
 
-Steps 1 and 2 see one row per source. In step 3 a source is spread over many ranges of the seeded order.
+Steps 1 and 2 sort one row per source over many tasks, so every host of a crawl can be a source. In step 3 a source
+is spread over many ranges of the seeded order.
 """
 
 from __future__ import annotations
@@ -20,8 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.frames import WORD_PATTERN, carried, column, stored, text_of, with_results
-from orderloom.operators.ordered import range_count
+from orderloom.operators.ordered import RANGE, range_count, running
 from orderloom.operators.relational import as_lookup
+from orderloom.session import task_count
+
+_SEATS_PER_RUN = 4096
+_PARTIES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -53,26 +58,33 @@ class Recipe:
         return weight.otherwise(0.0)
 
 
-def _over_all(aggregate: Column) -> Column:
-    return aggregate.over(Window.partitionBy())
+def _summed_in_order(df: DataFrame, order: Sequence[Column | str], measures: Mapping[str, Column]) -> DataFrame:
+    """Add each measure's ``<name>_upto`` and ``<name>_total`` along an order without ties, range by range."""
+    places = {RANGE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranges = stored(df.withColumns(dict(measures)).orderBy(*order).withColumns(places), "sorted-sources")
+    return running(ranges, [], "_place", list(measures)).drop(*places, *measures)
 
 
-def _with_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add each source's ``rank`` and ``target``.
+def _with_levels(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add each source's ``rank``, ``weight``, ``room`` and ``level``, and the ``words`` that all sources give.
 
-    If just the sources before some point in the order of room per weight were full, the rest would share the
-    remaining budget at some level per weight. The true level is the highest of these.
+    If just the sources with less room per weight than this one were full, the rest would share the remaining
+    budget at its ``level`` per weight. The true level is the highest of these.
     """
-    ranked = sizes.withColumn("rank", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))))
-    weight, room = F.col("weight"), F.col("room")
+    size, weight, room = F.col("source_size"), F.col("weight"), F.col("room")
+    ranked = _summed_in_order(sizes, [F.asc_nulls_last("source")], {"sources": F.lit(1), "size": size})
+    ranked = ranked.withColumnRenamed("sources_upto", "rank")
+    offered = F.when(weight > 0, size).otherwise(0)
     weighted = ranked.withColumn("weight", recipe.weight_of(F.col("source"), F.col("rank")))
-    weighted = weighted.withColumn("room", F.when(weight > 0, recipe.max_epochs * F.col("source_size")).otherwise(0.0))
-    filling = Window.orderBy(F.try_divide(room, weight), "rank")
-    full = F.coalesce(F.sum(room).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    sharing = F.sum(weight).over(Window.orderBy(F.try_divide(room, weight).desc(), F.desc("rank")))
-    level = F.try_divide(recipe.budget * _over_all(F.sum("source_size")) - full, sharing)
-    target = F.least(room, weight * _over_all(F.max("level")))
-    return weighted.withColumn("level", level).select("source", "source_size", "rank", target.alias("target"))
+    weighted = weighted.withColumn("room", float(recipe.max_epochs) * offered)
+    # Integers and decimals add up alike however the ranges fall.
+    measures = {"offered": offered, "sharing": weight.cast("decimal(38, 18)")}
+    filling = _summed_in_order(weighted, [F.try_divide(room, weight).desc(), "rank"], measures)
+    budget = recipe.budget * F.col("size_total")
+    full = recipe.max_epochs * (F.col("offered_total") - F.col("offered_upto"))
+    level = F.try_divide(budget - full, F.col("sharing_upto").cast("double"))
+    words = F.least(budget, recipe.max_epochs * F.col("offered_total"))
+    return filling.select("source", "source_size", "rank", weight, room, level.alias("level"), words.alias("words"))
 
 
 def apportion(parties: DataFrame, votes: str, seats: str, tie_break: str, result: str) -> DataFrame:
@@ -81,29 +93,41 @@ def apportion(parties: DataFrame, votes: str, seats: str, tie_break: str, result
     Rounding errs by at most half a seat per party, so only seats near a party's exact share are in doubt, and
     only those are ranked by quotient. The work is the same for any number of seats. ``tie_break`` must be unique.
     """
+    all_votes, count = parties.agg(F.sum(votes), F.count("*")).first()
 
-    def rounded_share(margin: Column) -> Column:
-        share = F.try_divide(F.col(votes) * (F.col(seats) + margin), _over_all(F.sum(votes)))
+    def rounded_share(margin: int) -> Column:
+        share = F.try_divide(F.col(votes) * (F.col(seats) + margin), F.lit(all_votes or 0))
         return F.greatest(F.floor(share + 0.5), F.lit(0))
 
-    count = _over_all(F.count("*"))
-    sure, possible, seat = F.col("_sure"), F.col("_possible"), F.col("_seat")
+    sure, possible, run, seat = map(F.col, ("_sure", "_possible", "_run", "_seat"))
+    # A large party has about as many seats in doubt as there are parties, so they are listed in runs.
     contested = (
         parties.withColumns({"_sure": rounded_share(-count), "_possible": rounded_share(count)})
-        .withColumn("_open", F.col(seats) - _over_all(F.sum(sure)))
-        .withColumn("_seat", F.explode_outer(F.when(possible > sure, F.sequence(sure + 1, possible))))
+        .withColumn("_run", F.explode(F.sequence(sure, possible, F.lit(_SEATS_PER_RUN))))
+        .repartition(task_count(parties.sparkSession, count / _PARTIES_PER_TASK), tie_break, run)
+        .withColumn("_seat", F.explode(F.sequence(run, F.least(run + _SEATS_PER_RUN - 1, possible))))
     )
-    by_quotient = Window.orderBy((F.col(votes) / (2 * seat - 1)).desc_nulls_last(), tie_break)
-    decided = contested.withColumn("_won", seat.isNotNull() & (F.row_number().over(by_quotient) <= F.col("_open")))
-    return decided.groupBy(*parties.columns).agg((F.max(sure) + F.count_if("_won")).alias(result))
+    # A party's first row stands for all its sure seats, and these rows go before any quotient.
+    claim = F.when(seat == sure, sure).otherwise(1)
+    quotient = F.when(seat > sure, F.col(votes) / (2 * seat - 1))
+    queued = _summed_in_order(contested, [quotient.desc_nulls_first(), tie_break, seat], {"_claim": claim})
+    granted = F.when(F.col("_claim_upto") <= F.col(seats), claim).otherwise(0)
+    return queued.groupBy(*parties.columns).agg(F.sum(granted).alias(result))
 
 
 def source_quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Per ``source`` and ``source_size``: its ``target`` in words and its quota of ``blocks`` of ``block_words``."""
-    total = F.round(_over_all(F.sum("target")), 6)
-    block_words = F.greatest(F.ceil(total / (recipe.shards * recipe.blocks_per_shard)), F.lit(1))
-    sized = _with_targets(sizes, recipe).withColumn("block_words", block_words)
-    seated = sized.withColumn("seats", F.round(total / F.col("block_words")).cast("bigint"))
+    sources = stored(_with_levels(sizes, recipe), "source-levels")
+    level, words = (value or 0.0 for value in sources.agg(F.max("level"), F.round(F.max("words"), 6)).first())
+    block_words = max(math.ceil(words / (recipe.shards * recipe.blocks_per_shard)), 1)
+    seated = sources.select(
+        "source",
+        "source_size",
+        "rank",
+        F.least("room", F.col("weight") * level).alias("target"),
+        F.lit(block_words).cast("bigint").alias("block_words"),
+        F.lit(math.floor(words / block_words + 0.5)).cast("bigint").alias("seats"),
+    )
     return apportion(seated, "target", "seats", "rank", "blocks").drop("rank", "seats")
 
 

@@ -1,15 +1,17 @@
 """Source mixing against seat-by-seat apportionment and repeated resharing."""
 
+import heapq
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
-from orderloom.llm import queries
+from orderloom.llm import mixing, queries
 from orderloom.llm.mixing import Recipe, apportion, mix_sources, plan_mix, shard_quotas, source_quotas
 from tests.llm.corpus import odd_rows, prose, read_rows, spaced_words, table, with_clashes
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, plan_of, settings
 
 
 def seat_by_seat(votes, seats):
@@ -63,6 +65,31 @@ def test_apportionment_equals_highest_quotients(spark, votes, seats):
     assert_rows(found, enumerate(seat_by_seat(votes, seats)))
 
 
+def test_many_sources_get_exact_quotas_and_never_meet_in_one_task(spark, monkeypatch):
+    rng, plans, plain_store = random.Random(2), [], mixing.stored
+    sizes = {f"host-{at}.test": rng.randint(0, 12) for at in range(9000)} | {None: 27_000}
+
+    def recording_store(df, label):
+        plans.append(plan_of(df))
+        return plain_store(df, label)
+
+    monkeypatch.setattr(mixing, "stored", recording_store)
+    monkeypatch.setattr(mixing, "_PARTIES_PER_TASK", 2000)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        quotas = source_quotas(table(spark, sizes.items(), "source string, source_size bigint"), queries.RECIPE)
+        found = quotas.select("source", "target", "blocks").collect()
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", "\n".join([*plans, plan_of(quotas)]))
+    assert gathered and all("HashAggregate(keys=[_range#" in step for step in gathered)
+
+    targets, won = reshared_targets(sizes), Counter()
+    queue = sorted((-target, rank, name) for rank, (name, target) in enumerate(targets.items()))
+    for _ in range(int(1.5 * sum(sizes.values()) + 0.5)):
+        _, rank, name = queue[0]
+        won[name] += 1
+        heapq.heapreplace(queue, (-targets[name] / (2 * won[name] + 1), rank, name))
+    assert_rows(found, [(name, target, won[name]) for name, target in targets.items()])
+
+
 def test_the_query_meets_its_targets_on_the_sample(spark, sample_folder):
     documents = [(row["doc_id"], row["text"], row["source"]) for row in read_rows(sample_folder, "documents")]
     assert_standard_mix(queries.source_mix(spark, sample_folder).collect(), documents)
