@@ -124,8 +124,8 @@ def _stored_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 
 def retrieve_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The six nearest other vectors of every usable stored vector."""
-    hits = neighbors.nearest(*_stored_vectors(spark, folder), NEIGHBORS, exclude_own=True)
-    return hits.withColumnRenamed("entry_id", "vec_id")
+    _, entries = _stored_vectors(spark, folder)
+    return neighbors.nearest_others(entries, NEIGHBORS).withColumnRenamed("entry_id", "vec_id")
 
 
 def retrieve_top_k_approx(spark: SparkSession, folder: str) -> DataFrame:

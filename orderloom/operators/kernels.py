@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import starmap
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +11,14 @@ import pyarrow.compute as pc
 
 # Row numbers of queries, row numbers of entries, and the distance of each such pair.
 Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Row numbers of queries, row numbers of entries, and the matrix of their rough distances.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 WORD_DISTANCE_DECIMALS = 9
 # Blocks of this size stay in the processor's cache.
 _PAIRS_AT_A_TIME = 1 << 17
 _ENTRIES_AT_A_TIME = 256
+_SQUARE_SIDE = 360
 _CANDIDATES_AT_A_TIME = 1 << 19
 _K_MEANS_STEPS = 8
 # A generous bound on the relative floating-point error of a distance taken from dot products.
@@ -93,32 +96,64 @@ def nearest_cells(queries: np.ndarray, pivots: np.ndarray, probes: int, sizes: n
 
 
 def nearest_vectors(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """For each query, the ``k`` nearest entries of the tile among those whose ``cell`` is one of its ``cells``.
+    """For each query, the ``k`` nearest entries of the tile among those whose ``cell`` is one of its ``cells``."""
+    asking, stored = matrix(queries["vector"]), matrix(entries["vector"])
+    blocks = (
+        (query, members, rough)
+        for visitors, members in _meetings(queries, entries)
+        for query, rough in _relative_distances(asking, stored[members], visitors)
+    )
+    return _hits(_shortlisted(blocks, asking, stored, k), queries, entries, k)
+
+
+def nearest_across(tile: pa.Table, k: int) -> pa.Table:
+    """For each entry of ``side`` -1 or 1, the ``k`` nearest of the other side; one product serves both directions.
+
+    If all entries have side 0, they search among themselves.
+    """
+    vectors, sides = matrix(tile["vector"]), tile["side"].to_numpy()
+    lengths, mutual = _squared_lengths(vectors), sides.any()
+    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+    # With these two more coordinates, a dot product is a squared distance.
+    rows = np.column_stack([vectors[left], lengths[left], np.ones(len(left))])
+    columns = np.column_stack([-2 * vectors[right], np.ones(len(right)), lengths[right]])
+
+    def blocks() -> Iterator[Block]:
+        for top, first in product(range(0, len(left), _SQUARE_SIDE), range(0, len(right), _SQUARE_SIDE)):
+            down, across = slice(top, top + _SQUARE_SIDE), slice(first, first + _SQUARE_SIDE)
+            rough = rows[down] @ columns[across].T
+            yield left[down], right[across], rough
+            if mutual:
+                yield right[across], left[down], rough.T
+
+    return _hits(_shortlisted(blocks(), vectors, vectors, k), pa.table({"query_id": tile["entry_id"]}), tile, k)
+
+
+def _shortlisted(blocks: Iterable[Block], asking: np.ndarray, stored: np.ndarray, k: int) -> Iterator[Candidates]:
+    """The pairs that may be among a query's ``k`` nearest, with their true distances.
 
     Dot products only pick the candidates: the entries that match or beat a query's k-th best so far.
     Their distances are then computed directly, so that equal vectors tie exactly.
     """
-    asking, stored = matrix(queries["vector"]), matrix(entries["vector"])
     own_lengths, best = _squared_lengths(asking), np.full((len(asking), k), np.inf)
 
     def to_beat(query: np.ndarray) -> np.ndarray:
         return best[query, -1] + _ERROR_BOUND * (np.abs(best[query, -1]) + own_lengths[query])
 
     def candidates() -> Iterator[Candidates]:
-        for visitors, members in _meetings(queries, entries):
-            for query, rough in _relative_distances(asking, stored[members], visitors):
-                improves = rough.min(axis=1) <= to_beat(query)
-                query, rough = query[improves], rough[improves]
-                best[query] = np.partition(np.hstack([best[query], rough]), k - 1, axis=1)[:, :k]
-                row, column = _at_most(rough, to_beat(query))
-                yield query[row], members[column], rough[row, column]
+        for query, members, rough in blocks:
+            improves = rough.min(axis=1) <= to_beat(query)
+            query, rough = query[improves], rough[improves]
+            best[query] = np.partition(np.hstack([best[query], rough]), k - 1, axis=1)[:, :k]
+            row, column = _at_most(rough, to_beat(query))
+            yield query[row], members[column], rough[row, column]
 
     def measured(query: np.ndarray, entry: np.ndarray, rough: np.ndarray) -> Candidates:
         still_in = rough <= to_beat(query)
         query, entry = query[still_in], entry[still_in]
         return query, entry, _squared_lengths(asking[query] - stored[entry])
 
-    return _hits(starmap(measured, _gathered(candidates())), queries, entries, k)
+    return starmap(measured, _gathered(candidates()))
 
 
 def nearest_texts(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:

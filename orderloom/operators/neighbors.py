@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators import kernels
-from orderloom.operators.tiles import SHELF, TILE_ROWS, best_hits, search_tiles
+from orderloom.operators.relational import as_lookup
+from orderloom.operators.tiles import SHELF, TILE_ROWS, best_hits, search_mutual_tiles, search_tiles
 from orderloom.session import checkpointed
 
 CELL_ROWS = 256
@@ -69,17 +70,44 @@ def nearest(
     """
     wanted = k + exclude_own
     entries = checkpointed(_without_surplus_copies(entries, wanted))
-    cells = min(MAX_CELLS, math.ceil(entries.count() / tile_rows))
-    if cells > 1 and not queries.isEmpty():
-        pivots = _pivots(entries, cells)
-        filed = _in_cells(entries, pivots)
-        trial = _trial(queries, filed, wanted)
-        homes = kernels.home_cells(trial.vectors, pivots).to_numpy()
-        visits = len(kernels.cells_in_reach(trial.vectors, pivots, homes, trial.distances[:, -1]).values)
-        if 2 * visits < len(homes) * len(pivots):
-            return _ranked(_search_in_reach(queries, filed, pivots, wanted, tile_rows), k, exclude_own)
-    asking, stored = (side.withColumn(SHELF, F.lit(0)) for side in in_one_cell(queries, entries))
-    return _ranked(search_tiles(asking, stored, partial(kernels.nearest_vectors, k=wanted), tile_rows), k, exclude_own)
+    hits = _pruned_search(queries, entries, entries.count(), wanted, tile_rows)
+    if hits is None:
+        asking, stored = (side.withColumn(SHELF, F.lit(0)) for side in in_one_cell(queries, entries))
+        hits = search_tiles(asking, stored, partial(kernels.nearest_vectors, k=wanted), tile_rows)
+    return _ranked(hits, k, exclude_own)
+
+
+def nearest_others(entries: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The exact ``k`` nearest other entries of every entry, as ``nearest`` finds them but with less work.
+
+    Where everything must be compared, each distance serves both of its ends. Of many equal vectors only the first
+    few search, and the others take over their hits. ``entries`` is read up to three times.
+    """
+    wanted = k + 1
+    kept = checkpointed(_without_surplus_copies(entries, wanted))
+    queries, size = kept.toDF("query_id", "vector"), kept.count()
+    hits = _pruned_search(queries, kept, size, wanted, tile_rows)
+    if hits is None:
+        hits = search_mutual_tiles(kept, size, partial(kernels.nearest_across, k=wanted), tile_rows)
+    if entries.count() > size:
+        firsts = as_lookup(kept.groupBy("vector").agg(F.min("entry_id").alias("first")))
+        heirs = entries.join(firsts, "vector").select(F.col("entry_id").alias("query_id"), "first")
+        found = as_lookup(best_hits(hits, wanted).withColumnRenamed("query_id", "first"))
+        hits = heirs.join(found, "first").drop("first")
+    return _ranked(hits, k, exclude_own=True)
+
+
+def _pruned_search(queries: DataFrame, entries: DataFrame, size: int, k: int, tile_rows: int) -> DataFrame | None:
+    """The hits in the cells within each query's reach, or None if a trial rules out less than half of the cells."""
+    cells = min(MAX_CELLS, math.ceil(size / tile_rows))
+    if cells <= 1 or queries.isEmpty():
+        return None
+    pivots = _pivots(entries, cells)
+    filed = _in_cells(entries, pivots)
+    trial = _trial(queries, filed, k)
+    homes = kernels.home_cells(trial.vectors, pivots).to_numpy()
+    visits = len(kernels.cells_in_reach(trial.vectors, pivots, homes, trial.distances[:, -1]).values)
+    return _search_in_reach(queries, filed, pivots, k, tile_rows) if 2 * visits < len(homes) * len(pivots) else None
 
 
 def _search_in_reach(queries: DataFrame, filed: DataFrame, pivots: np.ndarray, k: int, tile_rows: int) -> DataFrame:

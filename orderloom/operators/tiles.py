@@ -102,3 +102,30 @@ def search_tiles(queries: DataFrame, entries: DataFrame, kernel: Kernel, tile_ro
     down = dealt(entries, first + block("entry_id", "entry_blocks"), row_length, "query_blocks")
     paired = across.groupBy("task", "tile").cogroup(down.groupBy("task", "tile"))
     return paired.applyInArrow(search, hit_schema(queries, entries))
+
+
+def search_mutual_tiles(
+    entries: DataFrame, count: int, kernel: Callable[[pa.Table], pa.Table], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """The hits of every tile when ``count`` entries are their own queries, which takes only half of the grid.
+
+    Each two blocks meet once, as ``side`` -1 and 1 of a table sorted by id, and each block meets itself as side 0.
+    """
+    spark = entries.sparkSession
+    wanted_tiles = min(_TILES_PER_CORE * spark.sparkContext.defaultParallelism, count * count / (2 * _MIN_TILE_PAIRS))
+    blocks = max(1, math.ceil(count / tile_rows), math.ceil(math.sqrt(2 * wanted_tiles)))
+    tasks = task_count(spark, blocks * (blocks + 1) // 2)
+    own, other = F.pmod(F.xxhash64("entry_id"), blocks), F.col("other")
+    tile = F.shiftright(F.greatest(own, other) * (F.greatest(own, other) + 1), 1) + F.least(own, other)
+    copies = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        *entries.columns,
+        F.signum(own - other).cast("tinyint").alias("side"),
+        tile.alias("tile"),
+        (tile % tasks).cast("int").alias("task"),
+    )
+
+    def search(rows: pa.Table) -> pa.Table:
+        return kernel(rows.sort_by("entry_id"))
+
+    schema = hit_schema(entries.withColumnRenamed("entry_id", "query_id"), entries)
+    return copies.repartitionById(tasks, "task").groupBy("task", "tile").applyInArrow(search, schema)

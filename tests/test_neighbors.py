@@ -53,6 +53,28 @@ def test_exact_search_over_many_tiles_matches_brute_force(spark, shape):
     assert_rows(found, brute_force(vectors, 6))
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_the_search_of_a_collection_in_itself_matches_brute_force(spark, shape, monkeypatch):
+    vectors = SHAPES[shape](np.random.default_rng(6), 500)
+    if shape != "clustered":
+        monkeypatch.setattr(neighbors, "MAX_CELLS", 1)
+    found = neighbors.nearest_others(sides(spark, vectors)[1], 6, tile_rows=120)
+    assert found.columns == ["query_id", "rank", "entry_id", "distance"]
+    assert_rows(found, brute_force(vectors, 6))
+
+
+@pytest.mark.parametrize(("size", "tile_rows"), [(1, 1), (5, 1), (1500, 800)])
+def test_mutual_tiles_may_be_empty_or_hold_many_blocks(spark, monkeypatch, size, tile_rows):
+    monkeypatch.setattr(neighbors, "MAX_CELLS", 1)
+    vectors = np.random.default_rng(7).normal(size=(size, 4))
+    assert_rows(neighbors.nearest_others(sides(spark, vectors)[1], 6, tile_rows), brute_force(vectors, 6))
+
+
+def test_copies_that_differ_in_the_sign_of_zero_share_their_neighbours(spark):
+    vectors = np.array([[0.0, 1.0], [-0.0, 1.0]] * 10 + [[2.0, 2.0]])
+    assert_rows(neighbors.nearest_others(sides(spark, vectors)[1], 3), brute_force(vectors, 3))
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_approximate_search_finds_most_neighbours_with_true_distances(spark, shape):
     vectors = SHAPES[shape](np.random.default_rng(4), 700)
