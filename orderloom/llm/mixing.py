@@ -7,8 +7,8 @@
 3. A source's documents are laid end to end in a seeded order, repeated, and cut into blocks. The first blocks
    fill its quota. That is a seeded draw without replacement which cuts at most one document per source.
 
-Steps 1 and 2 sort one row per source over many tasks, so every host of a crawl can be a source. In step 3 a source
-is spread over many ranges of the seeded order.
+Steps 1 and 2 sort one row per source, over as many tasks as their count calls for, so every host of a crawl can be
+a source. In step 3 a source is spread over many ranges of the seeded order.
 """
 
 from __future__ import annotations
@@ -58,8 +58,21 @@ class Recipe:
         return weight.otherwise(0.0)
 
 
-def _summed_in_order(df: DataFrame, order: Sequence[Column | str], measures: Mapping[str, Column]) -> DataFrame:
-    """Add each measure's ``<name>_upto`` and ``<name>_total`` along an order without ties, range by range."""
+def _summed_in_order(
+    df: DataFrame, parties: int, order: Sequence[Column | str], measures: Mapping[str, Column]
+) -> DataFrame:
+    """Add each measure's ``<name>_upto`` and ``<name>_total`` along an order without ties, range by range.
+
+    ``df`` has a few rows for each of so many ``parties``. If they fill only one range, nothing needs a shuffle.
+    """
+    if parties <= _PARTIES_PER_TASK:
+        ends = {"upto": Window.currentRow, "total": Window.unboundedFollowing}
+        sums = {
+            f"{name}_{part}": F.sum(measure).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, end))
+            for name, measure in measures.items()
+            for part, end in ends.items()
+        }
+        return df.coalesce(1).withColumns(sums)
     places = {RANGE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     ranges = stored(df.withColumns(dict(measures)).orderBy(*order).withColumns(places), "sorted-sources")
     return running(ranges, [], "_place", list(measures)).drop(*places, *measures)
@@ -72,14 +85,16 @@ def _with_levels(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     budget at its ``level`` per weight. The true level is the highest of these.
     """
     size, weight, room = F.col("source_size"), F.col("weight"), F.col("room")
-    ranked = _summed_in_order(sizes, [F.asc_nulls_last("source")], {"sources": F.lit(1), "size": size})
+    sizes = stored(sizes, "source-sizes")
+    count = sizes.count()
+    ranked = _summed_in_order(sizes, count, [F.asc_nulls_last("source")], {"sources": F.lit(1), "size": size})
     ranked = ranked.withColumnRenamed("sources_upto", "rank")
     offered = F.when(weight > 0, size).otherwise(0)
     weighted = ranked.withColumn("weight", recipe.weight_of(F.col("source"), F.col("rank")))
     weighted = weighted.withColumn("room", float(recipe.max_epochs) * offered)
     # Integers and decimals add up alike however the ranges fall.
     measures = {"offered": offered, "sharing": weight.cast("decimal(38, 18)")}
-    filling = _summed_in_order(weighted, [F.try_divide(room, weight).desc(), "rank"], measures)
+    filling = _summed_in_order(weighted, count, [F.try_divide(room, weight).desc(), "rank"], measures)
     budget = recipe.budget * F.col("size_total")
     full = recipe.max_epochs * (F.col("offered_total") - F.col("offered_upto"))
     level = F.try_divide(budget - full, F.col("sharing_upto").cast("double"))
@@ -110,7 +125,7 @@ def apportion(parties: DataFrame, votes: str, seats: str, tie_break: str, result
     # A party's first row stands for all its sure seats, and these rows go before any quotient.
     claim = F.when(seat == sure, sure).otherwise(1)
     quotient = F.when(seat > sure, F.col(votes) / (2 * seat - 1))
-    queued = _summed_in_order(contested, [quotient.desc_nulls_first(), tie_break, seat], {"_claim": claim})
+    queued = _summed_in_order(contested, count, [quotient.desc_nulls_first(), tie_break, seat], {"_claim": claim})
     granted = F.when(F.col("_claim_upto") <= F.col(seats), claim).otherwise(0)
     return queued.groupBy(*parties.columns).agg(F.sum(granted).alias(result))
 

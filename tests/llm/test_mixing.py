@@ -58,7 +58,9 @@ def assert_standard_mix(found, documents):
         ([3, 9, 15], 5000),
     ],
 )
-def test_apportionment_equals_highest_quotients(spark, votes, seats):
+@pytest.mark.parametrize("parties_per_task", [1, 100])
+def test_apportionment_equals_highest_quotients(spark, monkeypatch, votes, seats, parties_per_task):
+    monkeypatch.setattr(mixing, "_PARTIES_PER_TASK", parties_per_task)
     rows = [(at, float(count), seats) for at, count in enumerate(votes)]
     parties = table(spark, rows, "party int, votes double, seats bigint")
     found = apportion(parties, "votes", "seats", "party", "won").select("party", "won")
@@ -73,11 +75,14 @@ def test_many_sources_get_exact_quotas_and_never_meet_in_one_task(spark, monkeyp
         plans.append(plan_of(df))
         return plain_store(df, label)
 
+    sources = table(spark, sizes.items(), "source string, source_size bigint")
+    in_one_range = source_quotas(sources, queries.RECIPE).select("source", "target", "blocks").collect()
     monkeypatch.setattr(mixing, "stored", recording_store)
     monkeypatch.setattr(mixing, "_PARTIES_PER_TASK", 2000)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        quotas = source_quotas(table(spark, sizes.items(), "source string, source_size bigint"), queries.RECIPE)
+        quotas = source_quotas(sources, queries.RECIPE)
         found = quotas.select("source", "target", "blocks").collect()
+    assert set(found) == set(in_one_range)
     gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", "\n".join([*plans, plan_of(quotas)]))
     assert gathered and all("HashAggregate(keys=[_range#" in step for step in gathered)
 
