@@ -20,9 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import WORD_PATTERN, carried, column, stored, text_of, with_results
+from orderloom.llm.frames import ROW, WORD_PATTERN, carried, column, stored, text_of, with_results
 from orderloom.operators.ordered import RANGE, range_count, running
-from orderloom.operators.relational import as_lookup
+from orderloom.operators.relational import BROADCAST_ROWS, as_lookup
 from orderloom.session import task_count
 
 _SEATS_PER_RUN = 4096
@@ -157,31 +157,40 @@ def shard_quotas(quotas: DataFrame, shards: int) -> DataFrame:
     return dealt.select("source", "shard", before("shard").alias("first_block"), blocks.alias("blocks"))
 
 
-def _laid_out(docs: DataFrame, recipe: Recipe, keep: Sequence[str], doc_id: str, source: str, text: str) -> DataFrame:
-    """Each row with its ``size``, its source's quota, the words before it (``offset``) and the words ``taken``."""
+def _in_cells(docs: DataFrame, seed: int, keep: Sequence[str], doc_id: str, source: str, text: str) -> DataFrame:
+    """Each row with its ``size``, its ``place`` in the seeded order, and its ``cell``: a source's range of places."""
     # The order is that of the hash, so the number of ranges affects only the balance.
     range_bits = math.ceil(math.log2(range_count(docs)))
     rows = docs.select(
         carried(keep),
         column(source).cast("string").alias("source"),
-        F.xxhash64(F.lit(recipe.seed), column(doc_id), text_of(text)).alias("place"),
+        F.xxhash64(F.lit(seed), column(doc_id), text_of(text)).alias("place"),
         F.regexp_count(text_of(text), F.lit(WORD_PATTERN)).cast("bigint").alias("size"),
+        text_of(text).rlike(WORD_PATTERN).alias("has_words"),
     )
     # Inside a struct, a null source joins like any other.
     cell = F.struct("source", F.shiftright("place", 64 - range_bits).alias("range"))
-    rows = rows.withColumn("cell", cell).drop("source")
+    return rows.withColumn("cell", cell).drop("source")
+
+
+def _cell_starts(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per ``cell``: its ``words``, those of the source's ``earlier`` cells, and the source's ``quota`` of words."""
     cells = stored(rows.groupBy("cell").agg(F.sum("size").alias("words")), "source-ranges")
     quotas = source_quotas(cells.groupBy("cell.source").agg(F.sum("words").alias("source_size")), recipe)
     earlier = F.sum("words").over(Window.partitionBy("cell.source").orderBy("cell.range")) - F.col("words")
-    starts = cells.select("cell", earlier.alias("earlier"))
+    starts = cells.withColumn("earlier", earlier)
     starts = starts.join(as_lookup(quotas), F.col("cell.source").eqNullSafe(F.col("source")))
+    quota = F.least(F.col("blocks") * F.col("block_words"), F.floor(recipe.max_epochs * F.col("source_size")))
+    return stored(starts.withColumn("quota", quota), "range-starts")
 
+
+def _laid_out(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each row of some whole cells with its source's quota, the words before it (``offset``) and those ``taken``."""
     within = Window.partitionBy("cell").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("inside", F.sum("size").over(within) - F.col("size"))
-    placed = placed.join(stored(starts, "range-starts"), "cell").withColumn("offset", F.expr("earlier + inside"))
-    quota = F.least(F.col("blocks") * F.col("block_words"), F.floor(recipe.max_epochs * F.col("source_size")))
+    placed = placed.join(starts, "cell").withColumn("offset", F.expr("earlier + inside"))
     taken = F.expr("quota div source_size * size + least(size, greatest(0, quota % source_size - offset))")
-    return placed.withColumn("quota", quota).withColumn("taken", F.when(F.col("size") > 0, taken).otherwise(0))
+    return placed.withColumn("taken", F.when(F.col("size") > 0, taken).otherwise(0))
 
 
 def _shard(epoch: Column, shards: int) -> Column:
@@ -196,6 +205,30 @@ def _copies(shards: int) -> Column:
     return F.when(F.col("taken") > 0, F.transform(epochs, lambda epoch: _shard(epoch, shards))).otherwise(F.array())
 
 
+def _whole_copies(planned: DataFrame, shards: int) -> DataFrame:
+    """One row, with its ``epoch`` and ``shard``, for each copy of which at least half is taken."""
+    copies = planned.select("*", F.posexplode(_copies(shards)).alias("epoch", "shard"))
+    return copies.where("2 * (taken - epoch * size) >= size")
+
+
+def _repeated_in_place(rows: DataFrame, starts: DataFrame, shards: int) -> DataFrame:
+    """The rows of ``_whole_copies``, shuffling only the one cell per source in which its quota ends.
+
+    Rows of later cells are taken once per full epoch and those of earlier cells once more, whatever their order.
+    If the sources are too many to broadcast, all rows are shuffled by cell, which splits a hot source.
+    """
+    rest = F.try_mod("quota", "source_size") - F.col("earlier")
+    cuts = starts.where((rest >= 0) & (rest < F.col("words")))
+    if cuts.count() > BROADCAST_ROWS:
+        return _whole_copies(_laid_out(rows, starts), shards)
+    ends = cuts.select(F.col("cell").alias("cut"), F.expr("quota div source_size").alias("epochs"))
+    sided = rows.where("has_words").join(F.broadcast(ends), F.expr("cell.source <=> cut.source"))
+    repeats = F.expr("array_repeat(0, int(epochs) + int(cell.range < cut.range))")
+    settled = sided.where("cell.range != cut.range").select(ROW, F.explode(repeats))
+    divided = _laid_out(sided.where("cell.range = cut.range"), cuts)
+    return settled.select(ROW).unionByName(_whole_copies(divided, shards).select(ROW))
+
+
 def plan_mix(
     docs: DataFrame,
     recipe: Recipe,
@@ -212,7 +245,8 @@ def plan_mix(
     Tied quotients favour the first source by code point. The same rows and seed always give the same result.
     Results replace ``keep`` columns of the same name, and no rows give no rows.
     """
-    planned = _laid_out(docs, recipe, keep, doc_id, source, text).withColumn("shards", _copies(recipe.shards))
+    rows = _in_cells(docs, recipe.seed, keep, doc_id, source, text)
+    planned = _laid_out(rows, _cell_starts(rows, recipe)).withColumn("shards", _copies(recipe.shards))
     return with_results(planned, ("size", "source_size", "target", "taken", "source", "shards"))
 
 
@@ -226,8 +260,11 @@ def mix_sources(
 ) -> DataFrame:
     """The mix of ``plan_mix`` as whole rows, one per copy; ``with_shards`` adds or replaces ``epoch`` and ``shard``.
 
-    The one copy per source in which its last block ends is included if at least half of it is taken.
+    The one copy per source in which its last block ends is included if at least half of it is taken. Shards need
+    every row's place in its source, and so a shuffle of all rows; without them nearly all stay where they are read.
     """
-    planned = _laid_out(docs, recipe, docs.columns, doc_id, source, text)
-    copies = planned.select("*", F.posexplode(_copies(recipe.shards)).alias("epoch", "shard"))
-    return with_results(copies.where("2 * (taken - epoch * size) >= size"), ("epoch", "shard") if with_shards else ())
+    rows = _in_cells(docs, recipe.seed, docs.columns, doc_id, source, text)
+    starts = _cell_starts(rows, recipe)
+    if with_shards:
+        return with_results(_whole_copies(_laid_out(rows, starts), recipe.shards), ("epoch", "shard"))
+    return with_results(_repeated_in_place(rows, starts, recipe.shards), ())

@@ -119,6 +119,19 @@ def test_the_selection_follows_the_seed_and_not_the_partitions(spark):
     assert {row.doc_id for row in other if row.taken} != {row.doc_id for row in first if row.taken}
 
 
+@pytest.mark.parametrize("budget, broadcast_rows", [(0.4, 100), (1.5, 100), (1.5, 0), (9.0, 100)])
+def test_the_mix_holds_the_same_rows_with_and_without_shards(spark, monkeypatch, budget, broadcast_rows):
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", broadcast_rows)
+    rng = random.Random(4)
+    rows = [(at, prose(at, rng.randint(0, 30)), None, rng.choice(["a", "a", "b", "c", None])) for at in range(600)]
+    # The quota of this source ends among rows that are all alike.
+    docs = table(spark, rows + [(600, "one text again", None, "copies")] * 900)
+    recipe = Recipe({"a": 3, "b": 2, None: 1, "copies": 1}, budget)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sharded = mix_sources(docs, recipe, with_shards=True).select(docs.columns).collect()
+        assert_rows(mix_sources(docs, recipe), sharded)
+
+
 def test_a_budget_beyond_all_room_fills_the_weighted_sources_only(spark):
     rows = [(1, "a b c", None, "wanted"), (2, "a b", None, None), (3, "a b", None, "unlisted")]
     found = plan_mix(table(spark, rows), Recipe({"wanted": 1, None: 4}, budget=9.0))

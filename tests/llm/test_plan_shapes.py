@@ -6,7 +6,7 @@ import pytest
 
 from orderloom.llm import queries
 from orderloom.llm.line_quality import judge_quality
-from orderloom.llm.mixing import plan_mix
+from orderloom.llm.mixing import mix_sources, plan_mix
 from orderloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from orderloom.llm.style_tree import extract_main_text
 from orderloom.operators import relational
@@ -51,6 +51,14 @@ def test_a_hot_source_is_laid_out_by_many_tasks(spark, hot_corpus):
     assert sum(sizes) == 9000 and max(sizes) < 600
 
 
+def test_the_mix_repeats_settled_rows_without_a_shuffle(spark, hot_corpus):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(mix_sources(hot_corpus, queries.RECIPE))
+    # The first branch of the union runs from the top of the plan down to the first scan of the corpus.
+    settled = plan[: plan.index("Range (0, 9000")]
+    assert "array_repeat" in settled and "BroadcastHashJoin" in settled and "Exchange" not in settled
+
+
 @pytest.mark.parametrize("query", [queries.line_quality, queries.source_mix], ids=lambda query: query.__name__)
 def test_reports_shuffle_no_text_and_join_nothing_crosswise(spark, tiny_folder, query, capsys):
     query(spark, tiny_folder).explain("formatted")
