@@ -25,15 +25,16 @@ class Rules:
 
     A document fails the base rules with fewer than ``min_words`` words, or with more than ``max_repeat_percent``
     of them in windows of ``window_words`` that it repeats. A line is removed if more than ``max_line_docs`` distinct
-    documents of its host hold it, and more than ``max_line_share`` of them. A document is depleted if that
-    leaves less than ``min_left_share`` of its words.
+    documents of its host hold it, however large the host is. A document is depleted if that leaves less than
+    ``min_left_share`` of its words. Only if ``max_line_share`` is given, lines in at most that share of their host's
+    documents are spared.
     """
 
     min_words: int = 20
     window_words: int = 8
     max_repeat_percent: int = 30
     max_line_docs: int = 5
-    max_line_share: float = 0.002
+    max_line_share: float | None = None
     min_left_share: float = 0.3
 
 
@@ -103,9 +104,10 @@ def _removals(rows: DataFrame, rules: Rules) -> DataFrame:
     """Per ``document`` that holds frequent lines: their ``places`` and ``n_removed_words``."""
     lines = stored(_line_digests(rows), "line-digests")
     documents = F.count_distinct("document")
-    hosts = lines.groupBy("host").agg(documents.alias("host_docs"))
-    counted = lines.groupBy("host", "line").agg(documents.alias("docs")).where(F.col("docs") > rules.max_line_docs)
-    frequent = counted.join(as_lookup(hosts), "host").where(F.col("docs") > rules.max_line_share * F.col("host_docs"))
+    frequent = lines.groupBy("host", "line").agg(documents.alias("docs")).where(F.col("docs") > rules.max_line_docs)
+    if rules.max_line_share is not None:
+        hosts = as_lookup(lines.groupBy("host").agg(documents.alias("host_docs")))
+        frequent = frequent.join(hosts, "host").where(F.col("docs") > rules.max_line_share * F.col("host_docs"))
     found = lines.join(broadcast_if_small(stored(frequent.select("line"), "frequent-lines")), "line", "left_semi")
     # Copies of a document collapse here, so a group holds no more than the lines of one text.
     distinct = found.select("document", "place", "words").distinct()

@@ -59,6 +59,16 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert judge_quality(docs, Rules(max_line_docs=2, max_line_share=0.75)).where("n_removed_lines > 0").count() == 0
 
 
+def test_the_line_limit_does_not_grow_with_the_host(spark):
+    passage, short, at_limit = prose("passage", 60), prose("short", 2), prose("at limit", 10)
+    own = "regexp_replace(translate(sha2(string(id), 256), '0123456789', 'ghijklmnop'), '(...)', '$1 ')"
+    shared = f"CASE WHEN id < 20 THEN '{passage}' WHEN id < 26 THEN '{short}' WHEN id < 31 THEN '{at_limit}' END"
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "'a' AS source", f"concat_ws('\\n', {own}, {shared}) AS text")
+    changed = judge_quality(docs).where("n_removed_lines > 0 OR NOT kept")
+    expected = [(key, False, 60, False) for key in range(20)] + [(key, True, 2, False) for key in range(20, 26)]
+    assert_rows(changed.selectExpr("doc_id", "kept", "n_removed_words", "contains(clean_text, '\\n')"), expected)
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = [*odd_rows(), (30, "la la\n" * 60_000, None, None)]
     found = judge_quality(with_clashes(table(spark, rows)), keep=("doc_id", "document", "kept"))
