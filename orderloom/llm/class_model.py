@@ -1,8 +1,9 @@
 """Scoring texts with a Brown class bigram model: P(word | previous) = P(class | previous class) * P(word | class).
 
-Every word of the training texts is counted exactly. The most frequent words are clustered one by one, and
-all others, unseen ones too, in groups with the same ending. Tasks hold the counts of a bounded number of
-frequent words, so those never meet in a shuffle; the counts of the rest come from a join.
+Every word of the training texts is counted exactly and gets its class from its own neighbours. Sweeps over the most
+frequent words form the classes, with all others standing in as groups with the same ending; a last pass then
+exchanges each of those others by itself. Only unseen words are classed by their ending. When scoring, tasks hold a
+bounded number of frequent words, so those never meet in a shuffle; the counts and classes of the rest come from a join.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm import exchange
 from orderloom.llm.frames import carried, stored, text_of, with_results
+from orderloom.llm.rare_words import CONTEXT_SCHEMA, count_contexts, exchange_rare_words
 from orderloom.llm.tasks import BATCH_BYTES, PerWorker, list_array, per_text, record_array, summarize_texts
 from orderloom.llm.words import WHITE_SPACE, Words
 from orderloom.session import shared_folder
@@ -39,7 +41,9 @@ _FREQUENT_WORD_BYTES = 64
 # No word is empty, so this stands for the end of a text among the counts.
 _END = ""
 _SLICE_BYTES = 2 * BATCH_BYTES
-_PARTIAL_SCORES = "n_tokens bigint, n_known bigint, unigram double, score double, other_words array<string>"
+_PARTIAL_SCORES = """
+    n_tokens bigint, n_known bigint, unigram double, score double,
+    other_words array<struct<word: string, previous: string, before: int, if_unseen: int, after: int>>"""
 
 
 @dataclass(frozen=True)
@@ -70,12 +74,13 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``word_counts`` is a stored table of every ``word`` and its ``count``; the rest is bounded.
+    """A fitted model. ``rare_words`` is a stored table of ``word``, ``count`` and ``class``; the rest is bounded.
 
+    Every training word is in that table or the lexicon. ``classes`` are those of the lexicon's units.
     ``tokens`` and ``distinct`` count the training tokens, with one end per text.
     """
 
-    word_counts: DataFrame
+    rare_words: DataFrame
     texts: int
     tokens: int
     distinct: int
@@ -109,6 +114,27 @@ def _count_neighbors(slices: Iterator[pa.Array], shared: PerWorker[Lexicon]) ->
     return exchange.count_neighbors(lexicon.unit_stream(words, words.numbers_in(lexicon.words)) for words in split)
 
 
+def _count_rare_contexts(
+    slices: Iterator[pa.Array], shared: PerWorker[Lexicon], classes: np.ndarray, size: int
+) -> Iterator[pa.RecordBatch]:
+    lexicon = shared.get()
+    for words in (Words(texts, WHITE_SPACE) for texts in slices):
+        units = lexicon.unit_stream(words, words.numbers_in(lexicon.words[: lexicon.clustered]))
+        rare = units > lexicon.clustered
+        if rare.any():
+            strings = words.strings.filter(rare[units != exchange.EDGE])
+            yield count_contexts(strings, np.flatnonzero(rare), units, classes, size)
+
+
+def _unseen_classes(rare_words: DataFrame, classes: np.ndarray) -> np.ndarray:
+    """Per ending, the class that most of its rare words chose; the lowest in a tie, and its own without any."""
+    counted = rare_words.groupBy("unit", "class").count()
+    votes = counted.groupBy("unit").agg(F.min_by("class", F.struct(-F.col("count"), "class")).alias("class")).toArrow()
+    voted = classes.copy()
+    voted[votes["unit"].to_numpy()] = votes["class"].to_numpy()
+    return voted[-_ENDINGS:]
+
+
 def _most_frequent(word_counts: DataFrame, limit: int) -> pa.Table:
     """The top words. Their lowest count is found first, or every task would send its own top words to a single one."""
     short = word_counts.where(F.octet_length("word").between(1, _FREQUENT_WORD_BYTES))
@@ -129,6 +155,7 @@ def fit_class_model(
 ) -> ClassModel:
     """Count and cluster all words of all texts. ``frequent_words`` affects speed only, never a score.
 
+    The ``clustered_words`` most frequent words may move in each of the ``sweeps``, and all others once after them.
     A null or empty text is just an end. Repeated rows count again, ties in frequency go to the smaller word,
     and other columns are ignored. No rows give a model to which every token is unseen.
     """
@@ -142,34 +169,56 @@ def fit_class_model(
     words = frequent["word"].cast(pa.string()).combine_chunks()
     lexicon = Lexicon(words, frequent["count"].to_numpy(), min(clustered_words, len(words)))
 
-    count_neighbors = partial(_count_neighbors, shared=PerWorker(spark, lambda: lexicon))
+    shared = PerWorker(spark, lambda: lexicon)
+    count_neighbors = partial(_count_neighbors, shared=shared)
     partial_counts = summarize_texts(docs, count_neighbors, text_of(text), exchange.NEIGHBOR_SCHEMA, _SLICE_BYTES)
     work = OwnFolder(spark, shared_folder(spark), "orderloom-neighbors")
     try:
         exchange.merge_neighbors(partial_counts).write.parquet(f"{work.path}/shards", compression="none")
         neighbors = spark.read.schema(exchange.NEIGHBOR_SCHEMA).parquet(f"{work.path}/shards")
         classes, bigrams = exchange.exchange_classes(neighbors, lexicon.units, word_classes, sweeps)
+        count_rare = partial(_count_rare_contexts, shared=shared, classes=classes, size=len(bigrams))
+        path = f"{work.path}/contexts"
+        summarize_texts(docs, count_rare, text_of(text), CONTEXT_SCHEMA, _SLICE_BYTES).write.parquet(path)
+        rare_words, bigrams = exchange_rare_words(spark.read.schema(CONTEXT_SCHEMA).parquet(path), classes, bigrams)
     finally:
         work.remove()
-    return ClassModel(word_counts, *(total or 0 for total in totals), lexicon, classes, bigrams)
+    # In the same order, the first of the rare words are the rest of the lexicon.
+    listed = _most_frequent(rare_words, len(words) - lexicon.clustered)["class"].to_numpy()
+    classes = np.concatenate([classes[:-_ENDINGS], listed, _unseen_classes(rare_words, classes)])
+    whole_lexicon = Lexicon(words, lexicon.counts, len(words))
+    return ClassModel(rare_words, *(total or 0 for total in totals), whole_lexicon, classes, bigrams)
 
 
 class _Scorer:
-    """Everything in a text's scores that does not need the count of an infrequent word."""
+    """Everything in a text's scores that does not need the count or class of an infrequent word.
+
+    Those words are listed with the classes around them. Of two in a row, the second names the first as ``previous``
+    and accounts for the step between them, so the first has no class ``after`` it.
+    """
 
     def __init__(self, model: ClassModel):
         self._lexicon, self._classes, self._texts = model.lexicon, model.classes, model.texts
         # An empty class has no mass, and no token ever steps into it.
         masses = model.class_masses()
-        self._steps = np.log10(np.divide(model.transitions(), masses, np.ones(model.bigrams.shape), where=masses > 0))
+        self.steps = np.log10(np.divide(model.transitions(), masses, np.ones(model.bigrams.shape), where=masses > 0))
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         words = Words(texts, WHITE_SPACE)
         ranks = words.numbers_in(self._lexicon.words)
-        classes = self._classes[self._lexicon.unit_stream(words, ranks)]
-        steps = np.add.reduceat(self._steps[classes[:-1], classes[1:]], words.bounds[:-1] + np.arange(len(texts)))
-        others = np.flatnonzero(ranks < 0)
+        units = self._lexicon.unit_stream(words, ranks)
+        classes, infrequent = self._classes.astype(np.int32)[units], units > self._lexicon.clustered
+        settled = np.where(infrequent[:-1] | infrequent[1:], 0.0, self.steps[classes[:-1], classes[1:]])
+        steps = np.add.reduceat(settled, words.bounds[:-1] + np.arange(len(texts)))
+        others, at = np.flatnonzero(ranks < 0), np.flatnonzero(infrequent)
         other_bounds = np.searchsorted(others, words.bounds)
+        other_words = record_array(
+            word=words.strings.take(others),
+            previous=words.strings.take(pa.array(others - 1, mask=~infrequent[at - 1])),
+            before=classes[at - 1],
+            if_unseen=classes[at],
+            after=pa.array(classes[at + 1], mask=infrequent[at + 1]),
+        )
 
         def log_sums(of_frequent: np.ndarray) -> np.ndarray:
             return np.bincount(words.owners, np.append(np.log10(of_frequent), 0.0)[ranks], len(texts))
@@ -179,7 +228,7 @@ class _Scorer:
             n_known=words.counts - np.diff(other_bounds) + (self._texts > 0),
             unigram=log_sums(self._lexicon.counts + PSEUDO_COUNT) + math.log10(self._texts + PSEUDO_COUNT),
             score=steps + log_sums(self._lexicon.counts) + math.log10(max(self._texts, PSEUDO_COUNT)),
-            other_words=list_array(other_bounds, words.strings.take(others)),
+            other_words=list_array(other_bounds, other_words),
         )
 
 
@@ -197,15 +246,29 @@ def score_texts(docs: DataFrame, model: ClassModel, keep: Sequence[str] = ("doc_
     # The row numbers are stored before anything relies on them, so a repeated task cannot change them.
     rows = docs.select(carried(keep), begun.alias("begun")).withColumn("number", F.monotonically_increasing_id())
     rows = stored(rows, "partial-scores")
-    count = F.coalesce("count", F.lit(0))
+    listed = rows.select("number", F.inline("begun.other_words"))
+    chained = (
+        listed.where("previous IS NOT NULL")
+        .join(model.rare_words.select(F.col("word").alias("previous"), "class"), "previous", "left")
+        .withColumn("before", F.coalesce("class", "before"))
+    )
+    # One text becomes one constant; a list would be sent to the JVM number by number.
+    steps = F.split(F.lit(",".join(map(repr, scorer.steps.ravel().tolist()))), ",").cast("array<double>")
+    count, own, size = F.coalesce("count", F.lit(0)), F.coalesce("class", "if_unseen"), len(scorer.steps)
+
+    def step(before: Column, after: Column) -> Column:
+        return F.coalesce(F.get(steps, (before * size + after).cast("int")), F.lit(0.0))
+
+    around = step(F.col("before"), own) + step(own, F.col("after"))
     others = (
-        rows.select("number", F.explode("begun.other_words").alias("word"))
-        .join(model.word_counts, "word", "left")
+        listed.where("previous IS NULL")
+        .unionByName(chained.drop("class"))
+        .join(model.rare_words, "word", "left")
         .groupBy("number")
         .agg(
             F.count("count").alias("n_known"),
             F.sum(F.log10(count + PSEUDO_COUNT)).alias("unigram"),
-            F.sum(F.log10(F.greatest(count, F.lit(PSEUDO_COUNT)))).alias("score"),
+            F.sum(F.log10(F.greatest(count, F.lit(PSEUDO_COUNT))) + around).alias("score"),
         )
     )
     known, unigram, score = (F.col("begun")[name] + F.coalesce(name, F.lit(0)) for name in others.columns[1:])

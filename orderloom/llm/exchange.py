@@ -136,6 +136,36 @@ def best_class(bigrams: np.ndarray, current: int, after: np.ndarray, before: np.
     return best if gains[best] > gains[current] + 1e-9 else current
 
 
+def best_classes(
+    bigrams: np.ndarray, current: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """``best_class`` for many units at once, a row each. Every unit is judged as if it alone moved."""
+    units, counts, totals = np.arange(len(current)), after.sum(axis=1) + doubled, bigrams.sum(axis=1)
+    levels, level = np.unique(counts, return_inverse=True)
+    gains = 2 * (_n_log_n(totals) - _n_log_n(totals + levels[:, None]))[level]
+    gains[units, current] = 2 * (_n_log_n(totals[current] - counts) - _n_log_n(totals[current]))
+    for table, added, opposite in ((bigrams.T, after, before), (bigrams, before, after)):
+        for neighbor in np.flatnonzero(added.any(axis=0)):
+            rows, cells = np.flatnonzero(added[:, neighbor]), table[neighbor]
+            amounts, homes = added[rows, neighbor], current[rows]
+            levels, level = np.unique(amounts, return_inverse=True)
+            grown = (_n_log_n(cells + levels[:, None]) - _n_log_n(cells))[level]
+            grown[np.arange(len(rows)), homes] = _n_log_n(cells[homes]) - _n_log_n(cells[homes] - amounts)
+            # A unit that leaves its neighbour's class takes its other side out of the same cells.
+            inside = homes == neighbor
+            rest = cells - opposite[rows[inside]]
+            rest[:, neighbor] -= amounts[inside] + doubled[rows[inside]]
+            grown[inside] = _n_log_n(rest + amounts[inside, None]) - _n_log_n(rest)
+            gains[rows] += grown
+    rows, both = np.nonzero((after > 0) & (before > 0) | (doubled > 0)[:, None])
+    right, left = after[rows, both], before[rows, both]
+    whole = right + left + doubled[rows]
+    own = bigrams[both, both] - whole * (both == current[rows])
+    gains[rows, both] += _n_log_n(own + whole) - _n_log_n(own + right) - _n_log_n(own + left) + _n_log_n(own)
+    best = 1 + np.argmax(gains[:, 1:], axis=1)
+    return np.where(gains[units, best] > gains[units, current] + 1e-9, best, current)
+
+
 def _propose_moves(
     batches: Iterator[pa.RecordBatch], classes: np.ndarray, bigrams: np.ndarray
 ) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,15 @@ def sentences(seed, count):
     return [" ".join(rng.choice(KINDS[at % 3]) for at in range(3 * rng.randint(1, 6))) for _ in range(count)]
 
 
+@cache
+def stored_classes(rare_words):
+    return dict(rare_words.select("word", "class").collect())
+
+
 def classes_of(model, text):
-    words = Words(pa.array([text], pa.string()), WHITE_SPACE)
-    return model.classes[model.lexicon.unit_stream(words, words.numbers_in(model.lexicon.words))].tolist()
+    words, rare = Words(pa.array([text], pa.string()), WHITE_SPACE), stored_classes(model.rare_words)
+    listed = model.classes[model.lexicon.unit_stream(words, words.numbers_in(model.lexicon.words))].tolist()
+    return [rare.get(word, found) for word, found in zip(["", *spaced_words(text), ""], listed, strict=True)]
 
 
 def expected_scores(model, training, texts):
@@ -80,6 +87,19 @@ def test_a_move_is_the_best_of_trying_every_class(seed):
         chosen = exchange.best_class(bigrams(classes), classes[unit], *contexts)
         tried = [exchange.log_likelihood(bigrams(np.where(np.arange(12) == unit, new, classes))) for new in range(1, 5)]
         assert tried[chosen - 1] == pytest.approx(max(tried))
+        apart = pairs - np.diag(pairs.diagonal())
+        all_contexts = apart @ np.eye(5)[classes], apart.T @ np.eye(5)[classes], pairs.diagonal()
+        at_once = exchange.best_classes(bigrams(classes), classes, *all_contexts)
+        assert tried[at_once[unit] - 1] == pytest.approx(max(tried))
+
+
+@pytest.mark.parametrize("frequent", [36, 100], ids=["joined", "broadcast"])
+def test_rare_words_with_one_ending_are_told_apart_by_their_own_neighbours(spark, frequent):
+    training = sentences(0, 300) + ["thea building verba", "theb nounb running"] * 3
+    model = fit_class_model(texts_table(spark, training), 6, 36, 6, frequent)
+    texts = ["thea building verba", "thea running verba", "theb nounb running", "theb nounb building"]
+    scores = [row.score for row in sorted(score_texts(texts_table(spark, texts), model).collect())]
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
 
 
 def test_the_query_matches_its_sql_and_beats_the_unigrams_on_held_out_texts(spark, sample_folder, tmp_path):
