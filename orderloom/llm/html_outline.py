@@ -35,7 +35,7 @@ _BLOCKS = _PARAGRAPHS | set(
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"tr", "td", "th"}
 _LAYOUT_BOXES = frozenset("div section center table tr td ul".split())
-# Like siblings beyond this position share a node, which keeps the tree of a long list small.
+# Like siblings beyond this position are counted from the end, where a template puts its closing boxes.
 _POSITIONS = 6
 
 # Tags, ARIA roles and words of class names with which sites mark what is not their article.
@@ -120,6 +120,14 @@ class Outline:
     """The ``nodes`` of a page by number, parents first, and its text ``blocks`` in page order."""
 
     def __init__(self, html: str, site: int):
+        self._read_page(html, site, {})
+        # Only a first reading shows how far a box is from the end.
+        if runs := [boxes for boxes in self._late_boxes.values() if len(boxes) > 1]:
+            self._read_page(html, site, {box: at for boxes in runs for at, box in enumerate(boxes[::-1], _POSITIONS)})
+
+    def _read_page(self, html: str, site: int, positions: dict[int, int]) -> None:
+        self._positions, self._boxes = positions, 0
+        self._late_boxes: dict[tuple[int, str], list[int]] = {}
         root = Node(site, None, site, UNMARKED)
         self.nodes = {site: root}
         self.blocks: list[Block] = []
@@ -173,6 +181,12 @@ class Outline:
         number = digest(kind, (parent.number ^ family) + position)
         return self.nodes.setdefault(number, Node(number, parent.number, family, zone))
 
+    def _position(self, parent: Node, kind: str, earlier: int) -> int:
+        self._boxes += 1
+        if earlier >= _POSITIONS:
+            self._late_boxes.setdefault((parent.number, kind), []).append(self._boxes)
+        return self._positions.get(self._boxes, earlier)
+
     def _start(self, tag: str, written: str) -> None:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
         names = sorted(f"{attributes.get('class', '')} {attributes.get('id', '')}".split())
@@ -196,7 +210,7 @@ class Outline:
             node.children[kind] = earlier = node.children.get(kind, -1) + 1
             is_box = tag in _LAYOUT_BOXES and zone in (UNMARKED, MAIN)
             if is_box or described or zone != node.zone or tag not in _PARAGRAPHS:
-                node = self._child(node, kind, zone, min(earlier, _POSITIONS) if is_box else 0)
+                node = self._child(node, kind, zone, self._position(node, kind, earlier) if is_box else 0)
             node.has_title |= tag == "h1"
         self._stack.append(_Element(tag, node, silent))
         self._open[tag] += 1

@@ -5,7 +5,7 @@ importance, and what varies from page to page a high one. The tree is a table wi
 aggregation, so no task ever holds a site. Branches are pruned once per distinct page layout.
 
 Entropy cannot tell reader comments from an article, and says nothing about a host with one page. What the
-markup declares (``nav``, ``class="comments"``, ``article``) therefore narrows where the tree looks.
+markup declares as furniture (``nav``, ``class="comments"``) is therefore left out; ``main`` and ``article`` add weight.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from orderloom.operators.relational import as_lookup
 MIN_IMPORTANCE = 0.5
 # The share of a node's importance that comes from its content and children; the rest is its presentation.
 CONTENT_WEIGHT = 0.9
+# Text counts so many times as much with each step from a form to unmarked text, to ``main`` and to ``article``.
+ZONE_WEIGHT = 2.0
 
 _PAGES_AT_A_TIME = 256
 _FEATURES = """
@@ -125,7 +127,7 @@ def important_nodes(nodes: Sequence[dict], min_importance: float) -> list[int]:
 
     The main node is the best of the family with the most important text. A branch goes if its composite
     importance is below ``min_importance`` times the main node's. Outside that family's branches, importance
-    counts only in proportion to the amount of text, unless the branch holds the title.
+    counts only in proportion to the amount of text, unless the branch holds the title. Amounts are weighted by zone.
     """
 
     def blend(node: dict, content: float) -> float:
@@ -134,8 +136,8 @@ def important_nodes(nodes: Sequence[dict], min_importance: float) -> list[int]:
     def mass(node: dict) -> float:
         return node["content"] * node["mean_chars"]
 
-    zone = max(node["zone"] for node in nodes)
-    candidates = [node for node in nodes if node["zone"] == zone and node["mean_chars"]]
+    nodes = [node | {"mean_chars": node["mean_chars"] * ZONE_WEIGHT ** node["zone"]} for node in nodes]
+    candidates = [node for node in nodes if node["zone"] != FURNITURE and node["mean_chars"]]
     if not candidates:
         return []
     families = Counter()
@@ -143,18 +145,21 @@ def important_nodes(nodes: Sequence[dict], min_importance: float) -> list[int]:
         families[node["family"]] += mass(node)
     main = max(candidates, key=lambda node: (families[node["family"]], mass(node), node["mean_chars"], node["node"]))
 
+    def is_title(node: dict) -> bool:
+        return node["has_title"] and node["zone"] >= main["zone"]
+
     chars, worth, composite = defaultdict(float), defaultdict(float), {}
     above_main, titled = {main["node"]}, set()
     for node in reversed(nodes):
         number, parent = node["node"], node["parent"]
-        own_chars = node["mean_chars"] if node["zone"] == zone else 0.0
+        own_chars = node["mean_chars"] if node["zone"] != FURNITURE else 0.0
         chars[number] += own_chars
         composite[number] = blend(node, (worth[number] + own_chars * node["content"]) / (chars[number] or 1))
         chars[parent] += chars[number]
         worth[parent] += chars[number] * composite[number]
         if number in above_main:
             above_main.add(parent)
-        if node["has_title"] or number in titled:
+        if is_title(node) or number in titled:
             titled |= {number, parent}
 
     limit = min_importance * blend(main, main["content"])
@@ -164,12 +169,12 @@ def important_nodes(nodes: Sequence[dict], min_importance: float) -> list[int]:
         holds_article = number in above_main and node["zone"] == ARTICLE
         if holds_article or node["family"] == main["family"] or parent in main_branch:
             main_branch.add(number)
-        central = number in main_branch
+        central = number in main_branch and node["zone"] >= main["zone"]
         branch_share = 1.0 if central or number in titled else min(1.0, chars[number] / main["mean_chars"])
-        own_share = 1.0 if central or node["has_title"] else min(1.0, node["mean_chars"] / main["mean_chars"])
+        own_share = 1.0 if central or is_title(node) else min(1.0, node["mean_chars"] / main["mean_chars"])
         if number in above_main or (parent in standing and branch_share * composite[number] >= limit):
             standing.add(number)
-            if node["zone"] == zone and own_share * blend(node, node["content"]) >= limit:
+            if node["zone"] != FURNITURE and own_share * blend(node, node["content"]) >= limit:
                 kept.append(number)
     return kept
 

@@ -60,6 +60,18 @@ def test_layouts_without_any_names_are_told_apart_by_position_and_links(spark, t
     assert texts_of(site(spark, markups)) == list(map("\n".join, articles))
 
 
+def test_a_story_is_kept_beside_a_teaser_that_is_marked_as_an_article(spark):
+    stories = [prose(page, 120) for page in range(10)]
+    markups = [f"<article>{prose(page + 50, 6)}</article><div>{story}</div>" for page, story in enumerate(stories)]
+    assert texts_of(site(spark, markups)) == stories
+
+
+def test_an_unnamed_footer_goes_after_any_long_run_of_like_boxes(spark):
+    articles = [[prose(f"{page} {at}", 30) for at in range(7 + 2 * page)] for page in range(10)]
+    markups = ["".join(map("<div>{}</div>".format, [*article, prose("footer", 20)])) for article in articles]
+    assert texts_of(site(spark, markups)) == list(map("\n".join, articles))
+
+
 def test_importances_are_the_entropies_worked_by_hand(spark):
     bodies = ["<p>same<p>left", "<p>same<p>over", "<h2>next<p>text", "<h2>last<p>word"]
     tree = site_style_tree(page_features(site(spark, [f"<div>{body}</div>" for body in bodies])))
@@ -87,7 +99,7 @@ def test_markup_decides_on_hosts_with_one_page(spark):
         "<article><pre><span class=comment># note</span>\n  code</pre><table><tr><td>a<td>b<tr><td>c</table>": (
             "# note code\na\nb\nc"
         ),
-        "<nav>Menu</nav><article></article><div>Stray</div>": "",
+        "<nav>Menu</nav><article></article><div>Stray</div>": "Stray",
         "<div class=c4ad21><p>A generated name</div><div id=ad2>An advert</div>": "A generated name",
         "plain text": "plain text",
     }
