@@ -55,6 +55,12 @@ def cell_places(queries: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def by_shelf(cells: pa.ListArray, shelves: int) -> pa.ListArray:
     """Regroup each list of cells into one ``(shelf, cells)`` for every shelf, ``cell % shelves``, that it touches."""
+    longest = pc.max(pc.list_value_length(cells)).as_py() or 1
+    step = max(1, _PAIRS_AT_A_TIME // longest)
+    return pa.concat_arrays([_shelved(cells.slice(start, step), shelves) for start in range(0, len(cells) or 1, step)])
+
+
+def _shelved(cells: pa.ListArray, shelves: int) -> pa.ListArray:
     flat = cells.flatten().to_numpy()
     keys = pc.list_parent_indices(cells).to_numpy() * shelves + flat % shelves
     order = np.argsort(keys, kind="stable")
@@ -151,7 +157,10 @@ def _shortlisted(blocks: Iterable[Block], asking: np.ndarray, stored: np.ndarray
     def measured(query: np.ndarray, entry: np.ndarray, rough: np.ndarray) -> Candidates:
         still_in = rough <= to_beat(query)
         query, entry = query[still_in], entry[still_in]
-        return query, entry, _squared_lengths(asking[query] - stored[entry])
+        distances = np.empty(len(query))
+        for pairs in _chunks(np.arange(len(query)), asking.shape[1]):
+            distances[pairs] = _squared_lengths(asking[query[pairs]] - stored[entry[pairs]])
+        return query, entry, distances
 
     return starmap(measured, _gathered(candidates()))
 

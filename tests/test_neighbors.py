@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +121,33 @@ def test_a_query_meets_only_a_small_share_of_the_entries(spark, monkeypatch, sea
     assert 0 < sum(compared) <= share * size * size
 
 
+def with_peak_megabytes(step):
+    tracemalloc.start()
+    try:
+        return step(), tracemalloc.get_traced_memory()[1] >> 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_tile_does_not_copy_the_vectors_of_all_its_candidates_at_once():
+    vectors, ids = pa.array(list(np.random.default_rng(8).normal(size=(2000, 256)))), range(2000)
+    asking = pa.table({"query_id": ids, "vector": vectors, "cells": [[0]] * 2000})
+    stored = pa.table({"entry_id": ids, "vector": vectors, "cell": [0] * 2000}).slice(0, 100)
+    hits, peak = with_peak_megabytes(lambda: kernels.nearest_vectors(asking, stored, 20))
+    assert len(hits) == 2000 * 20
+    assert peak < 30
+
+
+def test_routing_takes_little_more_memory_than_the_routes():
+    cells = np.random.default_rng(9).integers(4000, size=(4000, 500), dtype=np.int32)
+    lists = pa.array(list(cells))
+    routes, peak = with_peak_megabytes(lambda: kernels.by_shelf(lists, 3))
+    assert len(routes) == len(cells)
+    for row in (0, 1234, 3999):
+        assert routes[row].as_py() == [{"shelf": n, "cells": list(cells[row, cells[row] % 3 == n])} for n in range(3)]
+    assert peak < 30
+
+
 def test_far_cells_are_ruled_out():
     pivots, query = np.array([[0.0, 0.0], [4.0, 0.0], [0.0, 40.0]]), np.array([[1.0, 0.0]] * 3)
     cells = kernels.cells_in_reach(query, pivots, np.zeros(3, int), np.array([0.9, 1.0, np.inf]))
