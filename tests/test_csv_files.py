@@ -42,6 +42,15 @@ def test_reviews_survive_writing_and_reading(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "reviews"), REVIEWS), expected)
 
 
+@pytest.mark.usefixtures("split_size")
+def test_a_gzipped_export_is_cut_into_bounded_files_and_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(csv_files._GZIP_OPTIONS, "maxRecordsPerFile", 1)
+    records = [(str(at), text) for at, text in enumerate(TEXTS) if text]
+    write_csv(local_table(spark, records, "id string, body string").coalesce(1), str(tmp_path / "t"), gzip=True)
+    assert len(list((tmp_path / "t").glob("*.csv.gz"))) == len(records)
+    assert_rows(read_csv_text(spark, str(tmp_path / "t"), ["id", "body"]).drop(MALFORMED), records)
+
+
 @pytest.mark.usefixtures("split_size")
 def test_any_mix_of_special_characters_survives_writing_and_reading(spark, tmp_path):
     rng, special = random.Random(3), "\"\",\n\r\\ \t\0#'\ufeffa"
