@@ -83,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             apply = partial(stage, output=output) if stage is encode else stage
             held.append(OwnFolder(spark, shared_folder(spark), "orderloom-stage"))
             with scratch_scope(spark):
-                docs = replace_table(apply(spark, docs, sf_dir), table_path(held[-1].path, name))
+                docs = replace_table(apply(spark, docs, sf_dir), table_path(held[-1].path, name), compression=None)
             if len(held) > 1:
                 held.pop(0).remove()
     except BaseException:

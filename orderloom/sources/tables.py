@@ -33,10 +33,15 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return spark.read.load(path, "parquet", schema)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` in full, and return it as stored."""
+def replace_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] | None = None, compression: str | None = "zstd"
+) -> DataFrame:
+    """Replace the table at ``path`` in full, and return it as stored.
+
+    Most tables consist largely of ids, which Snappy barely shrinks. ``None`` leaves the compression to the session.
+    """
     writer = df.write.option(_MARK_COMPLETE, True).option("partitionOverwriteMode", "static")
-    writer.parquet(path, "overwrite", partition_by)
+    writer.parquet(path, "overwrite", partition_by, compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
